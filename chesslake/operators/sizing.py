@@ -1,0 +1,41 @@
+"""Choices of plan that depend on how large the data turns out to be."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chesslake.scratch import checkpoint
+
+_BYTES_PER_FIELD = 16
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Measure the memory that flat rows would take; 0 means that there are none."""
+    variable = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    terms = [f"{_BYTES_PER_FIELD * len(rows.columns)}L"]
+    terms += [f"ifnull(octet_length(`{name}`), 0)" for name in variable]
+    return rows.selectExpr(f"ifnull(sum({' + '.join(terms)}), 0)").first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Broadcast ``rows`` if their measured size is within the session's broadcast threshold.
+
+    Larger rows are joined by a shuffle, in which adaptive execution splits hot keys.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return F.broadcast(rows) if size <= settings.autoBroadcastJoinThreshold() else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join first, so that its real size decides on the join."""
+    saved = checkpoint(rows)
+    return broadcast_if_small(saved, size_in_bytes(saved))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan before costly per-row work.
+
+    Movetext compresses tenfold, so Spark cuts a small table into too few tasks. A scan that
+    already keeps the cluster busy is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
