@@ -74,15 +74,16 @@ def common_lines(games: DataFrame, plies: int = 12, min_share: float = 0.002) ->
         .select(F.explode(F.array(line)).alias("line"))
         .where(F.isnotnull("line"))
     )
-    # The tasks' sketches are merged in two steps, so that no task receives all of them.
+    # The tasks' sketches are merged in two steps, so that no task receives all of them. The
+    # second step groups by a constant because Spark cannot combine an empty set of sketches.
     return (
         lines.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(
             F.count("*").alias("total"),
             F.expr(f"approx_top_k_accumulate(line, {tracked}) AS sketch"),
         )
+        .groupBy(F.lit("all"))
         .agg(*sums("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .where("total > 0")
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))
         .selectExpr("item AS move_line", "count AS games")

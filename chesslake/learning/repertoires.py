@@ -32,7 +32,8 @@ def cluster_repertoires(
     if players.isEmpty():
         return players.withColumn("cluster", F.lit(0))
     points = players.withColumn("features", array_to_vector(F.array(*shares)))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
 

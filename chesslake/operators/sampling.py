@@ -34,6 +34,10 @@ class Balance:
     cap: int = 2000
     seed: int = 10
 
+    def __post_init__(self) -> None:
+        if self.min_games < 1 or self.cap < 1:
+            raise ValueError(f"min_games and cap must be positive, got {self}")
+
     def quota(self) -> Column:
         """The quota of a row's stratum, given the stratum's size in ``games``."""
         large_enough = F.col("games") >= self.min_games

@@ -52,7 +52,7 @@ def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
 
 def export_documents(lake: Lake, months: Sequence[str]) -> None:
     """Write the months' documents as JSON lines keyed by ``_id``, for a document database."""
-    stored = lake.store.read(months).select(*DOCUMENT.names, "doc_month")
+    stored = lake.store.read(lake.store.require(months)).select(*DOCUMENT.names, "doc_month")
     with lake.document_export.new_load(months) as folder:
         writer = with_field_names(stored).write.partitionBy("doc_month")
         writer.json(folder, ignoreNullFields=False)

@@ -15,6 +15,8 @@ from chesslake.sources.lake import Lake
 from chesslake.sources.tables import Table
 from chesslake.sources.versions import Batch
 
+DAMAGED_ARCHIVE = "damaged_archive"
+
 type Save = Callable[[Table, DataFrame], None]
 
 
@@ -127,6 +129,13 @@ def load_summary(lake: Lake) -> DataFrame:
     )
 
 
+def reject_counts(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
+    """How many archives and pieces of text each month has in quarantine, by reason."""
+    damaged = lake.damaged_archives.read(months).select("file_month", F.lit(DAMAGED_ARCHIVE))
+    rejects = lake.rejected_records.read(months).select("file_month", "reason").union(damaged)
+    return rejects.groupBy("file_month", "reason").agg(F.count("*").alias("quarantined"))
+
+
 def quarantine_summary(lake: Lake) -> DataFrame:
     """What is in quarantine from archives; ``record_no`` 0 stands for an archive as a whole."""
     rejected = (
@@ -136,6 +145,6 @@ def quarantine_summary(lake: Lake) -> DataFrame:
         .agg(F.sum("line_count").alias("line_count"))
     )
     damaged = lake.damaged_archives.read().selectExpr(
-        "archive_id", "0L AS record_no", "'damaged_archive' AS reason"
+        "archive_id", "0L AS record_no", f"'{DAMAGED_ARCHIVE}' AS reason"
     )
     return rejected.unionByName(damaged, allowMissingColumns=True)

@@ -36,7 +36,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shared_folder(spark)
     saved = rows.checkpoint()._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(saved.rdd(), saved.schema()), spark)
+    stored, schema = saved.queryExecution().logical().rdd(), saved.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored, schema, False), spark)
 
 
 @contextmanager

@@ -48,3 +48,13 @@ SILVER_GAMES = Dataset("silver_games", schemas.LOADED_GAME)
 GOLD_GAMES = Dataset("gold_games", schemas.GOLD_GAME)
 STORE_DOCUMENTS = Dataset("store_documents", schemas.DOCUMENT)
 MONTH_KEYS = Dataset("month_keys", schemas.KEY_RANGE)
+
+DATASETS = (
+    PGN_ARCHIVES,
+    PGN_CHUNKS,
+    PGN_LINES,
+    SILVER_GAMES,
+    GOLD_GAMES,
+    STORE_DOCUMENTS,
+    MONTH_KEYS,
+)

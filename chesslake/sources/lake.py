@@ -91,6 +91,16 @@ class Lake:
         """A new, empty lake in the session's shared checkpoint folder."""
         return cls(spark, scratch.new_folder(spark, "lake"))
 
+    def contents(self) -> dict[str, VersionedFolder]:
+        """The standard tables and folders by name."""
+        return {name: part for name, part in vars(self).items() if isinstance(part, VersionedFolder)}
+
+    def create_views(self) -> None:
+        """Make each standard table, as it is now, a temporary view for Spark SQL."""
+        for name, part in self.contents().items():
+            if isinstance(part, Table):
+                part.read().createOrReplaceTempView(name)
+
     def raw_months(self) -> list[str]:
         """The months for which archives have been delivered."""
         return sorted(locations_by_month(self.spark, self.raw_folder))
