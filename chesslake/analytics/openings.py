@@ -10,8 +10,7 @@ from chesslake.functions.movetext import ply_sans
 from chesslake.functions.names import is_known, opening_family
 from chesslake.functions.results import RESULT_COUNTS, is_finished, result_counts
 from chesslake.operators.ranking import top_rows
-from chesslake.operators.sizing import broadcast_if_small, size_in_bytes
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 _FIRST_PLIES = 8
 
@@ -91,7 +90,7 @@ def line_beginnings(lines: DataFrame, first_depth: int, last_depth: int) -> Data
 def frequent_lines(
     lines: DataFrame, min_games: int, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Every beginning, of any length, that at least ``min_games`` of the checkpointed lines share.
+    """Every beginning, of any length, that at least ``min_games`` of the materialized lines share.
 
     ``summarise`` turns :func:`line_beginnings` into one row per ``move_line`` and ``depth`` with
     its ``games``. Listing all beginnings would square the text. Instead the depth doubles from
@@ -100,22 +99,21 @@ def frequent_lines(
     tree, first_depth, last_depth = None, 1, _FIRST_PLIES
     while True:
         summary = summarise(line_beginnings(lines, first_depth, last_depth))
-        level = checkpoint(summary.where(F.col("games") >= min_games))
+        level = materialize(summary.where(F.col("games") >= min_games))
         tree = level if tree is None else tree.union(level)
 
         tips = level.where(F.col("depth") == last_depth).select(F.col("move_line").alias("tip"))
-        tips_size = size_in_bytes(tips)
-        if not tips_size:
+        if tips.isEmpty():
             return tree
         on_a_tip = F.substring_index("line", " ", last_depth) == F.col("tip")
-        lines = checkpoint(lines.join(broadcast_if_small(tips, tips_size), on_a_tip, "left_semi"))
+        lines = materialize(lines.join(tips, on_a_tip, "left_semi"))
         first_depth, last_depth = last_depth + 1, 2 * last_depth
 
 
 def opening_tree(games: DataFrame, min_games: int = 20) -> DataFrame:
     """An opening explorer: every often played sequence from the first move, with its results."""
     return frequent_lines(
-        checkpoint(with_line(games.select("moves", "game_result"))),
+        materialize(with_line(games.select("moves", "game_result"))),
         min_games,
         lambda beginnings: beginnings.groupBy("move_line", "depth").agg(*result_counts()),
     )

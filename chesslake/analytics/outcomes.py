@@ -17,7 +17,6 @@ from chesslake.functions.results import (
     white_score,
 )
 from chesslake.operators.ranking import top_rows
-from chesslake.operators.running import number_rows
 
 
 def white_win_rate(games: DataFrame) -> DataFrame:
@@ -27,10 +26,10 @@ def white_win_rate(games: DataFrame) -> DataFrame:
 
 
 def termination_counts(games: DataFrame) -> DataFrame:
-    """The reasons for which games ended, with their ``place`` by frequency."""
+    """The handful of reasons for which games end, with their ``place`` by frequency."""
     counts = games.groupBy("termination").agg(F.count("*").alias("games"))
-    ranked = number_rows(counts, [], [F.desc("games"), F.asc_nulls_last("termination")], "place")
-    return ranked.select(F.col("place").cast("int"), "termination", "games")
+    place = F.row_number().over(Window.orderBy(F.desc("games"), F.asc_nulls_last("termination")))
+    return counts.select(place.alias("place"), "termination", "games")
 
 
 def month_report(games: DataFrame, openings: int = 10) -> DataFrame:

@@ -14,8 +14,7 @@ from chesslake.functions.results import is_finished, sums, white_score
 from chesslake.functions.text import as_int
 from chesslake.operators.curation import BOT_TITLE
 from chesslake.operators.ranking import top_rows
-from chesslake.operators.sizing import as_lookup
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 
 def own(suffix: str) -> Column:
@@ -154,7 +153,7 @@ def tournament_standings(games: DataFrame) -> DataFrame:
         .withColumn("tournament", tournament())
         .where(F.isnotnull("tournament"))
     )
-    scores = checkpoint(
+    scores = materialize(
         appearances(played)
         .groupBy("tournament", "player")
         .agg(F.count("*").alias("games"), F.sum(own_score()).alias("points"))
@@ -162,6 +161,6 @@ def tournament_standings(games: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("tournament").orderBy(F.desc("points"))
     place = F.sum(F.count("*")).over(best_first) - F.count("*") + 1
     places = scores.groupBy("tournament", "points").agg(place.cast("int").alias("place"))
-    return scores.join(as_lookup(places), ["tournament", "points"]).select(
+    return scores.join(materialize(places), ["tournament", "points"]).select(
         "tournament", "player", "games", "points", "place"
     )

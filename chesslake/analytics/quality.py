@@ -9,7 +9,7 @@ from chesslake.functions.names import is_eco_code
 from chesslake.functions.results import UNFINISHED, is_finished, sums
 from chesslake.functions.text import as_int
 from chesslake.schemas import GAME_COLUMNS, GAME_TAGS, RATING_COLUMNS
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 
 def _is_malformed(column: str) -> Column:
@@ -56,21 +56,19 @@ def date_counts(games: DataFrame) -> DataFrame:
     )
 
 
-def tag_census(records: DataFrame) -> DataFrame:
-    """Per month and tag name, how often the ``text`` of records has it and with how many values."""
-    text, name = F.col("text"), F.col("tag_name")
+def tag_census(parsed: DataFrame) -> DataFrame:
+    """Per month and tag name, how many parsed records have it, and with how many values."""
+    name = F.col("tag_name")
     # A nameless extra tag on every record counts the month's records in the same pass.
     tags = (
-        records.where(text.startswith(pgn.RECORD_START))
-        .select(
-            "file_month",
-            F.array_append(pgn.tag_names(text), "").alias("names"),
-            pgn.tag_values(text).alias("texts"),
-        )
-        .select("*", F.posexplode_outer("names").alias("index", "tag_name"))
+        parsed.where(F.col("tag_text").startswith(pgn.RECORD_START))
+        .select("file_month", F.array_append(pgn.tag_lines(F.col("tag_text")), "").alias("lines"))
+        .withColumn("names", F.transform("lines", pgn.line_name))
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .withColumn("tag_name", F.get("names", F.col("index")))
     )
-    census = checkpoint(
-        tags.groupBy("file_month", name, F.get("texts", F.col("index")).alias("value"))
+    census = materialize(
+        tags.groupBy("file_month", name, pgn.line_value(F.col("line")).alias("value"))
         .agg(
             F.expr("count_if(array_position(names, tag_name) = index + 1)").alias("records"),
             F.count("*").alias("tag_lines"),

@@ -77,7 +77,7 @@ def _follow(lake: Lake, options: argparse.Namespace) -> None:
     else:
         stream = _ARCHIVE_STREAMS[options.stream](lake, watch_archives(lake.spark, lake.raw_folder))
     if options.every:
-        stream.start(processingTime=options.every).awaitTermination()
+        stream.run(processingTime=options.every)
     else:
         stream.catch_up()
 

@@ -3,19 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chesslake.functions.text import ColumnOrName, extract
+from chesslake.functions.text import ColumnOrName, as_column, extract
 
 # What an event name holds besides the speed of play: a tournament's address and filler words.
 _ADDRESS = r"http\S+"
 _FILLER_WORDS = ("game", "tournament", "Rated", "swiss")
 
+# Most games carry one of these speeds outside any tournament.
+_USUAL_SPEEDS = ("Blitz", "Bullet", "Rapid", "Classical")
+
 _TIME_CONTROL = r"\A([0-9]{1,6})\+([0-9]{1,6})\z"
 
 
 def speed(event_name: ColumnOrName = "event_name") -> Column:
     """The bare speed of play, such as ``Blitz``. Old dumps say ``Standard`` for ``Rapid``."""
     bare = F.trim(F.regexp_replace(event_name, "|".join((_ADDRESS, *_FILLER_WORDS)), ""))
-    return F.regexp_replace(bare, r"\AStandard\z", "Rapid")
+    # Comparing with the usual names first spares most rows the far slower search.
+    usual = (F.when(as_column(event_name) == f"Rated {name} game", name) for name in _USUAL_SPEEDS)
+    return F.coalesce(*usual, F.regexp_replace(bare, r"\AStandard\z", "Rapid"))
 
 
 def tournament(event_name: ColumnOrName = "event_name") -> Column:

@@ -4,18 +4,17 @@ A record runs from a line that starts with ``[Event `` up to the next such line.
 that read one expect its carriage returns to be gone.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chesslake.functions.text import non_empty_lines
+from chesslake.functions.text import ColumnOrName, extract, non_empty_lines
 from chesslake.schemas import GAME_TAGS
 
 RECORD_START = "[Event "
 RECORD_BOUNDARY = "\n" + RECORD_START
 
-_TAG_LINE = r'(?md)^\[(\w++) "(.*)"\]$'
-_MOVETEXT_START = "\n1."
-
 # The columns in the order in which their tags are written.
 _EXPORT_ORDER = (
     "event_name",
@@ -38,44 +37,50 @@ _EXPORT_ORDER = (
 
 
 def without_carriage_returns(text: Column) -> Column:
-    """The text with LF line ends."""
-    return F.replace(text, F.lit("\r"))
+    """The text with LF line ends. Splitting at one character is much faster than ``replace``."""
+    return F.when(text.contains("\r"), F.array_join(F.split(text, "\r"), "")).otherwise(text)
 
 
 def record_pieces(text: Column) -> Column:
-    """Cut text into records. Element 0 is a line feed and whatever precedes the first record."""
-    lines = F.concat(F.lit("\n"), without_carriage_returns(text))
-    # No carriage return is left, so one can mark the cuts; that split needs no regex engine.
-    return F.split(F.replace(lines, F.lit(RECORD_BOUNDARY), F.lit(f"\n\r{RECORD_START}")), "\r")
+    """Cut text at every :data:`RECORD_BOUNDARY`, which is consumed.
+
+    Element 0 is what precedes the first record, led by a line feed unless it is empty.
+    """
+    return F.split(F.concat(F.lit("\n"), text), re.escape(RECORD_BOUNDARY))
+
+
+def header(record: Column) -> Column:
+    """The record up to its movetext, which begins with the first line that starts with ``1.``."""
+    return F.substring_index(record, "\n1.", 1)
 
 
-def _tag_lines(record: Column, group: int) -> Column:
-    # No tag line ends more than two bytes after the last quote; the rest is most of the record.
-    after_quotes = F.octet_length(F.substring_index(record, '"', -1))
-    tagged = F.substring(record.cast("binary"), 1, F.octet_length(record) - after_quotes + 2)
-    return F.regexp_extract_all(tagged.cast("string"), F.lit(_TAG_LINE), group)
+def move_lines(record: Column, its_header: Column) -> Column:
+    """The non-empty lines that follow the record's :func:`header`."""
+    rest = F.substr(record.cast("binary"), F.octet_length(its_header) + 1)
+    return non_empty_lines(rest.cast("string"))
 
 
-def tag_names(record: Column) -> Column:
-    """The names in the record's ``[Name "value"]`` lines, in order and with repeats."""
-    return _tag_lines(record, 1)
+def tag_value(record: Column, name: str) -> Column:
+    """The verbatim value in the first ``[name "value"]`` line; null if there is no such line."""
+    line_start = r"\A" if f"[{name} " == RECORD_START else "\n"
+    # The opening quote is captured too, to tell an empty value from a missing tag.
+    quoted = extract(record, rf'(?md){line_start}\[{name} (".*)"\]$')
+    return F.substr(quoted, F.lit(2))
 
 
-def tag_values(record: Column) -> Column:
-    """The verbatim values that belong to :func:`tag_names`."""
-    return _tag_lines(record, 2)
+def tag_lines(record: Column) -> Column:
+    """The record's tags in order and with repeats, for :func:`line_name` and :func:`line_value`."""
+    return F.regexp_extract_all(record, F.lit(r'(?md)^\[(\w++ ".*)"\]$'))
 
 
-def first_value(names: str, values: str, name: str) -> Column:
-    """From two parallel array columns, the value at the first ``name``; null if it is absent."""
-    return F.expr(f"get({values}, int(array_position({names}, '{name}')) - 1)")
+def line_name(tag_line: Column) -> Column:
+    """The name in an element of :func:`tag_lines`."""
+    return F.substring_index(tag_line, " ", 1)
 
 
-def movetext(record: Column) -> Column:
-    """The record's lines from the first that starts with ``1.``, joined; null if none does."""
-    header_bytes = F.octet_length(F.substring_index(record, _MOVETEXT_START, 1))
-    rest = F.substr(record.cast("binary"), header_bytes + 1).cast("string")
-    return F.when(record.contains(_MOVETEXT_START), F.array_join(non_empty_lines(rest), " "))
+def line_value(tag_line: Column) -> Column:
+    """The verbatim value in an element of :func:`tag_lines`."""
+    return F.substr(tag_line, F.instr(tag_line, '"') + 1)
 
 
 def render_record() -> Column:
@@ -86,12 +91,15 @@ def render_record() -> Column:
     return F.concat_ws("\n", *tags, F.lit(""), F.coalesce("moves", "game_result"), F.lit("\n"))
 
 
-def extra_tags(names: str = "tag_names", values: str = "tag_values") -> Column:
+def extra_tags(record: ColumnOrName) -> Column:
     """The tags that no game column holds, each with its first value, ordered by name."""
+    in_schema = "|".join(GAME_TAGS.values())
+    lines = F.regexp_extract_all(record, F.lit(rf'(?md)^\[(?!(?:{in_schema}) )(\w++ ".*)"\]$'))
 
-    def entry(name: Column) -> Column:
-        value = F.element_at(values, F.array_position(names, name).cast("int"))
-        return F.struct(name.alias("name"), value.alias("value"))
+    def add_if_new(tags: Column, line: Column) -> Column:
+        tag = F.struct(line_name(line).alias("name"), line_value(line).alias("value"))
+        is_repeat = F.array_contains(tags["name"], line_name(line))
+        return F.when(is_repeat, tags).otherwise(F.array_append(tags, tag))
 
-    extra = F.array_except(names, F.lit(list(GAME_TAGS.values())))
-    return F.transform(F.sort_array(extra), entry)
+    no_tags = F.array().cast("array<struct<name: string, value: string>>")
+    return F.sort_array(F.aggregate(lines, no_tags, add_if_new))

@@ -49,7 +49,10 @@ def result_comment(movetext: Column) -> Column:
     """The ending in words, such as ``Black wins on time``; a ``#`` in the text marks a mate."""
     result, termination = F.col("game_result"), F.col("termination")
     winner = F.when(result == WHITE_WINS, "White").when(result == BLACK_WINS, "Black")
-    over_the_board = F.when(movetext.rlike(r"#\s"), "by checkmate").otherwise("by resignation")
+    # The split leaves only the last few moves, if any, to the much slower pattern search.
+    from_first_mark = F.concat(F.lit("#"), F.get(F.split(movetext, "#", 2), 1))
+    is_mate = from_first_mark.rlike(r"#\s")
+    over_the_board = F.when(is_mate, "by checkmate").otherwise("by resignation")
     manner = F.when(termination == TIME_FORFEIT, "on time").when(
         (termination == NORMAL) & movetext.isNotNull(), over_the_board
     )

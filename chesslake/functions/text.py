@@ -17,8 +17,8 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
-    """A group of the first match, or null where Spark's own function would give ``''``."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+    """A group of the first match; null if there is none or the group is empty."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def as_int(text: ColumnOrName) -> Column:
@@ -31,6 +31,11 @@ def non_empty_lines(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, "\n"), "")
 
 
+def without_last_byte(text: ColumnOrName) -> Column:
+    """A text less its final line feed, which Spark's text writer, for one, adds to every row."""
+    return F.substring(as_column(text).cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+
+
 def byte_offsets(pieces: ColumnOrName) -> Column:
     """For an array of texts, the number of UTF-8 bytes before each of them, and their total."""
     return F.aggregate(

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from chesslake.analytics.players import appearances
 from chesslake.functions.names import has_two_players
-from chesslake.operators.sizing import as_lookup, broadcast_if_small, size_in_bytes
-from chesslake.scratch import checkpoint
+from chesslake.graphs.edges import join_ends
+from chesslake.scratch import materialize
 
 
 def _links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     ends = f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b"
-    return checkpoint(pairs.selectExpr(*ends).where("a != b").distinct())
+    return materialize(pairs.selectExpr(*ends).where("a != b").distinct())
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -38,21 +38,16 @@ def player_pools(games: DataFrame) -> DataFrame:
     links = _links(games.where(has_two_players()), "white", "black")
     members = appearances(games).select("player").distinct().selectExpr("player", "player AS node")
     for iteration in itertools.count():
-        leaders = checkpoint(_leaders(links, iteration))
-        size = size_in_bytes(leaders)
-        if not size:
+        if links.isEmpty():
             break
-        leaders = broadcast_if_small(leaders, size)
+        leaders = materialize(_leaders(links, iteration))
         members = members.join(leaders, "node", "left").selectExpr(
             "player", "coalesce(leader, node) AS node"
         )
-        merged = links.join(leaders.toDF("a", "leader_a"), "a").join(
-            leaders.toDF("b", "leader_b"), "b"
-        )
-        links = _links(merged, "leader_a", "leader_b")
+        links = _links(join_ends(links, leaders, "node", "leader"), "leader_a", "leader_b")
 
-    members = checkpoint(members)
+    members = materialize(members)
     pools = members.groupBy("node").agg(
         F.min("player").alias("pool"), F.count("*").alias("pool_size")
     )
-    return members.join(as_lookup(pools), "node").select("player", "pool", "pool_size")
+    return members.join(materialize(pools), "node").select("player", "pool", "pool_size")

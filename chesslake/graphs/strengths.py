@@ -9,8 +9,8 @@ from chesslake.analytics.players import head_to_head
 from chesslake.functions.dates import game_date
 from chesslake.functions.ratings import ELO_SCALE, INITIAL_RATING, expected_score
 from chesslake.functions.results import sums
-from chesslake.operators.sizing import broadcast_if_small, size_in_bytes
-from chesslake.scratch import checkpoint, new_folder
+from chesslake.graphs.edges import join_ends, with_ids
+from chesslake.scratch import materialize
 
 # Day 0, the first of January 1970, was a Thursday.
 _FIRST_MONDAY = 4
@@ -18,15 +18,7 @@ _FIRST_MONDAY = 4
 
 def _pairings(games: DataFrame, *per: str) -> DataFrame:
     return head_to_head(games, *per).selectExpr(
-        "player_a", "player_b", *per, "games", "a_wins + draws / 2 AS points_a"
-    )
-
-
-def _with_both_values(pairings: DataFrame, values: DataFrame, size: int) -> DataFrame:
-    """Join a frame of players and values to both ends of pairings, as ``a`` and ``b``."""
-    values = broadcast_if_small(values, size)
-    return pairings.join(values.toDF("player_a", "a"), "player_a").join(
-        values.toDF("player_b", "b"), "player_b"
+        "player_a AS a", "player_b AS b", *per, "games", "a_wins + draws / 2 AS points_a"
     )
 
 
@@ -36,26 +28,26 @@ def bradley_terry(games: DataFrame, iterations: int = 20) -> DataFrame:
     Everyone is credited with two draws against strength 1, which keeps the strength of unbeaten
     and winless players finite and fixes the scale. ``rating`` is the strength on the Elo scale.
     """
-    pairings = checkpoint(_pairings(games))
-    sides = "stack(2, player_a, games, points_a, player_b, games, games - points_a)"
-    players = checkpoint(
-        pairings.selectExpr(f"{sides} AS (player, games, points)")
-        .groupBy("player")
-        .agg(*sums("games", "points"), F.lit(1.0).alias("strength"))
+    named = materialize(_pairings(games))
+    sides = "stack(2, a, games, points_a, b, games, games - points_a) AS (player, games, points)"
+    players = with_ids(named.selectExpr(sides).groupBy("player").agg(*sums("games", "points")))
+    pairings = materialize(
+        join_ends(named, players, "player", "id").selectExpr("id_a AS a", "id_b AS b", "games")
     )
-    size = size_in_bytes(players)
+    # Each player has one row with points and strength, and one with an exposure per opponent.
     update = F.expr("(sum(points) + 1) / (2 / (sum(strength) + 1) + sum(exposure)) AS strength")
+    strengths = players.select("id", "points", F.lit(1.0).alias("strength"))
     for _ in range(iterations):
-        exposure = _with_both_values(pairings, players.select("player", "strength"), size)
-        exposure = exposure.selectExpr(
-            "explode(array(player_a, player_b)) AS player", "games / (a + b) AS exposure"
+        exposures = join_ends(pairings, strengths, "id", "strength").selectExpr(
+            "explode(array(a, b)) AS id", "games / (strength_a + strength_b) AS exposure"
         )
-        players = checkpoint(
-            players.unionByName(exposure, allowMissingColumns=True)
-            .groupBy("player")
-            .agg(*sums("games", "points"), update)
+        strengths = materialize(
+            strengths.unionByName(exposures, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(*sums("points"), update)
         )
-    return players.withColumn("rating", INITIAL_RATING + ELO_SCALE * F.log10("strength"))
+    rating = INITIAL_RATING + ELO_SCALE * F.log10("strength")
+    return players.join(strengths.drop("points"), "id").drop("id").withColumn("rating", rating)
 
 
 def weekly_elo(games: DataFrame, k_factor: int = 20, max_weekly_k: int = 700) -> DataFrame:
@@ -69,18 +61,16 @@ def weekly_elo(games: DataFrame, k_factor: int = 20, max_weekly_k: int = 700) ->
     pairings = _pairings(dated, "monday").where(F.isnotnull("monday"))
 
     # One folder per week, so that each step reads only its own games.
-    spark, folder = games.sparkSession, new_folder(games.sparkSession, "weeks")
-    pairings.hint("rebalance", "monday").write.partitionBy("monday").parquet(folder)
-    pairings = spark.read.schema(pairings.schema).parquet(folder)
+    pairings = materialize(pairings.hint("rebalance", "monday"), "monday")
     mondays = sorted(monday for (monday,) in pairings.select("monday").distinct().collect())
 
-    ratings = checkpoint(
-        pairings.selectExpr("explode(array(player_a, player_b)) AS player")
+    ratings = materialize(
+        pairings.selectExpr("explode(array(a, b)) AS player")
         .distinct()
         .selectExpr("player", "int(NULL) AS monday", "0L AS games", f"{INITIAL_RATING}D AS rating")
     )
-    size = size_in_bytes(ratings)
-    surprise = F.col("points_a") - F.col("games") * expected_score(F.col("a") - F.col("b"))
+    lead = F.col("rating_a") - F.col("rating_b")
+    surprise = F.col("points_a") - F.col("games") * expected_score(lead)
     k = F.least(F.lit(k_factor), max_weekly_k / F.sum("games"))
     new_rating = (F.sum("rating") + F.coalesce(k * F.sum("surprise"), F.lit(0))).alias("rating")
 
@@ -88,15 +78,11 @@ def weekly_elo(games: DataFrame, k_factor: int = 20, max_weekly_k: int = 700) ->
     for monday in mondays:
         before = ratings.select("player", "rating")
         results = (
-            _with_both_values(pairings.where(f"monday = {monday}"), before, size)
+            join_ends(pairings.where(f"monday = {monday}"), before, "player", "rating")
             .withColumn("for_a", surprise)
-            .selectExpr(
-                "stack(2, player_a, for_a, player_b, -for_a) AS (player, surprise)",
-                "monday",
-                "games",
-            )
+            .selectExpr("stack(2, a, for_a, b, -for_a) AS (player, surprise)", "monday", "games")
         )
-        ratings = checkpoint(
+        ratings = materialize(
             before.unionByName(results, allowMissingColumns=True)
             .groupBy("player")
             .agg(F.max("monday").alias("monday"), *sums("games"), new_rating)

@@ -2,14 +2,14 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.analytics.players import appearances, own
 from chesslake.functions.names import has_two_players
 from chesslake.functions.results import BLACK_WINS, WHITE_WINS, sums
-from chesslake.operators.sizing import broadcast_if_small, size_in_bytes
-from chesslake.scratch import checkpoint
+from chesslake.graphs.edges import with_ids
+from chesslake.scratch import materialize
 
 
 def win_edges(games: DataFrame) -> DataFrame:
@@ -27,31 +27,35 @@ def win_edges(games: DataFrame) -> DataFrame:
 
 def win_rank(games: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank: players pass their score to those who beat them, in equal parts per lost game."""
-    edges = checkpoint(win_edges(games))
-    players = checkpoint(
-        edges.selectExpr("stack(2, winner, games, 0L, loser, 0L, games) AS (player, wins, losses)")
+    named = materialize(win_edges(games))
+    players = with_ids(
+        named.selectExpr("stack(2, winner, games, 0L, loser, 0L, games) AS (player, wins, losses)")
         .groupBy("player")
         .agg(*sums("wins", "losses"))
     )
-    count, size = max(players.count(), 1), size_in_bytes(players)
+    edges = materialize(
+        named.join(players.selectExpr("player AS loser", "id", "losses"), "loser")
+        .join(players.selectExpr("player AS winner", "id AS winner_id"), "winner")
+        .select("id", "winner_id", (damping * F.col("games") / F.col("losses")).alias("weight"))
+    )
+    count = max(players.count(), 1)
+
+    def score(inflows: DataFrame) -> Column:
+        # Scores add up to 1, so whatever did not travel over an edge is divided equally.
+        travelled = inflows.agg(F.zeroifnull(F.sum("inflow"))).scalar()
+        return F.zeroifnull("inflow") + (1 - travelled) / count
 
-    # A score is what came in over the edges plus a base that is the same for all. As scores add
-    # up to 1, the base is whatever did not travel over an edge, divided equally.
-    nothing_received = players.withColumn("received", F.lit(0.0))
-    ranks, base = nothing_received, 1 / count
+    inflows = players.select("id", F.lit(0.0).alias("inflow"))
     for _ in range(iterations):
-        per_game = damping * (F.col("received") + base) / F.col("losses")
-        offers = ranks.where("losses > 0").select("player", per_game).toDF("loser", "per_game")
-        passed = edges.join(broadcast_if_small(offers, size), "loser").selectExpr(
-            "winner", "0L", "0L", "games * per_game"
-        )
-        ranks = checkpoint(
-            nothing_received.union(passed)
-            .groupBy("player")
-            .agg(*sums("wins", "losses", "received"))
+        inflows = materialize(
+            edges.join(inflows, "id", "left")
+            .select("winner_id", F.col("weight") * score(inflows))
+            .toDF("id", "inflow")
+            .groupBy("id")
+            .agg(*sums("inflow"))
         )
-        base = (1 - (ranks.agg(F.sum("received")).first()[0] or 0)) / count
-    return ranks.select("player", "wins", "losses", (F.col("received") + base).alias("score"))
+    scored = players.join(inflows, "id", "left")
+    return scored.select("player", "wins", "losses", score(inflows).alias("score"))
 
 
 def win_chain_distance(games: DataFrame, title: str = "GM") -> DataFrame:
@@ -59,24 +63,23 @@ def win_chain_distance(games: DataFrame, title: str = "GM") -> DataFrame:
 
     A breadth-first search that runs until a step reaches no one new.
     """
-    edges = checkpoint(win_edges(games).select("winner", "loser"))
+    edges = materialize(win_edges(games).select("winner", "loser"))
     holds_title = F.bool_or(own("title") == title)
-    players = checkpoint(
+    players = materialize(
         appearances(games)
         .groupBy("player")
         .agg(F.when(holds_title, 0).alias("distance"), F.lit(None).cast("string").alias("via"))
     )
     for distance in itertools.count():
         frontier = players.where(f"distance = {distance}").selectExpr("player AS loser", "distance")
-        size = size_in_bytes(frontier)
-        if not size:
+        if frontier.isEmpty():
             return players
         reached = (
-            edges.join(broadcast_if_small(frontier, size), "loser")
+            edges.join(frontier, "loser")
             .groupBy(F.col("winner").alias("player"))
             .agg((F.min("distance") + 1).alias("steps"), F.min("loser").alias("beaten"))
         )
-        players = checkpoint(
+        players = materialize(
             players.join(reached, "player", "left").selectExpr(
                 "player",
                 "coalesce(distance, steps) AS distance",

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from chesslake.analytics.openings import frequent_lines, line_beginnings, with_line
 from chesslake.functions.names import is_eco_code
-from chesslake.operators.sizing import as_lookup
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 # A book line needs enough games to outvote a wrong code, and a share of all games that keeps the
 # book's size independent of their number.
@@ -29,7 +28,7 @@ def learn_book(training: DataFrame) -> DataFrame:
     The empty line at depth 0 has the commonest code of all.
     """
     coded = training.where(is_eco_code() & F.isnotnull("moves")).select("moves", "eco")
-    lines = checkpoint(with_line(coded))
+    lines = materialize(with_line(coded))
     min_games = max(_MIN_GAMES, int(_MIN_SHARE * lines.count()))
     book = frequent_lines(lines, min_games, _majority)
     return book.union(_majority(line_beginnings(lines, 0, 0))).select("move_line", "depth", "code")
@@ -37,10 +36,10 @@ def learn_book(training: DataFrame) -> DataFrame:
 
 def predict_eco(book: DataFrame, games: DataFrame) -> DataFrame:
     """Replace ``moves`` by ``predicted_eco``, the code of the longest book line that they follow."""
-    book = as_lookup(book)
+    book = materialize(book)
     deepest = book.agg(F.max("depth")).first()[0] or 0
-    # The checkpoint fixes the row numbers, which tell repeated games apart.
-    lines = checkpoint(with_line(games).withColumn("row", F.monotonically_increasing_id()))
+    # Writing the rows fixes their numbers, which tell repeated games apart.
+    lines = materialize(with_line(games).withColumn("row", F.monotonically_increasing_id()))
     kept = [name for name in games.columns if name != "moves"]
     return (
         line_beginnings(lines.fillna({"line": "", "plies": 0}), 0, deepest)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 _MAX_STEPS = 60
 # Convergence is quadratic: a step that promises less than this per row leaves no visible error.
@@ -70,7 +70,7 @@ def fit_logistic(
 
     If the rows can be separated there is no maximum, and the fit stops near certainty.
     """
-    cells = checkpoint(
+    cells = materialize(
         rows.groupBy(*features).agg(F.count("*").alias("trials"), F.count_if(event).alias("hits"))
     )
     accepted = step = np.zeros(len(features) + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chesslake.functions import movetext, ratings
 from chesslake.functions.results import DRAW, WHITE_WINS, is_finished
 from chesslake.learning.logistic import fit_logistic
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 # No result is ever ruled out: this share of the chances is spread evenly over the three.
 _DOUBT = 1e-4
@@ -35,7 +35,7 @@ def predict_outcomes(training: DataFrame, games: DataFrame) -> DataFrame:
     Both frames are :func:`finished_games`. One model gives the chance of a draw, which is higher
     between strong and equal players, and another tells who wins if there is none.
     """
-    training = checkpoint(
+    training = materialize(
         _with_features(training).select("lead", "mismatch", "level", "game_result")
     )
     if training.isEmpty():
@@ -59,7 +59,7 @@ def win_chances(games: DataFrame, ply: int = 30) -> DataFrame:
     """
     # The generator keeps Spark from searching the moves again for each use of the evaluation.
     at_ply = F.explode(F.slice(movetext.ply_evals(), ply, 1))
-    positions = checkpoint(
+    positions = materialize(
         finished_games(games)
         .withColumn("pawns", at_ply)
         .where(F.col("pawns") != "")

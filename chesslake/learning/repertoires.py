@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions.names import ECO_VOLUMES, is_eco_code, is_known
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 
 def _choices(games: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def cluster_repertoires(
         f"share_{volume.lower()}": F.count_if(F.col("volume") == volume) / F.count("*")
         for volume in ECO_VOLUMES
     }
-    players = checkpoint(
+    players = materialize(
         _choices(games)
         .groupBy("player")
         .agg(F.count("*").alias("games"), *(share.alias(name) for name, share in shares.items()))
@@ -43,7 +43,7 @@ def recommend_openings(games: DataFrame, limit: int = 5) -> DataFrame:
     Peers are the players with the same favourite volume. Popularity among all players breaks ties
     and fills the list. No list here can exceed the 500 codes that exist.
     """
-    players = checkpoint(
+    players = materialize(
         _choices(games)
         .groupBy("player", "volume", "eco")
         .count()

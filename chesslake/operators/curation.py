@@ -11,7 +11,8 @@ from chesslake.functions import ratings
 from chesslake.functions.events import speed
 from chesslake.functions.movetext import has_eval, number_of_moves
 from chesslake.functions.results import NORMAL, TIME_FORFEIT, result_comment
-from chesslake.schemas import RATING_COLUMNS
+from chesslake.operators.tuning import with_columns_once
+from chesslake.schemas import RATING_COLUMNS, REJECTED
 
 BOT_TITLE = "BOT"
 
@@ -49,16 +50,20 @@ def with_integer_ratings(games: DataFrame) -> DataFrame:
 
 def with_measures(games: DataFrame) -> DataFrame:
     """Add everything that the quiz rules test."""
-    return with_integer_ratings(games).withColumn("number_of_moves", number_of_moves())
+    measures = ratings.integer_ratings() | {"number_of_moves": number_of_moves()}
+    return with_columns_once(games, measures).withColumn("elo_diff", F.abs(ratings.rating_gap()))
 
 
 def select_games(games: DataFrame, rules: QuizRules = QuizRules()) -> DataFrame:
-    """The games that pass all rules, with typed ratings, their measures and ``elo_range``."""
-    return (
-        with_measures(games)
-        .where(reduce(operator.and_, rules.tests().values()))
-        .withColumns({"elo_diff": F.col("elo_diff").cast("int"), "elo_range": ratings.elo_range()})
-    )
+    """The games that pass all rules, with typed ratings, their measures and ``elo_range``.
+
+    Rows that the parser has flagged as ``rejected`` are passed on too, bound for quarantine.
+    """
+    kept = reduce(operator.and_, rules.tests().values())
+    if REJECTED in games.columns:
+        kept |= F.isnotnull(REJECTED)
+    typed = {"elo_diff": F.col("elo_diff").try_cast("int"), "elo_range": ratings.elo_range()}
+    return with_measures(games).where(kept).withColumns(typed)
 
 
 def annotate(games: DataFrame) -> DataFrame:

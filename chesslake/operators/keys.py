@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chesslake.functions.events import speed
 from chesslake.operators.running import number_rows, with_preceding
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 _RANGE = ["file_month", "event_name", "min_game_id", "max_game_id"]
 
@@ -33,7 +33,7 @@ def number_sample(drawn: DataFrame) -> DataFrame:
     an id does not give away the rating range.
     """
     numbered = with_preceding(
-        checkpoint(drawn),
+        materialize(drawn),
         ["file_month"],
         F.col("event_name"),
         ["lot", "elo_range"],

@@ -7,7 +7,7 @@ game is tested for completeness, and wrapped movetext keeps its first line only.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.functions.pgn import first_value, without_carriage_returns
+from chesslake.functions.pgn import without_carriage_returns
 from chesslake.operators.running import with_preceding
 from chesslake.schemas import GAME_KEYS
 
@@ -84,5 +84,8 @@ def trimmed_games(chunks: DataFrame) -> DataFrame:
             f"slice(texts, {game}) AS texts",
         )
     )
-    columns = {column: first_value("keys", "texts", key) for column, key in GAME_KEYS.items()}
-    return games.withColumns(columns).drop("keys", "texts")
+    first_values = {
+        column: F.expr(f"get(texts, int(array_position(keys, '{key}')) - 1)")
+        for column, key in GAME_KEYS.items()
+    }
+    return games.withColumns(first_values).drop("keys", "texts")

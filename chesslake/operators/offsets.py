@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions import pgn
-from chesslake.functions.text import byte_offsets
+from chesslake.functions.text import byte_offsets, without_last_byte
 from chesslake.operators.records import parse_records
 from chesslake.operators.running import with_preceding
-from chesslake.operators.sizing import as_lookup
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 MAX_FILE_BYTES = 960 * 1024 * 1024
 
@@ -33,7 +32,7 @@ def chunk_manifest(chunks: DataFrame) -> DataFrame:
         F.col("pgn_text").startswith(pgn.RECORD_START).alias("starts_with_game"),
     )
     placed = with_preceding(
-        checkpoint(sizes),
+        materialize(sizes),
         _MONTH,
         _stretch(65_536),
         ["chunk_no"],
@@ -83,7 +82,8 @@ def offset_index(blocks: DataFrame) -> DataFrame:
     with its carriage returns still in it, wherever they stand.
     """
     record_start = "\r*".join(["", *map(re.escape, pgn.RECORD_START)])
-    pieces = F.split(F.concat(F.lit("\n"), F.col("content").cast("string")), f"\n(?={record_start})")
+    lines = F.concat(F.lit("\n"), F.col("content").cast("string"))
+    pieces = F.split(lines, f"\n(?={record_start})")
     # Each cut consumed a line feed, and the first of them was not in the text.
     piece_start = F.col("byte_offset") + F.col("pieces_before") + F.col("position") - 1
     records = _explode_with_offsets(blocks, pieces).select(
@@ -99,7 +99,7 @@ def offset_index(blocks: DataFrame) -> DataFrame:
         F.isnull("reason").alias("is_whole"),
     )
     numbered = with_preceding(
-        checkpoint(entries), _MONTH, _stretch(128), _PLACE, sums={"earlier": F.lit(1)}
+        materialize(entries), _MONTH, _stretch(128), _PLACE, sums={"earlier": F.lit(1)}
     )
     return numbered.withColumn("record_no", F.col("earlier") + 1).drop("earlier")
 
@@ -111,29 +111,26 @@ def deal_to_files(
 
     ``blocks`` are stitched fragments. Returns every record, whole or not, as ``text`` that ends
     with a line feed, with its ``offset`` among the month's records and its ``file_no``. A large
-    month gets more files, so that none starts a record beyond ``max_file_bytes``. Only the sizes
-    of blocks are shuffled here, never their text.
+    month gets more files, so that none starts a record beyond ``max_file_bytes``. The running
+    total is taken over the sizes of blocks, without their text.
     """
     text = pgn.without_carriage_returns(F.col("content").cast("string"))
-    closed = F.concat("text", F.when(F.endswith("text", F.lit("\n")), "").otherwise("\n"))
-    blocks, pieces = blocks.withColumn("text", text), pgn.record_pieces(closed)
-
-    stray_bytes = F.octet_length(F.get(pieces, 0)) - 1
-    record_bytes = (F.octet_length(closed) - stray_bytes).alias("bytes")
-    sizes = checkpoint(
-        blocks.select(*_MONTH, *_PLACE, record_bytes)
-        .groupBy(*_MONTH, *_PLACE)
-        .agg(F.sum("bytes").alias("bytes"))
-    )
+    unclosed = F.when(F.endswith("text", F.lit("\n")), without_last_byte("text"))
+    blocks = blocks.withColumn("text", text).withColumn("text", unclosed.otherwise(F.col("text")))
+    pieces = pgn.record_pieces(F.col("text"))
+
+    record_bytes = F.octet_length("text") + 1 - F.octet_length(F.get(pieces, 0))
+    sizes = materialize(blocks.groupBy(*_MONTH, *_PLACE).agg(F.sum(record_bytes).alias("bytes")))
     even_share = F.expr(f"(sum(bytes) + {files - 1}) DIV {files}")
     targets = sizes.groupBy(*_MONTH).agg(F.least(even_share, F.lit(max_file_bytes)).alias("target"))
     starts = with_preceding(sizes, _MONTH, _stretch(1024), _PLACE, sums={"block_start": "bytes"})
+    placed = blocks.join(materialize(starts.join(targets, _MONTH)), [*_MONTH, *_PLACE])
 
-    offset = F.col("block_start") + F.col("pieces_before") - F.expr("offsets[1]")
+    boundary_bytes = (F.col("position") - 1) * len(pgn.RECORD_BOUNDARY)
+    offset = F.expr("block_start + pieces_before - offsets[1]") + boundary_bytes
+    record = F.concat(F.lit(pgn.RECORD_START), "piece", F.lit("\n"))
     return (
-        _explode_with_offsets(
-            blocks.join(as_lookup(starts.join(targets, _MONTH)), [*_MONTH, *_PLACE]), pieces
-        )
-        .withColumn("offset", offset)
-        .selectExpr("file_month", "offset DIV target AS file_no", "offset", "piece AS text")
+        _explode_with_offsets(placed, pieces)
+        .withColumns({"offset": offset, "text": record})
+        .selectExpr("file_month", "offset DIV target AS file_no", "offset", "text")
     )

@@ -3,15 +3,22 @@
 Every piece of text becomes either a game or a reject with a reason; nothing is dropped silently.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions import pgn
 from chesslake.functions.text import non_empty_lines
-from chesslake.schemas import GAME_TAGS
+from chesslake.operators.tuning import with_columns_once
+from chesslake.schemas import GAME_TAGS, REJECTED, REJECTED_RECORD
 
 STRAY_TEXT = "stray_text"
 
+_REQUIRED_TAGS = {column: GAME_TAGS[column] for column in ("site", "game_result")}
+_OTHER_TAGS = {column: tag for column, tag in GAME_TAGS.items() if column not in _REQUIRED_TAGS}
+_OTHER_TAGS |= {"utc_time": "UTCTime"}
+
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """Cut the binary ``content`` of blocks that hold whole records into one ``text`` per record.
@@ -19,11 +26,13 @@ def split_records(blocks: DataFrame) -> DataFrame:
     ``position`` counts a block's records from 1; text before its first record has position 0.
     Blocks that tell their ``records_before`` also give ``record_no``, again 0 for such text.
     """
-    pieces = pgn.record_pieces(F.col("content").cast("string"))
-    is_record = F.col("position") > 0
+    pieces = pgn.record_pieces(pgn.without_carriage_returns(F.col("content").cast("string")))
+    is_record, piece = F.col("position") > 0, F.col("text")
+    text = F.when(is_record, F.concat(F.lit(pgn.RECORD_START), piece))
     records = (
         blocks.select("*", F.posexplode(pieces).alias("position", "text"))
-        .where(is_record | F.col("text").rlike("[^\n]"))
+        .where(is_record | piece.rlike("[^\n]"))
+        .withColumn("text", text.otherwise(F.substr(piece, F.lit(2))))
         .drop("content")
     )
     if "records_before" not in blocks.columns:
@@ -32,35 +41,37 @@ def split_records(blocks: DataFrame) -> DataFrame:
     return records.withColumn("record_no", record_no).drop("records_before")
 
 
+def _tag_columns(tags: Mapping[str, str]) -> dict[str, Column]:
+    return {column: pgn.tag_value(F.col("tag_text"), tag) for column, tag in tags.items()}
+
+
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the game columns, ``utc_time``, ``tag_names`` and ``tag_values`` of each ``text``.
+    """Add the game columns, ``utc_time`` and ``tag_text``, the part of ``text`` with all its tags.
 
     ``reason`` is null for a whole record: one with ``Site`` and ``Result`` tags whose last line
-    ends with that result. Of repeated tags the first counts.
+    ends with that result. Of repeated tags the first counts. Other tags are searched for only if
+    the job goes on to use them.
     """
-    text = F.col("text")
-    parts = F.struct(
-        pgn.tag_names(text).alias("tag_names"),
-        pgn.tag_values(text).alias("tag_values"),
-        pgn.movetext(text).alias("moves"),
-    )
-    tags = GAME_TAGS | {"utc_time": "UTCTime"}
-    last_line = F.try_element_at(non_empty_lines(text), F.lit(-1))
+    text, header, move_lines = F.col("text"), F.col("header"), F.col("move_lines")
+    has_moves = F.size(move_lines) > 0
+    closing_lines = F.when(has_moves, move_lines).otherwise(non_empty_lines(text))
     reason = (
         F.when(~text.startswith(pgn.RECORD_START), STRAY_TEXT)
         .when(F.isnull("site"), "no_site")
         .when(F.isnull("game_result"), "no_result")
-        .when(~F.endswith(last_line, "game_result"), "cut_short")
+        .when(~F.endswith(F.try_element_at(closing_lines, F.lit(-1)), "game_result"), "cut_short")
     )
-    # A generator is evaluated once per row, whereas a projection would be copied into every
-    # filter that is later put on one of the tags.
-    return (
-        records.select("*", F.inline(F.array(parts)))
-        .withColumns(
-            {name: pgn.first_value("tag_names", "tag_values", tag) for name, tag in tags.items()}
-        )
-        .withColumn("reason", reason)
+    sections = (
+        records.withColumn("header", pgn.header(text))
+        .withColumn("move_lines", pgn.move_lines(text, header))
+        # Tags may also stand after the first line of moves.
+        .withColumn("tag_text", F.when(F.size(move_lines) > 1, text).otherwise(header))
+        .withColumns(_tag_columns(_REQUIRED_TAGS))
     )
+    settled = {name: F.col(name) for name in ("tag_text", *_REQUIRED_TAGS)}
+    settled |= {"moves": F.when(has_moves, F.array_join(move_lines, " ")), "reason": reason}
+    parsed = with_columns_once(sections, settled).withColumns(_tag_columns(_OTHER_TAGS))
+    return parsed.drop("header", "move_lines")
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
@@ -68,22 +79,28 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     return parse_records(split_records(blocks))
 
 
-def without_redundant_text(parsed: DataFrame) -> DataFrame:
-    """Keep the source text of rejected records only, which halves what there is to cache."""
-    text = F.when(F.isnotnull("reason"), F.col("text"))
-    return parsed.withColumn("text", text).drop("tag_names", "tag_values")
-
-
 def whole_games(parsed: DataFrame) -> DataFrame:
     """The records that are complete games."""
     return parsed.where(F.isnull("reason")).drop("text", "reason")
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """All other text, with its ``reason`` and its number of non-empty lines."""
-    return parsed.where(F.isnotnull("reason")).withColumns(
-        {
-            "site": F.when(F.col("reason") != STRAY_TEXT, F.col("site")),
-            "line_count": F.size(non_empty_lines("text")).cast("long"),
-        }
-    )
+def flag_rejects(parsed: DataFrame) -> DataFrame:
+    """Add ``rejected``: null for a whole game, and for all other text its entry in quarantine."""
+    derived = {
+        "site": F.when(F.col("reason") != STRAY_TEXT, F.col("site")),
+        "line_count": F.size(non_empty_lines("text")).cast("long"),
+    }
+    known = {name: F.col(name) for name in REJECTED_RECORD.names if name in parsed.columns}
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in REJECTED_RECORD}
+    entry = F.struct(*(value.alias(name) for name, value in (unknown | known | derived).items()))
+    return parsed.withColumn(REJECTED, F.when(F.isnotnull("reason"), entry))
+
+
+def games_and_rejects(blocks: DataFrame) -> DataFrame:
+    """Split blocks into records, parse them and flag those that are no whole game."""
+    return flag_rejects(parse_blocks(blocks))
+
+
+def rejected_records(flagged: DataFrame) -> DataFrame:
+    """The entries that :func:`flag_rejects` made."""
+    return flagged.where(F.isnotnull(REJECTED)).select(f"{REJECTED}.*")

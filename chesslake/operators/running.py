@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import ColumnOrName
-from chesslake.operators.sizing import as_lookup
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 
 def with_preceding(
@@ -67,7 +66,7 @@ def number_rows(
     consecutive numbers, and the task that they come from breaks the tie, so that even a great
     many equal rows are spread over several ranges.
     """
-    ranged = checkpoint(
+    ranged = materialize(
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_source")
         .sortWithinPartitions(*keys, *order)
@@ -76,6 +75,6 @@ def number_rows(
     )
     rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = ranged.groupBy(*keys, "_range").agg((rows_so_far - F.max("_row")).alias("_shift"))
-    return ranged.join(as_lookup(shifts), [*keys, "_range"]).select(
+    return ranged.join(materialize(shifts), [*keys, "_range"]).select(
         *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
     )

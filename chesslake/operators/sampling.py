@@ -16,15 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.operators.ranking import least_rows
-from chesslake.operators.sizing import as_lookup
-from chesslake.scratch import checkpoint
+from chesslake.scratch import materialize
 
 EVENT = ("file_month", "event_name")
 STRATUM = (*EVENT, "elo_range")
 
-# The draw order of a stratum is cut into this many equally likely bands, three hex digits' worth.
-_BANDS = 16**3
-
 
 @dataclass(frozen=True)
 class Balance:
@@ -54,6 +50,14 @@ def _fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
 
 
+def _band(lot: Column) -> Column:
+    """Cut a random order of positive lots into bands, each a fifth wider than the one before.
+
+    However large a stratum is, it then has few bands, and those at its head hold few games.
+    """
+    return F.floor(4 * F.log2(lot))
+
+
 def stratum_sizes(games: DataFrame) -> DataFrame:
     """The number of ``games`` in each stratum."""
     return games.groupBy(*STRATUM).agg(F.count("*").alias("games"))
@@ -94,12 +98,12 @@ def bernoulli_sample(games: DataFrame, balance: Balance = Balance()) -> DataFram
 
     Of a row with several copies the expected number is kept, rounded up or down by chance.
     """
-    rows = checkpoint(games.groupBy(*games.columns).agg(F.count("*").alias("copies")))
+    rows = materialize(games.groupBy(*games.columns).agg(F.count("*").alias("copies")))
     quotas = with_quotas(rows.groupBy(*STRATUM).agg(F.sum("copies").alias("games")), balance)
     chance = balance.uniform(_fingerprint(games.columns))
     kept = F.floor(F.col("copies") * F.col("sample_fraction") + chance).cast("int")
     return (
-        rows.join(as_lookup(quotas.where("quota > 0")), list(STRATUM))
+        rows.join(materialize(quotas.where("quota > 0")), list(STRATUM))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(True), kept)))
         .select(*games.columns, "sample_fraction")
     )
@@ -114,7 +118,7 @@ def _head_of_queue(
     may use the stratum's ``games`` and ``quota``, which are returned as well. Counting the bands
     first shows which few can reach the head, so only those are shuffled and sorted.
     """
-    tickets = checkpoint(tickets)
+    tickets = materialize(tickets)
     stratum = Window.partitionBy(*STRATUM)
     copies = F.col("copies")
     bands = (
@@ -129,7 +133,7 @@ def _head_of_queue(
     )
     in_band = Window.partitionBy(*STRATUM, "band").orderBy(*order)
     return (
-        tickets.join(as_lookup(bands), [*STRATUM, "band"])
+        tickets.join(materialize(bands), [*STRATUM, "band"])
         .withColumn("ahead", F.col("ahead") + F.sum(copies).over(in_band) - copies)
         .where(F.col("ahead") < length)
     )
@@ -145,7 +149,7 @@ def _site_queue(counts: DataFrame, length: Column, balance: Balance) -> DataFram
     tickets = (
         counts.groupBy(*STRATUM, "site")
         .agg(F.sum("copies").alias("copies"))
-        .withColumn("band", F.substring(lot, 1, 3))
+        .withColumn("band", _band(F.conv(F.substring(lot, 1, 12), 16, 10).cast("long") + 1))
     )
     return _head_of_queue(tickets, [lot, F.asc_nulls_last("site")], length, balance)
 
@@ -191,10 +195,10 @@ def draw_games(games: DataFrame, balance: Balance = Balance()) -> DataFrame:
         .agg(F.count("*").alias("all_copies"))
         .selectExpr("*", f"explode(sequence(1, least(all_copies, {balance.cap}))) AS copy")
         .withColumn("due", F.sum(wait).over(Window.partitionBy(*row).orderBy("copy")))
-        .withColumn("band", F.floor(-F.expm1(-F.col("due")) * _BANDS))
+        .withColumn("band", _band(F.col("due")))
         .withColumn("copies", F.when(F.col("copy") == balance.cap, waiting).otherwise(1))
     )
     head = _head_of_queue(tickets, ["due", "fingerprint", "copy"], F.col("quota"), balance)
-    winners = as_lookup(head.select(*row, F.xxhash64("copy", "fingerprint").alias("lot")))
+    winners = materialize(head.select(*row, F.xxhash64("copy", "fingerprint").alias("lot")))
     distinct_rows = least_rows(games.join(winners, row, "left_semi"), row, [F.lit(0)])
     return distinct_rows.join(winners, row).drop("fingerprint")

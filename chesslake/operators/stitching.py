@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START
 from chesslake.schemas import FRAGMENT
+from chesslake.scratch import materialize
 
 # Seams are first closed within stretches of this many chunks. What is left of a month for the
-# second pass is two fragments per stretch and per lost chunk.
-CHUNKS_PER_STRETCH = 16_384
+# second pass is two fragments per stretch.
+CHUNKS_PER_STRETCH = 2048
 
 
 def _is_clean() -> Column:
@@ -63,17 +64,19 @@ def cut_edges(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _close_seams(fragments: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each run of loose fragments that touch, among those with equal keys, and cut anew.
+def _close_seams(fragments: DataFrame, group: Column) -> DataFrame:
+    """Join each run of fragments that touch, within a month and ``group``, and cut anew.
 
     A run ends at the next record boundary that lies inside a fragment, so it is about as long as
     one game.
     """
+    keys = ["file_month", "group"]
     in_order = Window.partitionBy(*keys).orderBy("chunk_no", "byte_offset")
     awaited_chunk = F.when(~F.col("ends_clean"), F.col("chunk_no") + F.size("chunk_bytes"))
     touches = F.lag(awaited_chunk).over(in_order).eqNullSafe(F.col("chunk_no"))
     runs = (
-        fragments.withColumn("opens_seam", F.col("starts_clean") | ~touches)
+        fragments.withColumn("group", group)
+        .withColumn("opens_seam", F.col("starts_clean") | ~touches)
         .withColumn("seam", F.count_if("opens_seam").over(in_order))
         .groupBy(*keys, "seam")
         .agg(F.sort_array(F.collect_list(F.struct(FRAGMENT.names))).alias("run"))
@@ -93,9 +96,12 @@ def _close_seams(fragments: DataFrame, keys: list[str]) -> DataFrame:
 
 def join_loose(fragments: DataFrame, chunks_per_stretch: int = CHUNKS_PER_STRETCH) -> DataFrame:
     """Join loose fragments as far as they reach. Those next to an absent chunk stay loose."""
-    stretches = fragments.withColumn("stretch", F.expr(f"chunk_no DIV {chunks_per_stretch}"))
-    within = _close_seams(stretches, ["file_month", "stretch"])
-    return clean(within).union(_close_seams(loose(within), ["file_month"]))
+    stretch = F.expr(f"chunk_no - pmod(chunk_no, {chunks_per_stretch})")
+    at_a_border = F.expr(
+        f"""NOT starts_clean AND chunk_no % {chunks_per_stretch} = 0
+        OR NOT ends_clean AND (chunk_no + size(chunk_bytes)) % {chunks_per_stretch} = 0"""
+    )
+    return _close_seams(_close_seams(fragments, stretch), F.when(~at_a_border, stretch))
 
 
 def stitch(
@@ -110,4 +116,4 @@ def stitch(
     """
     parts = cut_edges(fragments)
     seams = join_loose(loose(parts if edges is None else cut_edges(edges)), chunks_per_stretch)
-    return clean(parts).union(seams)
+    return clean(parts).union(materialize(seams))

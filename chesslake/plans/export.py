@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions.pgn import render_record
+from chesslake.functions.text import without_last_byte
 from chesslake.months import months_of
 from chesslake.operators.documents import with_field_names
 from chesslake.operators.offsets import deal_to_files
 from chesslake.schemas import DOCUMENT
 from chesslake.sources.lake import Lake
-from chesslake.sources.pgn_text import as_text_row
 
 
 def export_pgn(lake: Lake, games: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def export_pgn(lake: Lake, games: DataFrame) -> DataFrame:
     months = months_of(games)
     rendered = games.where(complete).withColumn("pgn_text", render_record())
     with lake.pgn_export.new_load(months) as folder:
-        rows = rendered.select("file_month", as_text_row("pgn_text"))
+        rows = rendered.select("file_month", without_last_byte("pgn_text"))
         rows.write.partitionBy("file_month").text(folder)
     lake.export_counts.overwrite(counts, months)
     return rendered
@@ -42,7 +42,7 @@ def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
     dealt = deal_to_files(text)
     with lake.rechunked.new_load(months) as folder:
         in_order = dealt.repartition(*file).sortWithinPartitions(*file, "offset")
-        in_order.select(*file, as_text_row("text")).write.partitionBy(*file).text(folder)
+        in_order.select(*file, without_last_byte("text")).write.partitionBy(*file).text(folder)
     return dealt.groupBy(file).agg(
         F.count("*").alias("records"),
         F.sum(F.octet_length("text")).alias("text_bytes"),

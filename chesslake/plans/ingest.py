@@ -1,7 +1,6 @@
 """From raw archives and chunk files to silver games."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,58 +8,36 @@ from pyspark.sql import functions as F
 from chesslake.months import checked_months
 from chesslake.operators import records, stitching
 from chesslake.operators.curation import QuizRules, curate
-from chesslake.scratch import cached, checkpoint
 from chesslake.sources import archives, bronze, chunks
 from chesslake.sources.lake import Lake
-from chesslake.sources.tables import Table
-from chesslake.sources.versions import Batch
 
 DAMAGED_ARCHIVE = "damaged_archive"
 
-type Save = Callable[[Table, DataFrame], None]
 
-
-def replacing(months: Sequence[str]) -> Save:
-    """Save as a batch job does: in place of what the table held for these months."""
-    return lambda table, rows: table.overwrite(rows, months)
-
-
-def appending(batch: Batch) -> Save:
-    """Save as a stream does: in addition to what the table holds, once per micro-batch."""
-    return lambda table, rows: table.append(rows, batch)
-
-
-def screen_archives(lake: Lake, found: DataFrame, save: Save) -> DataFrame:
-    """Check archives and quarantine the damaged ones. Returns the verdict on each."""
-    checked = checkpoint(archives.check_archives(found))
-    save(lake.damaged_archives, archives.damaged_archives(checked))
-    return checked
-
-
-@contextmanager
-def screened_games(lake: Lake, blocks: DataFrame, save: Save) -> Iterator[DataFrame]:
-    """Parse blocks of text once, quarantine what is no whole game, and yield the games."""
-    with cached(records.without_redundant_text(records.parse_blocks(blocks))) as parsed:
-        save(lake.rejected_records, records.rejected_records(parsed))
-        yield records.whole_games(parsed)
-
-
-def _screen_months(lake: Lake, months: Sequence[str]) -> DataFrame:
+def _screen_archives(lake: Lake, months: Sequence[str]) -> archives.CheckedArchives:
     found = archives.find_archives(lake.spark, lake.raw_folder, checked_months(months))
-    return screen_archives(lake, found, replacing(months))
+    checked = archives.check_archives(found)
+    lake.damaged_archives.overwrite(checked.damaged(), months)
+    return checked
 
 
 def decompress_to_bronze(lake: Lake, months: Sequence[str]) -> None:
     """Raw to bronze: write the text of the sound archives, and account for all in the ledger."""
-    checked = _screen_months(lake, months)
+    checked = _screen_archives(lake, months)
     with lake.bronze.new_load(months) as folder:
         bronze.write_bronze(checked, folder)
-    lake.archive_ledger.overwrite(checked, months)
+    lake.archive_ledger.overwrite(checked.ledger(), months)
+
+
+def audit_bronze(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
+    """The ledger of archives, each sound one with the ``text_sha256`` of its bronze files."""
+    checksums = bronze.checksums(lake.spark, lake.bronze.locations(months))
+    return lake.archive_ledger.read(months).join(checksums, "archive_id", "left")
 
 
 def raw_text(lake: Lake, months: Sequence[str]) -> DataFrame:
-    """Blocks of text straight from the archives, with no bronze layer."""
-    return archives.read_archives(_screen_months(lake, months))
+    """Blocks of text straight from the archives, of which the damaged ones are quarantined."""
+    return _screen_archives(lake, months).text()
 
 
 def bronze_text(lake: Lake, months: Sequence[str]) -> DataFrame:
@@ -76,22 +53,20 @@ def chunk_text(lake: Lake, months: Sequence[str]) -> DataFrame:
 
 def validate_archives(lake: Lake, months: Sequence[str]) -> None:
     """Quarantine all that a load of the months would reject, without loading anything."""
-    parsed = records.parse_blocks(raw_text(lake, months))
+    parsed = records.games_and_rejects(raw_text(lake, months))
     lake.rejected_records.overwrite(records.rejected_records(parsed), months)
 
 
 def parse_to_silver(lake: Lake, text: DataFrame, months: Sequence[str]) -> None:
-    """Replace the months' silver games by those in blocks of ``text``."""
-    with screened_games(lake, text, replacing(months)) as games:
-        lake.silver.overwrite(games, months)
+    """Replace the months' silver games by those in blocks of ``text``; quarantine the rest."""
+    lake.silver.overwrite(records.games_and_rejects(text), months)
 
 
 def curate_to_silver(
     lake: Lake, text: DataFrame, months: Sequence[str], rules: QuizRules = QuizRules()
 ) -> None:
-    """Replace the months' curated games by those in blocks of ``text`` that suit the quiz."""
-    with screened_games(lake, text, replacing(months)) as games:
-        lake.curated.overwrite(curate(games, rules), months)
+    """Like :func:`parse_to_silver`, but keep and curate only the games that suit the quiz."""
+    lake.curated.overwrite(curate(records.games_and_rejects(text), rules), months)
 
 
 def backfill(lake: Lake, months_per_step: int = 12) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chesslake.operators import keys
 from chesslake.operators.sampling import Balance, draw_games
-from chesslake.operators.sizing import as_lookup
+from chesslake.scratch import materialize
 from chesslake.sources.lake import Lake
 
 
@@ -45,7 +45,7 @@ def store_runs(lake: Lake, gold_games: DataFrame) -> None:
     """
     run = ["file_month", "written_at"]
     turn = F.row_number().over(Window.partitionBy("file_month").orderBy("written_at"))
-    runs = as_lookup(gold_games.select(run).distinct().withColumn("turn", turn))
+    runs = materialize(gold_games.select(run).distinct().withColumn("turn", turn))
     for number in range(1, (runs.agg(F.max("turn")).first()[0] or 0) + 1):
         due = gold_games.join(runs.where(F.col("turn") == number), run, "left_semi")
         lake.quiz_games.overwrite(due.distinct())

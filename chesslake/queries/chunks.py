@@ -87,14 +87,13 @@ def game_offset_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tags each month carries, to notice changes in the format of the dumps."""
-    return quality.tag_census(records.split_records(_stitched_text(spark, data_dir)))
+    return quality.tag_census(records.parse_blocks(_stitched_text(spark, data_dir)))
 
 
 def parse_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each game its exact start and the tags for which silver has no column."""
-    return _games(spark, data_dir).select(
-        "file_month", "site", started_at().alias("started_at"), extra_tags().alias("extra_tags")
-    )
+    start, extra = started_at().alias("started_at"), extra_tags("tag_text").alias("extra_tags")
+    return _games(spark, data_dir).select("file_month", "site", start, extra)
 
 
 def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from chesslake.analytics import sketches
 from chesslake.learning import eco, outcome, repertoires
 from chesslake.learning.holdout import split_off_latest_month
 from chesslake.learning.rating import RatingModel, rated_games
-from chesslake.operators.sizing import spread
+from chesslake.operators.tuning import spread
 from chesslake.sources.datasets import SILVER_GAMES
 from chesslake.sources.lake import Lake
 

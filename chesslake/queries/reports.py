@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chesslake.analytics import openings, outcomes, plies
-from chesslake.operators.sizing import spread
+from chesslake.operators.tuning import spread
 from chesslake.sources.datasets import SILVER_GAMES
 
 

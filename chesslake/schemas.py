@@ -55,9 +55,7 @@ RATING_COLUMNS = ("white_elo", "black_elo", "white_rating_diff", "black_rating_d
 
 # Raw and bronze.
 ARCHIVE = struct_of(archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, path=TEXT, problem=TEXT)
-ARCHIVE_LEDGER = struct_of(
-    ARCHIVE, status=TEXT, text_bytes=LONG, text_sha256=TEXT, game_starts=LONG
-)
+ARCHIVE_LEDGER = struct_of(ARCHIVE, status=TEXT, text_bytes=LONG, game_starts=LONG)
 FRAGMENT = struct_of(
     file_month=TEXT,
     chunk_no=LONG,
@@ -70,6 +68,8 @@ FRAGMENT = struct_of(
 OFFSET_INDEX = struct_of(
     file_month=TEXT, record_no=LONG, chunk_no=LONG, byte_offset=LONG, site=TEXT, is_whole=FLAG
 )
+# The column in which a row on its way to a table carries its REJECTED_RECORD, if it has one.
+REJECTED = "rejected"
 REJECTED_RECORD = struct_of(
     file_month=TEXT,
     archive_id=LONG,

@@ -5,46 +5,33 @@ Everything goes below the shared folder that the session names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's checkpoint folder. Only a local session may go without one."""
+    """Return the session's checkpoint folder. Only a local session may go without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="chesslake-"))
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chesslake-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder in shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and cut their lineage.
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in shared storage, which cuts their lineage.
 
-    The planner's size estimate is dropped too. A checkpoint inherits it and every join multiplies
-    it, so that in a loop it would soon have millions of digits and planning would stall.
+    Unlike a checkpoint, a table tells the planner its real size. A join therefore broadcasts it
+    only within ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join shuffles, and
+    adaptive execution splits its hot keys.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    saved = rows.checkpoint()._jdf
-    stored, schema = saved.queryExecution().logical().rdd(), saved.schema()
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(stored, schema, False), spark)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for several actions. Lost blocks are rebuilt from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,87 +4,94 @@ An archive belongs to the month in its folder's name or, failing that, in its ow
 it consists of complete frames that hold valid UTF-8. Nothing of any other archive is used, not
 even a readable beginning, so that a cut-off download cannot pass for a quiet month.
 
-A compressed stream cannot be split. One task therefore inflates an archive, in bounded memory, and
-the text is dealt out to the cluster for parsing, which costs many times more.
+One archive may hold a whole month. A large one is therefore cut between its frames into
+*segments*, which different tasks check and read. A record belongs to the segment in which it
+begins.
 """
 
 import codecs
-import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+import itertools
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import extract
-from chesslake.schemas import ARCHIVE_LEDGER, BYTES, INSTANT, LONG, TEXT, struct_of
-from chesslake.sources.blocks import count_record_starts, numbered_blocks, record_blocks
+from chesslake.schemas import ARCHIVE, BYTES, INSTANT, LONG, TEXT, struct_of
+from chesslake.scratch import materialize
+from chesslake.sources.blocks import (
+    before_next_record,
+    count_record_starts,
+    count_records,
+    numbered_blocks,
+    record_blocks,
+)
 from chesslake.sources.files import (
+    MIB,
     Fields,
     list_files,
     map_files,
-    read_pieces,
+    task_count,
     watch_files,
     write_files,
 )
 from chesslake.sources.folders import month_locations, month_of_path
+from chesslake.sources.frames import frame_runs, inflate
 
 SUFFIX = ".pgn.zst"
 OK, DAMAGED = "ok", "damaged"
 
+# A segment has at least this many compressed bytes, or more if an archive would have too many.
+SEGMENT_BYTES = 4 * MIB
+MAX_SEGMENTS = 4096
+
 BLOCK = struct_of(
     archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, records_before=LONG, content=BYTES
 )
+_SEGMENT = struct_of(ARCHIVE, length=LONG, start=LONG, end=LONG)
+_CHECKED_SEGMENT = struct_of(_SEGMENT, text_bytes=LONG, game_starts=LONG, records=LONG)
 
-# One call of the decompressor returns all that its input expands to, so the input is kept small.
-_FEED_BYTES = 16 * 1024
-# The largest window that the format's long-distance mode uses.
-_MAX_WINDOW_BYTES = 1 << 31
 _IDENTITY_IN_NAME = r"/id(-?[0-9]+)_at(-?[0-9]+)_[^/]*\z"
 
 
-class IncompleteArchive(Exception):
-    """The file does not end where a frame ends."""
-
+def _segments(archive: Fields, segment_bytes: int) -> Iterator[Fields]:
+    run_bytes = max(segment_bytes, archive["length"] // MAX_SEGMENTS + 1)
+    for start, end in frame_runs(archive["path"], archive["length"], run_bytes):
+        yield {"start": start, "end": end}
 
-def inflate(path: str) -> Iterator[bytes]:
-    """Yield the content of all frames of an archive."""
-    decompressor = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES)
-    frame = decompressor.decompressobj()
-    for piece in read_pieces(path):
-        for start in range(0, len(piece), _FEED_BYTES):
-            compressed = piece[start : start + _FEED_BYTES]
-            while compressed:
-                if frame.eof:
-                    frame = decompressor.decompressobj()
-                yield frame.decompress(compressed)
-                compressed = frame.unused_data
-    if not frame.eof:
-        raise IncompleteArchive("the file does not end with a complete frame")
 
+def segment_text(segment: Fields) -> Iterator[bytes]:
+    """Yield a segment's text, which runs on into later frames until the next record begins."""
+    path, start, end = segment["path"], segment["start"], segment["end"]
+    to_skip = sum(map(len, before_next_record(inflate(path, start)))) if start else 0
+    overhang = before_next_record(inflate(path, end)) if end < segment["length"] else ()
+    for piece in itertools.chain(inflate(path, start, end), overhang):
+        yield piece[to_skip:]
+        to_skip = max(0, to_skip - len(piece))
 
-def _describe(blocks: Iterable[bytes]) -> Fields:
-    decoder, digest = codecs.getincrementaldecoder("utf-8")(), hashlib.sha256()
-    text_bytes = game_starts = 0
-    for block in blocks:
-        decoder.decode(block)
-        digest.update(block)
-        text_bytes += len(block)
-        game_starts += count_record_starts(block)
-    decoder.decode(b"", final=True)
-    return {"text_bytes": text_bytes, "text_sha256": digest.hexdigest(), "game_starts": game_starts}
 
-
-def _check(archive: Fields) -> Iterator[Fields]:
+def _check(segment: Fields) -> Iterator[Fields]:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    totals = {"text_bytes": 0, "game_starts": 0, "records": 0}
     # An I/O error says nothing about the archive: it fails the task, which Spark then retries.
     try:
-        yield {"status": OK} | _describe(record_blocks(inflate(archive["path"])))
-    except (zstandard.ZstdError, IncompleteArchive, UnicodeDecodeError) as error:
-        yield {"status": DAMAGED, "problem": str(error)}
-
-
-def _read_blocks(archive: Fields) -> Iterator[Fields]:
-    for records_before, block in numbered_blocks(record_blocks(inflate(archive["path"]))):
+        for block in record_blocks(segment_text(segment)):
+            decoder.decode(block)
+            totals["text_bytes"] += len(block)
+            totals["game_starts"] += count_record_starts(block)
+            totals["records"] += count_records(block)
+        decoder.decode(b"", final=True)
+    except (zstandard.ZstdError, UnicodeDecodeError) as error:
+        totals = {"problem": str(error)}
+    yield totals
+
+
+def _read_blocks(segment: Fields) -> Iterator[Fields]:
+    blocks = record_blocks(segment_text(segment))
+    for records_before, block in numbered_blocks(blocks, segment["records_before"]):
         yield {"records_before": records_before, "content": block}
 
 
@@ -106,6 +113,7 @@ def identify(listing: DataFrame) -> DataFrame:
         month_of_path().alias("file_month"),
         F.coalesce(fetched_at, "modificationTime").alias("fetched_at"),
         "path",
+        "length",
     )
 
 
@@ -130,22 +138,63 @@ def watch_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_0
     return identify(watch_files(spark, folder, SUFFIX, files_per_batch))
 
 
-def check_archives(archives: DataFrame) -> DataFrame:
-    """Read each archive through and give its status, and its text's size and checksum."""
-    return map_files(archives, _check, ARCHIVE_LEDGER)
-
-
-def sound_archives(checked: DataFrame) -> DataFrame:
-    """The archives that passed :func:`check_archives`."""
-    return checked.where(F.col("status") == OK)
-
-
-def damaged_archives(checked: DataFrame) -> DataFrame:
-    """The archives that failed :func:`check_archives`."""
-    return checked.where(F.col("status") == DAMAGED)
-
-
-def read_archives(checked: DataFrame) -> DataFrame:
-    """The text of the sound archives in blocks of whole records, spread evenly over tasks."""
-    blocks = map_files(sound_archives(checked), _read_blocks, BLOCK)
-    return blocks.hint("rebalance", "archive_id", "records_before")
+@dataclass(frozen=True)
+class CheckedArchives:
+    """What reading each of the ``segments`` through has shown, and how many ``tasks`` they fill."""
+
+    segments: DataFrame
+    tasks: int
+    any_large: bool
+
+    def ledger(self) -> DataFrame:
+        """One row per archive with its ``status`` and, if it is sound, the size of its text."""
+        is_sound = F.count("problem") == 0
+        return self.segments.groupBy("archive_id", "file_month", "fetched_at", "path").agg(
+            F.min("problem").alias("problem"),
+            F.when(is_sound, OK).otherwise(DAMAGED).alias("status"),
+            *(F.when(is_sound, F.sum(name)).alias(name) for name in ("text_bytes", "game_starts")),
+        )
+
+    def damaged(self) -> DataFrame:
+        """The archives that are not sound, each with its ``problem``."""
+        return self.ledger().where(F.col("status") == DAMAGED)
+
+    def sound_segments(self) -> DataFrame:
+        """The segments of the sound archives with their ``records_before``, dealt out to tasks."""
+        archive = Window.partitionBy("path")
+        records_before = F.sum("records").over(archive.orderBy("start")) - F.col("records")
+        return (
+            self.segments.withColumns(
+                {"problem": F.min("problem").over(archive), "records_before": records_before}
+            )
+            .where(F.isnull("problem"))
+            .repartition(self.tasks)
+        )
+
+    def text(self) -> DataFrame:
+        """The text of the sound archives in blocks of whole records.
+
+        One task must inflate a long frame, but its text is dealt out to the cluster for parsing,
+        which costs many times more.
+        """
+        segments = self.sound_segments()
+        if not self.any_large:
+            return map_files(segments, _read_blocks, BLOCK)
+        usual_bytes = F.greatest(F.lit(SEGMENT_BYTES), F.col("length") / MAX_SEGMENTS)
+        is_long = F.col("end") - F.col("start") > 2 * usual_bytes
+        usual = map_files(segments.where(~is_long), _read_blocks, BLOCK)
+        long = map_files(segments.where(is_long), _read_blocks, BLOCK)
+        return usual.union(long.hint("rebalance", "archive_id", "records_before"))
+
+
+def check_archives(archives: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> CheckedArchives:
+    """Read identified archives through, to tell the sound from the damaged ones."""
+    total_bytes, largest = archives.agg(F.sum("length"), F.max("length")).first()
+    tasks = task_count(archives.sparkSession, total_bytes or 0, SEGMENT_BYTES)
+    any_large = (largest or 0) > segment_bytes
+    if any_large:
+        segments = map_files(archives, partial(_segments, segment_bytes=segment_bytes), _SEGMENT)
+    else:
+        segments = archives.withColumns({"start": F.lit(0), "end": F.col("length")})
+    checked = map_files(segments.repartition(tasks), _check, _CHECKED_SEGMENT)
+    return CheckedArchives(materialize(checked), tasks, any_large)

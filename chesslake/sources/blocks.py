@@ -30,6 +30,19 @@ def record_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> It
     yield bytes(held)
 
 
+def before_next_record(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Yield the bytes up to and including the first line feed that a record follows."""
+    held = b""
+    for piece in pieces:
+        held += piece
+        if cut := held.find(BOUNDARY) + 1:
+            yield held[:cut]
+            return
+        yield held[: -len(BOUNDARY)]
+        held = held[-len(BOUNDARY) :]
+    yield held
+
+
 def count_record_starts(block: bytes) -> int:
     """The number of lines of a block that start a record, byte for byte."""
     return block.startswith(_START) + block.count(BOUNDARY)

@@ -4,6 +4,7 @@ Files are cut between records, so each can be parsed on its own. Joined in the o
 names, an archive's files give its content back byte for byte.
 """
 
+import hashlib
 import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -12,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import extract
-from chesslake.sources.archives import BLOCK, identify, identity_prefix, inflate, sound_archives
+from chesslake.schemas import LONG, TEXT, struct_of
+from chesslake.sources.archives import (
+    BLOCK,
+    CheckedArchives,
+    identify,
+    identity_prefix,
+    segment_text,
+)
 from chesslake.sources.blocks import BLOCK_BYTES, numbered_blocks, record_blocks
 from chesslake.sources.files import (
     MIB,
@@ -28,28 +36,28 @@ SUFFIX = ".pgn"
 FILE_BYTES = 64 * MIB
 
 
-def _write_parts(archive: Fields, file_bytes: int) -> None:
-    text = record_blocks(inflate(archive["path"]), min(BLOCK_BYTES, file_bytes))
-    blocks = numbered_blocks(text)
+def _write_parts(segment: Fields, file_bytes: int) -> None:
+    text = record_blocks(segment_text(segment), min(BLOCK_BYTES, file_bytes))
+    blocks = numbered_blocks(text, segment["records_before"])
     for part_no, (records_before, first_block) in enumerate(blocks):
-        name = f"{archive['stem']}part{part_no:07d}_after{records_before}{SUFFIX}"
-        with new_file(name) as part:
+        place = f"part{segment['start']:015d}-{part_no:07d}_after{records_before}"
+        with new_file(f"{segment['stem']}{place}{SUFFIX}") as part:
             for block in itertools.chain([first_block], (block for _, block in blocks)):
                 part.write(block)
                 if part.tell() >= file_bytes:
                     break
 
 
-def write_bronze(checked: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+def write_bronze(checked: CheckedArchives, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Decompress the sound archives into ``folder``, one subfolder per month.
 
-    A file ends with the first block that takes it to ``file_bytes``. Its name tells the archive,
-    the part number and how many of the archive's records lie in earlier parts.
+    A file ends with its segment, or with the first block that takes it to ``file_bytes``. Its name
+    tells the archive, the place in it and how many of the archive's records lie in earlier files.
     """
     month_folder = F.concat(F.lit(f"{folder}/file_month="), "file_month")
     stem = F.concat_ws("/", month_folder, identity_prefix())
     for_each_file(
-        sound_archives(checked).select("path", stem.alias("stem")),
+        checked.sound_segments().withColumn("stem", stem),
         partial(_write_parts, file_bytes=file_bytes),
     )
 
@@ -66,3 +74,25 @@ def read_bronze(spark: SparkSession, month_folders: Iterable[str]) -> DataFrame:
         "records_before", extract("path", r"_after([0-9]+)\.pgn\z").cast("long")
     )
     return map_files(parts, _read_blocks, BLOCK)
+
+
+def _checksum(archive: Fields) -> Iterator[Fields]:
+    digest = hashlib.sha256()
+    for piece in itertools.chain.from_iterable(map(read_pieces, archive["paths"])):
+        digest.update(piece)
+    yield {"text_sha256": digest.hexdigest()}
+
+
+def checksums(spark: SparkSession, month_folders: Iterable[str]) -> DataFrame:
+    """The SHA-256 of each archive's text as bronze holds it, to compare with a published one.
+
+    That hash cannot be computed in parts, so one task reads all of an archive's files. The month
+    runs do not wait for it.
+    """
+    archives = (
+        identify(list_files(spark, month_folders, SUFFIX))
+        .repartition(spark.sparkContext.defaultParallelism, "archive_id")
+        .groupBy("archive_id")
+        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    )
+    return map_files(archives, _checksum, struct_of(archive_id=LONG, text_sha256=TEXT))

@@ -4,7 +4,10 @@ A month's archive is far larger than the 2 GB that Spark's ``binaryFile`` source
 row, so tasks are handed file names and stream the content through ``pyarrow.fs``.
 """
 
+import heapq
+import math
 import re
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -25,7 +28,10 @@ MIB = 1 << 20
 Fields = dict[str, Any]
 
 _LISTING = struct_of(path=TEXT, modificationTime=INSTANT, length=LONG)
-_BYTES_PER_TASK = 64 * MIB
+_BYTES_PER_TASK = 128 * MIB
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 16 * 1024
+_MAX_TASKS_PER_CORE = 32
 _BYTES_PER_ARROW_BATCH = 2 * MIB
 
 
@@ -36,13 +42,20 @@ def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
 
 
-def read_pieces(location: str, size: int = MIB, start: int = 0) -> Iterator[bytes]:
-    """Yield a file's bytes from offset ``start`` on, at most ``size`` at a time."""
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
     filesystem, path = _resolve(location)
-    with filesystem.open_input_file(path) as file:
-        file.seek(start)
-        while piece := file.read(size):
-            yield piece
+    return filesystem.open_input_file(path)
+
+
+def read_pieces(
+    location: str, size: int = MIB, start: int = 0, end: int = sys.maxsize
+) -> Iterator[bytes]:
+    """Yield a file's bytes between two offsets, at most ``size`` at a time."""
+    with open_file(location) as file:
+        end = min(end, file.size())
+        for offset in range(start, end, size):
+            yield file.read_at(min(size, end - offset), offset)
 
 
 @contextmanager
@@ -57,6 +70,21 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     filesystem.move(hidden, path)
 
 
+def task_count(spark: SparkSession, total_bytes: int, bytes_per_task: int) -> int:
+    """How many tasks should share files of this size: the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * min(math.ceil(total_bytes / bytes_per_task / cores) or 1, _MAX_TASKS_PER_CORE)
+
+
+def _deal(sizes: Iterable[int], tasks: int) -> Iterator[int]:
+    """For each file in turn, the task that has been given the least to read so far."""
+    loads = [(0, task) for task in range(tasks)]
+    for size in sizes:
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + size + _OPEN_COST_BYTES, task))
+        yield task
+
+
 def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> DataFrame:
     """List the files at or below ``locations``, dealt out to tasks by size.
 
@@ -76,11 +104,10 @@ def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> Da
         ]
     files.sort(key=lambda file: (-file[2], file[0]))
 
-    total_bytes = sum(size for _, _, size in files)
-    wanted = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    tasks = max(1, min(wanted, len(files)))
+    sizes = [size for _, _, size in files]
+    tasks = task_count(spark, sum(sizes), _BYTES_PER_TASK)
     schema = struct_of(_LISTING, task=INT)
-    rows = [dict(zip(schema.names, (*file, rank % tasks))) for rank, file in enumerate(files)]
+    rows = [dict(zip(schema.names, (*file, no))) for file, no in zip(files, _deal(sizes, tasks))]
     listing = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
     return listing.repartitionById(tasks, "task").drop("task")
 

@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    filesystem, path = _open(spark, location)
+    return filesystem.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     filesystem, path = _open(spark, folder)

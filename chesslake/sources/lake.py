@@ -21,7 +21,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = qualified(spark, root)
-        table, origin = self.table, ARCHIVE_ORIGIN.names
+        table = self.table
 
         # Where files are delivered.
         self.raw_folder = f"{self.root}/raw"
@@ -33,14 +33,16 @@ class Lake:
         self.offset_index = table("bronze/offset_index", schemas.OFFSET_INDEX)
         self.unfinished_text = table("bronze/unfinished", schemas.FRAGMENT)
 
+        self.damaged_archives = table("quarantine/archives", schemas.ARCHIVE)
+        self.rejected_records = table("quarantine/records", schemas.REJECTED_RECORD)
+        self.games_without_site = table("quarantine/games_without_site", schemas.LOADED_GAME)
+
+        parsed = {"optional": ARCHIVE_ORIGIN.names, "quarantine": self.rejected_records}
         self.silver = table(
-            "silver/games", struct_of(ARCHIVE_ORIGIN, schemas.GAME), _BY_DATE, optional=origin
+            "silver/games", struct_of(ARCHIVE_ORIGIN, schemas.GAME), _BY_DATE, **parsed
         )
         self.curated = table(
-            "silver/curated",
-            struct_of(ARCHIVE_ORIGIN, schemas.CURATED_GAME),
-            _BY_DATE,
-            optional=origin,
+            "silver/curated", struct_of(ARCHIVE_ORIGIN, schemas.CURATED_GAME), _BY_DATE, **parsed
         )
         self.trimmed = table("silver/trimmed", schemas.TRIMMED_GAME, _BY_DATE)
         self.latest_games = table(
@@ -78,14 +80,6 @@ class Lake:
         self.export_counts = table("export/counts", schemas.EXPORT_COUNT)
         self.document_export = self.folder("export/documents", "doc_month")
 
-        self.damaged_archives = table("quarantine/archives", schemas.ARCHIVE)
-        self.rejected_records = table(
-            "quarantine/records",
-            schemas.REJECTED_RECORD,
-            optional=("archive_id", "record_no", "chunk_no"),
-        )
-        self.games_without_site = table("quarantine/games_without_site", schemas.LOADED_GAME)
-
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared checkpoint folder."""
@@ -93,7 +87,8 @@ class Lake:
 
     def contents(self) -> dict[str, VersionedFolder]:
         """The standard tables and folders by name."""
-        return {name: part for name, part in vars(self).items() if isinstance(part, VersionedFolder)}
+        parts = vars(self).items()
+        return {name: part for name, part in parts if isinstance(part, VersionedFolder)}
 
     def create_views(self) -> None:
         """Make each standard table, as it is now, a temporary view for Spark SQL."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START, without_carriage_returns
@@ -20,11 +20,4 @@ def read_pgn(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     value = F.col("value")
     consumed = F.when(value.startswith('"'), RECORD_START).otherwise("")
     text = F.concat(consumed, without_carriage_returns(value), F.lit("\n"))
-    return rows.select(
-        F.col("_metadata.file_path").alias("path"), F.explode(F.array(text)).alias("text")
-    )
-
-
-def as_text_row(record: str) -> Column:
-    """A record without its last line feed, which the text writer adds to every row."""
-    return F.substring(F.col(record).cast("binary"), 1, F.octet_length(record) - 1).cast("string")
+    return rows.select(F.col("_metadata.file_path").alias("path"), text.alias("text"))

@@ -4,11 +4,15 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from chesslake.functions.text import matches
-from chesslake.schemas import TEXT, struct_of
-from chesslake.sources.versions import Batch, VersionedFolder
+from chesslake.schemas import REJECTED, TEXT, struct_of
+from chesslake.session import one_listing_task_per_core
+from chesslake.sources.folders import exists
+from chesslake.sources.versions import LOAD, SET_ASIDE, Batch, VersionedFolder
+
+type Transform = Callable[[DataFrame], DataFrame]
 
 # Values that come back unchanged from a folder name on any file system. Spark reads '' back as
 # null and fails on long names, so other values share the null folder and are kept in the files.
@@ -41,48 +45,49 @@ class Table(VersionedFolder):
         *,
         month_column: str | None = "file_month",
         optional: Sequence[str] = (),
+        quarantine: "Table | None" = None,
         file_format: str = "parquet",
     ):
-        """``optional`` columns are stored as null when the written rows lack them."""
+        """``optional`` columns are stored as null when the written rows lack them.
+
+        Written rows that have an entry in a ``rejected`` column are left out, and the entry goes
+        to ``quarantine``. One job writes both kinds, so their common input is computed only once.
+        """
+        if LOAD in map(str.lower, schema.names):
+            raise ValueError(f"{LOAD!r} names a table's folders and cannot name a column")
         super().__init__(spark, root, month_column)
         self.schema = schema
         self._optional = optional
+        self._quarantine = quarantine
         self._file_format = file_format
-        self._partitions = [month_column, *partition_by] if month_column else [*partition_by]
+        self._partition_by = partition_by
         self._free_text = [column for column in partition_by if schema[column].dataType == TEXT]
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The rows of some months, or of all, as they are now; later writes do not change them."""
-        locations = self.locations(months)
-        if not locations:
-            return empty_frame(self.spark, self.schema)
-        stored = struct_of(self.schema, **{_verbatim(column): TEXT for column in self._free_text})
-        rows = self.spark.read.load(locations, self._file_format, stored, basePath=self.root)
-        for column in self._free_text:
-            # Two scans instead of a coalesce, so that a filter on the column still skips folders.
-            in_files = rows.where(F.isnull(column)).withColumn(column, F.col(_verbatim(column)))
-            rows = rows.where(F.isnotnull(column)).union(in_files)
-        return rows.select(self.schema.names)
+        return self._scan(self.locations(months)).drop(LOAD)
 
     def overwrite(
-        self, rows: DataFrame, months: Iterable[str] | None = None, batch: Batch | None = None
+        self, rows: DataFrame, months: Sequence[str] | None = None, batch: Batch | None = None
     ) -> None:
         """Replace ``months`` wholly, by default those that occur in ``rows``."""
         if not self.has_taken(batch):
             with self.new_load(months, batch=batch) as folder:
                 self._write(rows, folder)
+                if self._has_rejects(rows):
+                    self._quarantine.overwrite(self._rejects_in(folder), months, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to their months."""
         if not self.has_taken(batch):
-            with self.new_load(append=True, batch=batch) as folder:
+            version, stored = self.version(), set(self.locations())
+            with self.new_load(keep=stored, batch=batch, based_on=version) as folder:
                 self._write(rows, folder)
+                if self._has_rejects(rows):
+                    self._quarantine.append(self._rejects_in(folder), batch)
 
     def update(
-        self,
-        months: Sequence[str] | None,
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, months: Sequence[str] | None, change: Transform, batch: Batch | None = None
     ) -> None:
         """Replace the rows of ``months`` by ``change(rows)``; other months are not even read."""
         if not self.has_taken(batch):
@@ -90,16 +95,87 @@ class Table(VersionedFolder):
             with self.new_load(months, batch=batch) as folder:
                 self._write(change(self.read(months)), folder)
 
+    def merge(
+        self, rows: DataFrame, affected: Transform, combine: Transform, batch: Batch | None = None
+    ) -> None:
+        """Add ``rows``, and ``combine`` them with the stored rows that ``affected`` picks out.
+
+        Only the months of the loads that hold such rows are rewritten, so a batch that affects
+        nothing is simply appended. ``combine`` must pass the other rows of these loads through.
+        """
+        if self.has_taken(batch):
+            return
+        version, stored = self.version(), self.locations()
+        new_places = rows.select(F.lit(None).cast(TEXT), self.month_column)
+        places = affected(self._scan(stored)).select(LOAD, self.month_column).union(new_places)
+        places = places.distinct().collect()
+        touched = [self._location(load, month) for load, month in places if load]
+        months, untouched = {month for _, month in places}, set(stored) - set(touched)
+        both = self._scan(touched).drop(LOAD).union(self._conform(rows))
+        with self.new_load(months, keep=untouched, batch=batch, based_on=version) as folder:
+            self._write(combine(both), folder)
+
+    def upsert(
+        self, rows: DataFrame, key: str, choose: Transform, batch: Batch | None = None
+    ) -> None:
+        """Merge ``rows`` into a table with one row per ``key``, which ``choose`` picks."""
+        keys = rows.select(key).distinct()
+        self.merge(rows, lambda stored: stored.join(keys, key, "left_semi"), choose, batch)
+
+    def compact(self) -> list[str]:
+        """Rewrite the months that streams have spread over several loads, and return them."""
+        months = [month for month, loads in self.version().loads.items() if len(loads) > 1]
+        if months:
+            by_month = [self.month_column] if self.month_column else []
+            self.update(months, lambda rows: rows.hint("rebalance", *by_month))
+        return sorted(months)
+
+    def _scan(self, locations: list[str]) -> DataFrame:
+        schema = struct_of(self.schema, **{LOAD: TEXT})
+        if not locations:
+            return empty_frame(self.spark, schema)
+        stored = struct_of(schema, **{_verbatim(column): TEXT for column in self._free_text})
+        with one_listing_task_per_core(self.spark):
+            rows = self.spark.read.load(locations, self._file_format, stored, basePath=self.root)
+        for column in self._free_text:
+            # Two scans instead of a coalesce, so that a filter on the column still skips folders.
+            in_files = rows.where(F.isnull(column)).withColumn(column, F.col(_verbatim(column)))
+            rows = rows.where(F.isnotnull(column)).union(in_files)
+        return rows.to(schema)
+
+    def _conform(self, rows: DataFrame, **further: DataType) -> DataFrame:
+        """The rows with the table's columns, in order and with their declared types."""
+        absent = set(self.schema.names) - set(rows.columns)
+        if required := sorted(absent - set(self._optional)):
+            raise ValueError(f"the rows for {self.root} lack {', '.join(required)}")
+        nulls = {name: F.lit(None) for name in sorted(absent)}
+        return rows.withColumns(nulls).to(struct_of(self.schema, **further))
+
+    def _has_rejects(self, rows: DataFrame) -> bool:
+        return self._quarantine is not None and REJECTED in rows.columns
+
+    def _set_rejects_aside(self, rows: DataFrame) -> DataFrame:
+        is_kept = F.isnull(REJECTED)
+        folders = {name: F.when(is_kept, F.col(name)) for name in self._partition_by}
+        folders[self.month_column] = F.when(is_kept, F.col(self.month_column)).otherwise(SET_ASIDE)
+        return self._conform(rows, **{REJECTED: self._quarantine.schema}).withColumns(folders)
+
+    def _rejects_in(self, folder: str) -> DataFrame:
+        location, schema = f"{folder}/{self.month_column}={SET_ASIDE}", self._quarantine.schema
+        if not exists(self.spark, location):
+            return empty_frame(self.spark, schema)
+        entries = self.spark.read.load(location, self._file_format, struct_of(**{REJECTED: schema}))
+        return entries.select(f"{REJECTED}.*")
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        absent = [self.schema[name] for name in self._optional if name not in rows.columns]
-        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = self._set_rejects_aside(rows) if self._has_rejects(rows) else self._conform(rows)
         for column in self._free_text:
             fits, value = matches(column, _FOLDER_NAME), F.col(column)
             rows = rows.withColumns(
                 {column: F.when(fits, value), _verbatim(column): F.when(~fits, value)}
             )
-        if self._partitions:
+        partitions = [*filter(None, [self.month_column]), *self._partition_by]
+        if self._partition_by:
             # Gives few, well-sized files per folder: small folders share a task, hot ones split.
-            rows = rows.hint("rebalance", *self._partitions)
-        rows.write.save(folder, self._file_format, partitionBy=self._partitions)
+            rows = rows.hint("rebalance", *partitions)
+        rows.write.save(folder, self._file_format, partitionBy=partitions)

@@ -3,7 +3,7 @@
 ``source`` comes from :func:`chesslake.sources.archives.watch_archives`.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,41 +11,54 @@ from pyspark.sql import functions as F
 from chesslake.analytics.sessions import MAX_PAUSE_SECONDS, merge_sessions, player_sessions
 from chesslake.functions.dates import SECONDS_PER_DAY, format_instant
 from chesslake.months import months_of
+from chesslake.operators import records
 from chesslake.operators.curation import QuizRules, curate
 from chesslake.operators.dedupe import last_fetched
 from chesslake.operators.sampling import Balance
-from chesslake.plans import ingest, quiz
-from chesslake.scratch import checkpoint
-from chesslake.sources.archives import read_archives
+from chesslake.plans import quiz
+from chesslake.schemas import REJECTED
+from chesslake.scratch import materialize
+from chesslake.sources.archives import check_archives
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
-from chesslake.streaming.runner import Stream, upsert
+from chesslake.streaming.runner import Stream
 
+_SESSION_INPUT = ("white", "black", "game_result", "utc_date", "utc_time")
+
+
+def _parse(lake: Lake, arrived: DataFrame, batch: Batch) -> DataFrame:
+    """Quarantine the damaged archives, and return the games and rejects of the others."""
+    checked = check_archives(arrived)
+    lake.damaged_archives.append(checked.damaged(), batch)
+    return records.games_and_rejects(checked.text())
 
-def _game_stream(
-    lake: Lake, name: str, source: DataFrame, store: Callable[[DataFrame, Batch], None]
-) -> Stream:
-    def process(arrived: DataFrame, batch: Batch) -> None:
-        save = ingest.appending(batch)
-        text = read_archives(ingest.screen_archives(lake, arrived, save))
-        with ingest.screened_games(lake, text, save) as games:
-            store(games, batch)
 
-    return Stream(lake, name, source, process)
+def _stage_games(lake: Lake, parsed: DataFrame, columns: Sequence[str], batch: Batch) -> DataFrame:
+    """Quarantine the rejects, and keep some columns of the games for a merge to read twice."""
+    staged = materialize(parsed.select(*columns, REJECTED))
+    lake.rejected_records.append(records.rejected_records(staged), batch)
+    return staged.where(F.isnull(REJECTED)).drop(REJECTED)
 
 
 def archives_to_silver(lake: Lake, source: DataFrame) -> Stream:
     """Add the games of each archive to silver, exactly once."""
-    return _game_stream(lake, "archives_to_silver", source, lake.silver.append)
+
+    def process(arrived: DataFrame, batch: Batch) -> None:
+        lake.silver.append(_parse(lake, arrived, batch), batch)
+
+    return Stream(lake, "archives_to_silver", source, process)
 
 
 def curate_upsert(lake: Lake, source: DataFrame, rules: QuizRules = QuizRules()) -> Stream:
     """Keep the most recently fetched curated version of each game in ``lake.latest_curated``."""
+    table = lake.latest_curated
 
-    def store(games: DataFrame, batch: Batch) -> None:
-        upsert(lake.latest_curated, curate(games, rules), "site", last_fetched, batch)
+    def process(arrived: DataFrame, batch: Batch) -> None:
+        curated = curate(_parse(lake, arrived, batch), rules)
+        games = _stage_games(lake, curated, table.schema.names, batch)
+        table.upsert(games, "site", last_fetched, batch)
 
-    return _game_stream(lake, "curate_upsert", source, store)
+    return Stream(lake, "curate_upsert", source, process)
 
 
 def quiz_months(
@@ -53,19 +66,23 @@ def quiz_months(
 ) -> Stream:
     """Add curated games to silver, and sample and key each month anew whenever it grows."""
 
-    def store(games: DataFrame, batch: Batch) -> None:
-        lake.curated.append(curate(games, rules), batch)
-        months = months_of(games)
-        quiz.sample_to_gold(lake, lake.curated.read(months), months, balance)
-        quiz.consolidate_keys(lake)
+    def process(arrived: DataFrame, batch: Batch) -> None:
+        lake.curated.append(curate(_parse(lake, arrived, batch), rules), batch)
+        if months := sorted(set(months_of(arrived)) & set(lake.curated.months())):
+            quiz.sample_to_gold(lake, lake.curated.read(months), months, balance)
+            quiz.consolidate_keys(lake)
 
-    return _game_stream(lake, "quiz_months", source, store)
+    return Stream(lake, "quiz_months", source, process)
 
 
 def _with_start_month(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("start_month", format_instant("session_start", "yyyy-MM", "UTC"))
 
 
+def _merged(sessions: DataFrame) -> DataFrame:
+    return _with_start_month(merge_sessions(sessions))
+
+
 def _days_in_reach() -> Column:
     """One row per day that a session touches, or that its longest pause could run into."""
     first, last = F.unix_seconds("session_start"), F.unix_seconds("session_end") + MAX_PAUSE_SECONDS
@@ -76,15 +93,15 @@ def _days_in_reach() -> Column:
 def sessions(lake: Lake, source: DataFrame) -> Stream:
     """Keep ``lake.sessions`` current, merging two sessions when a late game bridges them."""
 
-    def store(games: DataFrame, batch: Batch) -> None:
-        new = checkpoint(_with_start_month(player_sessions(games)))
-        new_days = new.select(_days_in_reach()).distinct()
-        nearby = lake.sessions.read().select("start_month", _days_in_reach()).distinct()
-        touched = nearby.join(new_days, "day").select("start_month")
-        lake.sessions.update(
-            months_of(touched.union(new.select("start_month")), "start_month"),
-            lambda stored: _with_start_month(merge_sessions(stored.unionByName(new))),
-            batch,
-        )
-
-    return _game_stream(lake, "sessions", source, store)
+    def process(arrived: DataFrame, batch: Batch) -> None:
+        games = _stage_games(lake, _parse(lake, arrived, batch), _SESSION_INPUT, batch)
+        new = materialize(_with_start_month(player_sessions(games)))
+        busy_days = new.select("player", _days_in_reach()).distinct()
+
+        def nearby(stored: DataFrame) -> DataFrame:
+            days = stored.select("*", _days_in_reach())
+            return days.join(busy_days, ["player", "day"], "left_semi")
+
+        lake.sessions.merge(new, nearby, _merged, batch)
+
+    return Stream(lake, "sessions", source, process)

@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame
 
 from chesslake.months import months_of
 from chesslake.operators import stitching
-from chesslake.plans import ingest
-from chesslake.scratch import checkpoint
+from chesslake.operators.records import games_and_rejects
+from chesslake.scratch import materialize
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
 from chesslake.streaming.runner import Stream
 
 
-def _store_games(lake: Lake, text: DataFrame, batch: Batch) -> None:
-    with ingest.screened_games(lake, text, ingest.appending(batch)) as games:
-        lake.silver.append(games, batch)
-
-
 def stitch_chunks(lake: Lake, fragments: DataFrame) -> Stream:
     """Add games to silver as soon as all their text has landed.
 
@@ -29,8 +24,8 @@ def stitch_chunks(lake: Lake, fragments: DataFrame) -> Stream:
         months = months_of(arrived)
         parts = stitching.cut_edges(arrived)
         waiting = lake.unfinished_text.read(months)
-        seams = checkpoint(stitching.join_loose(stitching.loose(parts).unionByName(waiting)))
-        _store_games(lake, stitching.clean(parts.unionByName(seams)), batch)
+        seams = materialize(stitching.join_loose(stitching.loose(parts).unionByName(waiting)))
+        lake.silver.append(games_and_rejects(stitching.clean(parts.unionByName(seams))), batch)
         lake.unfinished_text.overwrite(stitching.loose(seams), months, batch)
 
     return Stream(lake, "stitch_chunks", fragments, process)
@@ -43,5 +38,5 @@ def finish_chunks(lake: Lake) -> None:
     """
     waiting = lake.unfinished_text
     text = waiting.read()
-    _store_games(lake, text, Batch("finish_chunks", waiting.version()))
-    waiting.overwrite(text.limit(0), waiting.months())
+    lake.silver.append(games_and_rejects(text), Batch("finish_chunks", waiting.version().number))
+    waiting.clear()

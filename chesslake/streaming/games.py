@@ -11,7 +11,7 @@ from chesslake.operators.sampling import Balance
 from chesslake.plans import publish
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
-from chesslake.streaming.runner import Stream, upsert
+from chesslake.streaming.runner import Stream
 
 
 def daily_results(lake: Lake, games: DataFrame) -> Stream:
@@ -32,7 +32,7 @@ def dedupe_games(lake: Lake, games: DataFrame) -> Stream:
 
     def process(arrived: DataFrame, batch: Batch) -> None:
         lake.games_without_site.append(dedupe.without_site(arrived), batch)
-        upsert(lake.latest_games, dedupe.as_versions(arrived), "site", dedupe.last_loaded, batch)
+        lake.latest_games.upsert(dedupe.as_versions(arrived), "site", dedupe.last_loaded, batch)
 
     return Stream(lake, "dedupe_games", games, process)
 

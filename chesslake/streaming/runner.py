@@ -1,4 +1,4 @@
-"""Running a stream, and merging its batches into stored tables."""
+"""Running a stream from its checkpoint in the lake."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chesslake.months import months_of
+from chesslake.session import one_listing_task_per_core
 from chesslake.sources.lake import Lake
-from chesslake.sources.tables import Table
 from chesslake.sources.versions import Batch
 
 
@@ -30,27 +29,14 @@ class Stream:
             .start()
         )
 
+    def run(self, **trigger) -> None:
+        """Like :meth:`start`, but wait until the stream ends."""
+        with one_listing_task_per_core(self.lake.spark):
+            self.start(**trigger).awaitTermination()
+
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop. This is what a scheduler calls."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
 
     def _process_batch(self, rows: DataFrame, number: int) -> None:
         self.process(rows, Batch(self.name, number))
-
-
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    key: str,
-    choose: Callable[[DataFrame], DataFrame],
-    batch: Batch | None = None,
-) -> None:
-    """Merge ``rows`` into a table with one row per ``key``, which ``choose`` picks or combines.
-
-    A scan of the key column finds the months that hold any of the keys. Only those and the months
-    of the new rows are rewritten.
-    """
-    month = table.month_column
-    matched = table.read().join(rows.select(key).distinct(), key, "left_semi")
-    months = months_of(rows.select(month).union(matched.select(month)), month)
-    table.update(months, lambda stored: choose(stored.union(rows.select(stored.columns))), batch)
