@@ -36,7 +36,7 @@ def decompress_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decompress the archives to text files; return each one's status, size and checksum."""
     lake = _lake_with_archives(spark, data_dir)
     ingest.decompress_to_bronze(lake, lake.raw_months())
-    return lake.archive_ledger.read().select(
+    return ingest.audit_bronze(lake).select(
         "archive_id", "file_month", "status", "text_bytes", "text_sha256", "game_starts"
     )
 
