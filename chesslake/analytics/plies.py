@@ -31,16 +31,18 @@ def ply_table(games: DataFrame) -> DataFrame:
         movetext.ply_mates().alias("mate"),
         movetext.ply_clocks().alias("clock"),
     )
-    mate = F.col("mate")
+    token, mate = F.col("token"), F.col("mate")
+    # Trimming is slow, and few plies need it.
+    is_marked = token.endswith("!") | token.endswith("?")
     return (
         games.select("site", F.posexplode(plies).alias("index", "parts"))
         .select("site", "index", "parts.*")
-        .withColumn("san", F.rtrim("token", F.lit("!?")))
+        .withColumn("san", F.when(is_marked, F.rtrim(token, F.lit("!?"))).otherwise(token))
         .select(
             "site",
             (F.col("index") + 1).alias("ply"),
             "san",
-            F.substr("token", F.length("san") + 1).alias("mark"),
+            F.when(is_marked, F.substr(token, F.length("san") + 1)).otherwise("").alias("mark"),
             movetext.centipawns(F.col("pawns")).alias("eval_cp"),
             F.when(mate != "", mate.cast("int")).alias("mate_in"),
             _seconds_left().alias("clock_seconds"),
@@ -54,18 +56,17 @@ def scored_plies(games: DataFrame) -> DataFrame:
     ``loss`` is how many centipawns the mover gave away.
     """
 
-    def limited(pawns: Column) -> Column:
-        score = movetext.centipawns(pawns)
-        return F.when(pawns != "", F.greatest(F.least(score, F.lit(EVAL_LIMIT)), F.lit(-EVAL_LIMIT)))
+    def limited(score: str) -> Column:
+        return F.greatest(F.least(score, F.lit(EVAL_LIMIT)), F.lit(-EVAL_LIMIT))
 
-    towards_white = F.col("after") - F.col("before")
+    towards_white = limited("after") - limited("before")
     given_away = F.when(F.col("index") % 2 == 0, -towards_white).otherwise(towards_white)
     # With a plain explode, Spark would add a filter that computes the array twice more.
     return (
-        games.withColumn("evals", F.transform(movetext.ply_evals(), limited))
+        games.withColumn("evals", F.transform(movetext.ply_evals(), movetext.centipawns))
         .select("*", F.posexplode_outer("evals").alias("index", "after"))
         .withColumn("before", F.get("evals", F.col("index") - 1))
-        .where(towards_white.isNotNull())
+        .where(F.isnotnull("before") & F.isnotnull("after"))
         .withColumn("loss", F.greatest(given_away, F.lit(0)))
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from chesslake.analytics.players import appearances
 from chesslake.functions.events import speed
-from chesslake.functions.movetext import ply_sans
+from chesslake.functions.movetext import opening_line
 from chesslake.functions.results import sums
 from chesslake.functions.text import as_int
+from chesslake.operators.tuning import with_columns_once
 
 PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
@@ -68,12 +69,7 @@ def common_lines(games: DataFrame, plies: int = 12, min_share: float = 0.002) ->
     """
     listed = math.ceil(2 / min_share)
     tracked = math.ceil(_TRACKED_PER_FREQUENT_LINE / min_share)
-    line = F.when(F.array_size("sans") >= plies, F.array_join(F.slice("sans", 1, plies), " "))
-    lines = (
-        games.select(ply_sans().alias("sans"))
-        .select(F.explode(F.array(line)).alias("line"))
-        .where(F.isnotnull("line"))
-    )
+    lines = with_columns_once(games, {"line": opening_line(plies)}).where(F.col("line") != "")
     # The tasks' sketches are merged in two steps, so that no task receives all of them. The
     # second step groups by a constant because Spark cannot combine an empty set of sketches.
     return (

@@ -12,12 +12,18 @@ from chesslake.functions.text import ColumnOrName, as_column, extract
 
 _MOVE_NUMBER = r"(?<![0-9])([0-9]++)\.(?:\.\.)? "
 
-_REST_OF_COMMENT = r"[^}]*+\}?"
+_REST_OF_COMMENT = r"[^}]*\}?"
 # A space, a comment or a token that is no ply.
-_FILLER = r"(?> |\{" + _REST_OF_COMMENT + r"|[^A-Za-z][^ {]*+)"
-# Each match resumes where the last one ended, so that no match can begin inside a comment.
-_UP_TO_NEXT_PLY = rf"\G{_FILLER}*+"
-_TOKEN = r"[^ {]++"
+_FILLER = r"(?> |\{" + _REST_OF_COMMENT + r"|\P{Alpha}[^ {]*)"
+# Between two plies there is nearly always just this. Trying it first saves a third of the time.
+_COMMENT_AND_NUMBER = r"(?>(?: \{[^}]*\})?(?: \d+\.+ | )?)"
+_UP_TO_NEXT_PLY = rf"{_COMMENT_AND_NUMBER}(?:(?=\p{{Alpha}})|{_FILLER}*+)"
+_TOKEN = r"(?>[^ {]+)"
+
+# The commands in comments, and the form of their values.
+_EVAL = ("%eval ", r"-?\d{1,4}(?:\.\d\d?)?")
+_MATE = ("%eval #", r"-?\d{1,3}")
+_CLOCK = ("%clk ", r"\d{1,3}:\d\d:\d\d")
 
 
 def has_eval(moves: ColumnOrName = "moves") -> Column:
@@ -33,40 +39,60 @@ def number_of_moves(moves: ColumnOrName = "moves") -> Column:
     return F.coalesce(F.coalesce(at_the_end, anywhere).try_cast("int"), F.lit(0))
 
 
+def _per_ply(moves: ColumnOrName, pattern: str) -> Column:
+    # Each match resumes where the last one ended, so that no match can begin inside a comment.
+    return F.regexp_extract_all(moves, F.lit(rf"\G{_UP_TO_NEXT_PLY}{pattern}"), 1)
+
+
 def ply_tokens(moves: ColumnOrName = "moves") -> Column:
     """The plies as written, with marks such as ``?!``."""
-    return F.regexp_extract_all(moves, F.lit(f"{_UP_TO_NEXT_PLY}({_TOKEN})"), 1)
+    return _per_ply(moves, f"({_TOKEN})")
 
 
 def ply_sans(moves: ColumnOrName = "moves") -> Column:
     """The plies in standard algebraic notation, without their marks."""
-    return F.regexp_extract_all(moves, F.lit(_UP_TO_NEXT_PLY + r"([^ {]*[^ {!?])[!?]*"), 1)
+    return _per_ply(moves, r"([^ {]*[^ {!?])[!?]*")
 
 
-def _ply_annotations(moves: ColumnOrName, command: str, value: str) -> Column:
-    """Per ply, the first ``[<command><value>]`` in the comments that follow it, or ``''``.
+def _annotation(command: str, value: str) -> str:
+    """A pattern for the first ``[<command><value>]`` in the comments that follow a ply."""
+    into_comment = r"(?: \{ |" + _FILLER + r"*?\{[^}]*?)"
+    return rf"{into_comment}\[{command}({value})\]{_REST_OF_COMMENT}"
+
 
-    A game in which the command never occurs gives an empty array.
-    """
-    comment = r"\{[^}]*?" + rf"\[{command}({value})\]{_REST_OF_COMMENT}"
-    pattern = f"{_UP_TO_NEXT_PLY}{_TOKEN}(?:{_FILLER}*?{comment})?"
+def _ply_annotations(moves: ColumnOrName, command: str, value: str) -> Column:
+    """Per ply, the value of a command or ``''``; an empty array if the command never occurs."""
     annotated = F.when(F.contains(moves, F.lit(command)), as_column(moves)).otherwise("")
-    return F.regexp_extract_all(annotated, F.lit(pattern), 1)
+    return _per_ply(annotated, f"{_TOKEN}(?:{_annotation(command, value)})?")
 
 
 def ply_evals(moves: ColumnOrName = "moves") -> Column:
     """Per ply, the evaluation in pawns from White's side, as text."""
-    return _ply_annotations(moves, "%eval ", r"-?[0-9]{1,4}(?:\.[0-9]{1,2})?")
+    return _ply_annotations(moves, *_EVAL)
 
 
 def ply_mates(moves: ColumnOrName = "moves") -> Column:
     """Per ply, the moves to a forced mate, negative for a mate by Black, as text."""
-    return _ply_annotations(moves, "%eval #", "-?[0-9]{1,3}")
+    return _ply_annotations(moves, *_MATE)
 
 
 def ply_clocks(moves: ColumnOrName = "moves") -> Column:
     """Per ply, the mover's remaining time as ``h:mm:ss``."""
-    return _ply_annotations(moves, "%clk ", "[0-9]{1,3}:[0-9]{2}:[0-9]{2}")
+    return _ply_annotations(moves, *_CLOCK)
+
+
+def _through_ply(ply: int) -> str:
+    return rf"\A(?>{_UP_TO_NEXT_PLY}{_TOKEN}){{{ply}}}+"
+
+
+def eval_at(ply: int, moves: ColumnOrName = "moves") -> Column:
+    """The element of :func:`ply_evals` for one ply, counted from 1; ``''`` if there is none."""
+    return F.regexp_extract(moves, _through_ply(ply) + _annotation(*_EVAL), 1)
+
+
+def opening_line(plies: int, moves: ColumnOrName = "moves") -> Column:
+    """The first ``plies`` of :func:`ply_sans`, joined by spaces; ``''`` if the game is shorter."""
+    return F.array_join(ply_sans(F.regexp_extract(moves, _through_ply(plies), 0)), " ")
 
 
 def centipawns(pawns: Column) -> Column:

@@ -1,7 +1,8 @@
 """Iterative computations on the graph of who played whom.
 
 All start from one edge per pair of players, however many games the pair played. Each iteration
-joins the players' values to the edges and writes the result to shared storage. The values are
-broadcast while their written size allows it, and the edges then never move; beyond that, adaptive
-execution splits the edges of the busiest players over several tasks.
+joins the players' values to the edges. The values are broadcast only while the players are known
+to be few, and the edges then never move; beyond that the join shuffles, and adaptive execution
+splits the edges of the busiest players over several tasks. Results are written to shared storage
+every few iterations, so a lost executor costs no more than those.
 """

@@ -1,19 +1,59 @@
-"""Joining the values of players to the two ends, ``a`` and ``b``, of edges."""
+"""Joining the values of players to the two ends, ``a`` and ``b``, of edges, again and again."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.scratch import materialize
 
-
-def with_ids(players: DataFrame) -> DataFrame:
-    """Give each player a lasting ``id``, which is far cheaper to join and shuffle than a name."""
-    return materialize(players.withColumn("id", F.monotonically_increasing_id()))
+# An id and a few numbers for each of this many players take some 50 MB.
+MAX_BROADCAST_PLAYERS = 1_000_000
 
 
-def join_ends(edges: DataFrame, players: DataFrame, key: str, value: str) -> DataFrame:
-    """Add the ``value`` of the player at either end, as ``<value>_a`` and ``<value>_b``."""
-    values = players.select(key, value)
+def join_ends(edges: DataFrame, players: DataFrame, key: str, *values: str) -> DataFrame:
+    """Add ``values`` of the player at either end, as ``<value>_a`` and ``<value>_b``."""
+    players = players.select(key, *values)
     for end in "ab":
-        edges = edges.join(values.toDF(end, f"{value}_{end}"), end)
+        edges = edges.join(players.toDF(end, *(f"{value}_{end}" for value in values)), end)
     return edges
+
+
+@dataclass(frozen=True)
+class Roster:
+    """The ``size`` players of a graph. Each has an ``id``, far cheaper to shuffle than a name."""
+
+    players: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, players: DataFrame) -> "Roster":
+        """Give lasting ids to rows that have one ``player`` each."""
+        numbered = materialize(players.withColumn("id", F.monotonically_increasing_id()))
+        return cls(numbered, numbered.count())
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a few numbers for all the players."""
+        return self.size <= MAX_BROADCAST_PLAYERS
+
+    def for_lookup(self, numbers: DataFrame) -> DataFrame:
+        """Mark a frame with at most one row of numbers per player for broadcast, if it is small."""
+        return F.broadcast(numbers) if self.is_small else numbers
+
+    def by_id(self, edges: DataFrame) -> DataFrame:
+        """Replace the names at the ends of edges by ids."""
+        named = join_ends(edges, self.players, "player", "id").drop("a", "b")
+        return named.withColumnsRenamed({"id_a": "a", "id_b": "b"})
+
+
+def iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, steps_per_write: int
+) -> DataFrame:
+    """Apply ``step`` so many ``times``, cutting the lineage at intervals and at the end."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % steps_per_write == 0 or done == times:
+            state = materialize(state)
+    return state

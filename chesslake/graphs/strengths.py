@@ -9,7 +9,7 @@ from chesslake.analytics.players import head_to_head
 from chesslake.functions.dates import game_date
 from chesslake.functions.ratings import ELO_SCALE, INITIAL_RATING, expected_score
 from chesslake.functions.results import sums
-from chesslake.graphs.edges import join_ends, with_ids
+from chesslake.graphs.edges import Roster, iterate, join_ends
 from chesslake.scratch import materialize
 
 # Day 0, the first of January 1970, was a Thursday.
@@ -30,24 +30,29 @@ def bradley_terry(games: DataFrame, iterations: int = 20) -> DataFrame:
     """
     named = materialize(_pairings(games))
     sides = "stack(2, a, games, points_a, b, games, games - points_a) AS (player, games, points)"
-    players = with_ids(named.selectExpr(sides).groupBy("player").agg(*sums("games", "points")))
-    pairings = materialize(
-        join_ends(named, players, "player", "id").selectExpr("id_a AS a", "id_b AS b", "games")
-    )
-    # Each player has one row with points and strength, and one with an exposure per opponent.
-    update = F.expr("(sum(points) + 1) / (2 / (sum(strength) + 1) + sum(exposure)) AS strength")
-    strengths = players.select("id", "points", F.lit(1.0).alias("strength"))
-    for _ in range(iterations):
-        exposures = join_ends(pairings, strengths, "id", "strength").selectExpr(
-            "explode(array(a, b)) AS id", "games / (strength_a + strength_b) AS exposure"
-        )
-        strengths = materialize(
-            strengths.unionByName(exposures, allowMissingColumns=True)
+    roster = Roster.of(named.selectExpr(sides).groupBy("player").agg(*sums("games", "points")))
+    pairings = materialize(roster.by_id(named.drop("points_a")))
+
+    def step(strengths: DataFrame) -> DataFrame:
+        return (
+            join_ends(pairings, roster.for_lookup(strengths), "id", "points", "strength")
+            .selectExpr(
+                "stack(2, a, points_a, strength_a, b, points_b, strength_b) AS (id, points, own)",
+                "games / (strength_a + strength_b) AS exposure",
+            )
             .groupBy("id")
-            .agg(*sums("points"), update)
+            .agg(
+                F.max("points").alias("points"),
+                F.expr("(max(points) + 1) / (2 / (max(own) + 1) + sum(exposure)) AS strength"),
+            )
         )
+
+    start = roster.players.select("id", "points", F.lit(1.0).alias("strength"))
+    # A step uses the one before it at both ends of each edge, so the plan doubles every time. That
+    # is worth it only in a small graph, where a write costs more than a step.
+    strengths = iterate(start, step, iterations, 4 if roster.is_small else 1).drop("points")
     rating = INITIAL_RATING + ELO_SCALE * F.log10("strength")
-    return players.join(strengths.drop("points"), "id").drop("id").withColumn("rating", rating)
+    return roster.players.join(strengths, "id").drop("id").withColumn("rating", rating)
 
 
 def weekly_elo(games: DataFrame, k_factor: int = 20, max_weekly_k: int = 700) -> DataFrame:
@@ -58,38 +63,38 @@ def weekly_elo(games: DataFrame, k_factor: int = 20, max_weekly_k: int = 700) ->
     """
     day = F.unix_date(game_date())
     dated = games.withColumn("monday", day - F.pmod(day - _FIRST_MONDAY, 7))
-    pairings = _pairings(dated, "monday").where(F.isnotnull("monday"))
-
+    named = materialize(_pairings(dated, "monday")).where(F.isnotnull("monday"))
+    mondays = sorted(monday for (monday,) in named.select("monday").distinct().collect())
+    roster = Roster.of(named.selectExpr("explode(array(a, b)) AS player").distinct())
     # One folder per week, so that each step reads only its own games.
-    pairings = materialize(pairings.hint("rebalance", "monday"), "monday")
-    mondays = sorted(monday for (monday,) in pairings.select("monday").distinct().collect())
+    pairings = materialize(roster.by_id(named).hint("rebalance", "monday"), "monday")
 
-    ratings = materialize(
-        pairings.selectExpr("explode(array(a, b)) AS player")
-        .distinct()
-        .selectExpr("player", "int(NULL) AS monday", "0L AS games", f"{INITIAL_RATING}D AS rating")
-    )
     lead = F.col("rating_a") - F.col("rating_b")
     surprise = F.col("points_a") - F.col("games") * expected_score(lead)
+    # Each player has one row with the old rating, and one with a surprise per opponent.
     k = F.least(F.lit(k_factor), max_weekly_k / F.sum("games"))
-    new_rating = (F.sum("rating") + F.coalesce(k * F.sum("surprise"), F.lit(0))).alias("rating")
+    new_rating = (F.sum("rating") + F.zeroifnull(k * F.sum("surprise"))).alias("rating")
 
+    ratings = roster.players.selectExpr(
+        "id", "int(NULL) AS monday", "0L AS games", f"{INITIAL_RATING}D AS rating"
+    )
     history = [ratings]
     for monday in mondays:
-        before = ratings.select("player", "rating")
+        before, week = ratings.select("id", "rating"), pairings.where(f"monday = {monday}")
         results = (
-            join_ends(pairings.where(f"monday = {monday}"), before, "player", "rating")
+            join_ends(week, roster.for_lookup(before), "id", "rating")
             .withColumn("for_a", surprise)
-            .selectExpr("stack(2, a, for_a, b, -for_a) AS (player, surprise)", "monday", "games")
+            .selectExpr("stack(2, a, for_a, b, -for_a) AS (id, surprise)", "monday", "games")
         )
         ratings = materialize(
             before.unionByName(results, allowMissingColumns=True)
-            .groupBy("player")
+            .groupBy("id")
             .agg(F.max("monday").alias("monday"), *sums("games"), new_rating)
         )
         history.append(ratings)
     return (
         reduce(DataFrame.union, history)
         .where("games > 0")
+        .join(roster.players, "id")
         .select("player", F.date_from_unix_date("monday").alias("week_start"), "games", "rating")
     )

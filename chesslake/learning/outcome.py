@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chesslake.functions import movetext, ratings
 from chesslake.functions.results import DRAW, WHITE_WINS, is_finished
 from chesslake.learning.logistic import fit_logistic
+from chesslake.operators.tuning import with_columns_once
 from chesslake.scratch import materialize
 
 # No result is ever ruled out: this share of the chances is spread evenly over the three.
@@ -57,11 +58,9 @@ def win_chances(games: DataFrame, ply: int = 30) -> DataFrame:
 
     Returns each finished game that has that evaluation, with the fitted ``p_white``.
     """
-    # The generator keeps Spark from searching the moves again for each use of the evaluation.
-    at_ply = F.explode(F.slice(movetext.ply_evals(), ply, 1))
+    evaluated = finished_games(games).where(movetext.has_eval())
     positions = materialize(
-        finished_games(games)
-        .withColumn("pawns", at_ply)
+        with_columns_once(evaluated, {"pawns": movetext.eval_at(ply)})
         .where(F.col("pawns") != "")
         .select(
             "site",

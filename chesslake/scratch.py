@@ -5,9 +5,16 @@ Everything goes below the shared folder that the session names in ``spark.checkp
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chesslake.sources.folders import hadoop_path
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may go without one."""
@@ -25,13 +32,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Give :func:`materialize` a new folder for the length of the block, and then remove it.
+
+    Frames that were built inside the block must have been written or collected by its end.
+    """
+    own_folder = new_folder(spark, "workspace")
+    token = _workspace.set(own_folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        filesystem, path = hadoop_path(spark, own_folder)
+        filesystem.delete(path, True)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in shared storage, which cuts their lineage.
 
     Unlike a checkpoint, a table tells the planner its real size. A join therefore broadcasts it
     only within ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join shuffles, and
-    adaptive execution splits its hot keys.
+    adaptive execution splits its hot keys. Outside a :func:`workspace` the table stays.
     """
-    folder = new_folder(rows.sparkSession, "table")
+    spark = rows.sparkSession
+    folder = f"{_workspace.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+# More than the date folders of a month, those of late games included.
+_PATHS_WORTH_A_JOB = 100
 
 
 def get_session(
@@ -32,11 +34,28 @@ def get_session(
 
 
 @contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Within the block, keep Spark from starting a task for every single path that it looks up."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def _overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def frugal_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, look up a few paths without a job, and many with one task per core.
+
+    By default Spark starts a task for every single path once there are more than 32.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return _overridden(
+        spark, {f"{_LISTING}.threshold": _PATHS_WORTH_A_JOB, f"{_LISTING}.parallelism": cores}
+    )
+
+
+def parallel_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, let all cores share even a small write, whose cost is its many files."""
+    return _overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})

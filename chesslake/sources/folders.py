@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,32 +12,33 @@ from chesslake.functions.text import extract
 from chesslake.months import MONTH_PATTERN
 
 
-def _open(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme, which means the same on every machine."""
-    filesystem, path = _open(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    filesystem, path = _open(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     return filesystem.exists(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    filesystem, path = _open(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is absent."""
-    filesystem, path = _open(spark, folder)
+    filesystem, path = hadoop_path(spark, folder)
     if not filesystem.exists(path):
         return []
     entries = filesystem.listStatus(path)
@@ -46,7 +48,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def read_marker(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
-    filesystem, path = _open(spark, location)
+    filesystem, path = hadoop_path(spark, location)
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -56,8 +58,8 @@ def read_marker(spark: SparkSession, location: str) -> str:
 
 def create_marker(spark: SparkSession, location: str, text: str) -> bool:
     """Make a small text file appear all at once. Returns false if the name is already taken."""
-    filesystem, path = _open(spark, location)
-    _, hidden = _open(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
+    filesystem, path = hadoop_path(spark, location)
+    _, hidden = hadoop_path(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
     stream = filesystem.create(hidden)
     try:
         stream.write(text.encode())

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from chesslake.functions.text import matches
 from chesslake.schemas import REJECTED, TEXT, struct_of
-from chesslake.session import one_listing_task_per_core
+from chesslake.session import frugal_listing, parallel_folders
 from chesslake.sources.folders import exists
 from chesslake.sources.versions import LOAD, SET_ASIDE, Batch, VersionedFolder
 
@@ -135,7 +135,7 @@ class Table(VersionedFolder):
         if not locations:
             return empty_frame(self.spark, schema)
         stored = struct_of(schema, **{_verbatim(column): TEXT for column in self._free_text})
-        with one_listing_task_per_core(self.spark):
+        with frugal_listing(self.spark):
             rows = self.spark.read.load(locations, self._file_format, stored, basePath=self.root)
         for column in self._free_text:
             # Two scans instead of a coalesce, so that a filter on the column still skips folders.
@@ -175,7 +175,10 @@ class Table(VersionedFolder):
                 {column: F.when(fits, value), _verbatim(column): F.when(~fits, value)}
             )
         partitions = [*filter(None, [self.month_column]), *self._partition_by]
-        if self._partition_by:
-            # Gives few, well-sized files per folder: small folders share a task, hot ones split.
-            rows = rows.hint("rebalance", *partitions)
-        rows.write.save(folder, self._file_format, partitionBy=partitions)
+        if not self._partition_by:
+            rows.write.save(folder, self._file_format, partitionBy=partitions)
+            return
+        # Gives few, well-sized files per folder: small folders share a task, hot ones split.
+        with parallel_folders(self.spark):
+            balanced = rows.hint("rebalance", *partitions)
+            balanced.write.save(folder, self._file_format, partitionBy=partitions)

@@ -1,12 +1,14 @@
 """Running a stream from its checkpoint in the lake."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chesslake.session import one_listing_task_per_core
+from chesslake.scratch import workspace
+from chesslake.session import frugal_listing
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
 
@@ -31,7 +33,7 @@ class Stream:
 
     def run(self, **trigger) -> None:
         """Like :meth:`start`, but wait until the stream ends."""
-        with one_listing_task_per_core(self.lake.spark):
+        with frugal_listing(self.lake.spark):
             self.start(**trigger).awaitTermination()
 
     def catch_up(self) -> None:
@@ -39,4 +41,13 @@ class Stream:
         self.run(availableNow=True)
 
     def _process_batch(self, rows: DataFrame, number: int) -> None:
-        self.process(rows, Batch(self.name, number))
+        # Every start of a stream clones the session, and a clone compiles its code and starts its
+        # Python workers anew. A global view hands the batch over to the lake's own session.
+        spark, view = self.lake.spark, f"batch_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
+        try:
+            arrived = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+        with workspace(spark):
+            self.process(arrived, Batch(self.name, number))
