@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions import ratings
@@ -88,13 +88,16 @@ def line_beginnings(lines: DataFrame, first_depth: int, last_depth: int) -> Data
 
 
 def frequent_lines(
-    lines: DataFrame, min_games: int, summarise: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    min_games: int,
+    summarise: Callable[[DataFrame], DataFrame],
+    worth_extending: Column | str = "true",
 ) -> DataFrame:
     """Every beginning, of any length, that at least ``min_games`` of the materialized lines share.
 
     ``summarise`` turns :func:`line_beginnings` into one row per ``move_line`` and ``depth`` with
     its ``games``. Listing all beginnings would square the text. Instead the depth doubles from
-    pass to pass, and only games that are still on a frequent line go on.
+    pass to pass, and only games that are still on a frequent line ``worth_extending`` go on.
     """
     tree, first_depth, last_depth = None, 1, _FIRST_PLIES
     while True:
@@ -102,7 +105,8 @@ def frequent_lines(
         level = materialize(summary.where(F.col("games") >= min_games))
         tree = level if tree is None else tree.union(level)
 
-        tips = level.where(F.col("depth") == last_depth).select(F.col("move_line").alias("tip"))
+        deepest = level.where(F.col("depth") == last_depth)
+        tips = deepest.where(worth_extending).select(F.col("move_line").alias("tip"))
         if tips.isEmpty():
             return tree
         on_a_tip = F.substring_index("line", " ", last_depth) == F.col("tip")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chesslake.functions import movetext, ratings
 from chesslake.functions.dates import clock_seconds
 from chesslake.functions.events import speed
+from chesslake.functions.movetext import CLOCK, EVAL, MATE
 
 # In centipawns. Beyond the limit a position is simply won, and a further swing means nothing.
 EVAL_LIMIT = 1000
@@ -19,24 +20,20 @@ BLUNDER_LOSS = 300
 CLOCK_STEPS = (0, 10, 30, 60, 180)
 
 
-def _seconds_left() -> Column:
-    return F.when(F.col("clock") != "", clock_seconds("clock"))
-
-
 def ply_table(games: DataFrame) -> DataFrame:
     """One row per half-move, with its notation, mark, evaluation and clock. White's are odd."""
-    plies = F.arrays_zip(
-        movetext.ply_tokens().alias("token"),
-        movetext.ply_evals().alias("pawns"),
-        movetext.ply_mates().alias("mate"),
-        movetext.ply_clocks().alias("clock"),
-    )
-    token, mate = F.col("token"), F.col("mate")
+    text, token, mate, clock = F.col("text"), F.col("token"), F.col("mate"), F.col("clock")
+    parts = {
+        "token": movetext.ply_token(text),
+        "pawns": movetext.ply_value(text, EVAL),
+        "mate": movetext.ply_value(text, MATE),
+        "clock": movetext.ply_value(text, CLOCK),
+    }
     # Trimming is slow, and few plies need it.
     is_marked = token.endswith("!") | token.endswith("?")
     return (
-        games.select("site", F.posexplode(plies).alias("index", "parts"))
-        .select("site", "index", "parts.*")
+        games.select("site", F.posexplode(movetext.ply_texts()).alias("index", "text"))
+        .withColumns(parts)
         .withColumn("san", F.when(is_marked, F.rtrim(token, F.lit("!?"))).otherwise(token))
         .select(
             "site",
@@ -45,7 +42,7 @@ def ply_table(games: DataFrame) -> DataFrame:
             F.when(is_marked, F.substr(token, F.length("san") + 1)).otherwise("").alias("mark"),
             movetext.centipawns(F.col("pawns")).alias("eval_cp"),
             F.when(mate != "", mate.cast("int")).alias("mate_in"),
-            _seconds_left().alias("clock_seconds"),
+            F.when(clock != "", clock_seconds(clock)).alias("clock_seconds"),
         )
     )
 
@@ -63,7 +60,7 @@ def scored_plies(games: DataFrame) -> DataFrame:
     given_away = F.when(F.col("index") % 2 == 0, -towards_white).otherwise(towards_white)
     # With a plain explode, Spark would add a filter that computes the array twice more.
     return (
-        games.withColumn("evals", F.transform(movetext.ply_evals(), movetext.centipawns))
+        games.withColumn("evals", F.transform(movetext.ply_values(EVAL), movetext.centipawns))
         .select("*", F.posexplode_outer("evals").alias("index", "after"))
         .withColumn("before", F.get("evals", F.col("index") - 1))
         .where(F.isnotnull("before") & F.isnotnull("after"))
@@ -93,8 +90,8 @@ def accuracy_by_rating(games: DataFrame) -> DataFrame:
 
 def time_trouble_blunders(games: DataFrame, steps: Sequence[int] = CLOCK_STEPS) -> DataFrame:
     """Mean loss and blunder rate per speed and step of seconds left on the mover's clock."""
-    timed = games.where(F.col("moves").contains("%clk")).select(
-        speed().alias("speed"), "moves", movetext.ply_clocks().alias("clocks")
+    timed = games.where(F.col("moves").contains(CLOCK.name)).select(
+        speed().alias("speed"), "moves", movetext.ply_values(CLOCK).alias("clocks")
     )
     plies = (
         scored_plies(timed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chesslake.analytics.players import appearances
 from chesslake.functions.events import speed
-from chesslake.functions.movetext import opening_line
+from chesslake.functions.movetext import ply_sans, through_ply
 from chesslake.functions.results import sums
 from chesslake.functions.text import as_int
 from chesslake.operators.tuning import with_columns_once
@@ -69,7 +69,11 @@ def common_lines(games: DataFrame, plies: int = 12, min_share: float = 0.002) ->
     """
     listed = math.ceil(2 / min_share)
     tracked = math.ceil(_TRACKED_PER_FREQUENT_LINE / min_share)
-    lines = with_columns_once(games, {"line": opening_line(plies)}).where(F.col("line") != "")
+    lines = (
+        with_columns_once(games, {"sans": ply_sans(through_ply(plies))})
+        .where(F.array_size("sans") == plies)
+        .select(F.array_join("sans", " ").alias("line"))
+    )
     # The tasks' sketches are merged in two steps, so that no task receives all of them. The
     # second step groups by a constant because Spark cannot combine an empty set of sketches.
     return (

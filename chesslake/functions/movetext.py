@@ -5,6 +5,8 @@ array functions give one element per ply, so that their results line up by posit
 read as text; their legality is not checked.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +21,20 @@ _FILLER = r"(?> |\{" + _REST_OF_COMMENT + r"|\P{Alpha}[^ {]*)"
 _COMMENT_AND_NUMBER = r"(?>(?: \{[^}]*\})?(?: \d+\.+ | )?)"
 _UP_TO_NEXT_PLY = rf"{_COMMENT_AND_NUMBER}(?:(?=\p{{Alpha}})|{_FILLER}*+)"
 _TOKEN = r"(?>[^ {]+)"
+_NEXT_PLY = f"(?>{_UP_TO_NEXT_PLY}{_TOKEN})"
+
+
+class Command(NamedTuple):
+    """An annotation in a comment, written ``[<name><value>]``; ``value`` is a pattern."""
+
+    name: str
+    value: str
+
 
-# The commands in comments, and the form of their values.
-_EVAL = ("%eval ", r"-?\d{1,4}(?:\.\d\d?)?")
-_MATE = ("%eval #", r"-?\d{1,3}")
-_CLOCK = ("%clk ", r"\d{1,3}:\d\d:\d\d")
+# Pawns from White's side; moves to a forced mate, negative for Black; the mover's time left.
+EVAL = Command("%eval ", r"-?\d{1,4}(?:\.\d\d?)?")
+MATE = Command("%eval #", r"-?\d{1,3}")
+CLOCK = Command("%clk ", r"\d{1,3}:\d\d:\d\d")
 
 
 def has_eval(moves: ColumnOrName = "moves") -> Column:
@@ -44,57 +55,49 @@ def _per_ply(moves: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract_all(moves, F.lit(rf"\G{_UP_TO_NEXT_PLY}{pattern}"), 1)
 
 
-def ply_tokens(moves: ColumnOrName = "moves") -> Column:
-    """The plies as written, with marks such as ``?!``."""
-    return _per_ply(moves, f"({_TOKEN})")
+def ply_texts(moves: ColumnOrName = "moves") -> Column:
+    """The text from each ply up to the next, for :func:`ply_token` and :func:`ply_value`."""
+    return _per_ply(moves, f"({_TOKEN}{_UP_TO_NEXT_PLY})")
 
 
-def ply_sans(moves: ColumnOrName = "moves") -> Column:
-    """The plies in standard algebraic notation, without their marks."""
-    return _per_ply(moves, r"([^ {]*[^ {!?])[!?]*")
+def ply_token(ply_text: Column) -> Column:
+    """The ply as written, with a mark such as ``?!``."""
+    return F.substring_index(F.substring_index(ply_text, " ", 1), "{", 1)
 
 
-def _annotation(command: str, value: str) -> str:
-    """A pattern for the first ``[<command><value>]`` in the comments that follow a ply."""
-    into_comment = r"(?: \{ |" + _FILLER + r"*?\{[^}]*?)"
-    return rf"{into_comment}\[{command}({value})\]{_REST_OF_COMMENT}"
+def ply_value(ply_text: Column, command: Command) -> Column:
+    """The first value of a command in the ply's comments, or ``''``."""
+    value = F.regexp_extract(ply_text, r"\{[^}]*?" + rf"\[{command.name}({command.value})\]", 1)
+    return F.when(ply_text.contains(command.name), value).otherwise("")
 
 
-def _ply_annotations(moves: ColumnOrName, command: str, value: str) -> Column:
-    """Per ply, the value of a command or ``''``; an empty array if the command never occurs."""
-    annotated = F.when(F.contains(moves, F.lit(command)), as_column(moves)).otherwise("")
-    return _per_ply(annotated, f"{_TOKEN}(?:{_annotation(command, value)})?")
-
-
-def ply_evals(moves: ColumnOrName = "moves") -> Column:
-    """Per ply, the evaluation in pawns from White's side, as text."""
-    return _ply_annotations(moves, *_EVAL)
-
-
-def ply_mates(moves: ColumnOrName = "moves") -> Column:
-    """Per ply, the moves to a forced mate, negative for a mate by Black, as text."""
-    return _ply_annotations(moves, *_MATE)
+def ply_sans(moves: ColumnOrName = "moves") -> Column:
+    """The plies in standard algebraic notation, without their marks."""
+    return _per_ply(moves, r"([^ {]*[^ {!?])[!?]*")
 
 
-def ply_clocks(moves: ColumnOrName = "moves") -> Column:
-    """Per ply, the mover's remaining time as ``h:mm:ss``."""
-    return _ply_annotations(moves, *_CLOCK)
+def _annotation(command: Command) -> str:
+    """A pattern for the first value of a command in the comments that follow a ply."""
+    into_comment = r"(?: \{ |" + _FILLER + r"*?\{[^}]*?)"
+    return rf"{into_comment}\[{command.name}({command.value})\]{_REST_OF_COMMENT}"
 
 
-def _through_ply(ply: int) -> str:
-    return rf"\A(?>{_UP_TO_NEXT_PLY}{_TOKEN}){{{ply}}}+"
+def ply_values(command: Command, moves: ColumnOrName = "moves") -> Column:
+    """:func:`ply_value` for all plies at once; an empty array if the command never occurs."""
+    annotated = F.when(F.contains(moves, F.lit(command.name)), as_column(moves)).otherwise("")
+    return _per_ply(annotated, f"{_TOKEN}(?:{_annotation(command)})?")
 
 
-def eval_at(ply: int, moves: ColumnOrName = "moves") -> Column:
-    """The element of :func:`ply_evals` for one ply, counted from 1; ``''`` if there is none."""
-    return F.regexp_extract(moves, _through_ply(ply) + _annotation(*_EVAL), 1)
+def value_at(ply: int, command: Command, moves: ColumnOrName = "moves") -> Column:
+    """:func:`ply_value` for one ply, counted from 1; ``''`` also if the game is shorter."""
+    return F.regexp_extract(moves, rf"\A{_NEXT_PLY}{{{ply}}}+{_annotation(command)}", 1)
 
 
-def opening_line(plies: int, moves: ColumnOrName = "moves") -> Column:
-    """The first ``plies`` of :func:`ply_sans`, joined by spaces; ``''`` if the game is shorter."""
-    return F.array_join(ply_sans(F.regexp_extract(moves, _through_ply(plies), 0)), " ")
+def through_ply(ply: int, moves: ColumnOrName = "moves") -> Column:
+    """The movetext up to and including a ply, for questions that later plies cannot affect."""
+    return F.regexp_extract(moves, rf"\A{_NEXT_PLY}{{0,{ply}}}+", 0)
 
 
 def centipawns(pawns: Column) -> Column:
-    """An element of :func:`ply_evals` in hundredths of a pawn; null for ``''``."""
+    """A value of :data:`EVAL` in hundredths of a pawn; null for ``''``."""
     return F.when(pawns != "", F.rint(pawns.cast("double") * 100).cast("int"))

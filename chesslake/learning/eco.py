@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.analytics.openings import frequent_lines, line_beginnings, with_line
+from chesslake.functions.movetext import through_ply
 from chesslake.functions.names import is_eco_code
 from chesslake.scratch import materialize
 
@@ -18,28 +19,43 @@ def _majority(beginnings: DataFrame) -> DataFrame:
         beginnings.groupBy("move_line", "depth", "eco")
         .count()
         .groupBy("move_line", "depth")
-        .agg(F.sum("count").alias("games"), F.expr("min_by(eco, struct(-count, eco)) AS code"))
+        .agg(
+            F.sum("count").alias("games"),
+            F.expr("min_by(eco, struct(-count, eco)) AS code"),
+            F.expr("sum(count) - max(count) AS dissenting"),
+        )
+    )
+
+
+def _turning_points(book: DataFrame) -> DataFrame:
+    """The lines whose last ply changes the code. The others add nothing to a prediction."""
+    parents = book.selectExpr("move_line AS parent", "depth + 1 AS depth", "code")
+    return (
+        book.withColumn("parent", F.expr("substring_index(move_line, ' ', depth - 1)"))
+        .join(parents, ["parent", "depth", "code"], "left_anti")
+        .select("move_line", "depth", "code")
     )
 
 
 def learn_book(training: DataFrame) -> DataFrame:
-    """An opening book: each often played ``move_line`` with the ``code`` that most games give it.
+    """An opening book: often played lines, each with the ``code`` that most games give it.
 
-    The empty line at depth 0 has the commonest code of all.
+    A line is followed as far as enough of its games disagree to form a line of their own. The
+    empty ``move_line`` at ``depth`` 0 has the commonest code of all.
     """
     coded = training.where(is_eco_code() & F.isnotnull("moves")).select("moves", "eco")
     lines = materialize(with_line(coded))
     min_games = max(_MIN_GAMES, int(_MIN_SHARE * lines.count()))
-    book = frequent_lines(lines, min_games, _majority)
-    return book.union(_majority(line_beginnings(lines, 0, 0))).select("move_line", "depth", "code")
+    book = frequent_lines(lines, min_games, _majority, F.col("dissenting") >= min_games)
+    return materialize(_turning_points(book.union(_majority(line_beginnings(lines, 0, 0)))))
 
 
 def predict_eco(book: DataFrame, games: DataFrame) -> DataFrame:
-    """Replace ``moves`` by ``predicted_eco``, the code of the longest book line that they follow."""
-    book = materialize(book)
+    """Replace ``moves`` by ``predicted_eco``, the code of the longest book line they follow."""
     deepest = book.agg(F.max("depth")).first()[0] or 0
+    lines = with_line(games.withColumn("moves", through_ply(deepest)))
     # Writing the rows fixes their numbers, which tell repeated games apart.
-    lines = materialize(with_line(games).withColumn("row", F.monotonically_increasing_id()))
+    lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
     kept = [name for name in games.columns if name != "moves"]
     return (
         line_beginnings(lines.fillna({"line": "", "plies": 0}), 0, deepest)

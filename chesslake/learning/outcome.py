@@ -60,7 +60,7 @@ def win_chances(games: DataFrame, ply: int = 30) -> DataFrame:
     """
     evaluated = finished_games(games).where(movetext.has_eval())
     positions = materialize(
-        with_columns_once(evaluated, {"pawns": movetext.eval_at(ply)})
+        with_columns_once(evaluated, {"pawns": movetext.value_at(ply, movetext.EVAL)})
         .where(F.col("pawns") != "")
         .select(
             "site",

@@ -1,6 +1,7 @@
 """Estimate a game's rating level from its moves, as the quiz asks its players to do."""
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.functions import array_to_vector
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 
 from chesslake.functions import ratings
 from chesslake.functions.movetext import has_eval, number_of_moves
+from chesslake.scratch import materialize
 from chesslake.sources import folders
 from chesslake.sources.versions import VersionedFolder
 
-# Habits of play, and the text that shows each of them in movetext.
+# Habits of play, and the character that shows each of them in movetext.
 _HABITS = {
-    "blunders": "??",
-    "errors": "? ",
-    "inaccuracies": "?!",
+    "errors": "?",
+    "inaccuracies": "!",
     "checks": "+",
     "captures": "x",
-    "castlings": "O-O",
-    "queen_moves": " Q",
-    "king_moves": " K",
+    "castlings": "O",
+    "queen_moves": "Q",
+    "king_moves": "K",
 }
 # Rates are taken as if the game were this many moves longer, since short games say little.
 _PRIOR_MOVES = 20
@@ -31,10 +32,11 @@ _MODEL_FILE = "model.json"
 
 def _with_features(games: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Habit rates, once more for evaluated games: only there are errors marked at all."""
-    counts = {
-        habit: F.expr(f"(octet_length(moves) - octet_length(replace(moves, '{sign}'))) / {len(sign)}")
-        for habit, sign in _HABITS.items()
-    }
+    # Splitting at one character counts it several times faster than any search does.
+    pieces = {habit: F.split("moves", re.escape(sign)) for habit, sign in _HABITS.items()}
+    counts = {habit: F.size(parts) - 1 for habit, parts in pieces.items()}
+    # Nothing stands between the two marks of a blunder, "??".
+    counts["blunders"] = F.size(pieces["errors"]) - F.size(F.array_remove(pieces["errors"], ""))
     counted = games.withColumns(
         counts | {"length": number_of_moves() + float(_PRIOR_MOVES), "evaluated": has_eval()}
     )
@@ -60,13 +62,13 @@ class RatingModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "RatingModel":
-        """Fit ridge regression to :func:`rated_games` in a single pass."""
-        if training.isEmpty():
-            return cls()
+        """Fit ridge regression to :func:`rated_games`, whose moves are read once."""
         counted, features = _with_features(training)
-        vector = array_to_vector(F.array(*features.values()))
+        examples = materialize(counted.select(F.array(*features.values()).alias("x"), "actual_elo"))
+        if examples.isEmpty():
+            return cls()
         regression = LinearRegression(labelCol="actual_elo", solver="normal", regParam=0.5)
-        fitted = regression.fit(counted.select(vector.alias("features"), "actual_elo"))
+        fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("x"))))
         # The last digits depend on the order in which tasks finish; they carry no information.
         weights = (round(float(weight), 2) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, 2), dict(zip(features, weights, strict=True)))

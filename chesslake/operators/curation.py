@@ -66,12 +66,15 @@ def select_games(games: DataFrame, rules: QuizRules = QuizRules()) -> DataFrame:
     return with_measures(games).where(kept).withColumns(typed)
 
 
-def annotate(games: DataFrame) -> DataFrame:
+def annotate(games: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add ``result_comment``, and put the opening before ``moves`` and that comment after them.
 
-    ``moves`` becomes null for a game whose opening or code is null.
+    ``moves`` becomes null for a game whose opening or code is null. With ``null_safe`` such a game
+    keeps its moves and merely goes without the opening.
     """
     opening = F.concat(F.lit("{ "), "eco", F.lit(" "), "opening", F.lit(" } "))
+    if null_safe:
+        opening = F.coalesce(opening, F.lit(""))
     return (
         games.withColumn("moves", F.concat(opening, "moves"))
         .withColumn("result_comment", result_comment(F.col("moves")))

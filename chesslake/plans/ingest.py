@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chesslake.months import checked_months
 from chesslake.operators import records, stitching
 from chesslake.operators.curation import QuizRules, curate
+from chesslake.scratch import workspace
 from chesslake.sources import archives, bronze, chunks
 from chesslake.sources.lake import Lake
 
@@ -23,10 +24,11 @@ def _screen_archives(lake: Lake, months: Sequence[str]) -> archives.CheckedArchi
 
 def decompress_to_bronze(lake: Lake, months: Sequence[str]) -> None:
     """Raw to bronze: write the text of the sound archives, and account for all in the ledger."""
-    checked = _screen_archives(lake, months)
-    with lake.bronze.new_load(months) as folder:
-        bronze.write_bronze(checked, folder)
-    lake.archive_ledger.overwrite(checked.ledger(), months)
+    with workspace(lake.spark):
+        checked = _screen_archives(lake, months)
+        with lake.bronze.new_load(months) as folder:
+            bronze.write_bronze(checked, folder)
+        lake.archive_ledger.overwrite(checked.ledger(), months)
 
 
 def audit_bronze(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
@@ -53,8 +55,9 @@ def chunk_text(lake: Lake, months: Sequence[str]) -> DataFrame:
 
 def validate_archives(lake: Lake, months: Sequence[str]) -> None:
     """Quarantine all that a load of the months would reject, without loading anything."""
-    parsed = records.games_and_rejects(raw_text(lake, months))
-    lake.rejected_records.overwrite(records.rejected_records(parsed), months)
+    with workspace(lake.spark):
+        parsed = records.games_and_rejects(raw_text(lake, months))
+        lake.rejected_records.overwrite(records.rejected_records(parsed), months)
 
 
 def parse_to_silver(lake: Lake, text: DataFrame, months: Sequence[str]) -> None:

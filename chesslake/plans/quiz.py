@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chesslake.operators import keys
 from chesslake.operators.sampling import Balance, draw_games
-from chesslake.scratch import materialize
+from chesslake.scratch import materialize, workspace
 from chesslake.sources.lake import Lake
 
 
@@ -20,9 +20,10 @@ def sample_to_gold(
     written_at: datetime | None = None,
 ) -> None:
     """Replace the months' gold games by a balanced, numbered sample, and their keys to match."""
-    sample = keys.number_sample(draw_games(curated, balance))
     run_time = F.lit(written_at or datetime.now(UTC))
-    lake.quiz_games.overwrite(sample.withColumn("written_at", run_time), months)
+    with workspace(lake.spark):
+        sample = keys.number_sample(draw_games(curated, balance))
+        lake.quiz_games.overwrite(sample.withColumn("written_at", run_time), months)
     refresh_keys(lake, months)
 
 
@@ -45,10 +46,11 @@ def store_runs(lake: Lake, gold_games: DataFrame) -> None:
     """
     run = ["file_month", "written_at"]
     turn = F.row_number().over(Window.partitionBy("file_month").orderBy("written_at"))
-    runs = materialize(gold_games.select(run).distinct().withColumn("turn", turn))
-    for number in range(1, (runs.agg(F.max("turn")).first()[0] or 0) + 1):
-        due = gold_games.join(runs.where(F.col("turn") == number), run, "left_semi")
-        lake.quiz_games.overwrite(due.distinct())
+    with workspace(lake.spark):
+        runs = materialize(gold_games.select(run).distinct().withColumn("turn", turn))
+        for number in range(1, (runs.agg(F.max("turn")).first()[0] or 0) + 1):
+            due = gold_games.join(runs.where(F.col("turn") == number), run, "left_semi")
+            lake.quiz_games.overwrite(due.distinct())
 
 
 def stratum_summary(gold_games: DataFrame) -> DataFrame:

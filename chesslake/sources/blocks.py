@@ -5,7 +5,8 @@ from collections.abc import Iterable, Iterator
 from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START
 from chesslake.sources.files import MIB
 
-BLOCK_BYTES = MIB
+# Small enough for the JVM to split a block within the processor's cache.
+BLOCK_BYTES = 64 * 1024
 # Text that runs on this long without a record start is no game. It is cut regardless, so that it
 # cannot exhaust a task's memory, and its parts end up in quarantine.
 MAX_RECORD_BYTES = 128 * MIB
@@ -14,19 +15,22 @@ BOUNDARY = RECORD_BOUNDARY.encode()
 _START = RECORD_START.encode()
 
 
+def _next_cut(held: bytearray, start: int) -> int:
+    """Where the first record after ``start`` begins, or 0 if more bytes must be awaited."""
+    cut = held.find(BOUNDARY, start) + 1
+    return MAX_RECORD_BYTES if not cut and len(held) > MAX_RECORD_BYTES else cut
+
+
 def record_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
     """Yield the same bytes in one or more blocks; each but the first begins with a record."""
     held, searched = bytearray(), 0
     for piece in pieces:
-        if len(held) >= block_bytes:
-            cut = held.rfind(BOUNDARY, max(0, searched - len(BOUNDARY))) + 1
-            if not cut and len(held) >= MAX_RECORD_BYTES:
-                cut = len(held)
-            if cut:
-                yield bytes(memoryview(held)[:cut])
-                del held[:cut]
-            searched = len(held)
         held += piece
+        while cut := _next_cut(held, max(block_bytes - 1, searched)):
+            yield bytes(memoryview(held)[:cut])
+            del held[:cut]
+            searched = 0
+        searched = len(held) - len(BOUNDARY)
     yield bytes(held)
 
 

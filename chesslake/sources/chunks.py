@@ -89,7 +89,7 @@ def _read_edges(chunk: Fields) -> Iterator[Fields]:
 
 
 def read_chunks(chunk_files: DataFrame) -> DataFrame:
-    """All the text of chunk files, however large, as fragments of about one MiB."""
+    """All the text of chunk files, however large, as fragments of a few dozen games."""
     return map_files(chunk_files, _read_fragments, FRAGMENT)
 
 

@@ -33,6 +33,8 @@ _BYTES_PER_TASK = 128 * MIB
 _OPEN_COST_BYTES = 16 * 1024
 _MAX_TASKS_PER_CORE = 32
 _BYTES_PER_ARROW_BATCH = 2 * MIB
+# On an object store every read is a request, so reads are large.
+_READ_BYTES = 4 * MIB
 
 
 def _resolve(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -49,7 +51,7 @@ def open_file(location: str) -> pa.NativeFile:
 
 
 def read_pieces(
-    location: str, size: int = MIB, start: int = 0, end: int = sys.maxsize
+    location: str, size: int = _READ_BYTES, start: int = 0, end: int = sys.maxsize
 ) -> Iterator[bytes]:
     """Yield a file's bytes between two offsets, at most ``size`` at a time."""
     with open_file(location) as file:

@@ -1,6 +1,7 @@
 """Partitioned tables with a declared schema, replaced month by month."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ type Transform = Callable[[DataFrame], DataFrame]
 # Values that come back unchanged from a folder name on any file system. Spark reads '' back as
 # null and fails on long names, so other values share the null folder and are kept in the files.
 _FOLDER_NAME = "[A-Za-z0-9?.-]{1,64}"
+# Movetext takes half the space that it does with Snappy, and no more time.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}}
 
 
 def _verbatim(column: str) -> str:
@@ -175,10 +178,9 @@ class Table(VersionedFolder):
                 {column: F.when(fits, value), _verbatim(column): F.when(~fits, value)}
             )
         partitions = [*filter(None, [self.month_column]), *self._partition_by]
-        if not self._partition_by:
-            rows.write.save(folder, self._file_format, partitionBy=partitions)
-            return
-        # Gives few, well-sized files per folder: small folders share a task, hot ones split.
-        with parallel_folders(self.spark):
-            balanced = rows.hint("rebalance", *partitions)
-            balanced.write.save(folder, self._file_format, partitionBy=partitions)
+        if self._partition_by:
+            # Gives few, well-sized files per folder: small folders share a task, hot ones split.
+            rows = rows.hint("rebalance", *partitions)
+        writer = rows.write.options(**_WRITE_OPTIONS.get(self._file_format, {}))
+        with parallel_folders(self.spark) if self._partition_by else nullcontext():
+            writer.save(folder, self._file_format, partitionBy=partitions)

@@ -106,7 +106,7 @@ def test_plain_and_compressed_files_are_read_in_any_splits(spark, configure, tmp
     parsed = records.parse_records(read_pgn(spark, [str(tmp_path)]))
     games = records.whole_games(parsed).select(*GAME_COLUMNS)
     assert_same_rows(games, pick(GAMES * 3, *GAME_COLUMNS))
-    assert values(records.rejected_records(parsed), "text") == ["a note\n"]
+    assert values(records.rejected_records(records.flag_rejects(parsed)), "text") == ["a note\n"]
 
 
 def test_export_writes_what_it_returns_and_counts_what_it_leaves_out(spark, lake):
