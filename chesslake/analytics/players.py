@@ -92,10 +92,10 @@ def head_to_head(games: DataFrame, *per: str) -> DataFrame:
     ``per`` names further columns by which to split the scores.
     """
     a_is_white, score = F.col("white") < F.col("black"), white_score()
-    pair = F.least("white", "black").alias("player_a"), F.greatest("white", "black").alias("player_b")
+    first, second = F.least("white", "black"), F.greatest("white", "black")
     return (
         games.where(has_two_players() & is_finished())
-        .groupBy(*pair, *per)
+        .groupBy(first.alias("player_a"), second.alias("player_b"), *per)
         .agg(
             F.count("*").alias("games"),
             F.count_if(a_is_white).alias("a_as_white"),

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from chesslake.months import checked_months
+from chesslake.operators import keys
 from chesslake.operators.sampling import Balance
-from chesslake.plans import analysis, export, ingest, month_run
+from chesslake.plans import analysis, export, ingest, month_run, publish
+from chesslake.scratch import workspace
 from chesslake.session import get_session
 from chesslake.sources.archives import watch_archives
 from chesslake.sources.chunks import read_chunks, watch_chunks
@@ -69,6 +71,32 @@ def _export(lake: Lake, options: argparse.Namespace) -> None:
         print(*lake.document_export.locations(months), sep="\n")
 
 
+def _export_keys(lake: Lake, options: argparse.Namespace) -> None:
+    """Write all months' key ranges as JSON lines for the application, and print the folder."""
+    export.export_keys(lake)
+    print(*lake.key_export.locations())
+
+
+def _sync(lake: Lake, options: argparse.Namespace) -> None:
+    """Make the store match a month's sample, dropping the documents of larger, earlier ones."""
+    sample = lake.quiz_games.read(lake.quiz_games.require([options.month]))
+    publish.sync_months(lake, sample).groupBy("action").count().show()
+
+
+def _audit(lake: Lake, options: argparse.Namespace) -> None:
+    """Check that the key ranges tile the ids and lead to documents; status 1 if they do not."""
+    ranges = lake.keys.read()
+    findings = [
+        keys.audit_tiling(ranges).where("status != 'ok' OR copies > 1"),
+        keys.audit_coverage(ranges, lake.store.read()).where("missing_ids > 0 OR wrong_event > 0"),
+    ]
+    faulty = [found for found in findings if not found.isEmpty()]
+    for found in faulty:
+        found.show(_SHOWN_ROWS, truncate=False)
+    if faulty:
+        raise SystemExit(1)
+
+
 def _follow(lake: Lake, options: argparse.Namespace) -> None:
     """Process the files that have arrived since the stream last ran."""
     if options.stream == "chunks":
@@ -87,6 +115,13 @@ def _finish_chunks(lake: Lake, options: argparse.Namespace) -> None:
     chunks.finish_chunks(lake)
 
 
+def _compact(lake: Lake, options: argparse.Namespace) -> None:
+    """Rewrite the months that streams have spread over many small files."""
+    for name, table in lake.tables().items():
+        if months := table.compact():
+            print(f"{name}:", ", ".join(months))
+
+
 def _locate(lake: Lake, options: argparse.Namespace) -> None:
     """Print the folders that hold a table now, for use by other tools."""
     folder = lake.contents().get(options.table)
@@ -126,10 +161,14 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, takes_month=False)
     command("analyse", _analyse).add_argument("sql_file", type=Path)
     command("export", _export).add_argument("what", choices=["pgn", "documents"])
+    command("export-keys", _export_keys, takes_month=False)
+    command("sync", _sync)
+    command("audit", _audit, takes_month=False)
     follow = command("follow", _follow, takes_month=False)
     follow.add_argument("stream", choices=[*_ARCHIVE_STREAMS, "chunks"])
     follow.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
     command("finish-chunks", _finish_chunks, takes_month=False)
+    command("compact", _compact, takes_month=False)
     locate = command("locate", _locate, takes_month=False)
     locate.add_argument("table")
     locate.add_argument("--superseded", action="store_true", help="print the replaced folders")
@@ -140,7 +179,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in the input ends it with a message and status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    spark = get_session(options.master)
     try:
-        options.action(Lake(get_session(options.master), options.lake), options)
+        with workspace(spark):
+            options.action(Lake(spark, options.lake), options)
     except (FileNotFoundError, ValueError) as error:
         parser.error(str(error))

@@ -24,6 +24,8 @@ FIELD_NAMES = GAME_KEYS | {
     "result_comment": "ResultComment",
     "updated": "Updated",
 }
+# The application's names for the entries of the consolidated keys.
+_KEY_ENTRIES = "array<struct<Month: string, Range: struct<Min: bigint, Max: bigint>>>"
 
 
 def doc_month() -> Column:
@@ -56,3 +58,10 @@ def latest_runs(gold_games: DataFrame) -> DataFrame:
 def with_field_names(rows: DataFrame) -> DataFrame:
     """Rename game or document columns to their PGN tags and the application's field names."""
     return rows.withColumnsRenamed(FIELD_NAMES)
+
+
+def key_documents(consolidated: DataFrame) -> DataFrame:
+    """Consolidated keys under the application's field names."""
+    return consolidated.selectExpr(
+        "event_name AS Event", f"CAST(game_ids AS {_KEY_ENTRIES}) AS GameIDs", "id AS ID"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chesslake.functions.pgn import render_record
 from chesslake.functions.text import without_last_byte
 from chesslake.months import months_of
-from chesslake.operators.documents import with_field_names
+from chesslake.operators.documents import key_documents, with_field_names
 from chesslake.operators.offsets import deal_to_files
 from chesslake.schemas import DOCUMENT
 from chesslake.sources.lake import Lake
@@ -50,9 +50,20 @@ def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
     )
 
 
-def export_documents(lake: Lake, months: Sequence[str]) -> None:
-    """Write the months' documents as JSON lines keyed by ``_id``, for a document database."""
-    stored = lake.store.read(lake.store.require(months)).select(*DOCUMENT.names, "doc_month")
+def export_documents(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
+    """Write the documents of some months, or of all, as JSON lines for a document database.
+
+    They carry the application's field names and are keyed by ``_id``. Returns what was written.
+    """
+    months = lake.store.months() if months is None else lake.store.require(months)
+    stored = with_field_names(lake.store.read(months).select(*DOCUMENT.names, "doc_month"))
     with lake.document_export.new_load(months) as folder:
-        writer = with_field_names(stored).write.partitionBy("doc_month")
-        writer.json(folder, ignoreNullFields=False)
+        stored.write.partitionBy("doc_month").json(folder, ignoreNullFields=False)
+    reader = lake.spark.read.schema(stored.drop("doc_month").schema)
+    return reader.json(lake.document_export.locations(months))
+
+
+def export_keys(lake: Lake) -> None:
+    """Write the consolidated keys as JSON lines with the application's field names."""
+    with lake.key_export.new_load() as folder:
+        key_documents(lake.consolidated_keys.read()).write.json(folder)

@@ -8,6 +8,7 @@ from chesslake.functions.pgn import extra_tags
 from chesslake.months import months_of
 from chesslake.operators import offsets, records
 from chesslake.operators.stitching import stitch
+from chesslake.operators.tuning import spread
 from chesslake.plans import export, ingest
 from chesslake.schemas import CURATED_GAME, GAME
 from chesslake.sources.chunks import as_fragments, chunk_file_name, land_chunks
@@ -22,7 +23,8 @@ def _lake_with_chunks(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _stitched_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stitch(as_fragments(PGN_CHUNKS.read(spark, data_dir)))
+    fragments = as_fragments(PGN_CHUNKS.read(spark, data_dir))
+    return stitch(spread(fragments), edges=fragments)
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chesslake.operators import lines
+from chesslake.operators.tuning import spread
 from chesslake.sources.datasets import PGN_CHUNKS, PGN_LINES
 from chesslake.sources.lake import Lake
 
@@ -26,5 +27,5 @@ def pivot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_chunks_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each chunk on its own, giving up the games at its edges; return the stored games."""
     trimmed = Lake.in_scratch(spark).trimmed
-    trimmed.overwrite(lines.trimmed_games(PGN_CHUNKS.read(spark, data_dir)))
+    trimmed.overwrite(lines.trimmed_games(spread(PGN_CHUNKS.read(spark, data_dir))))
     return trimmed.read()

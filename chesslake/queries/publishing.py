@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chesslake.months import months_of
 from chesslake.operators import documents, keys
-from chesslake.plans import publish, quiz
+from chesslake.plans import export, publish, quiz
 from chesslake.sources.datasets import GOLD_GAMES, MONTH_KEYS, STORE_DOCUMENTS
 from chesslake.sources.lake import Lake
 
@@ -59,6 +59,11 @@ def sync_store_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.sync_months(lake_with_store(spark, data_dir), GOLD_GAMES.read(spark, data_dir))
 
 
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store as JSON lines under the application's field names; read them back."""
+    return export.export_documents(lake_with_store(spark, data_dir))
+
+
 def key_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each month's ranges cover the ids from 1 without gaps, overlaps or repeats."""
     return keys.audit_tiling(MONTH_KEYS.read(spark, data_dir))

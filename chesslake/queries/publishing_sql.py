@@ -60,6 +60,17 @@ SYNC_STORE_MONTHS = f"""
         if(action = 'keep', held.site, wanted.site) AS new_site
     FROM wanted FULL JOIN held ON wanted.doc_id = held.doc_id"""
 
+EXPORT_DOCUMENTS = """
+    SELECT doc_id AS _id, game_id AS GameID, numeric_game_id AS NumericGameID, utc_date AS UTCDate,
+        event_name AS Event, time_control AS TimeControl, opening AS Opening, eco AS ECO,
+        site AS Site, termination AS Termination, moves AS Moves, game_result AS Result,
+        white AS White, white_title AS WhiteTitle, white_elo AS WhiteElo,
+        white_rating_diff AS WhiteRatingDiff, black AS Black, black_title AS BlackTitle,
+        black_elo AS BlackElo, black_rating_diff AS BlackRatingDiff, elo_diff AS EloDiff,
+        number_of_moves AS NumberOfMoves, elo_range AS EloRange, result_comment AS ResultComment,
+        updated AS Updated
+    FROM store_documents"""
+
 KEY_RANGE_AUDIT = """
     SELECT file_month, event_name, min_game_id, max_game_id, count(*) AS copies,
         coalesce(max(max_game_id) OVER (

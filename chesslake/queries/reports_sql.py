@@ -102,8 +102,8 @@ PLIES = rf"""{TYPED},
             (try_cast(regexp_extract(comments, '\[%eval (-?\d{{1,4}}(\.\d\d?)?)\]', 1)
                 AS DECIMAL(9, 2)) * 100)::INT AS eval_cp,
             try_cast(regexp_extract(comments, '\[%eval #(-?\d{{1,3}})\]', 1) AS INT) AS mate_in,
-            try_cast(string_split(regexp_extract(comments, '\[%clk (\d{{1,3}}:\d\d:\d\d)\]', 1), ':')
-                AS INT[]) AS clock,
+            try_cast(string_split(regexp_extract(comments, '\[%clk (\d{{1,3}}:\d\d:\d\d)\]', 1),
+                ':') AS INT[]) AS clock,
             clock[1] * 3600 + clock[2] * 60 + clock[3] AS clock_seconds
         FROM gathered
     )"""

@@ -4,7 +4,9 @@ from chesslake.queries.curation_sql import CURATED
 from chesslake.queries.shared_sql import TYPED
 
 _QUOTAS = f"""{CURATED},
-    sizes AS (SELECT file_month, event_name, elo_range, count(*) AS games FROM curated GROUP BY ALL),
+    sizes AS (
+        SELECT file_month, event_name, elo_range, count(*) AS games FROM curated GROUP BY ALL
+    ),
     quotas AS (
         SELECT *, if(games < 100, 0, least(2000,
             min(games) FILTER (games >= 100) OVER (PARTITION BY file_month, event_name))) AS quota

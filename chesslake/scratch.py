@@ -28,13 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name a folder in shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Name an unused folder in shared storage, within the current :func:`workspace` if any."""
+    return f"{_workspace.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """Give :func:`materialize` a new folder for the length of the block, and then remove it.
+    """Give intermediate results a new folder for the length of the block, and then remove it.
 
     Frames that were built inside the block must have been written or collected by its end.
     """
@@ -55,7 +55,6 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     only within ``spark.sql.autoBroadcastJoinThreshold``; beyond that the join shuffles, and
     adaptive execution splits its hot keys. Outside a :func:`workspace` the table stays.
     """
-    spark = rows.sparkSession
-    folder = f"{_workspace.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

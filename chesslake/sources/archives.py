@@ -140,10 +140,14 @@ def watch_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_0
 
 @dataclass(frozen=True)
 class CheckedArchives:
-    """What reading each of the ``segments`` through has shown, and how many ``tasks`` they fill."""
+    """What reading each of the ``segments`` through has shown, and how many ``tasks`` they fill.
+
+    ``any_large`` tells whether some archive is larger than ``segment_bytes``.
+    """
 
     segments: DataFrame
     tasks: int
+    segment_bytes: int
     any_large: bool
 
     def ledger(self) -> DataFrame:
@@ -161,15 +165,14 @@ class CheckedArchives:
 
     def sound_segments(self) -> DataFrame:
         """The segments of the sound archives with their ``records_before``, dealt out to tasks."""
-        archive = Window.partitionBy("path")
-        records_before = F.sum("records").over(archive.orderBy("start")) - F.col("records")
-        return (
-            self.segments.withColumns(
-                {"problem": F.min("problem").over(archive), "records_before": records_before}
-            )
-            .where(F.isnull("problem"))
-            .repartition(self.tasks)
-        )
+        if self.any_large:
+            archive = Window.partitionBy("path")
+            before = F.sum("records").over(archive.orderBy("start")) - F.col("records")
+            in_archive = {"problem": F.min("problem").over(archive), "records_before": before}
+        else:
+            in_archive = {"records_before": F.lit(0)}
+        sound = self.segments.withColumns(in_archive).where(F.isnull("problem"))
+        return sound.repartition(self.tasks)
 
     def text(self) -> DataFrame:
         """The text of the sound archives in blocks of whole records.
@@ -180,7 +183,7 @@ class CheckedArchives:
         segments = self.sound_segments()
         if not self.any_large:
             return map_files(segments, _read_blocks, BLOCK)
-        usual_bytes = F.greatest(F.lit(SEGMENT_BYTES), F.col("length") / MAX_SEGMENTS)
+        usual_bytes = F.greatest(F.lit(self.segment_bytes), F.col("length") / MAX_SEGMENTS)
         is_long = F.col("end") - F.col("start") > 2 * usual_bytes
         usual = map_files(segments.where(~is_long), _read_blocks, BLOCK)
         long = map_files(segments.where(is_long), _read_blocks, BLOCK)
@@ -197,4 +200,4 @@ def check_archives(archives: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> C
     else:
         segments = archives.withColumns({"start": F.lit(0), "end": F.col("length")})
     checked = map_files(segments.repartition(tasks), _check, _CHECKED_SEGMENT)
-    return CheckedArchives(materialize(checked), tasks, any_large)
+    return CheckedArchives(materialize(checked), tasks, segment_bytes, any_large)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from chesslake import schemas
 from chesslake.schemas import BYTES, INSTANT, LONG, TEXT, struct_of
-from chesslake.sources.files import MIB
+from chesslake.sources.files import ANY_FILE_AGE, MIB
 
 _BATCH_BYTES_PER_CORE = 256 * MIB
 
@@ -30,9 +30,9 @@ class Dataset:
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream of arriving files, in batches sized to the cluster."""
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         # A stream accepts a single file only if a pattern names it, hence the braces.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return reader.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 PGN_ARCHIVES = Dataset(

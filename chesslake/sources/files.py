@@ -24,6 +24,8 @@ from chesslake.schemas import BYTES, INSTANT, INT, LONG, TEXT, struct_of
 from chesslake.sources.folders import make_folder
 
 MIB = 1 << 20
+# A late file may keep an old modification time; by default a stream would ignore it.
+ANY_FILE_AGE = "36500d"
 
 Fields = dict[str, Any]
 
@@ -115,7 +117,7 @@ def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> Da
 
 
 def watch_files(spark: SparkSession, folder: str, suffix: str, files_per_batch: int) -> DataFrame:
-    """A stream of the files that arrive below ``folder``, shaped like :func:`list_files`."""
+    """A stream of the non-empty files that arrive below ``folder``, like :func:`list_files`."""
     make_folder(spark, folder)
     return (
         spark.readStream.format("binaryFile")
@@ -124,8 +126,7 @@ def watch_files(spark: SparkSession, folder: str, suffix: str, files_per_batch:
             pathGlobFilter=f"*{suffix}",
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
-            # A late file may keep an old modification time; by default it would be ignored.
-            maxFileAge="36500d",
+            maxFileAge=ANY_FILE_AGE,
         )
         .load(folder)
         .select(_LISTING.names)

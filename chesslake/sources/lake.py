@@ -79,6 +79,7 @@ class Lake:
         self.pgn_export = self.folder("export/pgn")
         self.export_counts = table("export/counts", schemas.EXPORT_COUNT)
         self.document_export = self.folder("export/documents", "doc_month")
+        self.key_export = self.folder("export/keys", month_column=None)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
@@ -90,11 +91,14 @@ class Lake:
         parts = vars(self).items()
         return {name: part for name, part in parts if isinstance(part, VersionedFolder)}
 
+    def tables(self) -> dict[str, Table]:
+        """The standard tables by name."""
+        return {name: part for name, part in self.contents().items() if isinstance(part, Table)}
+
     def create_views(self) -> None:
         """Make each standard table, as it is now, a temporary view for Spark SQL."""
-        for name, part in self.contents().items():
-            if isinstance(part, Table):
-                part.read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def raw_months(self) -> list[str]:
         """The months for which archives have been delivered."""

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Each job takes a streaming DataFrame and returns a :class:`~chesslake.streaming.runner.Stream`. Its
-state is the table that it maintains, so there is no watermark and no row is ever too late. Every
-merge is associative and commutative, and every write names its micro-batch; arrival order, batch
+Each job takes a streaming DataFrame and returns a :class:`~chesslake.streaming.runner.Stream`. An
+archive may come weeks late, so there is no watermark. State that would grow without one lives in
+the table that the job maintains, where a batch touches only the months that it affects. Every
+merge is associative and commutative, and a replayed batch takes effect once; arrival order, batch
 boundaries and restarts therefore do not change the result.
 """

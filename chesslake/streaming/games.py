@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame
 
 from chesslake.analytics import outcomes
-from chesslake.functions.results import RESULT_COUNTS, sums
 from chesslake.months import months_of
 from chesslake.operators import dedupe, sampling
 from chesslake.operators.curation import QuizRules, curate
 from chesslake.operators.sampling import Balance
 from chesslake.plans import publish
+from chesslake.scratch import materialize
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
 from chesslake.streaming.runner import Stream
 
 
 def daily_results(lake: Lake, games: DataFrame) -> Stream:
-    """Keep the game and result counts per day and speed in ``lake.daily_results``."""
+    """Keep the game and result counts per day and speed in ``lake.daily_results``.
 
-    def process(arrived: DataFrame, batch: Batch) -> None:
-        def add(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(outcomes.daily_results(arrived))
-            return both.groupBy("game_date", "speed").agg(*sums(*RESULT_COUNTS))
+    Spark's state store holds the counts, a few per day, so no watermark has to drop late games.
+    """
 
-        lake.daily_results.update(None, add, batch)
+    def process(counts: DataFrame, batch: Batch) -> None:
+        lake.daily_results.overwrite(counts)
 
-    return Stream(lake, "daily_results", games, process)
+    return Stream(lake, "daily_results", outcomes.daily_results(games), process, "complete")
 
 
 def dedupe_games(lake: Lake, games: DataFrame) -> Stream:
@@ -46,14 +45,14 @@ def balanced_sample(
     """
 
     def process(arrived: DataFrame, batch: Batch) -> None:
-        new = sampling.site_counts(curate(arrived, rules))
+        new = materialize(arrived)
         lake.sample_candidates.update(
-            months_of(arrived),
+            months_of(new),
             lambda stored: sampling.shrink_site_counts(stored.unionByName(new), balance),
             batch,
         )
 
-    return Stream(lake, "balanced_sample", games, process)
+    return Stream(lake, "balanced_sample", sampling.site_counts(curate(games, rules)), process)
 
 
 def current_sample(lake: Lake, balance: Balance = Balance()) -> DataFrame:

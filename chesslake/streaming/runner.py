@@ -21,11 +21,13 @@ class Stream:
     name: str
     source: DataFrame
     process: Callable[[DataFrame, Batch], None]
+    output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from where the last run stopped, with a trigger such as ``processingTime``."""
         return (
             self.source.writeStream.foreachBatch(self._process_batch)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.stream_checkpoint(self.name))
             .trigger(**trigger)
             .start()

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import zstandard
 
@@ -71,6 +72,28 @@ def archive_records(archives: list[dict]) -> list[dict]:
     return found
 
 
+def plies(moves: str) -> list[dict]:
+    """The half-moves of a movetext, read token by token."""
+    played = []
+    for token in re.findall(r"\{[^}]*\}?|[^ {]+", moves):
+        if re.match("[A-Za-z]", token):
+            played.append([token, ""])
+        elif played and token.startswith("{"):
+            played[-1][1] += token
+    found = []
+    for number, (token, comments) in enumerate(played, 1):
+        pawns = re.search(r"\[%eval (-?\d{1,4}(\.\d\d?)?)\]", comments, re.ASCII)
+        mate = re.search(r"\[%eval #(-?\d{1,3})\]", comments, re.ASCII)
+        clock = re.search(r"\[%clk (\d{1,3}):(\d\d):(\d\d)\]", comments, re.ASCII)
+        seconds = clock and int(clock[1]) * 3600 + int(clock[2]) * 60 + int(clock[3])
+        san = token.rstrip("!?")
+        found.append(
+            {"ply": number, "san": san, "mark": token[len(san) :], "clock_seconds": seconds}
+            | {"eval_cp": pawns and int(Decimal(pawns[1]) * 100), "mate_in": mate and int(mate[1])}
+        )
+    return found
+
+
 def is_player(name: str | None) -> bool:
     return name not in (None, "", "?")
 

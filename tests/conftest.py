@@ -26,9 +26,10 @@ def spark(tmp_path_factory):
         # An unusual zone with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    # Started elsewhere, Spark's Python workers cannot import the package, just as on a cluster.
+    # As on a cluster, a failed task is tried again, and the Python workers, being started
+    # elsewhere, cannot import the package.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = get_session("local[*]", settings)
+        session = get_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

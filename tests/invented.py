@@ -151,7 +151,7 @@ def _awkward_game(number: int, chance: random.Random) -> dict:
         black_elo=str(elo),
     )
     return row | {
-        name: chance.choice(values) for name, values in _ODD_VALUES.items() if chance.random() < 0.05
+        name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if chance.random() < 0.05
     }
 
 
@@ -203,7 +203,8 @@ def _awkward_archives(chance: random.Random) -> list[dict]:
         *(compress(_awkward_text(chance, size)) for size in (900, 30, 30, 5, 5, 5, 5, 1)),
         compress(accented[:inside_character]) + compress(accented[inside_character:]),
         *(skippable_frame + whole, compress(""), compress("no game\n\nhere"), compress("\r\n")),
-        *(b"", whole[:-1], whole + b"x", whole + whole[:9], b"<html>", compress(accented + b"\xc3")),
+        *(b"", whole[:-1], whole + b"x", whole + whole[:9], b"<html>"),
+        compress(accented + b"\xc3"),
     ]
     archives = [
         archive(

@@ -46,7 +46,9 @@ def parsed_dir(games, tmp_path_factory):
     return invented.write_snapshots(tmp_path_factory.mktemp("parsed"), silver_games=numbered)
 
 
-@pytest.mark.parametrize("query", [archives.scan_compressed_games, streams.stream_archives_to_silver])
+@pytest.mark.parametrize(
+    "query", [archives.scan_compressed_games, streams.stream_archives_to_silver]
+)
 def test_games_come_with_their_origin(spark, data_dir, games, query):
     assert_same_rows(query(spark, data_dir), pick(games, "archive_id", "record_no", *GAME.names))
 
@@ -61,7 +63,8 @@ def test_ledger_accounts_for_every_archive(spark, data_dir, delivered):
     def entry(archive):
         text = brute_force.archive_text(archive["payload"])
         if text is None:
-            return dict.fromkeys(("text_bytes", "text_sha256", "game_starts")) | {"status": "damaged"}
+            unknown = dict.fromkeys(("text_bytes", "text_sha256", "game_starts"))
+            return unknown | {"status": "damaged"}
         return {
             "status": "ok",
             "text_bytes": len(text.encode()),
@@ -137,9 +140,9 @@ def test_quiz_stream_ends_with_the_sample_of_all_games(spark, data_dir, parsed_d
 
 
 def test_upsert_stream_keeps_the_last_fetched_version(spark, data_dir, games, parsed_dir):
-    numbered = curation_sql.CURATE_GAMES.replace("SELECT file_month,", "SELECT game_id, file_month,")
+    with_id = curation_sql.CURATE_GAMES.replace("SELECT file_month,", "SELECT game_id, file_month,")
     versions = []
-    for row in run_sql(parsed_dir, numbered).to_pylist():
+    for row in run_sql(parsed_dir, with_id).to_pylist():
         game = games[row.pop("game_id")]
         origin = {"archive_id": game["archive_id"], "record_no": game["record_no"]}
         versions.append(((game["fetched_at"], *origin.values()), row | origin))

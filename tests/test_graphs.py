@@ -2,6 +2,7 @@
 
 import pytest
 
+from chesslake.graphs import edges
 from chesslake.queries import players
 from tests import brute_force, invented
 from tests.helpers import assert_same_rows, read_rows
@@ -22,8 +23,11 @@ def test_matches_brute_force(spark, data_dir, query, obvious):
 
 
 @pytest.mark.parametrize(("query", "obvious"), COMPUTATIONS)
-def test_same_result_when_nothing_fits_a_broadcast(spark, configure, awkward_dir, query, obvious):
+def test_same_result_when_nothing_fits_a_broadcast(
+    spark, configure, monkeypatch, awkward_dir, query, obvious
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(edges, "MAX_BROADCAST_PLAYERS", 0)
     assert_same_rows(query(spark, awkward_dir), obvious(read_rows(awkward_dir, "silver_games")))
 
 

@@ -153,7 +153,8 @@ def test_opening_suggestions(spark, data_dir):
 
 def test_models_without_earlier_months_give_neutral_answers(spark, tmp_path):
     data_dir = invented.write_snapshots(tmp_path, silver_games=[invented.game()] * 10)
-    assert set(values(estimates.learn_rating_from_moves(spark, data_dir), "predicted_elo")) == {1500}
+    ratings = estimates.learn_rating_from_moves(spark, data_dir)
+    assert set(values(ratings, "predicted_elo")) == {1500}
     assert set(values(estimates.learn_game_outcome(spark, data_dir), "p_draw")) == {1 / 3}
     assert set(values(estimates.learn_missing_eco(spark, data_dir), "predicted_eco")) == {None}
     assert estimates.recommend_openings(spark, data_dir).isEmpty()

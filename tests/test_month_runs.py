@@ -124,19 +124,27 @@ def test_a_users_analysis_sees_one_month_and_replaces_its_result(spark, lake, ma
     assert values(table.read(), "n") == [1, 8]
     assert spark.table("games").count() == 3
 
-    table = analysis.run_analysis(lake, march, "dates", lambda rows: rows.groupBy("utc_date").count())
+    table = analysis.run_analysis(
+        lake, march, "dates", lambda rows: rows.groupBy("utc_date").count()
+    )
     assert values(table.read(), "count") == [1, 7]
     with pytest.raises(ValueError, match="plain name"):
         analysis.run_analysis(lake, march, "../silver", query)
 
 
-def test_the_command_line_runs_exports_and_locates(spark, lake, march, capsys, monkeypatch):
+@pytest.fixture
+def call(spark, lake, capsys, monkeypatch):
+    """Run the command line on the lake and return what it prints."""
     monkeypatch.setattr(cli, "get_session", lambda master: spark)
 
-    def call(*arguments):
+    def run(*arguments):
         cli.main(["--lake", lake.root, *arguments])
         return capsys.readouterr().out.strip()
 
+    return run
+
+
+def test_the_command_line_runs_exports_and_locates(spark, lake, march, call):
     assert "Test Opening: Main Line" in call("run", march)
     assert "2024-03-Bullet" in call("quiz", march, "--min-games", "2", "--cap", "3")
     assert spark.read.parquet(call("locate", "silver")).count() == 8
@@ -146,8 +154,31 @@ def test_the_command_line_runs_exports_and_locates(spark, lake, march, capsys, m
     assert [len(document) for document in documents] == [25] * 5
     assert {(row["_id"] == row["GameID"], row["EloRange"]) for row in documents} == {(True, "1500")}
 
+    keys = rows_of(spark.read.json(call("export-keys")).orderBy("ID"))
+    entries = [{"Month": march, "Range": {"Min": 1, "Max": 3}}]
+    assert keys[0] == {"Event": "Blitz", "GameIDs": entries, "ID": "Blitz"}
+
     lake.create_views()
     assert spark.sql("SELECT * FROM silver JOIN store USING (site)").count() == 5
     for mistake in (["run", "March"], ["run", "2020-01"], ["locate", "nothing"]):
         with pytest.raises(SystemExit, match="2"):
             call(*mistake)
+
+
+def test_the_command_line_syncs_and_audits_the_store(lake, march, call):
+    month_run.run_quiz_month(lake, march, balance=SMALL)
+    assert call("audit") == ""
+    lake.quiz_games.update([march], lambda games: games.where("event_name = 'Blitz'"))
+    assert "delete" in call("sync", march)
+    assert lake.store.read().count() == 3
+    with pytest.raises(SystemExit, match="1"):
+        call("audit")
+
+
+def test_the_command_line_follows_arrivals_and_compacts(lake, march, call):
+    call("follow", "silver")
+    late = Path(lake.raw_folder.removeprefix("file:")) / f"late_{march}.pgn.zst"
+    late.write_bytes(compress(pgn(game(50))))
+    call("follow", "silver")
+    assert call("compact") == f"silver: {march}"
+    assert lake.silver.read().count() == 9

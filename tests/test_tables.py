@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chesslake.operators.ranking import greatest_first, least_rows
 from chesslake.schemas import LONG, TEXT, struct_of
 from chesslake.sources.versions import Batch, ConcurrentChange
 from tests.helpers import files_below, frame, plan_of, values
@@ -70,6 +71,27 @@ def test_a_replayed_batch_changes_nothing(table, rows):
         table.append(rows(), Batch("one", 0))
 
 
+def test_an_upsert_rewrites_only_the_loads_that_hold_its_keys(table, rows):
+    def latest(versions):
+        return least_rows(versions, ["day"], greatest_first("n"))
+
+    january, february = table.locations()
+    table.upsert(rows(("2024-01", "c", 4)), "day", latest)
+    assert {january, february} < set(table.locations())
+    table.upsert(rows(("2024-02", "b", 5), ("2024-02", "b", 6)), "day", latest)
+    assert table.superseded_locations() == [january]
+    assert values(table.read(["2024-01"]), "n") == [1, 4]
+    assert values(table.read(["2024-02"]), "n") == [3, 6]
+
+
+def test_compacting_keeps_the_rows_and_the_progress_of_streams(table, rows):
+    table.append(rows(("2024-01", "a", 4)), Batch("one", 0))
+    assert table.compact() == ["2024-01"] and table.compact() == []
+    table.append(rows(("2024-01", "a", 4)), Batch("one", 0))
+    assert values(table.read(), "n") == [1, 2, 3, 4]
+    assert len(files_below(*table.locations(["2024-01"]))) == 2
+
+
 def test_simultaneous_jobs_conflict_only_on_the_same_month(table, rows):
     with table.new_load(["2024-01"]):
         table.overwrite(rows(("2024-02", "a", 4)))

@@ -21,6 +21,7 @@ from tests.invented import compress, game, pgn
 
 GAMES = [game(number, white="Ünal😀") for number in range(12)]
 TEXT = "".join(map(pgn, GAMES))
+PIECES = st.lists(st.sampled_from([b"", b"\n", b"[Ev", b"ent ", b"\n[Event x", b"\r"]))
 
 
 def _games_in(text_blocks):
@@ -35,7 +36,7 @@ def _chunks(spark, text: str, size: int):
     return as_fragments(frame(spark, rows, PGN_CHUNKS.schema))
 
 
-@given(st.lists(st.sampled_from([b"", b"\n", b"[Ev", b"ent ", b"\n[Event x", b"\r"])), st.integers(1, 30))
+@given(PIECES, st.integers(1, 30))
 def test_blocks_keep_every_byte_and_split_no_record(pieces, block_bytes):
     cut = list(blocks.record_blocks(pieces, block_bytes))
     assert b"".join(cut) == b"".join(pieces)
@@ -69,7 +70,8 @@ def test_large_chunk_files_may_be_cut_inside_a_character(lake):
 
 def test_bronze_files_give_back_each_sound_archive(spark, lake, awkward_dir):
     archives.land_archives(PGN_ARCHIVES.read(spark, awkward_dir), lake.raw_folder)
-    checked = archives.check_archives(archives.find_archives(spark, lake.raw_folder, lake.raw_months()))
+    found = archives.find_archives(spark, lake.raw_folder, lake.raw_months())
+    checked = archives.check_archives(found)
     with lake.bronze.new_load() as folder:
         bronze.write_bronze(checked, folder, file_bytes=200_000)
 
@@ -114,5 +116,6 @@ def test_export_writes_what_it_returns_and_counts_what_it_leaves_out(spark, lake
     random.Random(1).shuffle(rows)
     texts = values(export.export_pgn(lake, frame(spark, rows, SILVER_GAMES.schema)), "pgn_text")
     written = [path.read_text() for path in files_below(*lake.pgn_export.locations())]
-    assert sorted(f"[Event {rest}" for text in written for rest in text.split("[Event ")[1:]) == texts
+    in_files = [f"[Event {rest}" for text in written for rest in text.split("[Event ")[1:]]
+    assert sorted(in_files) == texts
     assert sorted(lake.export_counts.read().collect()) == [("2024-03", 12, 1), ("2024-04", 0, 1)]
