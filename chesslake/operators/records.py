@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chesslake.functions import pgn
 from chesslake.functions.text import non_empty_lines
 from chesslake.operators.tuning import with_columns_once
-from chesslake.schemas import GAME_TAGS, REJECTED, REJECTED_RECORD
+from chesslake.schemas import GAME_TAGS, PIECES, REJECTED, REJECTED_RECORD
 
 STRAY_TEXT = "stray_text"
 
@@ -20,20 +20,26 @@ _OTHER_TAGS = {column: tag for column, tag in GAME_TAGS.items() if column not in
 _OTHER_TAGS |= {"utc_time": "UTCTime"}
 
 
+def cut_blocks(blocks: DataFrame) -> DataFrame:
+    """Replace the binary ``content`` of blocks that hold whole records by its ``pieces``."""
+    text = pgn.without_carriage_returns(F.col("content").cast("string"))
+    return blocks.withColumn("pieces", pgn.record_pieces(text).cast(PIECES)).drop("content")
+
+
 def split_records(blocks: DataFrame) -> DataFrame:
-    """Cut the binary ``content`` of blocks that hold whole records into one ``text`` per record.
+    """One row with its ``text`` per record of blocks, whether or not they are cut into pieces yet.
 
     ``position`` counts a block's records from 1; text before its first record has position 0.
     Blocks that tell their ``records_before`` also give ``record_no``, again 0 for such text.
     """
-    pieces = pgn.record_pieces(pgn.without_carriage_returns(F.col("content").cast("string")))
-    is_record, piece = F.col("position") > 0, F.col("text")
+    blocks = blocks if "pieces" in blocks.columns else cut_blocks(blocks)
+    is_record, piece = F.col("position") > 0, F.col("text").cast("string")
     text = F.when(is_record, F.concat(F.lit(pgn.RECORD_START), piece))
     records = (
-        blocks.select("*", F.posexplode(pieces).alias("position", "text"))
+        blocks.select("*", F.posexplode_outer("pieces").alias("position", "text"))
         .where(is_record | piece.rlike("[^\n]"))
         .withColumn("text", text.otherwise(F.substr(piece, F.lit(2))))
-        .drop("content")
+        .drop("pieces")
     )
     if "records_before" not in blocks.columns:
         return records

@@ -176,6 +176,32 @@ def shrink_site_counts(counts: DataFrame, balance: Balance = Balance()) -> DataF
     return head.select(*STRATUM, "site", copies.alias("copies"))
 
 
+def _tickets(counted: DataFrame, balance: Balance) -> DataFrame:
+    """Give each of a fingerprint's ``all_copies`` a ticket, ``due`` at a uniformly random time.
+
+    Only the first ``cap`` copies can win. Where there are more, the time of the next one is drawn
+    directly, as a sum of exponential waits (Rényi, 1953). It stands in for all the rest, and the
+    first ``cap`` are spread uniformly before it.
+    """
+    all_copies, copy = F.col("all_copies"), F.col("copy")
+
+    def add_wait(total: Column, gone: Column) -> Column:
+        return total - F.log(balance.uniform("fingerprint", -gone)) / (all_copies - gone)
+
+    waited = F.aggregate(F.sequence(F.lit(0), F.lit(balance.cap)), F.lit(0.0), add_wait)
+    last_due = F.when(all_copies > balance.cap, -F.expm1(-waited)).otherwise(1.0)
+    is_rest = copy > balance.cap
+    share = F.when(is_rest, 1.0).otherwise(balance.uniform("fingerprint", copy))
+    return (
+        counted.withColumn("due", last_due)
+        .selectExpr("*", f"explode(sequence(1, least(all_copies, {balance.cap + 1}))) AS copy")
+        .withColumn("due", F.col("due") * share)
+        .withColumn("band", _band(F.col("due")))
+        .withColumn("copies", F.when(is_rest, all_copies - balance.cap).otherwise(1))
+        .drop("all_copies")
+    )
+
+
 def draw_games(games: DataFrame, balance: Balance = Balance()) -> DataFrame:
     """Draw exactly the quotas without replacement, every row and every copy with equal chance.
 
@@ -184,20 +210,7 @@ def draw_games(games: DataFrame, balance: Balance = Balance()) -> DataFrame:
     """
     games = games.withColumn("fingerprint", _fingerprint(games.columns))
     row = [*STRATUM, "fingerprint"]
-
-    # Each game waits an exponentially distributed time and the earliest win. Among n copies still
-    # waiting, the next one is due n times as soon, so just the first `cap` need a ticket; the
-    # last of these stands in for the rest.
-    waiting = F.col("all_copies") - F.col("copy") + 1
-    wait = -F.log(balance.uniform("fingerprint", "copy")) / waiting
-    tickets = (
-        games.groupBy(*row)
-        .agg(F.count("*").alias("all_copies"))
-        .selectExpr("*", f"explode(sequence(1, least(all_copies, {balance.cap}))) AS copy")
-        .withColumn("due", F.sum(wait).over(Window.partitionBy(*row).orderBy("copy")))
-        .withColumn("band", _band(F.col("due")))
-        .withColumn("copies", F.when(F.col("copy") == balance.cap, waiting).otherwise(1))
-    )
+    tickets = _tickets(games.groupBy(*row).agg(F.count("*").alias("all_copies")), balance)
     head = _head_of_queue(tickets, ["due", "fingerprint", "copy"], F.col("quota"), balance)
     winners = materialize(head.select(*row, F.xxhash64("copy", "fingerprint").alias("lot")))
     distinct_rows = least_rows(games.join(winners, row, "left_semi"), row, [F.lit(0)])

@@ -104,6 +104,11 @@ def join_loose(fragments: DataFrame, chunks_per_stretch: int = CHUNKS_PER_STRETC
     return _close_seams(_close_seams(fragments, stretch), F.when(~at_a_border, stretch))
 
 
+def seams(edges: DataFrame, chunks_per_stretch: int = CHUNKS_PER_STRETCH) -> DataFrame:
+    """The text at the beginnings and ends of chunks, joined across the cuts between them."""
+    return materialize(join_loose(loose(cut_edges(edges)), chunks_per_stretch))
+
+
 def stitch(
     fragments: DataFrame,
     edges: DataFrame | None = None,
@@ -114,6 +119,5 @@ def stitch(
     Text is never joined across a gap in ``chunk_no``. ``edges`` is a cheaper source of the same
     chunks' beginnings and ends, if there is one.
     """
-    parts = cut_edges(fragments)
-    seams = join_loose(loose(parts if edges is None else cut_edges(edges)), chunks_per_stretch)
-    return clean(parts).union(materialize(seams))
+    edges = fragments if edges is None else edges
+    return clean(cut_edges(fragments)).union(seams(edges, chunks_per_stretch))

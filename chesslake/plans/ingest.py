@@ -50,7 +50,9 @@ def bronze_text(lake: Lake, months: Sequence[str]) -> DataFrame:
 def chunk_text(lake: Lake, months: Sequence[str]) -> DataFrame:
     """Blocks of text from arbitrarily cut chunk files, with the games across the cuts restored."""
     found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
-    return stitching.stitch(chunks.read_chunks(found), chunks.read_chunk_edges(found))
+    middles = chunks.read_chunk_middles(found)
+    seams = records.cut_blocks(stitching.seams(chunks.read_chunk_edges(found)))
+    return middles.union(seams.to(middles.schema))
 
 
 def validate_archives(lake: Lake, months: Sequence[str]) -> None:

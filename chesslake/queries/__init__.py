@@ -1,7 +1,8 @@
 """Every job and report as a function of ``(spark, data_dir)`` over a folder of Parquet snapshots.
 
 :mod:`chesslake.sources.datasets` describes the snapshots. They are only read: a job that writes
-does so in a new lake below ``spark.checkpoint.dir``.
+does so in a new lake below ``spark.checkpoint.dir``, which stays there unless the call is made in
+a :func:`chesslake.scratch.workspace`.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL wherever SQL can.
 That SQL is written for clarity, not for scale, and the tests hold the queries to it.

@@ -21,6 +21,7 @@ LONG = LongType()
 FLAG = BooleanType()
 BYTES = BinaryType()
 INSTANT = TimestampType()
+PIECES = ArrayType(BYTES)
 
 
 def struct_of(*bases: StructType, **columns: DataType) -> StructType:

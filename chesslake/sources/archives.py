@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import extract
-from chesslake.schemas import ARCHIVE, BYTES, INSTANT, LONG, TEXT, struct_of
+from chesslake.schemas import ARCHIVE, INSTANT, LONG, PIECES, TEXT, struct_of
 from chesslake.scratch import materialize
 from chesslake.sources.blocks import (
     before_next_record,
     count_record_starts,
     count_records,
-    numbered_blocks,
+    numbered_pieces,
     record_blocks,
 )
 from chesslake.sources.files import (
@@ -47,9 +47,10 @@ OK, DAMAGED = "ok", "damaged"
 # A segment has at least this many compressed bytes, or more if an archive would have too many.
 SEGMENT_BYTES = 4 * MIB
 MAX_SEGMENTS = 4096
+_COMPRESSED_BYTES_PER_TASK = 16 * MIB
 
 BLOCK = struct_of(
-    archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, records_before=LONG, content=BYTES
+    archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, records_before=LONG, pieces=PIECES
 )
 _SEGMENT = struct_of(ARCHIVE, length=LONG, start=LONG, end=LONG)
 _CHECKED_SEGMENT = struct_of(_SEGMENT, text_bytes=LONG, game_starts=LONG, records=LONG)
@@ -68,9 +69,9 @@ def segment_text(segment: Fields) -> Iterator[bytes]:
     path, start, end = segment["path"], segment["start"], segment["end"]
     to_skip = sum(map(len, before_next_record(inflate(path, start)))) if start else 0
     overhang = before_next_record(inflate(path, end)) if end < segment["length"] else ()
-    for piece in itertools.chain(inflate(path, start, end), overhang):
-        yield piece[to_skip:]
-        to_skip = max(0, to_skip - len(piece))
+    for text in itertools.chain(inflate(path, start, end), overhang):
+        yield text[to_skip:]
+        to_skip = max(0, to_skip - len(text))
 
 
 def _check(segment: Fields) -> Iterator[Fields]:
@@ -80,9 +81,10 @@ def _check(segment: Fields) -> Iterator[Fields]:
     try:
         for block in record_blocks(segment_text(segment)):
             decoder.decode(block)
+            starts = count_record_starts(block)
             totals["text_bytes"] += len(block)
-            totals["game_starts"] += count_record_starts(block)
-            totals["records"] += count_records(block)
+            totals["game_starts"] += starts
+            totals["records"] += count_records(block) if b"\r" in block else starts
         decoder.decode(b"", final=True)
     except (zstandard.ZstdError, UnicodeDecodeError) as error:
         totals = {"problem": str(error)}
@@ -90,9 +92,7 @@ def _check(segment: Fields) -> Iterator[Fields]:
 
 
 def _read_blocks(segment: Fields) -> Iterator[Fields]:
-    blocks = record_blocks(segment_text(segment))
-    for records_before, block in numbered_blocks(blocks, segment["records_before"]):
-        yield {"records_before": records_before, "content": block}
+    return numbered_pieces(segment_text(segment), segment["records_before"])
 
 
 def identity_prefix() -> Column:
@@ -193,7 +193,7 @@ class CheckedArchives:
 def check_archives(archives: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> CheckedArchives:
     """Read identified archives through, to tell the sound from the damaged ones."""
     total_bytes, largest = archives.agg(F.sum("length"), F.max("length")).first()
-    tasks = task_count(archives.sparkSession, total_bytes or 0, SEGMENT_BYTES)
+    tasks = task_count(archives.sparkSession, total_bytes or 0, _COMPRESSED_BYTES_PER_TASK)
     any_large = (largest or 0) > segment_bytes
     if any_large:
         segments = map_files(archives, partial(_segments, segment_bytes=segment_bytes), _SEGMENT)

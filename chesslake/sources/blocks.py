@@ -3,9 +3,9 @@
 from collections.abc import Iterable, Iterator
 
 from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START
-from chesslake.sources.files import MIB
+from chesslake.sources.files import MIB, Fields
 
-# Small enough for the JVM to split a block within the processor's cache.
+# Small enough for a block to stay in the processor's cache.
 BLOCK_BYTES = 64 * 1024
 # Text that runs on this long without a record start is no game. It is cut regardless, so that it
 # cannot exhaust a task's memory, and its parts end up in quarantine.
@@ -21,11 +21,11 @@ def _next_cut(held: bytearray, start: int) -> int:
     return MAX_RECORD_BYTES if not cut and len(held) > MAX_RECORD_BYTES else cut
 
 
-def record_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+def record_blocks(text: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
     """Yield the same bytes in one or more blocks; each but the first begins with a record."""
     held, searched = bytearray(), 0
-    for piece in pieces:
-        held += piece
+    for more in text:
+        held += more
         while cut := _next_cut(held, max(block_bytes - 1, searched)):
             yield bytes(memoryview(held)[:cut])
             del held[:cut]
@@ -34,11 +34,11 @@ def record_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> It
     yield bytes(held)
 
 
-def before_next_record(pieces: Iterable[bytes]) -> Iterator[bytes]:
+def before_next_record(text: Iterable[bytes]) -> Iterator[bytes]:
     """Yield the bytes up to and including the first line feed that a record follows."""
     held = b""
-    for piece in pieces:
-        held += piece
+    for more in text:
+        held += more
         if cut := held.find(BOUNDARY) + 1:
             yield held[:cut]
             return
@@ -54,13 +54,20 @@ def count_record_starts(block: bytes) -> int:
 
 def count_records(block: bytes) -> int:
     """The number of records that the parser, which ignores carriage returns, finds in a block."""
-    return count_record_starts(block.replace(b"\r", b"") if b"\r" in block else block)
+    return count_record_starts(_without_carriage_returns(block))
 
 
-def numbered_blocks(
-    blocks: Iterable[bytes], records_before: int = 0
-) -> Iterator[tuple[int, bytes]]:
-    """Pair each block with the number of records that precede it."""
-    for block in blocks:
-        yield records_before, block
-        records_before += count_records(block)
+def _without_carriage_returns(block: bytes) -> bytes:
+    return block.replace(b"\r", b"") if b"\r" in block else block
+
+
+def block_pieces(block: bytes) -> list[bytes]:
+    """Cut a block as :func:`chesslake.operators.records.cut_blocks` does, without decoding it."""
+    return (b"\n" + _without_carriage_returns(block)).split(BOUNDARY)
+
+
+def numbered_pieces(text: Iterable[bytes], records_before: int) -> Iterator[Fields]:
+    """Yield the ``pieces`` of each block of a text, with the number of ``records_before`` it."""
+    for pieces in map(block_pieces, record_blocks(text)):
+        yield {"records_before": records_before, "pieces": pieces}
+        records_before += len(pieces) - 1

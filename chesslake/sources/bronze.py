@@ -21,7 +21,7 @@ from chesslake.sources.archives import (
     identity_prefix,
     segment_text,
 )
-from chesslake.sources.blocks import BLOCK_BYTES, numbered_blocks, record_blocks
+from chesslake.sources.blocks import BLOCK_BYTES, count_records, numbered_pieces, record_blocks
 from chesslake.sources.files import (
     MIB,
     Fields,
@@ -29,7 +29,7 @@ from chesslake.sources.files import (
     list_files,
     map_files,
     new_file,
-    read_pieces,
+    read_bytes,
 )
 
 SUFFIX = ".pgn"
@@ -37,13 +37,14 @@ FILE_BYTES = 64 * MIB
 
 
 def _write_parts(segment: Fields, file_bytes: int) -> None:
-    text = record_blocks(segment_text(segment), min(BLOCK_BYTES, file_bytes))
-    blocks = numbered_blocks(text, segment["records_before"])
-    for part_no, (records_before, first_block) in enumerate(blocks):
+    blocks = record_blocks(segment_text(segment), min(BLOCK_BYTES, file_bytes))
+    records_before = segment["records_before"]
+    for part_no, first_block in enumerate(blocks):
         place = f"part{segment['start']:015d}-{part_no:07d}_after{records_before}"
         with new_file(f"{segment['stem']}{place}{SUFFIX}") as part:
-            for block in itertools.chain([first_block], (block for _, block in blocks)):
+            for block in itertools.chain([first_block], blocks):
                 part.write(block)
+                records_before += count_records(block)
                 if part.tell() >= file_bytes:
                     break
 
@@ -63,9 +64,7 @@ def write_bronze(checked: CheckedArchives, folder: str, file_bytes: int = FILE_B
 
 
 def _read_blocks(part: Fields) -> Iterator[Fields]:
-    blocks = record_blocks(read_pieces(part["path"]))
-    for records_before, block in numbered_blocks(blocks, part["records_before"]):
-        yield {"records_before": records_before, "content": block}
+    return numbered_pieces(read_bytes(part["path"]), part["records_before"])
 
 
 def read_bronze(spark: SparkSession, month_folders: Iterable[str]) -> DataFrame:
@@ -78,7 +77,7 @@ def read_bronze(spark: SparkSession, month_folders: Iterable[str]) -> DataFrame:
 
 def _checksum(archive: Fields) -> Iterator[Fields]:
     digest = hashlib.sha256()
-    for piece in itertools.chain.from_iterable(map(read_pieces, archive["paths"])):
+    for piece in itertools.chain.from_iterable(map(read_bytes, archive["paths"])):
         digest.update(piece)
     yield {"text_sha256": digest.hexdigest()}
 

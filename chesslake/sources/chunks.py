@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import extract
-from chesslake.schemas import FRAGMENT
-from chesslake.sources.blocks import BOUNDARY, record_blocks
+from chesslake.schemas import FRAGMENT, LONG, PIECES, TEXT, struct_of
+from chesslake.sources.blocks import BOUNDARY, block_pieces, record_blocks
 from chesslake.sources.files import (
     Fields,
     list_files,
     map_files,
-    read_pieces,
+    read_bytes,
     watch_files,
     write_files,
 )
@@ -71,15 +71,15 @@ def _fragment(chunk: Fields, offset: int, content: bytes) -> Fields:
 
 def _read_fragments(chunk: Fields) -> Iterator[Fields]:
     offset = 0
-    for block in record_blocks(read_pieces(chunk["path"])):
+    for block in record_blocks(read_bytes(chunk["path"])):
         yield _fragment(chunk, offset, block)
         offset += len(block)
 
 
 def _read_edges(chunk: Fields) -> Iterator[Fields]:
     if chunk["length"] > 2 * _EDGE_BYTES:
-        first = next(read_pieces(chunk["path"], _EDGE_BYTES))
-        last = next(read_pieces(chunk["path"], _EDGE_BYTES, chunk["length"] - _EDGE_BYTES))
+        first = next(read_bytes(chunk["path"], _EDGE_BYTES))
+        last = next(read_bytes(chunk["path"], _EDGE_BYTES, chunk["length"] - _EDGE_BYTES))
         if BOUNDARY in first and BOUNDARY in last:
             tail = last[last.rindex(BOUNDARY) + 1 :]
             yield _fragment(chunk, 0, first[: first.index(BOUNDARY) + 1])
@@ -88,6 +88,14 @@ def _read_edges(chunk: Fields) -> Iterator[Fields]:
     yield from _read_fragments(chunk)
 
 
+def _read_middle(chunk: Fields) -> Iterator[Fields]:
+    for fragment in _read_fragments(chunk):
+        content = fragment["content"]
+        start = 0 if fragment["starts_clean"] else content.find(BOUNDARY) + 1 or len(content)
+        end = len(content) if fragment["ends_clean"] else content.rfind(BOUNDARY) + 1
+        yield {"pieces": block_pieces(content[start:end])}
+
+
 def read_chunks(chunk_files: DataFrame) -> DataFrame:
     """All the text of chunk files, however large, as fragments of a few dozen games."""
     return map_files(chunk_files, _read_fragments, FRAGMENT)
@@ -98,6 +106,12 @@ def read_chunk_edges(chunk_files: DataFrame) -> DataFrame:
     return map_files(chunk_files, _read_edges, FRAGMENT)
 
 
+def read_chunk_middles(chunk_files: DataFrame) -> DataFrame:
+    """The text between each file's first and last record boundary, in blocks of whole records."""
+    block = struct_of(file_month=TEXT, chunk_no=LONG, pieces=PIECES)
+    return map_files(chunk_files, _read_middle, block)
+
+
 def as_fragments(chunks: DataFrame) -> DataFrame:
     """A table of ``file_month``, ``chunk_no`` and ``pgn_text`` as fragments, one per chunk."""
     return chunks.select(

@@ -52,7 +52,7 @@ def open_file(location: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def read_pieces(
+def read_bytes(
     location: str, size: int = _READ_BYTES, start: int = 0, end: int = sys.maxsize
 ) -> Iterator[bytes]:
     """Yield a file's bytes between two offsets, at most ``size`` at a time."""
@@ -138,7 +138,8 @@ def map_files(
 ) -> DataFrame:
     """Run ``process`` on each row of ``files`` inside tasks, holding only a few MiB of its output.
 
-    A result row takes the columns that it does not set itself from the file's row.
+    A result row takes the columns that it does not set itself from the file's row. Its size is
+    taken to be that of its binary ``content`` or ``pieces``.
     """
     arrow_schema = to_arrow_schema(schema)
 
@@ -147,7 +148,7 @@ def map_files(
         for file in (file for batch in batches for file in batch.to_pylist()):
             for result in process(file):
                 rows.append(file | result)
-                held_bytes += len(result.get("content", b""))
+                held_bytes += sum(map(len, result.get("pieces") or [result.get("content", b"")]))
                 if held_bytes >= _BYTES_PER_ARROW_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, held_bytes = [], 0

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import zstandard
 
-from chesslake.sources.files import MIB, open_file, read_pieces
+from chesslake.sources.files import MIB, open_file, read_bytes
 
 # One call of the decompressor returns all that its input expands to, so the input is kept small.
 _FEED_BYTES = 16 * 1024
@@ -27,7 +27,7 @@ def inflate(path: str, start: int = 0, end: int = sys.maxsize) -> Iterator[bytes
     """Yield the content of the frames between two offsets; anything else raises ``ZstdError``."""
     decompressor = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES)
     frame = decompressor.decompressobj()
-    for piece in read_pieces(path, MIB, start, end):
+    for piece in read_bytes(path, MIB, start, end):
         for offset in range(0, len(piece), _FEED_BYTES):
             compressed = piece[offset : offset + _FEED_BYTES]
             while compressed:

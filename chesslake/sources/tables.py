@@ -18,8 +18,15 @@ type Transform = Callable[[DataFrame], DataFrame]
 # Values that come back unchanged from a folder name on any file system. Spark reads '' back as
 # null and fails on long names, so other values share the null folder and are kept in the files.
 _FOLDER_NAME = "[A-Za-z0-9?.-]{1,64}"
-# Movetext takes half the space that it does with Snappy, and no more time.
-_WRITE_OPTIONS = {"parquet": {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}}
+
+_PARQUET_OPTIONS = {
+    # Movetext takes half the space that it does with Snappy, and no more time.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # These hardly ever repeat, so building a dictionary would be wasted.
+    "parquet.enable.dictionary#moves": "false",
+    "parquet.enable.dictionary#site": "false",
+}
 
 
 def _verbatim(column: str) -> str:
@@ -181,6 +188,6 @@ class Table(VersionedFolder):
         if self._partition_by:
             # Gives few, well-sized files per folder: small folders share a task, hot ones split.
             rows = rows.hint("rebalance", *partitions)
-        writer = rows.write.options(**_WRITE_OPTIONS.get(self._file_format, {}))
+        writer = rows.write.options(**(_PARQUET_OPTIONS if self._file_format == "parquet" else {}))
         with parallel_folders(self.spark) if self._partition_by else nullcontext():
             writer.save(folder, self._file_format, partitionBy=partitions)
