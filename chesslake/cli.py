@@ -4,10 +4,12 @@ import argparse
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from chesslake.months import checked_months
 from chesslake.operators import keys
 from chesslake.operators.sampling import Balance
-from chesslake.plans import analysis, export, ingest, month_run, publish
+from chesslake.plans import analysis, export, ingest, lookup, month_run, publish
 from chesslake.scratch import workspace
 from chesslake.session import get_session
 from chesslake.sources.archives import watch_archives
@@ -48,6 +50,19 @@ def _load_chunks(lake: Lake, options: argparse.Namespace) -> None:
     ingest.reject_counts(lake, months).show(truncate=False)
 
 
+def _index(lake: Lake, options: argparse.Namespace) -> None:
+    """Record where each game of a month's chunk files begins."""
+    lookup.index_chunks(lake, [options.month])
+
+
+def _find(lake: Lake, options: argparse.Namespace) -> None:
+    """Print the PGN text of the game with an address, from the indexed chunk files."""
+    found = lookup.find_games(lake, F.col("site") == options.site).first()
+    if found is None:
+        raise ValueError(f"no indexed game has the address {options.site!r}")
+    print(found.pgn_text)
+
+
 def _backfill(lake: Lake, options: argparse.Namespace) -> None:
     """Load every archived month that silver lacks."""
     print("loaded:", ", ".join(ingest.backfill(lake)) or "nothing")
@@ -158,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     quiz.add_argument("--seed", type=int, default=Balance.seed)
     load_chunks = command("load-chunks", _load_chunks)
     load_chunks.add_argument("--curate", action="store_true", help="load the quiz games only")
+    command("index", _index)
+    command("find", _find, takes_month=False).add_argument("site")
     command("backfill", _backfill, takes_month=False)
     command("analyse", _analyse).add_argument("sql_file", type=Path)
     command("export", _export).add_argument("what", choices=["pgn", "documents"])

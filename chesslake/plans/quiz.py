@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chesslake.operators import keys
 from chesslake.operators.sampling import Balance, draw_games
+from chesslake.schemas import CURATED_GAME
 from chesslake.scratch import materialize, workspace
 from chesslake.sources.lake import Lake
 
@@ -19,10 +20,13 @@ def sample_to_gold(
     balance: Balance = Balance(),
     written_at: datetime | None = None,
 ) -> None:
-    """Replace the months' gold games by a balanced, numbered sample, and their keys to match."""
+    """Replace the months' gold games by a balanced, numbered sample, and their keys to match.
+
+    The sample depends on the games and the seed, not on which archives brought them, or when.
+    """
     run_time = F.lit(written_at or datetime.now(UTC))
     with workspace(lake.spark):
-        sample = keys.number_sample(draw_games(curated, balance))
+        sample = keys.number_sample(draw_games(curated.select(CURATED_GAME.names), balance))
         lake.quiz_games.overwrite(sample.withColumn("written_at", run_time), months)
     refresh_keys(lake, months)
 

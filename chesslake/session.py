@@ -37,15 +37,19 @@ def get_session(
 
 
 @contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def frugal_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -54,11 +58,11 @@ def frugal_listing(spark: SparkSession) -> AbstractContextManager[None]:
     By default Spark starts a task for every single path once there are more than 32.
     """
     cores = spark.sparkContext.defaultParallelism
-    return _overridden(
+    return overridden(
         spark, {f"{_LISTING}.threshold": _PATHS_WORTH_A_JOB, f"{_LISTING}.parallelism": cores}
     )
 
 
 def parallel_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, let all cores share even a small write, whose cost is its many files."""
-    return _overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+    return overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})

@@ -3,14 +3,16 @@
 The readers give *fragments*, which :mod:`chesslake.operators.stitching` joins across the cuts.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import extract
-from chesslake.schemas import FRAGMENT, LONG, PIECES, TEXT, struct_of
-from chesslake.sources.blocks import BOUNDARY, block_pieces, record_blocks
+from chesslake.schemas import BYTES, FRAGMENT, LONG, PIECES, TEXT, struct_of
+from chesslake.sources.blocks import BOUNDARY, before_next_record, block_pieces, record_blocks
 from chesslake.sources.files import (
     Fields,
     list_files,
@@ -23,12 +25,13 @@ from chesslake.sources.folders import month_locations, month_of_path
 
 SUFFIX = ".pgn"
 
+_FILE_NAME = f"chunk_%04d{SUFFIX}"
 _EDGE_BYTES = 64 * 1024
 
 
 def chunk_file_name() -> Column:
     """The name of the file that holds chunk ``chunk_no``."""
-    return F.format_string(f"chunk_%04d{SUFFIX}", "chunk_no")
+    return F.format_string(_FILE_NAME, "chunk_no")
 
 
 def land_chunks(chunks: DataFrame, folder: str) -> None:
@@ -112,6 +115,30 @@ def read_chunk_middles(chunk_files: DataFrame) -> DataFrame:
     return map_files(chunk_files, _read_middle, block)
 
 
+def _text_from(place: Fields) -> Iterator[bytes]:
+    """Yield a month's text from a place on, up to the first chunk that is absent."""
+    numbers = itertools.count(place["chunk_no"])
+    paths = (f"{place['month_folder']}/{_FILE_NAME % number}" for number in numbers)
+    yield from read_bytes(next(paths), _EDGE_BYTES, place["byte_offset"])
+    with suppress(FileNotFoundError):
+        for path in paths:
+            yield from read_bytes(path, _EDGE_BYTES)
+
+
+def _read_record(place: Fields) -> Iterator[Fields]:
+    yield {"content": b"".join(before_next_record(_text_from(place)))}
+
+
+def read_records_at(places: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the record at each ``file_month``, ``chunk_no`` and ``byte_offset``.
+
+    Only these bytes of the chunk files below ``folder`` are read.
+    """
+    month_folder = F.concat_ws("/", F.lit(folder), "file_month")
+    found = struct_of(places.schema, content=BYTES)
+    return map_files(places.withColumn("month_folder", month_folder), _read_record, found)
+
+
 def as_fragments(chunks: DataFrame) -> DataFrame:
     """A table of ``file_month``, ``chunk_no`` and ``pgn_text`` as fragments, one per chunk."""
     return chunks.select(

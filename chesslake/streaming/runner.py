@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chesslake.scratch import workspace
-from chesslake.session import frugal_listing
+from chesslake.session import frugal_listing, overridden
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
 
+# Spark writes one state store per shuffle partition in every batch. Only small aggregates are kept
+# there; the work on a batch uses the session's own number of partitions.
+_STATE_STORES = 8
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -25,13 +29,14 @@ class Stream:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from where the last run stopped, with a trigger such as ``processingTime``."""
-        return (
-            self.source.writeStream.foreachBatch(self._process_batch)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", self.lake.stream_checkpoint(self.name))
-            .trigger(**trigger)
-            .start()
-        )
+        with overridden(self.source.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
+            return (
+                self.source.writeStream.foreachBatch(self._process_batch)
+                .outputMode(self.output_mode)
+                .option("checkpointLocation", self.lake.stream_checkpoint(self.name))
+                .trigger(**trigger)
+                .start()
+            )
 
     def run(self, **trigger) -> None:
         """Like :meth:`start`, but wait until the stream ends."""

@@ -96,11 +96,14 @@ def test_a_stopped_quiz_run_can_be_run_again(lake, march, stop_at_write, write_n
     )
 
 
-def test_a_second_quiz_run_publishes_the_same_games(lake, march):
-    month_run.run_quiz_month(lake, march, balance=SMALL)
-    first = publish.read_store(lake).drop("updated")
-    month_run.run_quiz_month(lake, march, balance=SMALL)
-    assert_same_rows(publish.read_store(lake).drop("updated"), first)
+def test_the_same_games_downloaded_again_give_the_same_documents(lake):
+    games, stores = [game(number) for number in range(20)], []
+    for download in (games, games[::-1]):
+        deliver(lake, "2024-03", download)
+        month_run.run_quiz_month(lake, "2024-03", balance=SMALL)
+        stores.append(publish.read_store(lake).drop("updated"))
+    assert stores[0].count() == SMALL.cap
+    assert_same_rows(*stores)
 
 
 def test_a_stopped_backfill_skips_the_finished_months(lake, march, stop_at_write):

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 
 from chesslake.operators import records
 from chesslake.operators.stitching import stitch
-from chesslake.plans import export, ingest
+from chesslake.plans import export, ingest, lookup
 from chesslake.schemas import GAME_COLUMNS
 from chesslake.sources import archives, blocks, bronze
-from chesslake.sources.chunks import as_fragments
+from chesslake.sources.chunks import as_fragments, land_chunks
 from chesslake.sources.datasets import PGN_ARCHIVES, PGN_CHUNKS, SILVER_GAMES
 from chesslake.sources.pgn_text import read_pgn
 from tests import brute_force
@@ -28,12 +28,16 @@ def _games_in(text_blocks):
     return records.whole_games(records.parse_blocks(text_blocks)).select(*GAME_COLUMNS)
 
 
-def _chunks(spark, text: str, size: int):
+def _chunk_table(spark, text: str, size: int):
     rows = (
         {"file_month": "2024-03", "chunk_no": start // size, "pgn_text": text[start : start + size]}
         for start in range(0, len(text), size)
     )
-    return as_fragments(frame(spark, rows, PGN_CHUNKS.schema))
+    return frame(spark, rows, PGN_CHUNKS.schema)
+
+
+def _chunks(spark, text: str, size: int):
+    return as_fragments(_chunk_table(spark, text, size))
 
 
 @given(PIECES, st.integers(1, 30))
@@ -68,6 +72,24 @@ def test_large_chunk_files_may_be_cut_inside_a_character(lake):
     assert_same_rows(parsed, pick(GAMES * 250, *GAME_COLUMNS))
 
 
+def test_an_unreadable_chunk_fails_the_load(spark, lake):
+    land_chunks(_chunk_table(spark, TEXT, 5000), lake.chunk_folder)
+    text = ingest.chunk_text(lake, ["2024-03"])
+    files_below(lake.chunk_folder)[2].unlink()
+    with pytest.raises(Exception, match="chunk_0002"):
+        ingest.parse_to_silver(lake, text, ["2024-03"])
+    assert lake.silver.months() == []
+
+
+def test_the_index_leads_to_the_text_of_every_game(spark, lake):
+    texts = [pgn(row).replace("\n", "\r\n") for row in GAMES]
+    land_chunks(_chunk_table(spark, "a note\n" + "".join(texts), 997), lake.chunk_folder)
+    lookup.index_chunks(lake, ["2024-03"])
+    found = lookup.find_games(lake, "is_whole").select("record_no", "pgn_text")
+    assert sorted(found.collect()) == list(enumerate(texts, 1))
+    assert values(lookup.find_games(lake, f"site = '{GAMES[7]['site']}'"), "pgn_text") == [texts[7]]
+
+
 def test_bronze_files_give_back_each_sound_archive(spark, lake, awkward_dir):
     archives.land_archives(PGN_ARCHIVES.read(spark, awkward_dir), lake.raw_folder)
     found = archives.find_archives(spark, lake.raw_folder, lake.raw_months())
