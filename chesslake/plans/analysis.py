@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chesslake.analytics.outcomes import month_report
 from chesslake.functions.movetext import has_eval
+from chesslake.months import checked_months
 from chesslake.sources.lake import Lake
 from chesslake.sources.tables import Table
 
@@ -32,13 +33,17 @@ def _select(games: DataFrame, query: str) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
-def run_analysis(lake: Lake, month: str, name: str, analysis: Analysis) -> Table:
+def run_analysis(
+    lake: Lake, month: str, name: str, analysis: Analysis, games: DataFrame | None = None
+) -> Table:
     """Run a user's analysis over one month of silver games and save it in gold under ``name``.
 
     ``analysis`` is a function of the games, or an SQL query over the table ``games``. Its result
-    replaces that month's folder of the returned table.
+    replaces that month's folder of the returned table. ``games`` stands in for the lake's silver.
     """
-    games = lake.silver.read(lake.silver.require([month]))
+    if games is None:
+        games = lake.silver.read(lake.silver.require([month]))
+    games = games.where(F.col("file_month").isin(checked_months([month])))
     result = _select(games, analysis) if isinstance(analysis, str) else analysis(games)
     result = result.withColumn("file_month", F.lit(month))
     table = lake.analysis(name, result.schema)

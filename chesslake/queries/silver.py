@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chesslake.analytics import quality
 from chesslake.functions.movetext import has_eval
+from chesslake.months import months_of
 from chesslake.operators import dedupe, records
 from chesslake.plans import analysis, export
 from chesslake.schemas import GAME, LONG, TEXT, struct_of
@@ -46,9 +47,9 @@ def analyze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_gold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a user's SQL, here :data:`DECISIVE_GAMES`, month by month; return what gold holds."""
-    lake = _lake_with_games(spark, data_dir)
-    for month in lake.silver.months():
-        analysis.run_analysis(lake, month, "decisive_games", DECISIVE_GAMES)
+    lake, games = Lake.in_scratch(spark), SILVER_GAMES.read(spark, data_dir)
+    for month in months_of(games):
+        analysis.run_analysis(lake, month, "decisive_games", DECISIVE_GAMES, games)
     return lake.analysis("decisive_games", _DECISIVE_GAMES_SCHEMA).read()
 
 
