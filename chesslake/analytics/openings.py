@@ -1,14 +1,14 @@
 """Which openings are played, by whom and with what success."""
 
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions import ratings
 from chesslake.functions.movetext import ply_sans
 from chesslake.functions.names import is_known, opening_family
-from chesslake.functions.results import RESULT_COUNTS, is_finished, result_counts
+from chesslake.functions.results import RESULT_COUNTS, is_finished, result_counts, sums
 from chesslake.operators.ranking import top_rows
 from chesslake.scratch import materialize
 
@@ -87,37 +87,29 @@ def line_beginnings(lines: DataFrame, first_depth: int, last_depth: int) -> Data
     )
 
 
-def frequent_lines(
-    lines: DataFrame,
-    min_games: int,
-    summarise: Callable[[DataFrame], DataFrame],
-    worth_extending: Column | str = "true",
-) -> DataFrame:
-    """Every beginning, of any length, that at least ``min_games`` of the materialized lines share.
+def opening_tree(games: DataFrame, min_games: int = 20) -> DataFrame:
+    """An opening explorer: every often played sequence from the first move, with its results.
 
-    ``summarise`` turns :func:`line_beginnings` into one row per ``move_line`` and ``depth`` with
-    its ``games``. Listing all beginnings would square the text. Instead the depth doubles from
-    pass to pass, and only games that are still on a frequent line ``worth_extending`` go on.
+    Listing all beginnings of all games would square the text. Instead the depth doubles from pass
+    to pass, and only the games that are still on a frequent line go on, until there are none.
     """
-    tree, first_depth, last_depth = None, 1, _FIRST_PLIES
+    lines = materialize(with_line(games.select("moves", "game_result")))
+    levels, first_depth, last_depth = [], 1, _FIRST_PLIES
     while True:
-        summary = summarise(line_beginnings(lines, first_depth, last_depth))
-        level = materialize(summary.where(F.col("games") >= min_games))
-        tree = level if tree is None else tree.union(level)
+        so_far = F.substring_index("line", " ", last_depth)
+        counted = lines.groupBy(so_far.alias("line")).agg(
+            F.max("plies").alias("plies"), *result_counts()
+        )
+        level = materialize(
+            line_beginnings(counted, first_depth, last_depth)
+            .groupBy("move_line", "depth")
+            .agg(*sums(*RESULT_COUNTS))
+            .where(F.col("games") >= min_games)
+        )
+        levels.append(level)
 
-        deepest = level.where(F.col("depth") == last_depth)
-        tips = deepest.where(worth_extending).select(F.col("move_line").alias("tip"))
+        tips = level.where(F.col("depth") == last_depth).select("move_line")
         if tips.isEmpty():
-            return tree
-        on_a_tip = F.substring_index("line", " ", last_depth) == F.col("tip")
-        lines = materialize(lines.join(tips, on_a_tip, "left_semi"))
+            return reduce(DataFrame.union, levels)
+        lines = materialize(lines.join(tips, so_far == F.col("move_line"), "left_semi"))
         first_depth, last_depth = last_depth + 1, 2 * last_depth
-
-
-def opening_tree(games: DataFrame, min_games: int = 20) -> DataFrame:
-    """An opening explorer: every often played sequence from the first move, with its results."""
-    return frequent_lines(
-        materialize(with_line(games.select("moves", "game_result"))),
-        min_games,
-        lambda beginnings: beginnings.groupBy("move_line", "depth").agg(*result_counts()),
-    )

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from chesslake.functions import ratings
 from chesslake.functions.dates import game_date
 from chesslake.functions.events import base_seconds, increment_seconds, speed
-from chesslake.functions.movetext import has_eval, number_of_moves
+from chesslake.functions.movetext import number_of_moves
 from chesslake.functions.results import (
     RESULT_COUNTS,
     TIME_FORFEIT,
-    WHITE_WINS,
     is_finished,
     result_counts,
     sums,
@@ -32,31 +31,30 @@ def termination_counts(games: DataFrame) -> DataFrame:
     return counts.select(place.alias("place"), "termination", "games")
 
 
-def month_report(games: DataFrame, openings: int = 10) -> DataFrame:
+def month_report(games: DataFrame, evaluated: DataFrame, openings: int = 10) -> DataFrame:
     """Per month, as rows of ``report`` and ``label``: totals, terminations and the top openings.
 
-    ``share`` relates each count to all the month's games. The games are scanned once.
+    ``share`` relates each count to all the month's games. The ``evaluated`` ones among them come
+    as a table of their own, so that no movetext has to be read.
     """
 
-    def line(report: str, label: Column, count: str) -> Column:
+    def line(report: str, count: Column, label: str = "string(NULL)") -> Column:
         return F.struct(
-            F.lit(report).alias("report"), label.alias("label"), F.col(count).alias("games")
+            F.lit(report).alias("report"), F.expr(label).alias("label"), count.alias("games")
         )
 
-    no_label = F.lit(None).cast("string")
     lines = F.array(
-        *(line(total, no_label, total) for total in ("games", "games_with_eval", "white_wins")),
-        line("termination", F.col("termination"), "games"),
-        line("top_opening", F.col("opening"), "games"),
+        line("games", F.col("games")),
+        line("games_with_eval", F.lit(0)),
+        line("white_wins", F.col("white_wins")),
+        line("termination", F.col("games"), "termination"),
+        line("top_opening", F.col("games"), "opening"),
     )
     counts = (
         games.groupBy("file_month", "termination", "opening")
-        .agg(
-            F.count("*").alias("games"),
-            F.count_if(has_eval()).alias("games_with_eval"),
-            F.count_if(F.col("game_result") == WHITE_WINS).alias("white_wins"),
-        )
+        .agg(*result_counts())
         .select("file_month", F.inline(lines))
+        .union(evaluated.selectExpr("file_month", "'games_with_eval'", "NULL", "1"))
         .groupBy("file_month", "report", "label")
         .agg(*sums("games"))
     )

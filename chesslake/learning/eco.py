@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.analytics.openings import frequent_lines, line_beginnings, with_line
+from chesslake.analytics.openings import line_beginnings, with_line
 from chesslake.functions.movetext import through_ply
 from chesslake.functions.names import is_eco_code
 from chesslake.scratch import materialize
@@ -13,17 +13,29 @@ from chesslake.scratch import materialize
 _MIN_GAMES = 3
 _MIN_SHARE = 1e-4
 
+# The book starts with this many plies, and is made twice as deep for as long as the deepest
+# quarter of it still changes the code of more than this share of the games.
+_FIRST_DEPTH = 16
+_NEGLIGIBLE_SHARE = 0.01
 
-def _majority(beginnings: DataFrame) -> DataFrame:
+
+def _with_line_through(games: DataFrame, depth: int) -> DataFrame:
+    return with_line(games.withColumn("moves", through_ply(depth)))
+
+
+def _total_games(counted: DataFrame) -> int:
+    return counted.agg(F.sum("games")).first()[0] or 0
+
+
+def _majority_codes(coded: DataFrame, depth: int) -> DataFrame:
+    """Every line of up to ``depth`` plies with its ``games`` and the ``code`` that most have."""
+    counted = _with_line_through(coded, depth).groupBy("line", "plies", "eco").count()
     return (
-        beginnings.groupBy("move_line", "depth", "eco")
-        .count()
+        line_beginnings(counted, 0, depth)
+        .groupBy("move_line", "depth", "eco")
+        .agg(F.sum("count").alias("votes"))
         .groupBy("move_line", "depth")
-        .agg(
-            F.sum("count").alias("games"),
-            F.expr("min_by(eco, struct(-count, eco)) AS code"),
-            F.expr("sum(count) - max(count) AS dissenting"),
-        )
+        .agg(F.sum("votes").alias("games"), F.expr("min_by(eco, struct(-votes, eco)) AS code"))
     )
 
 
@@ -33,27 +45,33 @@ def _turning_points(book: DataFrame) -> DataFrame:
     return (
         book.withColumn("parent", F.expr("substring_index(move_line, ' ', depth - 1)"))
         .join(parents, ["parent", "depth", "code"], "left_anti")
-        .select("move_line", "depth", "code")
+        .select(book.columns)
     )
 
 
 def learn_book(training: DataFrame) -> DataFrame:
     """An opening book: often played lines, each with the ``code`` that most games give it.
 
-    A line is followed as far as enough of its games disagree to form a line of their own. The
-    empty ``move_line`` at ``depth`` 0 has the commonest code of all.
+    The empty ``move_line`` at ``depth`` 0 has the commonest code of all.
     """
     coded = training.where(is_eco_code() & F.isnotnull("moves")).select("moves", "eco")
-    lines = materialize(with_line(coded))
-    min_games = max(_MIN_GAMES, int(_MIN_SHARE * lines.count()))
-    book = frequent_lines(lines, min_games, _majority, F.col("dissenting") >= min_games)
-    return materialize(_turning_points(book.union(_majority(line_beginnings(lines, 0, 0)))))
+    depth = _FIRST_DEPTH
+    while True:
+        is_root = F.col("depth") == 0
+        lines = materialize(
+            _majority_codes(coded, depth).where(is_root | (F.col("games") >= _MIN_GAMES))
+        )
+        all_games = _total_games(lines.where(is_root))
+        book = materialize(_turning_points(lines.where(F.col("games") >= _MIN_SHARE * all_games)))
+        if _total_games(book.where(F.col("depth") > 0.75 * depth)) <= _NEGLIGIBLE_SHARE * all_games:
+            return book
+        depth *= 2
 
 
 def predict_eco(book: DataFrame, games: DataFrame) -> DataFrame:
     """Replace ``moves`` by ``predicted_eco``, the code of the longest book line they follow."""
     deepest = book.agg(F.max("depth")).first()[0] or 0
-    lines = with_line(games.withColumn("moves", through_ply(deepest)))
+    lines = _with_line_through(games, deepest)
     # Writing the rows fixes their numbers, which tell repeated games apart.
     lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
     kept = [name for name in games.columns if name != "moves"]

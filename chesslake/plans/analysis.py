@@ -19,7 +19,7 @@ def analyze_to_gold(lake: Lake, months: Sequence[str]) -> None:
     """Save each month's evaluated games and its standard report."""
     games = lake.silver.read(lake.silver.require(months))
     lake.games_with_eval.overwrite(games.where(has_eval()), months)
-    lake.month_reports.overwrite(month_report(games), months)
+    lake.month_reports.overwrite(month_report(games, lake.games_with_eval.read(months)), months)
 
 
 def _select(games: DataFrame, query: str) -> DataFrame:

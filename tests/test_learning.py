@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chesslake.learning.eco import learn_book, predict_eco
 from chesslake.learning.logistic import fit_logistic
 from chesslake.queries import estimates, reports_sql
 from chesslake.queries.shared_sql import FINISHED, TYPED
@@ -112,6 +113,16 @@ def test_opening_code_model(spark, data_dir):
         assert np.mean(right) >= 0.85
 
 
+def test_the_opening_book_goes_as_deep_as_the_codes_differ(spark):
+    # Every fourth ply of one long line has a side line with a code of its own.
+    games = spark.range(60).selectExpr(
+        "concat(repeat('e4 ', int(id % 20) * 4 + 3), 'd4 h3') AS moves",
+        "format_string('A%02d', id % 20) AS eco",
+    )
+    predicted = predict_eco(learn_book(games), games)
+    assert predicted.where("predicted_eco = eco").count() == 60
+
+
 def test_repertoire_clusters(spark, data_dir):
     clustered = rows_of(estimates.cluster_repertoires(spark, data_dir))
     expected = [
