@@ -67,7 +67,7 @@ def ply_token(ply_text: Column) -> Column:
 
 def ply_value(ply_text: Column, command: Command) -> Column:
     """The first value of a command in the ply's comments, or ``''``."""
-    value = F.regexp_extract(ply_text, r"\{[^}]*?" + rf"\[{command.name}({command.value})\]", 1)
+    value = F.regexp_extract(ply_text, r"\{[^{}]*?" + rf"\[{command.name}({command.value})\]", 1)
     return F.when(ply_text.contains(command.name), value).otherwise("")
 
 

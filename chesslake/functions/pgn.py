@@ -14,6 +14,9 @@ from chesslake.schemas import GAME_TAGS
 
 RECORD_START = "[Event "
 RECORD_BOUNDARY = "\n" + RECORD_START
+# Text that runs on this long without a record start is no game. It is cut regardless, so that it
+# cannot exhaust a task's memory, and its parts end up in quarantine.
+MAX_RECORD_BYTES = 128 * 1024 * 1024
 
 # The columns in the order in which their tags are written.
 _EXPORT_ORDER = (

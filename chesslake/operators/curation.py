@@ -62,6 +62,8 @@ def select_games(games: DataFrame, rules: QuizRules = QuizRules()) -> DataFrame:
     kept = reduce(operator.and_, rules.tests().values())
     if REJECTED in games.columns:
         kept |= F.isnotnull(REJECTED)
+        # Most games of a dump fail this cheap test, which spares the search for their other tags.
+        games = games.where(has_eval() | F.isnotnull(REJECTED))
     typed = {"elo_diff": F.col("elo_diff").try_cast("int"), "elo_range": ratings.elo_range()}
     return with_measures(games).where(kept).withColumns(typed)
 

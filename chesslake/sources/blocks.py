@@ -2,14 +2,11 @@
 
 from collections.abc import Iterable, Iterator
 
-from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START
-from chesslake.sources.files import MIB, Fields
+from chesslake.functions.pgn import MAX_RECORD_BYTES, RECORD_BOUNDARY, RECORD_START
+from chesslake.sources.files import Fields
 
 # Small enough for a block to stay in the processor's cache.
 BLOCK_BYTES = 64 * 1024
-# Text that runs on this long without a record start is no game. It is cut regardless, so that it
-# cannot exhaust a task's memory, and its parts end up in quarantine.
-MAX_RECORD_BYTES = 128 * MIB
 
 BOUNDARY = RECORD_BOUNDARY.encode()
 _START = RECORD_START.encode()

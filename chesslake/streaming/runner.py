@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chesslake.scratch import workspace
 from chesslake.session import frugal_listing, overridden
+from chesslake.sources.folders import exists
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
 
@@ -29,11 +30,12 @@ class Stream:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start from where the last run stopped, with a trigger such as ``processingTime``."""
+        checkpoint = self._checkpoint()
         with overridden(self.source.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
             return (
                 self.source.writeStream.foreachBatch(self._process_batch)
                 .outputMode(self.output_mode)
-                .option("checkpointLocation", self.lake.stream_checkpoint(self.name))
+                .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
                 .start()
             )
@@ -47,6 +49,15 @@ class Stream:
         """Process everything that has arrived, then stop. This is what a scheduler calls."""
         self.run(availableNow=True)
 
+    def _checkpoint(self) -> str:
+        folder = self.lake.stream_checkpoint(self.name)
+        # Without its checkpoint the stream would read every file again, under new batch numbers.
+        if not exists(self.lake.spark, folder):
+            for name, table in self.lake.tables().items():
+                if self.name in table.version().batches:
+                    raise FileNotFoundError(f"{folder} is gone, but {name} has taken its batches")
+        return folder
+
     def _process_batch(self, rows: DataFrame, number: int) -> None:
         # Every start of a stream clones the session, and a clone compiles its code and starts its
         # Python workers anew. A global view hands the batch over to the lake's own session.

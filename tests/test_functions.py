@@ -171,6 +171,15 @@ def test_first_plies_of_random_text(spark, jumbles, count):
     assert _apply(spark, first_plies, jumbles) == expected
 
 
+@pytest.mark.parametrize("padding", ["$1 ", "{} ", "{ [%eval x] ", "1. "])
+def test_megabytes_between_two_plies_are_read_through(spark, padding):
+    games = _each_game(spark, {"moves": f"1. e4 {padding * 300_000}{{ [%eval 0.5] }} 2. d4 1-0"})
+    plies = ply_table(games).orderBy("ply").select("san", "eval_cp")
+    assert plies.collect() == [("e4", 50), ("d4", None)]
+    read = games.select(movetext.ply_values(movetext.EVAL), movetext.number_of_moves())
+    assert read.collect() == [(["0.5", ""], 2)]
+
+
 def test_length_of_random_text(spark, jumbles):
     numbers = {text: ["0", *re.findall(r"([0-9]+)(?:\.|\.\.\.) ", text)] for text in jumbles}
     expected = {text: int(found[-1]) for text, found in numbers.items()}

@@ -96,6 +96,15 @@ def test_each_archive_is_loaded_exactly_once(lake, deliver, arriving, stop_at_wr
     assert values(lake.damaged_archives.read(), "archive_id") == [2]
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_start(lake, deliver, arriving, monkeypatch):
+    stream = archives.archives_to_silver(lake, arriving)
+    deliver(archive(1, [game(1)]))
+    stream.catch_up()
+    monkeypatch.setattr(lake, "stream_checkpoint", lambda name: f"{lake.root}/elsewhere")
+    with pytest.raises(FileNotFoundError, match="has taken its batches"):
+        stream.catch_up()
+
+
 def test_a_game_delivered_again_may_move_to_another_month(lake, deliver, arriving):
     stream = archives.curate_upsert(lake, arriving)
     deliver(archive(5, [game(1), game(2), game(3)]), archive(6, [game(4)], "2024-01"))

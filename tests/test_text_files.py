@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chesslake.operators import records
+from chesslake.operators import records, stitching
 from chesslake.operators.stitching import stitch
 from chesslake.plans import export, ingest, lookup
 from chesslake.schemas import GAME_COLUMNS
@@ -60,6 +60,14 @@ def test_where_chunks_are_cut_does_not_matter(spark, size, stretch):
     assert_same_rows(_games_in(stitched), pick(GAMES, *GAME_COLUMNS))
 
 
+def test_chunks_without_any_game_are_not_joined_endlessly(spark, monkeypatch):
+    monkeypatch.setattr(stitching, "MAX_RECORD_BYTES", 5000)
+    stitched = stitch(_chunks(spark, "x" * 100_000 + "\n" + TEXT, 100), chunks_per_stretch=300)
+    sizes = values(stitched.selectExpr("length(content) AS size"), "size")
+    assert max(sizes) <= 10_000 and sum(sizes) == 100_001 + len(TEXT.encode())
+    assert_same_rows(_games_in(stitched), pick(GAMES, *GAME_COLUMNS))
+
+
 def test_large_chunk_files_may_be_cut_inside_a_character(lake):
     content = TEXT.encode() * 250
     inside = [content.index("😀".encode(), start) + 2 for start in (0, 3_500_000, 3_800_000)]
