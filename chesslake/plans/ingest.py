@@ -47,10 +47,12 @@ def bronze_text(lake: Lake, months: Sequence[str]) -> DataFrame:
     return bronze.read_bronze(lake.spark, lake.bronze.locations(lake.bronze.require(months)))
 
 
-def chunk_text(lake: Lake, months: Sequence[str]) -> DataFrame:
+def chunk_text(
+    lake: Lake, months: Sequence[str], split_bytes: int = chunks.SPLIT_BYTES
+) -> DataFrame:
     """Blocks of text from arbitrarily cut chunk files, with the games across the cuts restored."""
     found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
-    middles = chunks.read_chunk_middles(found)
+    middles = chunks.read_chunk_middles(found, split_bytes)
     seams = records.cut_blocks(stitching.seams(chunks.read_chunk_edges(found)))
     return middles.union(seams.to(middles.schema))
 

@@ -14,6 +14,7 @@ from chesslake.functions.text import extract
 from chesslake.schemas import BYTES, FRAGMENT, LONG, PIECES, TEXT, struct_of
 from chesslake.sources.blocks import BOUNDARY, before_next_record, block_pieces, record_blocks
 from chesslake.sources.files import (
+    MIB,
     Fields,
     list_files,
     map_files,
@@ -24,6 +25,7 @@ from chesslake.sources.files import (
 from chesslake.sources.folders import month_locations, month_of_path
 
 SUFFIX = ".pgn"
+SPLIT_BYTES = 32 * MIB
 
 _FILE_NAME = f"chunk_%04d{SUFFIX}"
 _EDGE_BYTES = 64 * 1024
@@ -91,12 +93,19 @@ def _read_edges(chunk: Fields) -> Iterator[Fields]:
     yield from _read_fragments(chunk)
 
 
-def _read_middle(chunk: Fields) -> Iterator[Fields]:
-    for fragment in _read_fragments(chunk):
-        content = fragment["content"]
-        start = 0 if fragment["starts_clean"] else content.find(BOUNDARY) + 1 or len(content)
-        end = len(content) if fragment["ends_clean"] else content.rfind(BOUNDARY) + 1
-        yield {"pieces": block_pieces(content[start:end])}
+def _next_record_start(chunk: Fields, offset: int) -> int:
+    """Where the first record after an offset begins; the file's length if there is none."""
+    before = before_next_record(read_bytes(chunk["path"], _EDGE_BYTES, offset))
+    return min(offset + sum(map(len, before)), chunk["length"])
+
+
+def _read_middle(split: Fields) -> Iterator[Fields]:
+    offset, end = (_next_record_start(split, split[border]) for border in ("start", "end"))
+    for block in record_blocks(read_bytes(split["path"], start=offset, end=end)):
+        offset += len(block)
+        # A file's last record may go on in the next file, so it belongs to the edges.
+        whole = block[: block.rfind(BOUNDARY) + 1] if offset == split["length"] else block
+        yield {"pieces": block_pieces(whole)}
 
 
 def read_chunks(chunk_files: DataFrame) -> DataFrame:
@@ -109,10 +118,16 @@ def read_chunk_edges(chunk_files: DataFrame) -> DataFrame:
     return map_files(chunk_files, _read_edges, FRAGMENT)
 
 
-def read_chunk_middles(chunk_files: DataFrame) -> DataFrame:
-    """The text between each file's first and last record boundary, in blocks of whole records."""
-    block = struct_of(file_month=TEXT, chunk_no=LONG, pieces=PIECES)
-    return map_files(chunk_files, _read_middle, block)
+def read_chunk_middles(chunk_files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The text between each file's first and last record boundary, in blocks of whole records.
+
+    What a file has beyond ``split_bytes`` is dealt out to other tasks in splits of that size.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.col("length"), F.lit(split_bytes)))
+    splits = chunk_files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
+    cores = chunk_files.sparkSession.sparkContext.defaultParallelism
+    dealt = splits.where("start = 0").union(splits.where("start > 0").repartition(cores))
+    return map_files(dealt, _read_middle, struct_of(file_month=TEXT, chunk_no=LONG, pieces=PIECES))
 
 
 def _text_from(place: Fields) -> Iterator[bytes]:

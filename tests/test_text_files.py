@@ -68,7 +68,8 @@ def test_chunks_without_any_game_are_not_joined_endlessly(spark, monkeypatch):
     assert_same_rows(_games_in(stitched), pick(GAMES, *GAME_COLUMNS))
 
 
-def test_large_chunk_files_may_be_cut_inside_a_character(lake):
+@pytest.mark.parametrize("split_bytes", [311, 100_003, 10**8])
+def test_large_chunk_files_may_be_cut_inside_a_character(lake, split_bytes):
     content = TEXT.encode() * 250
     inside = [content.index("😀".encode(), start) + 2 for start in (0, 3_500_000, 3_800_000)]
     cuts = [0, inside[0], inside[0], *inside[1:], len(content)]
@@ -76,7 +77,7 @@ def test_large_chunk_files_may_be_cut_inside_a_character(lake):
     folder.mkdir(parents=True)
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         (folder / f"chunk_{number:04}.pgn").write_bytes(content[start:end])
-    parsed = _games_in(ingest.chunk_text(lake, ["2024-03"]))
+    parsed = _games_in(ingest.chunk_text(lake, ["2024-03"], split_bytes))
     assert_same_rows(parsed, pick(GAMES * 250, *GAME_COLUMNS))
 
 
