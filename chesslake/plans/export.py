@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chesslake.functions.pgn import render_record
-from chesslake.functions.text import without_last_byte
+from chesslake.functions.pgn import RECORD_BOUNDARY, render_record
+from chesslake.functions.text import extract, without_last_byte
 from chesslake.months import months_of
 from chesslake.operators.documents import key_documents, with_field_names
 from chesslake.operators.offsets import deal_to_files
 from chesslake.schemas import DOCUMENT
+from chesslake.scratch import workspace
 from chesslake.sources.lake import Lake
 
 
@@ -36,17 +37,26 @@ def export_pgn(lake: Lake, games: DataFrame) -> DataFrame:
 def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
     """Rewrite stitched chunks as evenly sized files that begin and end between records.
 
-    Returns the number of records, the size and the offset of each file.
+    Returns the number of records, the size and the offset of each file as it was written.
     """
     file = ["file_month", "file_no"]
-    dealt = deal_to_files(text)
-    with lake.rechunked.new_load(months) as folder:
-        in_order = dealt.repartition(*file).sortWithinPartitions(*file, "offset")
+    with workspace(lake.spark), lake.rechunked.new_load(months) as folder:
+        in_order = deal_to_files(text).repartition(*file).sortWithinPartitions(*file, "offset")
         in_order.select(*file, without_last_byte("text")).write.partitionBy(*file).text(folder)
-    return dealt.groupBy(file).agg(
-        F.count("*").alias("records"),
-        F.sum(F.octet_length("text")).alias("text_bytes"),
-        F.min("offset").alias("first_offset"),
+
+    place = r"/file_month=([^/]+)/file_no=([0-9]+)/[^/]+\z"
+    bytes_so_far = F.sum("text_bytes").over(Window.partitionBy("file_month").orderBy("file_no"))
+    return (
+        lake.spark.read.text(lake.rechunked.locations(months), lineSep=RECORD_BOUNDARY)
+        .groupBy("_metadata.file_path", "_metadata.file_size")
+        .count()
+        .select(
+            extract("file_path", place, 1).alias("file_month"),
+            extract("file_path", place, 2).cast("long").alias("file_no"),
+            F.col("count").alias("records"),
+            F.col("file_size").alias("text_bytes"),
+        )
+        .withColumn("first_offset", bytes_so_far - F.col("text_bytes"))
     )
 
 

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chesslake.analytics import quality
 from chesslake.functions.movetext import has_eval
 from chesslake.months import months_of
-from chesslake.operators import dedupe, records
+from chesslake.operators import dedupe
 from chesslake.plans import analysis, export
-from chesslake.schemas import GAME, LONG, TEXT, struct_of
+from chesslake.schemas import LONG, TEXT, struct_of
 from chesslake.sources.datasets import SILVER_GAMES
-from chesslake.sources.folders import month_of_path
 from chesslake.sources.lake import Lake
-from chesslake.sources.pgn_text import read_pgn
 
 # An analysis as a user would write it: how decisive each time control is.
 DECISIVE_GAMES = """
@@ -83,11 +81,3 @@ def export_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the games as PGN files for chess software; return each game's text."""
     exported = export.export_pgn(Lake.in_scratch(spark), SILVER_GAMES.read(spark, data_dir))
     return exported.select("file_month", "site", "pgn_text")
-
-
-def reimport_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the games and parse the files again, to show what a recipient will get."""
-    lake = Lake.in_scratch(spark)
-    export.export_pgn(lake, SILVER_GAMES.read(spark, data_dir))
-    games = records.whole_games(records.parse_records(read_pgn(spark, lake.pgn_export.locations())))
-    return games.withColumn("file_month", month_of_path()).select(GAME.names)

@@ -185,3 +185,17 @@ def test_the_command_line_follows_arrivals_and_compacts(lake, march, call):
     call("follow", "silver")
     assert call("compact") == f"silver: {march}"
     assert lake.silver.read().count() == 9
+
+
+def test_the_command_line_loads_indexes_and_analyses_chunks(lake, call, tmp_path):
+    folder = Path(lake.chunk_folder.removeprefix("file:")) / "2024-03"
+    folder.mkdir(parents=True)
+    text = pgn(game(1)) + pgn(game(2))
+    (folder / "chunk_0000.pgn").write_text(text[:-100])
+    (folder / "chunk_0001.pgn").write_text(text[-100:])
+    (tmp_path / "sites.sql").write_text("SELECT max(site) AS last_site FROM games")
+
+    call("load-chunks", "2024-03")
+    assert game(2)["site"] in call("analyse", "2024-03", str(tmp_path / "sites.sql"))
+    call("index", "2024-03")
+    assert call("find", game(2)["site"]) == pgn(game(2)).strip()
