@@ -44,10 +44,11 @@ def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
         in_order = deal_to_files(text).repartition(*file).sortWithinPartitions(*file, "offset")
         in_order.select(*file, without_last_byte("text")).write.partitionBy(*file).text(folder)
 
+    written = lake.rechunked.locations(months)
     place = r"/file_month=([^/]+)/file_no=([0-9]+)/[^/]+\z"
     bytes_so_far = F.sum("text_bytes").over(Window.partitionBy("file_month").orderBy("file_no"))
     return (
-        lake.spark.read.text(lake.rechunked.locations(months), lineSep=RECORD_BOUNDARY)
+        lake.spark.read.text(written, lineSep=RECORD_BOUNDARY, recursiveFileLookup=True)
         .groupBy("_metadata.file_path", "_metadata.file_size")
         .count()
         .select(
