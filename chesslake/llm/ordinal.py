@@ -1,6 +1,10 @@
-"""Ordinal regression with a cumulative logit link (McCullagh, 1980) on sparse vectors."""
+"""Ordinal regression with a cumulative logit link (McCullagh, 1980) on sparse vectors.
+
+Hashed features far outnumber the examples, and a model that used them all would learn the examples
+by heart. So the fit grafts (Perkins, Lacker and Theiler, 2003): it admits the features whose
+gradient is too large to be chance, finds the exact optimum for those, and looks again.
+"""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,9 +12,14 @@ import numpy as np
 
 type Example = tuple[np.ndarray, np.ndarray, int]
 
-_LEARNING_RATE = 1.0
-_L1_PENALTY = 1.0
-_EPOCHS = 4
+_PASSES = 12
+_ADMITTED_PER_PASS = 48
+_RIDGE = 0.1
+# A feature is admitted above this chi-squared score, and dismissed again below this weight.
+_MIN_EVIDENCE = 12.0
+_MIN_WEIGHT = 1.0
+_EVIDENCE_DAMPING = 0.3
+_NEWTON_STEPS = 30
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -29,46 +38,81 @@ class OrdinalModel:
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
-def _slopes(score: float, thresholds: np.ndarray, grade: int) -> np.ndarray:
-    """The derivatives of a grade's negative log-likelihood by the thresholds.
+class _Likelihood:
+    """A grade's chance is σ(score − lower) · σ(upper − score) · (1 − exp(lower − upper)).
 
-    The likelihood is σ(upper − score) · σ(score − lower) · (1 − exp(lower − upper)).
+    So each example makes one yes-or-no question per threshold next to its grade, and each gap
+    between thresholds adds a term that keeps them in order.
     """
-    slopes, below = np.zeros(len(thresholds)), _sigmoid(thresholds - score)
-    if grade < len(thresholds):
-        slopes[grade] = below[grade] - 1
-    if grade > 0:
-        slopes[grade - 1] = below[grade - 1]
-    if 0 < grade < len(thresholds):
-        closeness = math.exp(thresholds[grade - 1] - thresholds[grade])
-        slopes[grade - 1 : grade + 1] += np.array([1, -1]) * closeness / (1 - closeness)
-    return slopes
 
+    def __init__(self, observed: np.ndarray, grades: int) -> None:
+        above, below = np.flatnonzero(observed > 0), np.flatnonzero(observed < grades - 1)
+        self.example = np.append(above, below)
+        self.threshold = np.append(observed[above] - 1, observed[below])
+        self.answer = np.repeat([1.0, 0.0], [len(above), len(below)])
+        self.in_gap = np.bincount(observed, minlength=grades)[1:-1] + _RIDGE
+        self.prior = np.arange(1.0 - grades, 0.0)
+
+    def maximise(self, columns: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Newton's method: the thresholds followed by the weights, and each question's chance."""
+        cuts = len(self.prior)
+        design = np.hstack([-np.eye(cuts, dtype=np.float32)[self.threshold], columns[self.example]])
+        gaps = np.diff(np.eye(cuts, len(start)), axis=0)
+        prior = np.append(self.prior, np.zeros(columns.shape[1]))
+
+        def loss(point: np.ndarray) -> float:
+            if (gaps @ point <= 0).any():
+                return np.inf
+            margins = (1 - 2 * self.answer) * (design @ point.astype(np.float32))
+            order = self.in_gap @ np.log(-np.expm1(-gaps @ point))
+            return np.logaddexp(0, margins).sum() - order + _RIDGE * np.square(point - prior).sum() / 2
+
+        point = start
+        for _ in range(_NEWTON_STEPS):
+            chances, push = _sigmoid(design @ point.astype(np.float32)), 1 / np.expm1(gaps @ point)
+            gradient = design.T @ (chances - self.answer).astype(np.float32)
+            gradient = gradient - gaps.T @ (self.in_gap * push) + _RIDGE * (point - prior)
+            scaled = design * np.sqrt(chances * (1 - chances))[:, None]
+            curvature = scaled.T @ scaled + (gaps.T * self.in_gap * push * (1 + push)) @ gaps
+            step = np.linalg.solve(curvature + _RIDGE * np.eye(len(point)), gradient)
+            if gradient @ step < 0.01:
+                break
+            before = loss(point)
+            while loss(point - step) > before:
+                step /= 2
+            point = point - step
+        return point, chances
 
-def fit_ordinal(examples: Sequence[Example], features: int, grades: int) -> OrdinalModel:
-    """Fit to examples of distinct feature numbers, their values and a grade from 0.
 
-    The weights follow FTRL-Proximal (McMahan et al., 2013), whose L1 penalty leaves uninformative
-    words at zero. The thresholds follow AdaGrad and are kept in order.
-    """
-    pull, squares = np.zeros(features), np.zeros(features)
-    thresholds = np.arange(1.0 - grades, 0.0)
-    threshold_squares = np.zeros(grades - 1)
-
-    def weights(where: np.ndarray | slice, penalty: float) -> np.ndarray:
-        excess = np.sign(pull[where]) * np.maximum(np.abs(pull[where]) - penalty, 0)
-        return -excess * _LEARNING_RATE / (1 + np.sqrt(squares[where]))
-
-    least_gaps = 0.01 * np.arange(grades - 1)
-    for epoch in range(1, _EPOCHS + 1):
-        for where, values, grade in examples:
-            current = weights(where, epoch * _L1_PENALTY)
-            slopes = _slopes(current @ values, thresholds, grade)
-            gradient = -slopes.sum() * values
-            before = squares[where]
-            squares[where] = after = before + gradient**2
-            pull[where] += gradient - (np.sqrt(after) - np.sqrt(before)) / _LEARNING_RATE * current
-            threshold_squares += slopes**2
-            thresholds -= _LEARNING_RATE * slopes / (1 + np.sqrt(threshold_squares))
-            thresholds = np.maximum.accumulate(thresholds - least_gaps) + least_gaps
-    return OrdinalModel(weights(slice(None), _EPOCHS * _L1_PENALTY), thresholds)
+def fit_ordinal(examples: Sequence[Example], features: int, grades: int) -> OrdinalModel:
+    """Fit to examples of distinct feature numbers, their values and a grade from 0."""
+    likelihood = _Likelihood(np.array([grade for *_, grade in examples], int), grades)
+    weights, thresholds = np.zeros(features), likelihood.prior
+    if not examples:
+        return OrdinalModel(weights, thresholds)
+    sizes = [len(where) for where, *_ in examples]
+    where, values = (np.concatenate([example[part] for example in examples]) for part in (0, 1))
+    owners = np.repeat(np.arange(len(examples), dtype=np.int32), sizes)
+
+    def per_feature(per_question: np.ndarray, power: int) -> np.ndarray:
+        per_example = np.bincount(likelihood.example, per_question, len(examples))
+        return np.bincount(where, per_example[owners] * values**power, features)
+
+    active = np.zeros(0, int)
+    for passes_left in reversed(range(_PASSES + 1)):
+        columns = np.zeros((len(examples), len(active)), np.float32)
+        used = np.isin(where, active)
+        columns[owners[used], np.searchsorted(active, where[used])] = values[used]
+        fitted, chances = likelihood.maximise(columns, np.append(thresholds, weights[active]))
+        weights[:] = 0
+        thresholds, weights[active] = np.split(fitted, [grades - 1])
+
+        variance = per_feature(chances * (1 - chances), 2) + _EVIDENCE_DAMPING
+        evidence = np.square(per_feature(chances - likelihood.answer, 1)) / variance
+        evidence[active] = 0
+        strongest = np.argsort(-evidence, stable=True)[:_ADMITTED_PER_PASS]
+        admitted = strongest[evidence[strongest] > (_MIN_EVIDENCE if passes_left > 1 else np.inf)]
+        before, active = active, np.union1d(active[np.abs(weights[active]) >= _MIN_WEIGHT], admitted)
+        if np.array_equal(before, active):
+            break
+    return OrdinalModel(weights, thresholds)

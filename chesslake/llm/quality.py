@@ -42,26 +42,24 @@ def train_classifier(
 
     At most ``max_examples`` rated documents take part, chosen by a hash of their id and read in
     full. Ratings with a null or an unknown id or grade are ignored, as are texts without a word. Of
-    several ratings for one id the lowest counts, and a repeated document counts once. Without any
+    several ratings for one id the lowest counts, and equally rated copies count once. Without any
     example, the model takes the top grade to be the likeliest for every text.
     """
     texts = identified_texts(docs, id_column, text)
-    by_chance = F.xxhash64("doc_id"), "doc_id"
     chosen = stored(
         ratings.where(F.col("grade").between(0, grades - 1))
         .groupBy(F.col(id_column).alias("doc_id"))
         .agg(F.min("grade").cast("int").alias("grade"))
         .join(texts, "doc_id", "semi")
-        .orderBy(*by_chance)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
     vector = map_slices(
         docs.sparkSession, "text", "binary", lambda: partial(_packed_vectors, Featuriser())
     )
-    vectors = texts.join(F.broadcast(chosen), "doc_id").withColumn("vector", vector)
-    sample = vectors.groupBy(*by_chance, "grade").agg(F.min("vector"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select(vector, "grade").distinct()
     examples = []
-    for *_, grade, packed in sorted(sample.toLocalIterator()):
+    for packed, grade in sorted(sample.collect()):
         if len(entries := np.frombuffer(packed, _ENTRY)):
             examples.append((entries["feature"], entries["value"], grade))
     return fit_ordinal(examples, FEATURES, grades)

@@ -1,4 +1,4 @@
-"""Hashed features of a text: its words, their shapes, and how much it repeats itself."""
+"""Hashed features of a text: its words, their stems and shapes, and how much it repeats itself."""
 
 import zlib
 from collections.abc import Iterator
@@ -15,9 +15,12 @@ FEATURES = 1 << FEATURE_BITS
 
 # Features 0 and 1 measure repetition, shapes hash below this number and words from it on.
 _FIRST_WORD = 1 << 14
-_SHAPE_SYMBOLS = ((r"\p{Lu}\p{Lu}+", "AA"), (r"\p{Lu}", "A"), (r"[^\P{L}A]+", "a"), (r"\p{N}+", "0"))
+_STEM_LETTERS = 4
+_SHAPE_SYMBOLS = {r"\p{Lu}\p{Lu}+": "AA", r"\p{Lu}": "A", r"[^\P{L}A]+": "a", r"\p{N}+": "0"}
 # A share is worth this many present words when it reaches one.
 _SHARE_SCALE = 8.0
+# Shares are taken as if a text had this many more words, since short texts say little.
+_PRIOR_WORDS = 10
 
 
 def _after_words(data: np.ndarray) -> np.ndarray:
@@ -38,27 +41,28 @@ class Featuriser:
     """
 
     def __init__(self) -> None:
-        self._shape_rules = [(regex.compile(run), symbol) for run, symbol in _SHAPE_SYMBOLS]
+        self._shape_rules = [(regex.compile(run), sign) for run, sign in _SHAPE_SYMBOLS.items()]
         self._non_letters = regex.compile(r"\P{L}+")
-        self._describe = SegmentMapper(_after_words, self._word_and_shape)
+        self._describe = SegmentMapper(_after_words, self._word_stem_and_shape)
 
-    def _word_and_shape(self, segment: str) -> Iterator[int]:
+    def _word_stem_and_shape(self, segment: str) -> Iterator[int]:
         if shape := segment.strip():
             for run, symbol in self._shape_rules:
                 shape = run.sub(symbol, shape)
             shape += "\n" * ("\n" in segment)
-            word = self._non_letters.sub("", segment).lower()
-            yield _FIRST_WORD + zlib.crc32(word.encode()) % (FEATURES - _FIRST_WORD)
+            word = self._non_letters.sub("", segment).lower() or segment.strip()
+            for term in (word, word[:_STEM_LETTERS] + "-" * (len(word) > _STEM_LETTERS)):
+                yield _FIRST_WORD + zlib.crc32(term.encode()) % (FEATURES - _FIRST_WORD)
             yield 2 + zlib.crc32(shape.encode()) % (_FIRST_WORD - 2)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text number, feature and value of every entry of the vectors."""
         described = self._describe(texts)
-        words, shapes = described.flatten().to_numpy().astype(np.int64).reshape(-1, 2).T
+        words, stems, shapes = described.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
         bounds = offsets_of(described) // 2
         owners, sizes = owners_of(bounds), np.diff(bounds)
 
-        word_owners, present, _ = _distinct(owners, words, FEATURE_BITS)
+        word_owners, present, _ = _distinct(owners, np.stack([words, stems]), FEATURE_BITS)
         follows = owners[1:] == owners[:-1]
         doubled = owners[1:][follows & (words[1:] == words[:-1])]
         # Three words in a row rarely recur by chance. Their hash needs no more than 40 bits.
@@ -74,5 +78,5 @@ class Featuriser:
         return (
             np.append(word_owners, share_owners),
             np.append(present, counted),
-            np.append(np.ones(len(present)), _SHARE_SCALE * counts / sizes[share_owners]),
+            np.append(np.ones(len(present)), _SHARE_SCALE * counts / (sizes[share_owners] + _PRIOR_WORDS)),
         )
