@@ -21,8 +21,7 @@ from chesslake.llm.union_find import find_roots, with_root
 from chesslake.operators.tuning import with_columns_once
 
 _SEED = 20_240_302
-# An aggregate's cost lies in updating its row, so each update brings this many shingles.
-_SHINGLES_PER_UPDATE = 8
+_CONTENDERS_PER_BIN = 3
 _PIVOT_GROWTH = 64
 _STRAYS_PER_SLICE = 64
 _PARITY_WORDS = 16
@@ -47,18 +46,20 @@ class LineSettings:
 
 def _wide(line: str) -> str:
     """SQL for a line with four bytes per character, in which any shingle is found at once."""
-    return f"encode({line}, 'UTF-32')"
+    # Known not to be null, it spares the generated code a test at every step.
+    return f"coalesce(encode({line}, 'UTF-32'), X'')"
 
 
 def _last_start(wide: str, characters: int) -> str:
     return f"greatest(length({wide}) - {4 * characters - 1}, 1)"
 
 
-def _shingles(wide: str, characters: int) -> Column:
+def _shingles(line: str, characters: int) -> Column:
     """The distinct hashes of a line's shingles; a line that is too short for one is one."""
-    starts = f"sequence(1, {_last_start(wide, characters)}, 4)"
-    hashed = f"at -> xxhash64(substring({wide}, at, {4 * characters}))"
-    return F.expr(f"array_distinct(transform({starts}, {hashed}))")
+    starts = f"sequence(1, {_last_start('wide', characters)}, 4)"
+    hashes = f"transform({starts}, at -> xxhash64(substring(wide, at, {4 * characters})))"
+    # As a column, and not a lambda's argument, the line would be copied for every shingle.
+    return F.expr(f"array_distinct(transform(array({_wide(line)}), wide -> {hashes})[0])")
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -73,31 +74,44 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     )
 
 
+def _rank_limit(settings: LineSettings) -> str:
+    """SQL for the 32-bit rank below which a line has a few distinct shingles for every bin.
+
+    A line that repeats itself has fewer distinct shingles than characters. Two probes tell by
+    about what factor.
+    """
+    probes = (f"substring(line, length(line) DIV {part}, {settings.characters})" for part in (2, 4))
+    rests = ", ".join(f"octet_length(replace(line, {probe}))" for probe in probes)
+    repeats = f"greatest((octet_length(line) - least({rests})) / {settings.characters}, 1)"
+    return f"bigint({_CONTENDERS_PER_BIN * settings.banding.hashes << 32} * {repeats} / length(line))"
+
+
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """Per distinct line: its key, a ``node`` number, its ``copies`` and its ``buckets``."""
-    characters, banding = settings.characters, settings.banding
-    last = _last_start("wide", characters)
-    hashes = {
-        f"hash_{step}": F.expr(
-            f"shiftrightunsigned(xxhash64(substring("
-            f"wide, least(at + {4 * step}, {last}), {4 * characters})), 33)"
-        )
-        for step in range(_SHINGLES_PER_UPDATE)
-    }
-    # The hashes are random already, so multiplying by an odd number is permutation enough.
-    factors = random.Random(_SEED).sample(range(1, 1 << 31, 2), banding.hashes)
-    permuted = (
-        ", ".join(f"{name} * {factor}L & {(1 << 31) - 1}L" for name in hashes) for factor in factors
-    )
-    minima = [f"min(least({values}))" for values in permuted]
+    """Per distinct line: its key, a ``node`` number, its ``copies`` and its ``buckets``.
+
+    This is MinHash with one permutation (Li, Owen and Zhang, 2012): every shingle is hashed to a
+    bin and a rank, and each bin keeps its least rank. So the many shingles of high rank need not
+    reach the aggregate. A bin without any takes the least of the others in an order of its own.
+    """
+    characters, banding, chance = settings.characters, settings.banding, random.Random(_SEED)
+    bins = banding.hashes
+    orders = (f"shiftleft(mixed, {no % 32}) ^ {chance.getrandbits(63)}L" for no in range(bins))
+    minima = [
+        f"min(if(bin = {no}, own, shiftrightunsigned({order}, 1)))"
+        for no, order in enumerate(orders)
+    ]
     buckets = ", ".join(
         f"xxhash64({band}, {', '.join(minima[band :: banding.bands])})"
         for band in range(banding.bands)
     )
+    per_line = {"wide": F.expr(_wide("line")), "rank_limit": F.expr(_rank_limit(settings))}
     return (
-        lines.selectExpr(*_KEY, f"{_wide('line')} AS wide")
-        .selectExpr("*", f"explode(sequence(1, {last}, {4 * _SHINGLES_PER_UPDATE})) AS at")
-        .withColumns(hashes)
+        with_columns_once(lines, per_line | {name: F.col(name) for name in _KEY})
+        .withColumn("at", F.expr(f"explode(sequence(1, {_last_start('wide', characters)}, 4))"))
+        .withColumn("rank", F.expr(f"crc32(substring(wide, at, {4 * characters}))"))
+        .where("rank < rank_limit OR at = 1")
+        .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank - {1 << 32} AS own")
+        .withColumn("bin", F.pmod("mixed", F.lit(bins)))
         .groupBy(_KEY)
         .agg(F.expr("count_if(at = 1) AS copies"), F.expr(f"array({buckets}) AS buckets"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -109,8 +123,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
     pairs = stored(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     for end in "ab":
         pairs = pairs.join(texts.toDF(end, f"line_{end}"), end)
-    pairs = with_columns_once(pairs, {f"wide_{end}": F.expr(_wide(f"line_{end}")) for end in "ab"})
-    sets = {f"set_{end}": _shingles(f"wide_{end}", settings.characters) for end in "ab"}
+    sets = {f"set_{end}": _shingles(f"line_{end}", settings.characters) for end in "ab"}
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     share = settings.threshold / (1 + settings.threshold) - TOLERANCE
     similar = overlap >= share * (F.size("set_a") + F.size("set_b"))
@@ -124,8 +137,7 @@ def _parities(texts: DataFrame, characters: int) -> DataFrame:
         for word in range(_PARITY_WORDS)
     )
     return (
-        with_columns_once(texts, {"wide": F.expr(_wide("line"))})
-        .select("node", F.explode(_shingles("wide", characters)).alias("shingle"))
+        texts.select("node", F.explode(_shingles("line", characters)).alias("shingle"))
         .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), F.expr(f"array({words}) AS parity"))
@@ -155,14 +167,20 @@ def _stray_pairs(members: DataFrame, pivots: int, threshold: float) -> DataFrame
     strays = members.where("root != main").withColumn("slice", F.pmod(F.xxhash64("node"), slices))
     chosen = members.where(F.pmod(F.xxhash64("node", "bucket"), "size") < pivots)
     chosen = chosen.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    differing = " + ".join(f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS))
+    words = range(_PARITY_WORDS)
+    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in words)
     allowed = (1 - threshold) / (1 + threshold) + TOLERANCE
     possible = F.expr(
         "x.bucket = y.bucket AND x.slice = y.slice AND x.root != y.root"
         f" AND {differing} <= {allowed}D * (x.shingles + y.shingles)"
     )
-    pairs = strays.alias("x").join(chosen.alias("y"), possible)
-    return pairs.selectExpr("x.node AS a", "y.node AS b")
+    # Until its last pass, which takes every pair, a bucket offers a stray only the likeliest pivot.
+    return (
+        strays.alias("x")
+        .join(chosen.alias("y"), possible)
+        .groupBy(F.col("x.node").alias("a"), F.expr(f"if(x.size <= {pivots}, y.node, NULL)"))
+        .agg(F.expr(f"min_by(y.node, {differing}) AS b"))
+    )
 
 
 def _components(members: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
