@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -60,6 +61,8 @@ def map_slices(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         state = shared.value
         if "function" not in state:
+            # The caches of an earlier job's function refer to themselves, and would linger.
+            gc.collect()
             state["function"] = build(*state["model"])
         for batch in batches:
             yield from map(state["function"], slices(batch))

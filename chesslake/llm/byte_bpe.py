@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from chesslake.functions.text import ColumnOrName
-from chesslake.llm.batches import map_slices
+from chesslake.llm.batches import map_slices, offsets_of
 from chesslake.llm.segments import SegmentMapper, byte_pairs
 from chesslake.llm.tables import or_empty
 from chesslake.llm.tokenizer_files import read_tokenizer
@@ -54,7 +54,7 @@ def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
 
 
 class Encoder:
-    """Maps texts to lists of ids.
+    """Maps texts to the bytes of their ids.
 
     Byte-level BPE runs once per distinct word, and for Latin words through the faster merge loop
     of ``tiktoken``. Any other kind of tokenizer is given whole texts.
@@ -96,8 +96,11 @@ class Encoder:
             return self._merger.encode_ordinary(word)
         return self._text_ids(word)
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode(texts)
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        id_lists = self._encode(texts)
+        ids = id_lists.flatten().to_numpy().astype("<u4")
+        buffers = [None, pa.py_buffer(offsets_of(id_lists) * ids.itemsize), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
 def with_token_ids(
@@ -105,8 +108,9 @@ def with_token_ids(
 ) -> DataFrame:
     """Set the column ``name`` to the ids of the whole text, without added special tokens.
 
-    A null or empty text has no ids. The string of a special token in a text gives that token.
+    The column is binary, with each id as a little-endian 32-bit number. A null or empty text has no
+    ids. The string of a special token in a text gives that token.
     """
     definition = read_tokenizer(tokenizer_file).decode()
-    ids = map_slices(docs.sparkSession, or_empty(text), "array<int>", Encoder, definition)
+    ids = map_slices(docs.sparkSession, or_empty(text), "binary", Encoder, definition)
     return docs.withColumn(name, ids)

@@ -60,5 +60,5 @@ def place_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     tokenized = with_token_ids(docs.select("doc_id", "text"), tokenizer_path(BYTE_TOKENIZER))
     pieces = packing.cut_pieces(tokenized, SEQUENCE_TOKENS, END_ID)
-    summed = pieces.withColumn("ids_crc32", packing.ids_checksum("ids")).drop("ids")
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(summed, SEQUENCE_TOKENS)

@@ -1,23 +1,22 @@
 """Packing tokenised documents into training sequences without needless cuts.
 
 Only the histogram of lengths leaves the cluster, and only the plan for it comes back. Neither
-grows with the corpus.
+grows with the corpus. Token ids are binary, as a loader reads them: little-endian 32-bit numbers.
 """
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.functions.text import ColumnOrName
-from chesslake.llm.batches import offsets_of
 from chesslake.llm.packing_plan import Pattern, plan_sequences
 from chesslake.llm.tables import stored
 from chesslake.operators.running import number_rows
 
+ID_BYTES = 4
+
 _SLOT_FIELDS = ("length", "first_rank", "last_rank", "first_sequence", "first_offset", "times")
 
 
@@ -34,12 +33,12 @@ def cut_pieces(
     document; without it, null or empty ids give no piece. Every row is cut on its own, also one
     that is repeated or has no id.
     """
-    tokens = F.coalesce(ids, F.array().cast("array<int>"))
+    tokens = F.coalesce(ids, F.lit(b""))
     if end_id is not None:
-        tokens = F.concat(tokens, F.array(F.lit(end_id)))
+        tokens = F.concat(tokens, F.lit(end_id.to_bytes(ID_BYTES, "little")))
     docs = docs.select(F.col(id_column).alias("doc_id"), tokens.alias("ids"))
 
-    size = F.size("ids")
+    size = (F.length("ids") / ID_BYTES).cast("int")
     ends = F.when(size > 0, F.sequence((size - 1) % capacity + 1, size, F.lit(capacity)))
     length = F.least("end", F.lit(capacity))
     start = F.col("end") - length
@@ -48,20 +47,10 @@ def cut_pieces(
         "piece",
         start.cast("long").alias("start"),
         length.cast("long").alias("length"),
-        F.slice("ids", start + 1, length).alias("ids"),
+        F.substring("ids", ID_BYTES * start + 1, ID_BYTES * length).alias("ids"),
     )
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    values, bounds = id_lists.flatten().to_numpy().astype("<u4"), offsets_of(id_lists)
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
-
-
-def ids_checksum(ids: ColumnOrName) -> Column:
-    """The CRC-32 of a piece's ids as little-endian 32-bit numbers, for a loader to check them by."""
-    return F.arrow_udf(_checksums, "long")(ids)
-
-
 def _slot_runs(plan: Mapping[Pattern, int]) -> Iterator[tuple[int, ...]]:
     """Deal the pieces of each length, by their rank from 1, to the patterns that hold it."""
     dealt, sequence = Counter(), 0
@@ -111,7 +100,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .selectExpr(
             "sequence_id",
-            "flatten(parts.ids) AS ids",
+            "binary(array_join(CAST(parts.ids AS array<string>), '')) AS ids",
             "parts.doc_id AS doc_ids",
             "parts.length AS lengths",
         )
