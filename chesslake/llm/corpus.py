@@ -13,8 +13,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 CONTEXT_TOKENS = 4096
 
-# Grades, from the worst: junk, well-formed but toxic, and clean.
-JUNK, TOXIC, CLEAN = GRADES = range(3)
+# Grades, from the worst: harmful, merely useless, and fit for training.
+TOXIC, JUNK, CLEAN = GRADES = range(3)
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def ratings(labels: DataFrame) -> DataFrame:
     """The ``grade`` that the flags ``quality`` and ``toxic`` amount to; null if they leave it open."""
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
     return labels.select("doc_id", grade.alias("grade"))

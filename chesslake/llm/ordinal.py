@@ -15,10 +15,10 @@ type Example = tuple[np.ndarray, np.ndarray, int]
 _PASSES = 12
 _ADMITTED_PER_PASS = 48
 _RIDGE = 0.1
-# A feature is admitted above this chi-squared score, and dismissed again below this weight.
+# A feature is admitted above this chi-squared value, and dismissed if it moves no score this far.
 _MIN_EVIDENCE = 12.0
-_MIN_WEIGHT = 1.0
-_EVIDENCE_DAMPING = 0.3
+_MIN_EFFECT = 0.3
+_EVIDENCE_DAMPING = 0.03
 _NEWTON_STEPS = 30
 
 
@@ -112,7 +112,8 @@ def fit_ordinal(examples: Sequence[Example], features: int, grades: int) -> Ordi
         evidence[active] = 0
         strongest = np.argsort(-evidence, stable=True)[:_ADMITTED_PER_PASS]
         admitted = strongest[evidence[strongest] > (_MIN_EVIDENCE if passes_left > 1 else np.inf)]
-        before, active = active, np.union1d(active[np.abs(weights[active]) >= _MIN_WEIGHT], admitted)
+        effects = np.abs(weights[active] * columns.max(axis=0))
+        before, active = active, np.union1d(active[effects >= _MIN_EFFECT], admitted)
         if np.array_equal(before, active):
             break
     return OrdinalModel(weights, thresholds)

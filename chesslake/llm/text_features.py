@@ -59,7 +59,7 @@ class Featuriser:
         """The text number, feature and value of every entry of the vectors."""
         described = self._describe(texts)
         words, stems, shapes = described.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
-        bounds = offsets_of(described) // 2
+        bounds = offsets_of(described) // 3
         owners, sizes = owners_of(bounds), np.diff(bounds)
 
         word_owners, present, _ = _distinct(owners, np.stack([words, stems]), FEATURE_BITS)
