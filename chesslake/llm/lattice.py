@@ -182,9 +182,14 @@ class Lattice:
         meeting = _meeting_point(window.values())
         return _commit(meeting), pending[meeting.end :], _commit(window[""])
 
+    def _is_word(self, text: str) -> bool:
+        """Whether a text is short and has no run of unknown characters, which would span states."""
+        is_known = self._byte_ids or all(map(self._ids.__contains__, text))
+        return bool(is_known) and len(text) <= _LONGEST_WORD
+
     def encode(self, text: str) -> Iterable[int]:
         """The same ids as :meth:`stream` gives; a word takes cached steps."""
-        if len(text) > _LONGEST_WORD:
+        if not self._is_word(text):
             return self.stream(text)
         ids, pending, open_ids, advance = [], "", (), self._advance
         for character in text:
@@ -197,7 +202,7 @@ class Lattice:
 
         A prefix has the tokens of the prefix before its last piece, and those of that piece.
         """
-        if len(text) > _LONGEST_WORD:
+        if not self._is_word(text):
             for window in self._windows(text):
                 window[""].before = None
                 yield window[""].tokens

@@ -43,5 +43,5 @@ def find_roots(links: DataFrame) -> DataFrame:
         return forests[0]
     roots = edges.toDF("node", "root")
     for forest in forests:
-        roots = with_root(roots, forest, "root", "root").unionByName(forest)
+        roots = forest.unionByName(with_root(roots, forest, "root", "root"))
     return lookup(stored(roots))
