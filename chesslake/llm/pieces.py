@@ -19,6 +19,13 @@ from chesslake.llm.tokenizer_files import read_tokenizer
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
+def _text_of(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))
+
+
 class Normaliser:
     """Turns texts into what a model's pieces spell, with plain spaces for space marks."""
 
@@ -85,14 +92,23 @@ class Decoder:
         data, places, bounds = bytes_of(surfaces), offsets_of(surfaces), offsets_of(id_lists)
         texts = []
         for first, end in zip(bounds, bounds[1:]):
-            raw = data[places[first] + self._leading_marks(ids[first:end]) : places[end]].tobytes()
-            try:
-                texts.append(raw.decode())
-            except UnicodeDecodeError:
-                texts.append(_ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape")))
+            own = places[first : end + 1]
+            start = own[0] + self._leading_marks(ids[first:end])
+            # Bytes on both sides of a control id do not make a character together.
+            cuts = [start, *own[1:][(own[1:] == own[:-1]) & (own[1:] > start)], own[-1]]
+            texts.append("".join(_text_of(data[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])))
         return pa.array(texts, pa.string())
 
 
+class _RoundTrip:
+    def __init__(self, model_file: bytes) -> None:
+        self._encode, self._decode = Encoder(model_file), Decoder(model_file)
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        ids = self._encode(texts)
+        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+
 def encode_pieces(
     docs: DataFrame, model_path: str, text: ColumnOrName = "text", name: str = "ids"
 ) -> DataFrame:
@@ -119,3 +135,15 @@ def decode_pieces(
     id_lists = F.coalesce(ids, F.array().cast("array<int>"))
     text = map_slices(rows.sparkSession, id_lists, "string", Decoder, read_tokenizer(model_path))
     return rows.withColumn(name, text)
+
+
+def with_round_trip(
+    docs: DataFrame, model_path: str, text: ColumnOrName = "text", name: str = "round_trip"
+) -> DataFrame:
+    """Set the column ``name`` to a struct of the text's ``ids`` and their ``decoded`` text.
+
+    Both steps share one Python worker, and so take half the memory that they would in a chain.
+    """
+    model, both = read_tokenizer(model_path), "struct<ids: array<int>, decoded: string>"
+    result = map_slices(docs.sparkSession, or_empty(text), both, _RoundTrip, model)
+    return docs.withColumn(name, result)

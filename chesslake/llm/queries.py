@@ -14,7 +14,7 @@ from chesslake.llm.corpus import read_table
 from chesslake.llm.jaccard_join import jaccard_join
 from chesslake.llm.line_dedup import remove_repeated_lines
 from chesslake.llm.neighbours import nearest_neighbours
-from chesslake.llm.pieces import decode_pieces, encode_pieces
+from chesslake.llm.pieces import with_round_trip
 from chesslake.llm.tables import or_empty
 from chesslake.llm.tokenizer_files import tokenizer_path
 from chesslake.scratch import new_folder
@@ -34,12 +34,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     model = tokenizer_path(corpus.PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(_texts(spark, data_dir), model), model, name="decoded")
-    return decoded.select(
+    return with_round_trip(_texts(spark, data_dir), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == or_empty("text")).alias("decodes_exactly"),
-        "ids",
+        F.size("round_trip.ids").cast("long").alias("n_tokens"),
+        (F.col("round_trip.decoded") == or_empty("text")).alias("decodes_exactly"),
+        "round_trip.ids",
     )
 
 
