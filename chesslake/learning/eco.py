@@ -1,5 +1,7 @@
 """Learn opening codes from moves, to fill in the code where games lack it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,34 +10,26 @@ from chesslake.functions.movetext import through_ply
 from chesslake.functions.names import is_eco_code
 from chesslake.scratch import materialize
 
-# A book line needs enough games to outvote a wrong code, and a share of all games that keeps the
-# book's size independent of their number.
+# A book line needs enough games to outvote a wrong code.
 _MIN_GAMES = 3
-_MIN_SHARE = 1e-4
-
-# The book starts with this many plies, and is made twice as deep for as long as the deepest
-# quarter of it still changes the code of more than this share of the games.
-_FIRST_DEPTH = 16
-_NEGLIGIBLE_SHARE = 0.01
-
-
-def _with_line_through(games: DataFrame, depth: int) -> DataFrame:
-    return with_line(games.withColumn("moves", through_ply(depth)))
-
+_FIRST_PLIES = 8
 
-def _total_games(counted: DataFrame) -> int:
-    return counted.agg(F.sum("games")).first()[0] or 0
 
-
-def _majority_codes(coded: DataFrame, depth: int) -> DataFrame:
-    """Every line of up to ``depth`` plies with its ``games`` and the ``code`` that most have."""
-    counted = _with_line_through(coded, depth).groupBy("line", "plies", "eco").count()
+def _majority_codes(lines: DataFrame, first_depth: int, last_depth: int) -> DataFrame:
+    """Each beginning within these depths: its ``games``, their commonest ``code`` and its votes."""
+    counted = lines.groupBy(F.substring_index("line", " ", last_depth).alias("line"), "eco").agg(
+        F.max("plies").alias("plies"), F.count("*").alias("votes")
+    )
     return (
-        line_beginnings(counted, 0, depth)
+        line_beginnings(counted, first_depth, last_depth)
         .groupBy("move_line", "depth", "eco")
-        .agg(F.sum("count").alias("votes"))
+        .agg(F.sum("votes").alias("votes"))
         .groupBy("move_line", "depth")
-        .agg(F.sum("votes").alias("games"), F.expr("min_by(eco, struct(-votes, eco)) AS code"))
+        .agg(
+            F.sum("votes").alias("games"),
+            F.max("votes").alias("code_votes"),
+            F.expr("min_by(eco, struct(-votes, eco)) AS code"),
+        )
     )
 
 
@@ -52,31 +46,34 @@ def _turning_points(book: DataFrame) -> DataFrame:
 def learn_book(training: DataFrame) -> DataFrame:
     """An opening book: often played lines, each with the ``code`` that most games give it.
 
-    The empty ``move_line`` at ``depth`` 0 has the commonest code of all.
+    The empty ``move_line`` at ``depth`` 0 has the commonest code of all. The depth doubles from
+    pass to pass, for the games on a line whose codes still disagree, until there are none.
     """
     coded = training.where(is_eco_code() & F.isnotnull("moves")).select("moves", "eco")
-    depth = _FIRST_DEPTH
+    lines = materialize(with_line(coded))
+    levels, first_depth, last_depth = [], 0, _FIRST_PLIES
     while True:
-        is_root = F.col("depth") == 0
-        lines = materialize(
-            _majority_codes(coded, depth).where(is_root | (F.col("games") >= _MIN_GAMES))
-        )
-        all_games = _total_games(lines.where(is_root))
-        book = materialize(_turning_points(lines.where(F.col("games") >= _MIN_SHARE * all_games)))
-        if _total_games(book.where(F.col("depth") > 0.75 * depth)) <= _NEGLIGIBLE_SHARE * all_games:
-            return book
-        depth *= 2
+        level = _majority_codes(lines, first_depth, last_depth)
+        levels.append(materialize(level.where(f"depth = 0 OR games >= {_MIN_GAMES}")))
+        disputed = levels[-1].where(f"depth = {last_depth} AND code_votes < games")
+        if disputed.isEmpty():
+            return materialize(_turning_points(reduce(DataFrame.union, levels)))
+        on_the_line = F.substring_index("line", " ", last_depth) == F.col("move_line")
+        lines = materialize(lines.join(disputed, on_the_line, "left_semi"))
+        first_depth, last_depth = last_depth + 1, 2 * last_depth
 
 
 def predict_eco(book: DataFrame, games: DataFrame) -> DataFrame:
     """Replace ``moves`` by ``predicted_eco``, the code of the longest book line they follow."""
-    deepest = book.agg(F.max("depth")).first()[0] or 0
-    lines = _with_line_through(games, deepest)
+    # There are no more depths than the longest game has plies.
+    depths = sorted({0, *(depth for (depth,) in book.select("depth").distinct().collect())})
+    lines = with_line(games.withColumn("moves", through_ply(depths[-1])))
     # Writing the rows fixes their numbers, which tell repeated games apart.
     lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()))
     kept = [name for name in games.columns if name != "moves"]
     return (
-        line_beginnings(lines.fillna({"line": "", "plies": 0}), 0, deepest)
+        line_beginnings(lines.fillna({"line": "", "plies": 0}), 0, depths[-1])
+        .where(F.col("depth").isin(depths))
         .drop("line")
         .join(book, ["move_line", "depth"], "left")
         .where("depth = 0 OR code IS NOT NULL")

@@ -68,7 +68,8 @@ def fit_logistic(
 ) -> Logistic:
     """Maximise the likelihood of ``event``, less ``ridge`` times half the squared coefficients.
 
-    If the rows can be separated there is no maximum, and the fit stops near certainty.
+    If the rows can be separated there is no maximum, and the fit stops near certainty. A fit that
+    neither converges nor gets there is an error.
     """
     cells = materialize(
         rows.groupBy(*features).agg(F.count("*").alias("trials"), F.count_if(event).alias("hits"))
@@ -87,4 +88,4 @@ def fit_logistic(
         step = _newton_step(gradient, curvature + ridge * np.eye(len(trial)))
         if gradient @ step <= _NEGLIGIBLE_GAIN * count:
             return Logistic(features, accepted + step)
-    return Logistic(features, accepted)
+    raise ArithmeticError(f"the fit on {list(features)} did not converge in {_MAX_STEPS} steps")

@@ -40,7 +40,7 @@ def _with_features(games: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     counted = games.withColumns(
         counts | {"length": number_of_moves() + float(_PRIOR_MOVES), "evaluated": has_eval()}
     )
-    rates = {habit: f"{habit} / length" for habit in _HABITS} | {"brevity": "1 / length"}
+    rates = {habit: f"{habit} / length" for habit in counts} | {"brevity": "1 / length"}
     rates |= {f"evaluated_{name}": f"if(evaluated, {rate}, 0)" for name, rate in rates.items()}
     rates["evaluated"] = "double(evaluated)"
     return counted, {name: F.expr(rate) for name, rate in rates.items()}

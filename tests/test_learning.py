@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chesslake.learning import logistic
 from chesslake.learning.eco import learn_book, predict_eco
 from chesslake.learning.logistic import fit_logistic
+from chesslake.learning.rating import RatingModel
 from chesslake.queries import estimates, reports_sql
 from chesslake.queries.shared_sql import FINISHED, TYPED
 from tests import brute_force, invented
@@ -123,6 +125,30 @@ def test_the_opening_book_goes_as_deep_as_the_codes_differ(spark):
     assert predicted.where("predicted_eco = eco").count() == 60
 
 
+@pytest.mark.parametrize("ply", [19, 40])
+def test_codes_that_part_late_or_are_rare_are_learned(spark, ply):
+    games = spark.range(40_003).selectExpr("if(id < 3, 4, id % 4) AS code").selectExpr(
+        f"concat(repeat('e4 ', {ply - 1}), 'a', code, ' h3') AS moves", "concat('A0', code) AS eco"
+    )
+    predicted = predict_eco(learn_book(games), games.distinct())
+    assert predicted.where("predicted_eco = eco").count() == 5
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(spark.range(10), ["id"], F.expr("id > 5 OR id = 3"))
+
+
+def test_the_rating_model_tells_blunders_from_lesser_errors(spark):
+    games = spark.range(200).selectExpr(
+        "if(id % 2 = 0, '1. e4?? e5 0-1', '1. e4? e5? 0-1') AS moves",
+        "1000D + id % 2 * 500 AS actual_elo",
+    )
+    predicted = values(RatingModel.fit(games).predict(games.distinct()), "predicted_elo")
+    assert predicted == pytest.approx([1000, 1500], abs=5)
+
+
 def test_repertoire_clusters(spark, data_dir):
     clustered = rows_of(estimates.cluster_repertoires(spark, data_dir))
     expected = [
