@@ -2,20 +2,15 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.analytics.players import appearances, own
 from chesslake.functions.names import has_two_players
 from chesslake.functions.results import BLACK_WINS, WHITE_WINS, sums
-from chesslake.graphs.edges import Roster, iterate
+from chesslake.graphs.edges import Roster
 from chesslake.scratch import materialize
 
-# An id that no player has.
-_BASE = -1
-# Iterations that run as one query share one shuffle of the edges.
-_RANK_STEPS_PER_WRITE = 5
-
 
 def win_edges(games: DataFrame) -> DataFrame:
     """How many ``games`` each ``winner`` won against each ``loser``."""
@@ -30,30 +25,12 @@ def win_edges(games: DataFrame) -> DataFrame:
     )
 
 
-def _score_links(named: DataFrame, roster: Roster, damping: float) -> DataFrame:
-    """The ``weight`` with which one iteration passes the value of node ``id`` on to node ``to``.
-
-    A player's score is what flowed in from opponents plus a base that is the same for everyone.
-    The node ``_BASE`` holds that base. It flows along every game like the rest of a score, and as
-    scores add up to 1, all that flows anywhere is taken from the next base.
-    """
-    games = materialize(
-        named.join(roster.players.selectExpr("player AS loser", "id", "losses"), "loser")
-        .join(roster.players.selectExpr("player AS winner", "id AS to"), "winner")
-        .select("id", "to", (damping * F.col("games") / F.col("losses")).alias("weight"))
-    )
-    from_base = games.withColumn("id", F.lit(_BASE))
-    to_base = games.union(from_base).withColumns(
-        {"to": F.lit(_BASE), "weight": -F.col("weight") / roster.size}
-    )
-    base = from_base.union(to_base).groupBy("id", "to").agg(*sums("weight"))
-    return games.union(materialize(base))
-
-
 def win_rank(games: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank: players pass their score to those who beat them, in equal parts per lost game.
 
-    The score of the unbeaten, and the share that ``damping`` leaves, go to all players equally.
+    The score of the unbeaten, and the share that ``damping`` leaves, go to all players equally. As
+    scores add up to 1, that is whatever did not flow along games: one number per iteration. Each
+    iteration joins two stored tables, so adaptive execution can split a busy player's games.
     """
     named = materialize(win_edges(games))
     roster = Roster.of(
@@ -61,18 +38,25 @@ def win_rank(games: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         .groupBy("player")
         .agg(*sums("wins", "losses"))
     )
-    links = _score_links(named, roster, damping)
-    even_share = F.lit(1 / max(roster.size, 1))
-    start = games.sparkSession.range(_BASE, _BASE + 1, 1, 1).withColumn("value", even_share)
+    links = materialize(
+        named.join(roster.players.selectExpr("player AS loser", "id", "losses"), "loser")
+        .join(roster.players.selectExpr("player AS winner", "id AS to"), "winner")
+        .select("id", "to", (damping * F.col("games") / F.col("losses")).alias("weight"))
+    )
 
-    def step(values: DataFrame) -> DataFrame:
-        passed = links.join(roster.for_lookup(values), "id").selectExpr("to", "weight * value")
-        return start.union(passed).groupBy("id").agg(*sums("value"))
+    def score(inflows: DataFrame) -> Column:
+        flowed = inflows.agg(F.sum("inflow")).first()[0] or 0.0
+        return F.zeroifnull("inflow") + (1 - flowed) / max(roster.size, 1)
 
-    values = iterate(start, step, iterations, _RANK_STEPS_PER_WRITE)
-    base = values.where(F.col("id") == _BASE).select("value").scalar()
-    return roster.players.join(values, "id", "left").select(
-        "player", "wins", "losses", (F.zeroifnull("value") + base).alias("score")
+    inflows = links.selectExpr("id", "weight AS inflow").limit(0)
+    for _ in range(iterations):
+        inflows = materialize(
+            links.join(roster.for_lookup(inflows), "id", "left")
+            .groupBy(F.col("to").alias("id"))
+            .agg(F.sum(F.col("weight") * score(inflows)).alias("inflow"))
+        )
+    return roster.players.join(inflows, "id", "left").select(
+        "player", "wins", "losses", score(inflows).alias("score")
     )
 
 

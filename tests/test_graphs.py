@@ -2,10 +2,11 @@
 
 import pytest
 
-from chesslake.graphs import edges
+from chesslake.graphs import edges, wins
 from chesslake.queries import players
+from chesslake.sources.datasets import SILVER_GAMES
 from tests import brute_force, invented
-from tests.helpers import assert_same_rows, read_rows
+from tests.helpers import assert_same_rows, frame, read_rows, values
 from tests.invented import game
 
 COMPUTATIONS = [
@@ -31,6 +32,21 @@ def test_same_result_when_nothing_fits_a_broadcast(
     assert_same_rows(query(spark, awkward_dir), obvious(read_rows(awkward_dir, "silver_games")))
 
 
+def test_the_ranking_stores_no_key_with_a_row_per_player(spark, monkeypatch):
+    busiest = []
+
+    def measuring(rows, materialize=wins.materialize):
+        table = materialize(rows)
+        if "id" in table.columns:
+            busiest.append(max(values(table.groupBy("id").count(), "count")))
+        return table
+
+    monkeypatch.setattr(wins, "materialize", measuring)
+    monkeypatch.setattr(edges, "MAX_BROADCAST_PLAYERS", 0)
+    wins.win_rank(frame(spark, _chain(200), SILVER_GAMES.schema), iterations=2)
+    assert busiest == [1, 1, 1]
+
+
 def _chain(length: int) -> list[dict]:
     return [
         game(link, white=f"p{link + 1}", black=f"p{link}", black_title=None if link else "GM")
