@@ -56,11 +56,18 @@ def _index(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _find(lake: Lake, options: argparse.Namespace) -> None:
-    """Print the PGN text of the game with an address, from the indexed chunk files."""
-    found = lookup.find_games(lake, F.col("site") == options.site).first()
-    if found is None:
+    """Print the PGN text of every game with an address, from the indexed chunk files."""
+    found = lookup.find_games(lake, F.col("site") == options.site)
+    if found.isEmpty():
         raise ValueError(f"no indexed game has the address {options.site!r}")
-    print(found.pgn_text)
+    for game in found.orderBy("file_month", "record_no").toLocalIterator():
+        print(game.pgn_text)
+
+
+def _plain_copy(lake: Lake, options: argparse.Namespace) -> None:
+    """Keep a copy of silver that any Parquet reader can read at a fixed path, and print that."""
+    lake.plain_silver.refresh()
+    print(lake.plain_silver.root)
 
 
 def _backfill(lake: Lake, options: argparse.Namespace) -> None:
@@ -175,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     load_chunks.add_argument("--curate", action="store_true", help="load the quiz games only")
     command("index", _index)
     command("find", _find, takes_month=False).add_argument("site")
+    command("plain-copy", _plain_copy, takes_month=False)
     command("backfill", _backfill, takes_month=False)
     command("analyse", _analyse).add_argument("sql_file", type=Path)
     command("export", _export).add_argument("what", choices=["pgn", "documents"])

@@ -14,9 +14,11 @@ from chesslake.schemas import GAME_TAGS
 
 RECORD_START = "[Event "
 RECORD_BOUNDARY = "\n" + RECORD_START
-# Text that runs on this long without a record start is no game. It is cut regardless, so that it
-# cannot exhaust a task's memory, and its parts end up in quarantine.
-MAX_RECORD_BYTES = 128 * 1024 * 1024
+# A pattern for the start of a record in text that still has its carriage returns.
+START_AMONG_RETURNS = "\r*".join(["", *map(re.escape, RECORD_START)])
+# A record has to fit into one row. A larger one fails the job, for no record is ever cut.
+MAX_RECORD_BYTES = 1 << 30
+TOO_LARGE = "a record is too large for a row"
 
 # The columns in the order in which their tags are written.
 _EXPORT_ORDER = (
@@ -87,9 +89,15 @@ def line_value(tag_line: Column) -> Column:
 
 
 def render_record() -> Column:
-    """The PGN text of a parsed game, closed by an empty line. Null columns give no tag."""
+    """The PGN text of a parsed game, closed by an empty line.
+
+    Null columns give no tag, except that an unknown event is ``?``: that tag starts the record.
+    """
+    values = {column: F.col(column) for column in _EXPORT_ORDER}
+    values["event_name"] = F.coalesce("event_name", F.lit("?"))
     tags = [
-        F.concat(F.lit(f'[{GAME_TAGS[column]} "'), column, F.lit('"]')) for column in _EXPORT_ORDER
+        F.concat(F.lit(f'[{GAME_TAGS[column]} "'), value, F.lit('"]'))
+        for column, value in values.items()
     ]
     return F.concat_ws("\n", *tags, F.lit(""), F.coalesce("moves", "game_result"), F.lit("\n"))
 

@@ -34,14 +34,3 @@ def non_empty_lines(text: ColumnOrName) -> Column:
 def without_last_byte(text: ColumnOrName) -> Column:
     """A text less its final line feed, which Spark's text writer, for one, adds to every row."""
     return F.substring(as_column(text).cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-
-
-def byte_offsets(pieces: ColumnOrName) -> Column:
-    """For an array of texts, the number of UTF-8 bytes before each of them, and their total."""
-    return F.aggregate(
-        pieces,
-        F.array(F.lit(0).cast("long")),
-        lambda offsets, piece: F.array_append(
-            offsets, F.element_at(offsets, -1) + F.octet_length(piece)
-        ),
-    )

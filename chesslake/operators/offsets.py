@@ -1,12 +1,10 @@
 """Where things lie in a month's text: chunks, records and the files that records are dealt to."""
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions import pgn
-from chesslake.functions.text import byte_offsets, without_last_byte
+from chesslake.functions.text import without_last_byte
 from chesslake.operators.records import parse_records
 from chesslake.operators.running import with_preceding
 from chesslake.scratch import materialize
@@ -48,15 +46,10 @@ def chunk_manifest(chunks: DataFrame) -> DataFrame:
     ).drop("previous_no", "previous_landing")
 
 
-def _explode_with_offsets(blocks: DataFrame, pieces: Column) -> DataFrame:
-    """One row per piece but the first, with the bytes of all ``pieces_before`` it."""
-    return (
-        blocks.withColumn("pieces", pieces)
-        .withColumn("offsets", byte_offsets("pieces"))
-        .select("*", F.posexplode_outer("pieces").alias("position", "piece"))
-        .where("position > 0")
-        .withColumn("pieces_before", F.expr("offsets[position]"))
-    )
+def _before_in_block(size: Column) -> Column:
+    """The total ``size`` of the pieces of the same block that have a lower ``position``."""
+    in_block = Window.partitionBy(*_MONTH, *_PLACE).orderBy("position")
+    return F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - size
 
 
 def _resolve_place(offset: Column) -> Column:
@@ -81,22 +74,26 @@ def offset_index(blocks: DataFrame) -> DataFrame:
     ``blocks`` are stitched fragments. Offsets refer to the unaltered chunks, so the text is cut
     with its carriage returns still in it, wherever they stand.
     """
-    record_start = "\r*".join(["", *map(re.escape, pgn.RECORD_START)])
     lines = F.concat(F.lit("\n"), F.col("content").cast("string"))
-    pieces = F.split(lines, f"\n(?={record_start})")
+    pieces = F.split(lines, f"\n(?={pgn.START_AMONG_RETURNS})")
+    records = blocks.select(
+        *_MONTH, *_PLACE, "chunk_bytes", F.posexplode(pieces).alias("position", "piece")
+    ).withColumn("text", pgn.without_carriage_returns(F.col("piece")))
     # Each cut consumed a line feed, and the first of them was not in the text.
-    piece_start = F.col("byte_offset") + F.col("pieces_before") + F.col("position") - 1
-    records = _explode_with_offsets(blocks, pieces).select(
-        "file_month",
-        _resolve_place(piece_start + F.instr("piece", "[") - 1).alias("place"),
-        pgn.without_carriage_returns(F.col("piece")).alias("text"),
-    )
-    entries = parse_records(records).select(
-        "file_month",
-        "place.chunk_no",
-        "place.byte_offset",
-        "site",
-        F.isnull("reason").alias("is_whole"),
+    bracket = F.col("byte_offset") + _before_in_block(F.col("bytes") + 1) + F.col("indent") - 1
+    entries = (
+        parse_records(records)
+        .withColumns({"bytes": F.octet_length("piece"), "indent": F.instr("piece", "[") - 1})
+        .withColumn("bracket", bracket)
+        .where("position > 0")
+        .withColumn("place", _resolve_place(F.col("bracket")))
+        .select(
+            "file_month",
+            "place.chunk_no",
+            "place.byte_offset",
+            "site",
+            F.isnull("reason").alias("is_whole"),
+        )
     )
     numbered = with_preceding(
         materialize(entries), _MONTH, _stretch(128), _PLACE, sums={"earlier": F.lit(1)}
@@ -126,11 +123,10 @@ def deal_to_files(
     starts = with_preceding(sizes, _MONTH, _stretch(1024), _PLACE, sums={"block_start": "bytes"})
     placed = blocks.join(materialize(starts.join(targets, _MONTH)), [*_MONTH, *_PLACE])
 
-    boundary_bytes = (F.col("position") - 1) * len(pgn.RECORD_BOUNDARY)
-    offset = F.expr("block_start + pieces_before - offsets[1]") + boundary_bytes
-    record = F.concat(F.lit(pgn.RECORD_START), "piece", F.lit("\n"))
     return (
-        _explode_with_offsets(placed, pieces)
-        .withColumns({"offset": offset, "text": record})
+        placed.select("*", F.posexplode(pieces).alias("position", "piece"))
+        .where("position > 0")
+        .withColumn("text", F.concat(F.lit(pgn.RECORD_START), "piece", F.lit("\n")))
+        .withColumn("offset", F.col("block_start") + _before_in_block(F.octet_length("text")))
         .selectExpr("file_month", "offset DIV target AS file_no", "offset", "text")
     )

@@ -16,7 +16,7 @@ bytes, so a character that a chunk border split is restored too.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chesslake.functions.pgn import MAX_RECORD_BYTES, RECORD_BOUNDARY, RECORD_START
+from chesslake.functions.pgn import MAX_RECORD_BYTES, RECORD_BOUNDARY, RECORD_START, TOO_LARGE
 from chesslake.schemas import FRAGMENT
 from chesslake.scratch import materialize
 
@@ -68,20 +68,22 @@ def _close_seams(fragments: DataFrame, group: Column) -> DataFrame:
     """Join each run of fragments that touch, within a month and ``group``, and cut anew.
 
     A run ends at the next record boundary that lies inside a fragment, so it is about as long as
-    one game. Text without any boundary is joined only up to the size of the largest record.
+    one game. Text without any boundary may be the rest of a record, so it is never cut.
     """
     keys = ["file_month", "group"]
     in_order = Window.partitionBy(*keys).orderBy("chunk_no", "byte_offset")
     awaited_chunk = F.when(~F.col("ends_clean"), F.col("chunk_no") + F.size("chunk_bytes"))
     touches = F.lag(awaited_chunk).over(in_order).eqNullSafe(F.col("chunk_no"))
-    bytes_before = F.sum(F.length("content")).over(in_order) - F.length("content")
-    seam_start = F.max(F.when(F.col("opens_seam"), F.col("bytes_before"))).over(in_order)
-    lap = F.floor((F.col("bytes_before") - seam_start) / MAX_RECORD_BYTES)
+    bytes_so_far = F.sum(F.length("content")).over(in_order)
+    seam_start = F.when(F.col("opens_seam"), F.col("bytes_so_far") - F.length("content"))
+    fits = F.col("bytes_so_far") - F.max(seam_start).over(in_order) <= MAX_RECORD_BYTES
+    too_large = F.format_string(f"{TOO_LARGE} in chunk %d of %s", "chunk_no", "file_month")
+    seam = F.when(fits, F.count_if("opens_seam").over(in_order)).otherwise(F.raise_error(too_large))
     runs = (
         fragments.withColumn("group", group)
-        .withColumns({"opens_seam": F.col("starts_clean") | ~touches, "bytes_before": bytes_before})
-        .withColumns({"seam": F.count_if("opens_seam").over(in_order), "lap": lap})
-        .groupBy(*keys, "seam", "lap")
+        .withColumns({"opens_seam": F.col("starts_clean") | ~touches, "bytes_so_far": bytes_so_far})
+        .withColumn("seam", seam)
+        .groupBy(*keys, "seam")
         .agg(F.sort_array(F.collect_list(F.struct(FRAGMENT.names))).alias("run"))
     )
     return cut_edges(

@@ -10,9 +10,12 @@ from chesslake.functions.text import extract, without_last_byte
 from chesslake.months import months_of
 from chesslake.operators.documents import key_documents, with_field_names
 from chesslake.operators.offsets import deal_to_files
-from chesslake.schemas import DOCUMENT
+from chesslake.operators.records import parse_records, whole_games
+from chesslake.schemas import DOCUMENT, GAME
 from chesslake.scratch import workspace
+from chesslake.sources.folders import month_of_path
 from chesslake.sources.lake import Lake
+from chesslake.sources.pgn_text import read_pgn
 
 
 def export_pgn(lake: Lake, games: DataFrame) -> DataFrame:
@@ -34,6 +37,12 @@ def export_pgn(lake: Lake, games: DataFrame) -> DataFrame:
     return rendered
 
 
+def exported_games(lake: Lake) -> DataFrame:
+    """The games that a recipient finds in the files of :func:`export_pgn`."""
+    games = whole_games(parse_records(read_pgn(lake.spark, lake.pgn_export.locations())))
+    return games.withColumn("file_month", month_of_path()).select(GAME.names)
+
+
 def rechunk(lake: Lake, text: DataFrame, months: Sequence[str]) -> DataFrame:
     """Rewrite stitched chunks as evenly sized files that begin and end between records.
 
@@ -74,7 +83,9 @@ def export_documents(lake: Lake, months: Sequence[str] | None = None) -> DataFra
     return reader.json(lake.document_export.locations(months))
 
 
-def export_keys(lake: Lake) -> None:
-    """Write the consolidated keys as JSON lines with the application's field names."""
+def export_keys(lake: Lake) -> DataFrame:
+    """Write the consolidated keys as JSON lines under the application's names; read them back."""
+    keys = key_documents(lake.consolidated_keys.read())
     with lake.key_export.new_load() as folder:
-        key_documents(lake.consolidated_keys.read()).write.json(folder)
+        keys.write.json(folder)
+    return lake.spark.read.json(folder, keys.schema)

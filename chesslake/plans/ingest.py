@@ -15,31 +15,36 @@ from chesslake.sources.lake import Lake
 DAMAGED_ARCHIVE = "damaged_archive"
 
 
-def _screen_archives(lake: Lake, months: Sequence[str]) -> archives.CheckedArchives:
-    found = archives.find_archives(lake.spark, lake.raw_folder, checked_months(months))
-    checked = archives.check_archives(found)
-    lake.damaged_archives.overwrite(checked.damaged(), months)
-    return checked
+def _find_archives(lake: Lake, months: Sequence[str]) -> DataFrame:
+    return archives.find_archives(lake.spark, lake.raw_folder, checked_months(months))
 
 
 def decompress_to_bronze(lake: Lake, months: Sequence[str]) -> None:
     """Raw to bronze: write the text of the sound archives, and account for all in the ledger."""
     with workspace(lake.spark):
-        checked = _screen_archives(lake, months)
         with lake.bronze.new_load(months) as folder:
-            bronze.write_bronze(checked, folder)
+            checked = bronze.write_bronze(_find_archives(lake, months), folder)
+            lake.damaged_archives.overwrite(checked.damaged(), months)
         lake.archive_ledger.overwrite(checked.ledger(), months)
 
 
 def audit_bronze(lake: Lake, months: Sequence[str] | None = None) -> DataFrame:
-    """The ledger of archives, each sound one with the ``text_sha256`` of its bronze files."""
-    checksums = bronze.checksums(lake.spark, lake.bronze.locations(months))
-    return lake.archive_ledger.read(months).join(checksums, "archive_id", "left")
+    """The ledger of archives, each sound one with its ``text_sha256``.
+
+    The ledger lacks it only for an archive that several tasks shared, whose text is read again.
+    """
+    ledger = lake.archive_ledger.read(months)
+    lacks_it = (F.col("status") == archives.OK) & F.isnull("text_sha256")
+    shared = ledger.where(lacks_it).drop("text_sha256")
+    checksums = bronze.checksums(shared.select("archive_id"), lake.bronze.locations(months))
+    return ledger.where(~lacks_it).unionByName(shared.join(checksums, "archive_id"))
 
 
 def raw_text(lake: Lake, months: Sequence[str]) -> DataFrame:
     """Blocks of text straight from the archives, of which the damaged ones are quarantined."""
-    return _screen_archives(lake, months).text()
+    checked = archives.check_archives(_find_archives(lake, months))
+    lake.damaged_archives.overwrite(checked.damaged(), months)
+    return checked.text()
 
 
 def bronze_text(lake: Lake, months: Sequence[str]) -> DataFrame:
@@ -51,9 +56,9 @@ def chunk_text(
     lake: Lake, months: Sequence[str], split_bytes: int = chunks.SPLIT_BYTES
 ) -> DataFrame:
     """Blocks of text from arbitrarily cut chunk files, with the games across the cuts restored."""
-    found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
-    middles = chunks.read_chunk_middles(found, split_bytes)
-    seams = records.cut_blocks(stitching.seams(chunks.read_chunk_edges(found)))
+    runs = chunks.in_runs(chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months)))
+    middles = chunks.read_middles(runs, split_bytes)
+    seams = records.cut_blocks(stitching.seams(chunks.read_edges(runs)))
     return middles.union(seams.to(middles.schema))
 
 

@@ -8,20 +8,46 @@ from pyspark.sql import functions as F
 from chesslake.months import checked_months
 from chesslake.operators.offsets import offset_index
 from chesslake.operators.stitching import stitch
-from chesslake.scratch import workspace
+from chesslake.scratch import materialize, workspace
 from chesslake.sources import chunks
+from chesslake.sources.files import task_count
 from chesslake.sources.lake import Lake
 
 
 def index_chunks(lake: Lake, months: Sequence[str]) -> None:
     """Replace the months' entries in ``lake.offset_index`` by those of their chunk files."""
-    found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
     with workspace(lake.spark):
-        text = stitch(chunks.read_chunks(found), chunks.read_chunk_edges(found))
+        found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
+        total_bytes = found.agg(F.sum("length")).first()[0] or 0
+        found = found.repartition(task_count(lake.spark, total_bytes, chunks.SPLIT_BYTES))
+        text = stitch(chunks.read_chunks(found), chunks.read_edges(chunks.one_by_one(found)))
         lake.offset_index.overwrite(offset_index(text), months)
 
 
+def _with_text(lake: Lake, entries: DataFrame) -> DataFrame:
+    found = chunks.read_records_at(entries, lake.chunk_folder)
+    return found.withColumn("pgn_text", F.col("content").cast("string")).drop("content")
+
+
 def find_games(lake: Lake, wanted: Column | str) -> DataFrame:
     """The index entries that meet a condition, such as one on ``site``, with their ``pgn_text``."""
-    found = chunks.read_records_at(lake.offset_index.read().where(wanted), lake.chunk_folder)
-    return found.withColumn("pgn_text", F.col("content").cast("string")).drop("content")
+    return _with_text(lake, lake.offset_index.read().where(wanted))
+
+
+def answer_requests(lake: Lake, requests: DataFrame) -> DataFrame:
+    """Every indexed record that each ``request_id`` asks for, or one row of nulls if there is none.
+
+    A request names a ``site``, or else a ``file_month`` and a ``record_no``. A record's bytes are
+    fetched once, however many requests ask for it.
+    """
+    by_site = F.concat(F.lit("site "), "site")
+    by_number = F.concat(F.col("record_no").cast("string"), F.lit(" of "), "file_month")
+    asked = requests.select("request_id", F.coalesce(by_site, by_number).alias("key"))
+    entries = lake.offset_index.read().withColumn("key", F.explode(F.array(by_site, by_number)))
+    matched = entries.join(asked.select("key").distinct(), "key").drop("key").distinct()
+    cores = lake.spark.sparkContext.defaultParallelism
+    fetched = materialize(_with_text(lake, matched.repartition(cores, "file_month", "chunk_no")))
+    answers = fetched.withColumn("key", F.explode(F.array(by_site, by_number)))
+    return asked.join(answers, "key", "left").select(
+        "request_id", "file_month", "record_no", "site", "is_whole", "pgn_text"
+    )

@@ -30,11 +30,12 @@ def read_store(lake: Lake) -> DataFrame:
 def upsert_games(lake: Lake, gold_games: DataFrame, batch: Batch | None = None) -> None:
     """Insert or replace the games' documents, except where a later run has written the id."""
     incoming = documents.to_documents(gold_games)
-    lake.store.update(
-        months_of(incoming, "doc_month"),
-        lambda stored: documents.newest_documents(stored.unionByName(incoming)),
-        batch,
-    )
+    in_their_months = F.col("doc_month").isin(months_of(incoming, "doc_month"))
+
+    def same_ids(stored: DataFrame) -> DataFrame:
+        return stored.where(in_their_months).join(incoming, "doc_id", "left_semi")
+
+    lake.store.merge(incoming, same_ids, documents.newest_documents, batch)
 
 
 def publish_months(lake: Lake, months: Sequence[str]) -> None:

@@ -1,9 +1,11 @@
 """Jobs that start from compressed archives."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chesslake.operators import records
-from chesslake.plans import ingest, month_run, publish
+from chesslake.plans import ingest, month_run, publish, storage
 from chesslake.schemas import GAME
 from chesslake.sources.archives import land_archives
 from chesslake.sources.datasets import MONTH_KEYS, PGN_ARCHIVES, SILVER_GAMES, STORE_DOCUMENTS
@@ -61,3 +63,11 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.overwrite(SILVER_GAMES.read(spark, data_dir))
     ingest.backfill(lake)
     return ingest.load_summary(lake)
+
+
+def free_replaced_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every month twice and free the first copies; measure what is left on storage."""
+    lake = _lake_with_archives(spark, data_dir)
+    for _ in range(2):
+        month_run.run_months(lake, lake.raw_months())
+    return storage.free_and_measure(lake, timedelta(0))

@@ -1,6 +1,7 @@
 """Jobs and reports on PGN text that was cut into chunks at arbitrary places."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chesslake.analytics import quality, sessions
 from chesslake.functions.dates import started_at
@@ -9,10 +10,10 @@ from chesslake.months import months_of
 from chesslake.operators import offsets, records
 from chesslake.operators.stitching import stitch
 from chesslake.operators.tuning import spread
-from chesslake.plans import export, ingest
+from chesslake.plans import export, ingest, lookup
 from chesslake.schemas import CURATED_GAME, GAME
 from chesslake.sources.chunks import as_fragments, chunk_file_name, land_chunks
-from chesslake.sources.datasets import PGN_CHUNKS, SILVER_GAMES
+from chesslake.sources.datasets import GAME_REQUESTS, PGN_CHUNKS, SILVER_GAMES
 from chesslake.sources.lake import Lake
 
 
@@ -47,19 +48,39 @@ def curate_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.read().select(CURATED_GAME.names)
 
 
+def _reload(lake: Lake, data_dir: str) -> None:
+    lake.silver.overwrite(SILVER_GAMES.read(lake.spark, data_dir))
+    months = lake.chunk_months()
+    for _ in range(2):
+        ingest.parse_to_silver(lake, ingest.chunk_text(lake, months), months)
+
+
 def rerun_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the chunks' months into an existing lake, and again; count its games per date.
 
     Each load replaces its months wholly and leaves the others alone.
     """
     lake = _lake_with_chunks(spark, data_dir)
-    lake.silver.overwrite(SILVER_GAMES.read(spark, data_dir))
-    months = lake.chunk_months()
-    for _ in range(2):
-        ingest.parse_to_silver(lake, ingest.chunk_text(lake, months), months)
+    _reload(lake, data_dir)
     return quality.date_counts(lake.silver.read()).drop("moves_bytes")
 
 
+def plain_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload months in a lake that keeps a plain copy of silver; read it as any program would."""
+    lake = _lake_with_chunks(spark, data_dir)
+    lake.plain_silver.refresh()
+    _reload(lake, data_dir)
+    games = spark.read.schema(GAME).parquet(lake.plain_silver.root).select(GAME.names)
+    return games.withColumn("utc_date", F.nullif("utc_date", F.lit("")))
+
+
+def lookup_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the chunk files, and fetch the text of each requested game through that index."""
+    lake = _lake_with_chunks(spark, data_dir)
+    lookup.index_chunks(lake, lake.chunk_months())
+    return lookup.answer_requests(lake, GAME_REQUESTS.read(spark, data_dir))
+
+
 def rechunk_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the chunks as even files that split no game; return each file's size and offset."""
     months = months_of(PGN_CHUNKS.read(spark, data_dir))

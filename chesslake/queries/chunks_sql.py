@@ -60,16 +60,42 @@ PARSE_TO_SILVER = f"WITH {_RECORDS} SELECT file_month, {GAME} FROM records WHERE
 
 CURATE_TO_SILVER = f"WITH silver_games AS ({PARSE_TO_SILVER}), {CURATED} SELECT * FROM curated"
 
-RERUN_MONTH = f"""
+PLAIN_MONTH_FOLDERS = f"""
     WITH {_RECORDS}
-    SELECT file_month, nullif(utc_date, '') AS utc_date,
-        count(*) AS games, count(DISTINCT site) AS sites
-    FROM (
-        SELECT file_month, utc_date, site FROM records WHERE is_whole
+    SELECT * REPLACE (nullif(utc_date, '') AS utc_date) FROM (
+        SELECT file_month, {GAME} FROM records WHERE is_whole
         UNION ALL
-        SELECT file_month, utc_date, site FROM silver_games
+        SELECT file_month, {GAME} FROM silver_games
         WHERE file_month NOT IN (SELECT file_month FROM pgn_chunks)
-    ) GROUP BY 1, 2"""
+    )"""
+
+RERUN_MONTH = f"""
+    SELECT file_month, utc_date, count(*) AS games, count(DISTINCT site) AS sites
+    FROM ({PLAIN_MONTH_FOLDERS}) GROUP BY 1, 2"""
+
+LOOKUP_GAMES = f"""
+    WITH {_RECORDS},
+    unaltered AS (
+        SELECT file_month, text_no, record,
+            string_agg(raw || if(line_no < last_no, chr(10), ''), '' ORDER BY line_no) AS raw
+        FROM lines GROUP BY ALL
+    ),
+    indexed AS (
+        SELECT file_month, row_number() OVER in_month AS record_no, site, is_whole,
+            ltrim(raw, chr(13)) || coalesce(split_part(lead(raw) OVER in_text, '[', 1), '')
+                AS pgn_text
+        FROM records JOIN unaltered USING (file_month, text_no, record)
+        WINDOW in_month AS (PARTITION BY file_month ORDER BY record_start),
+            in_text AS (PARTITION BY file_month, text_no ORDER BY record)
+    ),
+    answers AS (
+        SELECT request_id, indexed.* FROM game_requests AS asked JOIN indexed USING (site)
+        UNION ALL
+        SELECT request_id, indexed.*
+        FROM game_requests AS asked JOIN indexed USING (file_month, record_no)
+        WHERE asked.site IS NULL
+    )
+    SELECT * FROM (SELECT request_id FROM game_requests) LEFT JOIN answers USING (request_id)"""
 
 RECHUNK_RECORDS = f"""
     WITH {_RECORDS},

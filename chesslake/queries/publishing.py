@@ -46,6 +46,13 @@ def consolidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.consolidated_keys.read()
 
 
+def export_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the consolidated keys as JSON lines under the application's names; read them back."""
+    lake = _lake_with_keys(spark, data_dir)
+    quiz.consolidate_keys(lake)
+    return export.export_keys(lake)
+
+
 def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the gold games into the store, the latest run winning; return the store."""
     lake = lake_with_store(spark, data_dir)

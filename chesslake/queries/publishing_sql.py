@@ -31,6 +31,13 @@ CONSOLIDATE_KEYS = """
         event_name AS id
     FROM month_keys GROUP BY event_name"""
 
+EXPORT_KEYS = """
+    SELECT event_name AS "Event",
+        list({'Month': file_month, 'Range': {'Min': min_game_id, 'Max': max_game_id}}
+            ORDER BY file_month, min_game_id, max_game_id) AS "GameIDs",
+        event_name AS "ID"
+    FROM month_keys GROUP BY event_name"""
+
 PUBLISH_DOCUMENTS = f"""
     SELECT {_FIELDS} FROM (
         SELECT * REPLACE (elo_range::VARCHAR AS elo_range),

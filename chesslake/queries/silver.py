@@ -81,3 +81,10 @@ def export_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the games as PGN files for chess software; return each game's text."""
     exported = export.export_pgn(Lake.in_scratch(spark), SILVER_GAMES.read(spark, data_dir))
     return exported.select("file_month", "site", "pgn_text")
+
+
+def reimport_pgn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the games and parse the files again, to show what a recipient will get."""
+    lake = Lake.in_scratch(spark)
+    export.export_pgn(lake, SILVER_GAMES.read(spark, data_dir))
+    return export.exported_games(lake)

@@ -85,3 +85,9 @@ EXPORT_PGN = """
         '[Termination "' || termination || '"]',
         '', coalesce(moves, game_result), '', '') AS pgn_text
     FROM silver_games WHERE site IS NOT NULL AND game_result IS NOT NULL"""
+
+REIMPORT_PGN = f"""
+    SELECT file_month, {GAME} FROM (
+        SELECT * REPLACE (if(starts_with(moves, '1.'), moves, NULL) AS moves) FROM silver_games
+        WHERE site IS NOT NULL AND ends_with(coalesce(moves, game_result), game_result)
+    )"""

@@ -13,7 +13,7 @@ from chesslake.queries.publishing import lake_with_store
 from chesslake.queries.silver import latest_versions
 from chesslake.schemas import GAME, SESSION
 from chesslake.sources.archives import land_archives, watch_archives
-from chesslake.sources.chunks import as_fragments
+from chesslake.sources.chunks import land_chunks, read_chunks, watch_chunks
 from chesslake.sources.datasets import GOLD_GAMES, PGN_ARCHIVES, PGN_CHUNKS, SILVER_GAMES
 from chesslake.sources.lake import Lake
 from chesslake.streaming import archives, chunks, games
@@ -61,10 +61,10 @@ def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stitch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse chunks as they land, completing games when their neighbours arrive; return silver."""
     lake = Lake.in_scratch(spark)
+    stream = chunks.stitch_chunks(lake, read_chunks(watch_chunks(spark, lake.chunk_folder)))
     for delivery in waves(PGN_CHUNKS.read(spark, data_dir), "landed_at", CHUNK_DELIVERIES):
-        PGN_CHUNKS.append(delivery, lake.chunk_folder)
-        landed = PGN_CHUNKS.stream(spark, lake.chunk_folder)
-        chunks.stitch_chunks(lake, as_fragments(landed)).catch_up()
+        land_chunks(delivery, lake.chunk_folder)
+        stream.catch_up()
     chunks.finish_chunks(lake)
     return lake.silver.read().select(GAME.names)
 

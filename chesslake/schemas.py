@@ -56,7 +56,12 @@ RATING_COLUMNS = ("white_elo", "black_elo", "white_rating_diff", "black_rating_d
 
 # Raw and bronze.
 ARCHIVE = struct_of(archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, path=TEXT, problem=TEXT)
-ARCHIVE_LEDGER = struct_of(ARCHIVE, status=TEXT, text_bytes=LONG, game_starts=LONG)
+ARCHIVE_LEDGER = struct_of(
+    ARCHIVE, status=TEXT, text_bytes=LONG, game_starts=LONG, text_sha256=TEXT
+)
+EMPTY_FILE = struct_of(
+    file_month=TEXT, stream=TEXT, batch=LONG, path=TEXT, modificationTime=INSTANT, length=LONG
+)
 FRAGMENT = struct_of(
     file_month=TEXT,
     chunk_no=LONG,

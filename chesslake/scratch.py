@@ -3,6 +3,8 @@
 Everything goes below the shared folder that the session names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chesslake.sources.folders import hadoop_path
+from chesslake.sources.folders import passing_folder
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -23,13 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chesslake-"))
+    own_folder = tempfile.mkdtemp(prefix="chesslake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _workspace.get() or shared_folder(spark)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder in shared storage, within the current :func:`workspace` if any."""
-    return f"{_workspace.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -38,14 +46,12 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
     Frames that were built inside the block must have been written or collected by its end.
     """
-    own_folder = new_folder(spark, "workspace")
-    token = _workspace.set(own_folder)
-    try:
-        yield
-    finally:
-        _workspace.reset(token)
-        filesystem, path = hadoop_path(spark, own_folder)
-        filesystem.delete(path, True)
+    with passing_folder(spark, _current_folder(spark), "workspace") as own_folder:
+        token = _workspace.set(own_folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(token)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

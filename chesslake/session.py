@@ -36,6 +36,11 @@ def get_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str, default: int) -> int:
+    """A number that the session can change as ``spark.chesslake.<name>``."""
+    return int(spark.conf.get(f"spark.chesslake.{name}", str(default)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings of the session for the length of the block."""

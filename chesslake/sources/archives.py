@@ -10,14 +10,17 @@ begins.
 """
 
 import codecs
+import collections
+import hashlib
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chesslake.functions.text import extract
 from chesslake.schemas import ARCHIVE, INSTANT, LONG, PIECES, TEXT, struct_of
@@ -27,7 +30,7 @@ from chesslake.sources.blocks import (
     count_record_starts,
     count_records,
     numbered_pieces,
-    record_blocks,
+    text_blocks,
 )
 from chesslake.sources.files import (
     MIB,
@@ -53,7 +56,17 @@ BLOCK = struct_of(
     archive_id=LONG, file_month=TEXT, fetched_at=INSTANT, records_before=LONG, pieces=PIECES
 )
 _SEGMENT = struct_of(ARCHIVE, length=LONG, start=LONG, end=LONG)
-_CHECKED_SEGMENT = struct_of(_SEGMENT, text_bytes=LONG, game_starts=LONG, records=LONG)
+_CHECKED_SEGMENT = struct_of(
+    _SEGMENT,
+    text_bytes=LONG,
+    game_starts=LONG,
+    records=LONG,
+    text_sha256=TEXT,
+    parts=ArrayType(struct_of(path=TEXT, records=LONG)),
+)
+
+# Takes a segment's blocks, and tells the ``path`` and ``records`` of each file made of them.
+Keeper = Callable[[Iterator[bytes]], list[Fields]]
 
 _IDENTITY_IN_NAME = r"/id(-?[0-9]+)_at(-?[0-9]+)_[^/]*\z"
 
@@ -74,20 +87,37 @@ def segment_text(segment: Fields) -> Iterator[bytes]:
         to_skip = max(0, to_skip - len(text))
 
 
-def _check(segment: Fields) -> Iterator[Fields]:
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    totals = {"text_bytes": 0, "game_starts": 0, "records": 0}
+def _checked_blocks(segment: Fields, totals: Fields) -> Iterator[bytes]:
+    """Yield a segment's text in blocks, and fill in its ``totals`` once all has proved sound."""
+    decoder, digest = codecs.getincrementaldecoder("utf-8")(), hashlib.sha256()
+    is_whole_archive = segment["end"] - segment["start"] == segment["length"]
+    text_bytes = game_starts = records = 0
+    for block in text_blocks(segment_text(segment)):
+        decoder.decode(block)
+        starts = count_record_starts(block)
+        text_bytes += len(block)
+        game_starts += starts
+        records += count_records(block) if b"\r" in block else starts
+        if is_whole_archive:
+            digest.update(block)
+        yield block
+    decoder.decode(b"", final=True)
+    totals |= {"text_bytes": text_bytes, "game_starts": game_starts, "records": records}
+    totals["text_sha256"] = digest.hexdigest() if is_whole_archive else None
+
+
+def _discard(blocks: Iterator[bytes]) -> list[Fields]:
+    collections.deque(blocks, maxlen=0)
+    return []
+
+
+def _check(segment: Fields, keep: Keeper) -> Iterator[Fields]:
+    totals: Fields = {}
     # An I/O error says nothing about the archive: it fails the task, which Spark then retries.
     try:
-        for block in record_blocks(segment_text(segment)):
-            decoder.decode(block)
-            starts = count_record_starts(block)
-            totals["text_bytes"] += len(block)
-            totals["game_starts"] += starts
-            totals["records"] += count_records(block) if b"\r" in block else starts
-        decoder.decode(b"", final=True)
+        totals["parts"] = keep(_checked_blocks(segment, totals))
     except (zstandard.ZstdError, UnicodeDecodeError) as error:
-        totals = {"problem": str(error)}
+        totals["problem"] = str(error)
     yield totals
 
 
@@ -156,6 +186,7 @@ class CheckedArchives:
         return self.segments.groupBy("archive_id", "file_month", "fetched_at", "path").agg(
             F.min("problem").alias("problem"),
             F.when(is_sound, OK).otherwise(DAMAGED).alias("status"),
+            F.min("text_sha256").alias("text_sha256"),
             *(F.when(is_sound, F.sum(name)).alias(name) for name in ("text_bytes", "game_starts")),
         )
 
@@ -190,8 +221,13 @@ class CheckedArchives:
         return usual.union(long.hint("rebalance", "archive_id", "records_before"))
 
 
-def check_archives(archives: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> CheckedArchives:
-    """Read identified archives through, to tell the sound from the damaged ones."""
+def check_archives(
+    archives: DataFrame, segment_bytes: int = SEGMENT_BYTES, keep: Keeper = _discard
+) -> CheckedArchives:
+    """Read identified archives through, to tell the sound from the damaged ones.
+
+    ``keep`` may save the text on the way; its files become the ``parts`` of each segment.
+    """
     total_bytes, largest = archives.agg(F.sum("length"), F.max("length")).first()
     tasks = task_count(archives.sparkSession, total_bytes or 0, _COMPRESSED_BYTES_PER_TASK)
     any_large = (largest or 0) > segment_bytes
@@ -199,5 +235,5 @@ def check_archives(archives: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> C
         segments = map_files(archives, partial(_segments, segment_bytes=segment_bytes), _SEGMENT)
     else:
         segments = archives.withColumns({"start": F.lit(0), "end": F.col("length")})
-    checked = map_files(segments.repartition(tasks), _check, _CHECKED_SEGMENT)
+    checked = map_files(segments.repartition(tasks), partial(_check, keep=keep), _CHECKED_SEGMENT)
     return CheckedArchives(materialize(checked), tasks, segment_bytes, any_large)

@@ -1,8 +1,10 @@
 """Regroup a stream of PGN bytes into blocks of whole records, small enough to be rows."""
 
+import itertools
+import re
 from collections.abc import Iterable, Iterator
 
-from chesslake.functions.pgn import MAX_RECORD_BYTES, RECORD_BOUNDARY, RECORD_START
+from chesslake.functions.pgn import MAX_RECORD_BYTES, RECORD_BOUNDARY, RECORD_START, TOO_LARGE
 from chesslake.sources.files import Fields
 
 # Small enough for a block to stay in the processor's cache.
@@ -10,12 +12,33 @@ BLOCK_BYTES = 64 * 1024
 
 BOUNDARY = RECORD_BOUNDARY.encode()
 _START = RECORD_START.encode()
+# After the last line feed or else, once the line is long enough to be known not to start a record,
+# before a character that cannot start one either.
+_STRAY_CUT = re.compile(rb".*\n|(?:\r*+.){%d}.*(?=[^\[\r\x80-\xbf])" % len(_START), re.DOTALL)
 
 
 def _next_cut(held: bytearray, start: int) -> int:
     """Where the first record after ``start`` begins, or 0 if more bytes must be awaited."""
     cut = held.find(BOUNDARY, start) + 1
-    return MAX_RECORD_BYTES if not cut and len(held) > MAX_RECORD_BYTES else cut
+    if not cut and len(held) > MAX_RECORD_BYTES:
+        raise ValueError(TOO_LARGE)
+    return cut
+
+
+def text_blocks(text: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """:func:`record_blocks` for a text that continues no record.
+
+    What precedes its first record may have any length, and is cut into blocks too.
+    """
+    held, text = b"", iter(text)
+    for more in text:
+        held += more
+        if count_records(held):
+            break
+        if len(held) >= block_bytes and (place := _STRAY_CUT.match(held)):
+            yield held[: place.end()]
+            held = held[place.end() :]
+    yield from record_blocks(itertools.chain([held], text), block_bytes)
 
 
 def record_blocks(text: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
@@ -65,6 +88,6 @@ def block_pieces(block: bytes) -> list[bytes]:
 
 def numbered_pieces(text: Iterable[bytes], records_before: int) -> Iterator[Fields]:
     """Yield the ``pieces`` of each block of a text, with the number of ``records_before`` it."""
-    for pieces in map(block_pieces, record_blocks(text)):
+    for pieces in map(block_pieces, text_blocks(text)):
         yield {"records_before": records_before, "pieces": pieces}
         records_before += len(pieces) - 1

@@ -6,6 +6,7 @@ names, an archive's files give its content back byte for byte.
 
 import hashlib
 import itertools
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -16,51 +17,70 @@ from chesslake.functions.text import extract
 from chesslake.schemas import LONG, TEXT, struct_of
 from chesslake.sources.archives import (
     BLOCK,
+    SEGMENT_BYTES,
     CheckedArchives,
+    check_archives,
     identify,
     identity_prefix,
-    segment_text,
 )
-from chesslake.sources.blocks import BLOCK_BYTES, count_records, numbered_pieces, record_blocks
+from chesslake.sources.blocks import count_records, numbered_pieces
 from chesslake.sources.files import (
     MIB,
     Fields,
     for_each_file,
     list_files,
     map_files,
+    move_file,
     new_file,
     read_bytes,
 )
+from chesslake.sources.folders import passing_folder
 
 SUFFIX = ".pgn"
 FILE_BYTES = 64 * MIB
 
 
-def _write_parts(segment: Fields, file_bytes: int) -> None:
-    blocks = record_blocks(segment_text(segment), min(BLOCK_BYTES, file_bytes))
-    records_before = segment["records_before"]
-    for part_no, first_block in enumerate(blocks):
-        place = f"part{segment['start']:015d}-{part_no:07d}_after{records_before}"
-        with new_file(f"{segment['stem']}{place}{SUFFIX}") as part:
+def _stage_parts(blocks: Iterator[bytes], staging: str, file_bytes: int) -> list[Fields]:
+    parts = []
+    for first_block in blocks:
+        parts.append(part := {"path": f"{staging}/{uuid.uuid4().hex}", "records": 0})
+        with new_file(part["path"]) as file:
             for block in itertools.chain([first_block], blocks):
-                part.write(block)
-                records_before += count_records(block)
-                if part.tell() >= file_bytes:
+                file.write(block)
+                part["records"] += count_records(block)
+                if file.tell() >= file_bytes:
                     break
+    return parts
 
 
-def write_bronze(checked: CheckedArchives, folder: str, file_bytes: int = FILE_BYTES) -> None:
-    """Decompress the sound archives into ``folder``, one subfolder per month.
-
-    A file ends with its segment, or with the first block that takes it to ``file_bytes``. Its name
-    tells the archive, the place in it and how many of the archive's records lie in earlier files.
+def _name_parts(segment: Fields) -> None:
+    records_before = segment["records_before"]
+    for part_no, part in enumerate(segment["parts"]):
+        place = f"part{segment['start']:015d}-{part_no:07d}_after{records_before}"
+        move_file(part["path"], f"{segment['stem']}{place}{SUFFIX}")
+        records_before += part["records"]
+
+
+def write_bronze(
+    archives: DataFrame,
+    folder: str,
+    file_bytes: int = FILE_BYTES,
+    segment_bytes: int = SEGMENT_BYTES,
+) -> CheckedArchives:
+    """Decompress identified archives into ``folder``, one subfolder per month.
+
+    Each is inflated once, and checked while its text is staged; only the files of sound archives
+    are then moved into place. A file ends with its segment, or with the first block that takes it
+    to ``file_bytes``. Its name tells the archive, the place in it and how many of the archive's
+    records lie in earlier files.
     """
     month_folder = F.concat(F.lit(f"{folder}/file_month="), "file_month")
     stem = F.concat_ws("/", month_folder, identity_prefix())
-    for_each_file(
-        checked.sound_segments().withColumn("stem", stem),
-        partial(_write_parts, file_bytes=file_bytes),
-    )
+    with passing_folder(archives.sparkSession, folder, "_unchecked") as staging:
+        stage = partial(_stage_parts, staging=staging, file_bytes=file_bytes)
+        checked = check_archives(archives, segment_bytes, stage)
+        for_each_file(checked.sound_segments().withColumn("stem", stem), _name_parts)
+    return checked
 
 
 def _read_blocks(part: Fields) -> Iterator[Fields]:
@@ -82,14 +102,16 @@ def _checksum(archive: Fields) -> Iterator[Fields]:
     yield {"text_sha256": digest.hexdigest()}
 
 
-def checksums(spark: SparkSession, month_folders: Iterable[str]) -> DataFrame:
-    """The SHA-256 of each archive's text as bronze holds it, to compare with a published one.
+def checksums(wanted: DataFrame, month_folders: Iterable[str]) -> DataFrame:
+    """The SHA-256 of the bronze text of each wanted ``archive_id``.
 
     That hash cannot be computed in parts, so one task reads all of an archive's files. The month
     runs do not wait for it.
     """
+    spark = wanted.sparkSession
     archives = (
         identify(list_files(spark, month_folders, SUFFIX))
+        .join(wanted, "archive_id", "left_semi")
         .repartition(spark.sparkContext.defaultParallelism, "archive_id")
         .groupBy("archive_id")
         .agg(F.sort_array(F.collect_list("path")).alias("paths"))

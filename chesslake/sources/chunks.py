@@ -3,22 +3,27 @@
 The readers give *fragments*, which :mod:`chesslake.operators.stitching` joins across the cuts.
 """
 
+import bisect
 import itertools
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chesslake.functions.pgn import START_AMONG_RETURNS
 from chesslake.functions.text import extract
 from chesslake.schemas import BYTES, FRAGMENT, LONG, PIECES, TEXT, struct_of
+from chesslake.scratch import materialize
 from chesslake.sources.blocks import BOUNDARY, before_next_record, block_pieces, record_blocks
 from chesslake.sources.files import (
     MIB,
     Fields,
-    list_files,
+    list_many_files,
     map_files,
     read_bytes,
+    task_count,
     watch_files,
     write_files,
 )
@@ -28,7 +33,11 @@ SUFFIX = ".pgn"
 SPLIT_BYTES = 32 * MIB
 
 _FILE_NAME = f"chunk_%04d{SUFFIX}"
-_EDGE_BYTES = 64 * 1024
+_BOUNDARY_AMONG_RETURNS = re.compile(f"\n{START_AMONG_RETURNS}".encode())
+_EDGE_BYTES = 16 * 1024
+_BYTES_PER_TASK = 128 * MIB
+# Only the files at the two ends of a run are opened more than once.
+_FILES_PER_RUN = 256
 
 
 def chunk_file_name() -> Column:
@@ -43,7 +52,8 @@ def land_chunks(chunks: DataFrame, folder: str) -> None:
     write_files(chunks.select(path.alias("path"), content.alias("content")))
 
 
-def _identify(listing: DataFrame) -> DataFrame:
+def identify(listing: DataFrame) -> DataFrame:
+    """Give listed files their ``file_month`` and ``chunk_no``."""
     chunk_no = extract("path", r"/chunk_([0-9]+)\.pgn\z").cast("long")
     misnamed = F.raise_error(F.concat(F.lit("not the name of a chunk file: "), "path"))
     return listing.select(
@@ -56,78 +66,129 @@ def _identify(listing: DataFrame) -> DataFrame:
 
 def find_chunks(spark: SparkSession, folder: str, months: Sequence[str]) -> DataFrame:
     """The chunk files of some months; a month that ``folder`` lacks is an error."""
-    return _identify(list_files(spark, month_locations(spark, folder, months), SUFFIX))
+    return identify(list_many_files(spark, month_locations(spark, folder, months), SUFFIX))
 
 
 def watch_chunks(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the chunk files that arrive in ``folder``."""
-    return _identify(watch_files(spark, folder, SUFFIX, files_per_batch))
+    return identify(watch_files(spark, folder, SUFFIX, files_per_batch))
+
+
+def in_runs(chunk_files: DataFrame) -> DataFrame:
+    """Gather consecutive files into *runs*, each of which is read as if it were one file."""
+    stretch = F.expr(f"chunk_no DIV {_FILES_PER_RUN}")
+    place = F.row_number().over(Window.partitionBy("file_month", "stretch").orderBy("chunk_no"))
+    files = F.sort_array(F.collect_list(F.struct("chunk_no", "path", "length")))
+    return materialize(
+        chunk_files.withColumn("stretch", stretch)
+        .withColumn("run", F.col("chunk_no") - place)
+        .groupBy("file_month", "stretch", "run")
+        .agg(files.alias("files"), F.sum("length").alias("length"))
+        .selectExpr(
+            "file_month",
+            "files[0].chunk_no AS chunk_no",
+            "files[0].path AS path",
+            "length",
+            "files.path AS paths",
+            "files.length AS chunk_bytes",
+        )
+    )
+
+
+def one_by_one(chunk_files: DataFrame) -> DataFrame:
+    """Make each file a run of its own."""
+    return chunk_files.withColumns({"paths": F.array("path"), "chunk_bytes": F.array("length")})
+
 
+def _read_run(run: Fields, start: int, end: int, size: int = 4 * MIB) -> Iterator[bytes]:
+    """Yield a run's bytes between two offsets. Files outside them, or empty, are not opened."""
+    for path, length in zip(run["paths"], run["chunk_bytes"]):
+        if max(start, 0) < min(end, length):
+            yield from read_bytes(path, size, max(start, 0), min(end, length))
+        start, end = start - length, end - length
 
-def _fragment(chunk: Fields, offset: int, content: bytes) -> Fields:
+
+def _fragment(run: Fields, offset: int, content: bytes) -> Fields:
     return {
         "byte_offset": offset,
-        "chunk_bytes": [chunk["length"]],
         "content": content,
         "starts_clean": offset > 0,
-        "ends_clean": offset + len(content) < chunk["length"],
+        "ends_clean": offset + len(content) < run["length"],
     }
 
 
-def _read_fragments(chunk: Fields) -> Iterator[Fields]:
+def _read_fragments(run: Fields) -> Iterator[Fields]:
     offset = 0
-    for block in record_blocks(read_bytes(chunk["path"])):
-        yield _fragment(chunk, offset, block)
+    for block in record_blocks(_read_run(run, 0, run["length"])):
+        yield _fragment(run, offset, block)
         offset += len(block)
 
 
-def _read_edges(chunk: Fields) -> Iterator[Fields]:
-    if chunk["length"] > 2 * _EDGE_BYTES:
-        first = next(read_bytes(chunk["path"], _EDGE_BYTES))
-        last = next(read_bytes(chunk["path"], _EDGE_BYTES, chunk["length"] - _EDGE_BYTES))
-        if BOUNDARY in first and BOUNDARY in last:
-            tail = last[last.rindex(BOUNDARY) + 1 :]
-            yield _fragment(chunk, 0, first[: first.index(BOUNDARY) + 1])
-            yield _fragment(chunk, chunk["length"] - len(tail), tail)
-            return
-    yield from _read_fragments(chunk)
+def _next_record_start(run: Fields, offset: int) -> int:
+    """Where the first record after an offset begins; the run's length if there is none."""
+    before = before_next_record(_read_run(run, offset, run["length"], _EDGE_BYTES))
+    return min(offset + sum(map(len, before)), run["length"])
+
 
+def _last_record_start(run: Fields) -> int:
+    """Where the last record that follows a line feed begins; the run's length if there is none."""
+    for end in range(run["length"], 0, -_EDGE_BYTES):
+        start = max(0, end - _EDGE_BYTES)
+        if cut := b"".join(_read_run(run, start, end + len(BOUNDARY))).rfind(BOUNDARY) + 1:
+            return start + cut
+    return run["length"]
 
-def _next_record_start(chunk: Fields, offset: int) -> int:
-    """Where the first record after an offset begins; the file's length if there is none."""
-    before = before_next_record(read_bytes(chunk["path"], _EDGE_BYTES, offset))
-    return min(offset + sum(map(len, before)), chunk["length"])
+
+def _read_edges(run: Fields) -> Iterator[Fields]:
+    (head,) = record_blocks(before_next_record(_read_run(run, 0, run["length"], _EDGE_BYTES)))
+    yield _fragment(run, 0, head)
+    if len(head) < run["length"]:
+        offset = _last_record_start(run)
+        (tail,) = record_blocks(_read_run(run, offset, run["length"]))
+        starts = [0, *itertools.accumulate(run["chunk_bytes"])]
+        files_before = bisect.bisect_left(starts, offset) - 1
+        yield _fragment(run, offset, tail) | {
+            "chunk_no": run["chunk_no"] + files_before,
+            "byte_offset": offset - starts[files_before],
+            "chunk_bytes": run["chunk_bytes"][files_before:],
+        }
 
 
 def _read_middle(split: Fields) -> Iterator[Fields]:
     offset, end = (_next_record_start(split, split[border]) for border in ("start", "end"))
-    for block in record_blocks(read_bytes(split["path"], start=offset, end=end)):
-        offset += len(block)
-        # A file's last record may go on in the next file, so it belongs to the edges.
-        whole = block[: block.rfind(BOUNDARY) + 1] if offset == split["length"] else block
-        yield {"pieces": block_pieces(whole)}
+    file_ends = list(itertools.accumulate(split["chunk_bytes"]))
+    for block in record_blocks(_read_run(split, offset, end)):
+        # A run's last record may go on in the next run, so it belongs to the edges.
+        if offset + len(block) == split["length"]:
+            block = block[: block.rfind(BOUNDARY) + 1]
+        while block:
+            file = bisect.bisect_right(file_ends, offset)
+            cut = block.find(BOUNDARY, file_ends[file] - offset - 1) + 1 or len(block)
+            yield {"chunk_no": split["chunk_no"] + file, "pieces": block_pieces(block[:cut])}
+            block, offset = block[cut:], offset + cut
 
 
 def read_chunks(chunk_files: DataFrame) -> DataFrame:
     """All the text of chunk files, however large, as fragments of a few dozen games."""
-    return map_files(chunk_files, _read_fragments, FRAGMENT)
+    return map_files(one_by_one(chunk_files), _read_fragments, FRAGMENT)
 
 
-def read_chunk_edges(chunk_files: DataFrame) -> DataFrame:
-    """Like :func:`read_chunks`, but free to skip the whole records in the middle of a file."""
-    return map_files(chunk_files, _read_edges, FRAGMENT)
+def read_edges(runs: DataFrame) -> DataFrame:
+    """As fragments, the text before each run's first record boundary and after its last."""
+    return map_files(runs, _read_edges, FRAGMENT)
 
 
-def read_chunk_middles(chunk_files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The text between each file's first and last record boundary, in blocks of whole records.
+def read_middles(runs: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The rest of the runs, in blocks of whole records that begin in the same ``chunk_no``.
 
-    What a file has beyond ``split_bytes`` is dealt out to other tasks in splits of that size.
+    A long run is dealt out to several tasks, in splits of ``split_bytes``.
     """
     starts = F.explode(F.sequence(F.lit(0), F.col("length"), F.lit(split_bytes)))
-    splits = chunk_files.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
-    cores = chunk_files.sparkSession.sparkContext.defaultParallelism
-    dealt = splits.where("start = 0").union(splits.where("start > 0").repartition(cores))
-    return map_files(dealt, _read_middle, struct_of(file_month=TEXT, chunk_no=LONG, pieces=PIECES))
+    splits = runs.withColumn("start", starts).withColumn("end", F.col("start") + split_bytes)
+    total_bytes = runs.agg(F.sum("length")).first()[0] or 0
+    tasks = task_count(runs.sparkSession, total_bytes, _BYTES_PER_TASK)
+    blocks = struct_of(file_month=TEXT, chunk_no=LONG, pieces=PIECES)
+    return map_files(splits.repartition(tasks), _read_middle, blocks)
 
 
 def _text_from(place: Fields) -> Iterator[bytes]:
@@ -141,7 +202,10 @@ def _text_from(place: Fields) -> Iterator[bytes]:
 
 
 def _read_record(place: Fields) -> Iterator[Fields]:
-    yield {"content": b"".join(before_next_record(_text_from(place)))}
+    text = b"".join(before_next_record(_text_from(place)))
+    if next_record := _BOUNDARY_AMONG_RETURNS.search(text):
+        text = text[: text.index(b"[", next_record.start())]
+    yield {"content": text}
 
 
 def read_records_at(places: DataFrame, folder: str) -> DataFrame:

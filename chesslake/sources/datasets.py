@@ -48,6 +48,9 @@ SILVER_GAMES = Dataset("silver_games", schemas.LOADED_GAME)
 GOLD_GAMES = Dataset("gold_games", schemas.GOLD_GAME)
 STORE_DOCUMENTS = Dataset("store_documents", schemas.DOCUMENT)
 MONTH_KEYS = Dataset("month_keys", schemas.KEY_RANGE)
+GAME_REQUESTS = Dataset(
+    "game_requests", struct_of(request_id=LONG, site=TEXT, file_month=TEXT, record_no=LONG)
+)
 
 DATASETS = (
     PGN_ARCHIVES,
@@ -57,4 +60,5 @@ DATASETS = (
     GOLD_GAMES,
     STORE_DOCUMENTS,
     MONTH_KEYS,
+    GAME_REQUESTS,
 )

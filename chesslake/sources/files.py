@@ -11,6 +11,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 from urllib.parse import quote
 
@@ -21,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chesslake.schemas import BYTES, INSTANT, INT, LONG, TEXT, struct_of
+from chesslake.scratch import materialize
+from chesslake.session import setting
 from chesslake.sources.folders import make_folder
 
 MIB = 1 << 20
@@ -74,10 +77,19 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     filesystem.move(hidden, path)
 
 
+def move_file(source: str, target: str) -> None:
+    """Give a file its new name, unless an earlier attempt of the task has done so."""
+    (filesystem, old), (_, new) = _resolve(source), _resolve(target)
+    if not filesystem.get_file_info(new).is_file:
+        filesystem.create_dir(new.rpartition("/")[0])
+        filesystem.move(old, new)
+
+
 def task_count(spark: SparkSession, total_bytes: int, bytes_per_task: int) -> int:
     """How many tasks should share files of this size: the same number for every core."""
     cores = spark.sparkContext.defaultParallelism
-    return cores * min(math.ceil(total_bytes / bytes_per_task / cores) or 1, _MAX_TASKS_PER_CORE)
+    wanted = math.ceil(total_bytes / bytes_per_task / cores) or 1
+    return cores * min(wanted, setting(spark, "maxTasksPerCore", _MAX_TASKS_PER_CORE))
 
 
 def _deal(sizes: Iterable[int], tasks: int) -> Iterator[int]:
@@ -89,23 +101,33 @@ def _deal(sizes: Iterable[int], tasks: int) -> Iterator[int]:
         yield task
 
 
+def _files_at(location: str, suffix: str) -> Iterator[tuple[str, datetime, int]]:
+    filesystem, path = _resolve(location)
+    found = [filesystem.get_file_info(path)]
+    if found[0].type == pyarrow.fs.FileType.Directory:
+        found = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+    for info in found:
+        if info.is_file and info.base_name.endswith(suffix):
+            yield location + info.path.removeprefix(path), info.mtime, info.size
+
+
+def list_many_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> DataFrame:
+    """Like :func:`list_files`, for small files by the million: tasks list them into a table."""
+
+    def entries(row: Fields) -> Iterator[Fields]:
+        return (dict(zip(_LISTING.names, file)) for file in _files_at(row["location"], suffix))
+
+    places = spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
+    return materialize(map_files(places, entries, _LISTING))
+
+
 def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> DataFrame:
     """List the files at or below ``locations``, dealt out to tasks by size.
 
     Spark's file sources skip empty files. Here those matter: an empty archive is a failed
     download, and an empty chunk still links its neighbours.
     """
-    files = []
-    for location in locations:
-        filesystem, path = _resolve(location)
-        found = [filesystem.get_file_info(path)]
-        if found[0].type == pyarrow.fs.FileType.Directory:
-            found = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-        files += [
-            (location + info.path.removeprefix(path), info.mtime, info.size)
-            for info in found
-            if info.is_file and info.base_name.endswith(suffix)
-        ]
+    files = [file for location in locations for file in _files_at(location, suffix)]
     files.sort(key=lambda file: (-file[2], file[0]))
 
     sizes = [size for _, _, size in files]
@@ -143,10 +165,18 @@ def map_files(
     """
     arrow_schema = to_arrow_schema(schema)
 
+    def results(file: Fields) -> Iterator[Fields]:
+        try:
+            yield from process(file)
+        except Exception as error:
+            if "path" in file:
+                error.add_note(f"while working on {file['path']}")
+            raise
+
     def run(batches):
         rows, held_bytes = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for result in process(file):
+            for result in results(file):
                 rows.append(file | result)
                 held_bytes += sum(map(len, result.get("pieces") or [result.get("content", b"")]))
                 if held_bytes >= _BYTES_PER_ARROW_BATCH:

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -36,6 +37,31 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken."""
+    filesystem, path = hadoop_path(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    filesystem, path = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Name a new folder for the length of the block, and then remove it."""
+    own_folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    try:
+        yield own_folder
+    finally:
+        filesystem, path = hadoop_path(spark, own_folder)
+        filesystem.delete(path, True)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is absent."""
     filesystem, path = hadoop_path(spark, folder)

@@ -1,6 +1,8 @@
 """The layout of a lake: which tables exist and where they lie."""
 
 import re
+from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 from chesslake import schemas, scratch
 from chesslake.schemas import ARCHIVE_ORIGIN, INSTANT, LONG, TEXT, struct_of
 from chesslake.sources.folders import locations_by_month, qualified
+from chesslake.sources.plain import PlainCopy
 from chesslake.sources.tables import Table
 from chesslake.sources.versions import VersionedFolder
 
@@ -31,6 +34,7 @@ class Lake:
         self.archive_ledger = table("bronze/archives", schemas.ARCHIVE_LEDGER)
         self.rechunked = self.folder("bronze/rechunked")
         self.offset_index = table("bronze/offset_index", schemas.OFFSET_INDEX)
+        self.empty_files = table("bronze/empty_files", schemas.EMPTY_FILE)
         self.unfinished_text = table("bronze/unfinished", schemas.FRAGMENT)
 
         self.damaged_archives = table("quarantine/archives", schemas.ARCHIVE)
@@ -44,6 +48,7 @@ class Lake:
         self.curated = table(
             "silver/curated", struct_of(ARCHIVE_ORIGIN, schemas.CURATED_GAME), _BY_DATE, **parsed
         )
+        self.plain_silver = PlainCopy(self.silver, f"{self.root}/silver/plain_games")
         self.trimmed = table("silver/trimmed", schemas.TRIMMED_GAME, _BY_DATE)
         self.latest_games = table(
             "silver/latest_games", struct_of(schemas.LOADED_GAME, copies=LONG), _BY_DATE
@@ -100,6 +105,14 @@ class Lake:
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def free_replaced(self, older_than: timedelta) -> Counter[str]:
+        """Delete what this object wrote and replaced at least so long ago; bytes freed per month.
+
+        Nothing else is touched: no current or unfinished load, no delivered file and nothing that
+        another run wrote.
+        """
+        return sum((part.free_replaced(older_than) for part in self.contents().values()), Counter())
+
     def raw_months(self) -> list[str]:
         """The months for which archives have been delivered."""
         return sorted(locations_by_month(self.spark, self.raw_folder))

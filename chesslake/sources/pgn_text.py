@@ -1,23 +1,36 @@
 """Ordinary PGN files, read and written by Spark's own text source."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chesslake.functions.pgn import RECORD_BOUNDARY, RECORD_START, without_carriage_returns
 
 
+def _opens_its_split(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    previous = None
+    for batch in filter(len, splits):
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+        previous = values[-1]
+
+
 def read_pgn(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row of ``path`` and ``text`` per record of the files at or below ``paths``.
 
     The start of a record serves as the line separator, so a file of any size is read in parallel
     splits with no shuffle; compressed files are decoded by their extension. This is the fastest
-    reader for files that are known to be intact. Text that does not start with a proper ``Event``
-    tag is passed on as it is, and the parser rejects it as stray text.
+    reader for files that are known to be intact.
+
+    Every row but a file's first has lost the separator, and Spark does not tell which that is. So
+    one number per row, never the text, passes through Python to find where a split begins.
     """
     rows = spark.read.text(list(paths), lineSep=RECORD_BOUNDARY, recursiveFileLookup=True)
-    value = F.col("value")
-    consumed = F.when(value.startswith('"'), RECORD_START).otherwise("")
-    text = F.concat(consumed, without_carriage_returns(value), F.lit("\n"))
-    return rows.select(F.col("_metadata.file_path").alias("path"), text.alias("text"))
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    opens = F.arrow_udf(_opens_its_split, "boolean").asNondeterministic()(F.xxhash64(path, start))
+    consumed = F.when(opens & (start == 0), "").otherwise(RECORD_START)
+    text = F.concat(consumed, without_carriage_returns(F.col("value")), F.lit("\n"))
+    return rows.select(path.alias("path"), text.alias("text"))

@@ -1,16 +1,17 @@
 """Partitioned tables with a declared schema, replaced month by month."""
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from chesslake.functions.text import matches
-from chesslake.schemas import REJECTED, TEXT, struct_of
+from chesslake.schemas import LONG, REJECTED, TEXT, struct_of
+from chesslake.scratch import materialize, workspace
 from chesslake.session import frugal_listing, parallel_folders
-from chesslake.sources.folders import exists
+from chesslake.sources.folders import exists, move, names_in, passing_folder
 from chesslake.sources.versions import LOAD, SET_ASIDE, Batch, VersionedFolder
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -19,6 +20,10 @@ type Transform = Callable[[DataFrame], DataFrame]
 # null and fails on long names, so other values share the null folder and are kept in the files.
 _FOLDER_NAME = "[A-Za-z0-9?.-]{1,64}"
 
+_PLACE = ["_file", "_row"]
+# The places of this many rows take some 40 MB.
+_MAX_BROADCAST_MATCHES = 200_000
+
 _PARQUET_OPTIONS = {
     # Movetext takes half the space that it does with Snappy, and no more time.
     "compression": "zstd",
@@ -85,7 +90,8 @@ class Table(VersionedFolder):
             with self.new_load(months, batch=batch) as folder:
                 self._write(rows, folder)
                 if self._has_rejects(rows):
-                    self._quarantine.overwrite(self._rejects_in(folder), months, batch)
+                    with self._rejects_in(folder) as rejects:
+                        self._quarantine.overwrite(rejects, months, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` to their months."""
@@ -94,7 +100,8 @@ class Table(VersionedFolder):
             with self.new_load(keep=stored, batch=batch, based_on=version) as folder:
                 self._write(rows, folder)
                 if self._has_rejects(rows):
-                    self._quarantine.append(self._rejects_in(folder), batch)
+                    with self._rejects_in(folder) as rejects:
+                        self._quarantine.append(rejects, batch)
 
     def update(
         self, months: Sequence[str] | None, change: Transform, batch: Batch | None = None
@@ -108,22 +115,36 @@ class Table(VersionedFolder):
     def merge(
         self, rows: DataFrame, affected: Transform, combine: Transform, batch: Batch | None = None
     ) -> None:
-        """Add ``rows``, and ``combine`` them with the stored rows that ``affected`` picks out.
+        """Replace the stored rows that ``affected`` picks by their ``combine`` with ``rows``.
 
-        Only the months of the loads that hold such rows are rewritten, so a batch that affects
-        nothing is simply appended. ``combine`` must pass the other rows of these loads through.
+        The outcome becomes a load of its own. Where a load loses rows, the rest of that month of it
+        is copied without being sorted or combined, and stays a load of its own too. So loads only
+        shrink, and a batch that affects nothing is simply appended.
         """
         if self.has_taken(batch):
             return
         version, stored = self.version(), self.locations()
-        new_places = rows.select(F.lit(None).cast(TEXT), self.month_column)
-        places = affected(self._scan(stored)).select(LOAD, self.month_column).union(new_places)
-        places = places.distinct().collect()
-        touched = [self._location(load, month) for load, month in places if load]
-        months, untouched = {month for _, month in places}, set(stored) - set(touched)
-        both = self._scan(touched).drop(LOAD).union(self._conform(rows))
-        with self.new_load(months, keep=untouched, batch=batch, based_on=version) as folder:
-            self._write(combine(both), folder)
+        with workspace(self.spark), passing_folder(self.spark, self.root, "_merging") as staging:
+            matched = affected(self._scan(stored, placed=True))
+            matched = materialize(matched.select(LOAD, self.month_column, *_PLACE))
+            places = matched.groupBy(LOAD, self.month_column).count().collect()
+            touched = [self._location(load, month) for load, month, _ in places]
+            if sum(count for *_, count in places) <= _MAX_BROADCAST_MATCHES:
+                matched = F.broadcast(matched)
+
+            successors = {load: self._name_load() for load in {"", *(load for load, *_ in places)}}
+            earlier = self._scan(touched, placed=True)
+            replaced = earlier.join(matched, _PLACE, "left_semi").select(self.schema.names)
+            outcome = self._conform(combine(replaced.union(self._conform(rows))))
+            rest = earlier.join(matched, _PLACE, "left_anti").select(*self.schema.names, LOAD)
+            both = rest.union(outcome.withColumn(LOAD, F.lit(""))).replace(successors, subset=LOAD)
+            self._save(both, staging, LOAD)
+
+            for name in names_in(self.spark, staging):
+                move(self.spark, f"{staging}/{name}", f"{self.root}/{name}")
+        loads = sorted(successors.values())
+        months = {month for _, month, _ in places}.union(*map(self._months_in, loads))
+        self._publish_loads(loads, months, set(stored) - set(touched), batch, version)
 
     def upsert(
         self, rows: DataFrame, key: str, choose: Transform, batch: Batch | None = None
@@ -140,13 +161,19 @@ class Table(VersionedFolder):
             self.update(months, lambda rows: rows.hint("rebalance", *by_month))
         return sorted(months)
 
-    def _scan(self, locations: list[str]) -> DataFrame:
+    def _scan(self, locations: list[str], placed: bool = False) -> DataFrame:
+        """The rows with their load and, if ``placed``, their file and their number in it."""
         schema = struct_of(self.schema, **{LOAD: TEXT})
+        stored = struct_of(schema, **{_verbatim(column): TEXT for column in self._free_text})
+        if placed:
+            schema = struct_of(schema, **dict(zip(_PLACE, (TEXT, LONG))))
         if not locations:
             return empty_frame(self.spark, schema)
-        stored = struct_of(schema, **{_verbatim(column): TEXT for column in self._free_text})
         with frugal_listing(self.spark):
             rows = self.spark.read.load(locations, self._file_format, stored, basePath=self.root)
+        if placed:
+            file = F.substring_index("_metadata.file_path", f"/{LOAD}=", -1)
+            rows = rows.withColumns(dict(zip(_PLACE, (file, F.col("_metadata.row_index")))))
         for column in self._free_text:
             # Two scans instead of a coalesce, so that a filter on the column still skips folders.
             in_files = rows.where(F.isnull(column)).withColumn(column, F.col(_verbatim(column)))
@@ -170,21 +197,28 @@ class Table(VersionedFolder):
         folders[self.month_column] = F.when(is_kept, F.col(self.month_column)).otherwise(SET_ASIDE)
         return self._conform(rows, **{REJECTED: self._quarantine.schema}).withColumns(folders)
 
-    def _rejects_in(self, folder: str) -> DataFrame:
-        location, schema = f"{folder}/{self.month_column}={SET_ASIDE}", self._quarantine.schema
-        if not exists(self.spark, location):
-            return empty_frame(self.spark, schema)
+    @contextmanager
+    def _rejects_in(self, folder: str) -> Iterator[DataFrame]:
+        """Yield the entries that a new load set aside, and then take them out of it."""
+        load, schema = folder.rpartition(f"/{LOAD}=")[2], self._quarantine.schema
+        if not exists(self.spark, location := self._location(load, SET_ASIDE)):
+            yield empty_frame(self.spark, schema)
+            return
         entries = self.spark.read.load(location, self._file_format, struct_of(**{REJECTED: schema}))
-        return entries.select(f"{REJECTED}.*")
+        yield entries.select(f"{REJECTED}.*")
+        self._remove_own(load, SET_ASIDE)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = self._set_rejects_aside(rows) if self._has_rejects(rows) else self._conform(rows)
+        self._save(rows, folder)
+
+    def _save(self, rows: DataFrame, folder: str, *outer_partitions: str) -> None:
         for column in self._free_text:
             fits, value = matches(column, _FOLDER_NAME), F.col(column)
             rows = rows.withColumns(
                 {column: F.when(fits, value), _verbatim(column): F.when(~fits, value)}
             )
-        partitions = [*filter(None, [self.month_column]), *self._partition_by]
+        partitions = [*outer_partitions, *filter(None, [self.month_column]), *self._partition_by]
         if self._partition_by:
             # Gives few, well-sized files per folder: small folders share a task, hot ones split.
             rows = rows.hint("rebalance", *partitions)

@@ -18,9 +18,10 @@ from chesslake.operators.sampling import Balance
 from chesslake.plans import quiz
 from chesslake.schemas import REJECTED
 from chesslake.scratch import materialize
-from chesslake.sources.archives import check_archives
+from chesslake.sources.archives import SUFFIX, check_archives, identify
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
+from chesslake.streaming.empty_files import empty_arrivals
 from chesslake.streaming.runner import Stream
 
 _SESSION_INPUT = ("white", "black", "game_result", "utc_date", "utc_time")
@@ -28,7 +29,8 @@ _SESSION_INPUT = ("white", "black", "game_result", "utc_date", "utc_time")
 
 def _parse(lake: Lake, arrived: DataFrame, batch: Batch) -> DataFrame:
     """Quarantine the damaged archives, and return the games and rejects of the others."""
-    checked = check_archives(arrived)
+    empty = identify(empty_arrivals(lake, lake.raw_folder, SUFFIX, batch))
+    checked = check_archives(arrived.unionByName(empty))
     lake.damaged_archives.append(checked.damaged(), batch)
     return records.games_and_rejects(checked.text())
 
@@ -90,6 +92,15 @@ def _days_in_reach() -> Column:
     return F.explode(days).alias("day")
 
 
+def _within_reach_of(sessions: DataFrame) -> Column:
+    """Whether a session is near the span of the given ones. A scan can skip files by this."""
+    span = F.min(F.unix_seconds("session_start")), F.max(F.unix_seconds("session_end"))
+    first, last = (seconds or 0 for seconds in sessions.agg(*span).first())
+    starts_in_time = F.col("session_start") <= F.timestamp_seconds(F.lit(last + MAX_PAUSE_SECONDS))
+    ends_in_time = F.col("session_end") >= F.timestamp_seconds(F.lit(first - MAX_PAUSE_SECONDS))
+    return starts_in_time & ends_in_time
+
+
 def sessions(lake: Lake, source: DataFrame) -> Stream:
     """Keep ``lake.sessions`` current, merging two sessions when a late game bridges them."""
 
@@ -99,7 +110,7 @@ def sessions(lake: Lake, source: DataFrame) -> Stream:
         busy_days = new.select("player", _days_in_reach()).distinct()
 
         def nearby(stored: DataFrame) -> DataFrame:
-            days = stored.select("*", _days_in_reach())
+            days = stored.where(_within_reach_of(new)).select("*", _days_in_reach())
             return days.join(busy_days, ["player", "day"], "left_semi")
 
         lake.sessions.merge(new, nearby, _merged, batch)

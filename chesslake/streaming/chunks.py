@@ -6,8 +6,10 @@ from chesslake.months import months_of
 from chesslake.operators import stitching
 from chesslake.operators.records import games_and_rejects
 from chesslake.scratch import materialize
+from chesslake.sources import chunks
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
+from chesslake.streaming.empty_files import empty_arrivals
 from chesslake.streaming.runner import Stream
 
 
@@ -21,6 +23,8 @@ def stitch_chunks(lake: Lake, fragments: DataFrame) -> Stream:
         # The waiting text is saved last, so a batch that it has taken is done in all tables.
         if lake.unfinished_text.has_taken(batch):
             return
+        empty = chunks.identify(empty_arrivals(lake, lake.chunk_folder, chunks.SUFFIX, batch))
+        arrived = materialize(arrived.unionByName(chunks.read_chunks(empty)))
         months = months_of(arrived)
         parts = stitching.cut_edges(arrived)
         waiting = lake.unfinished_text.read(months)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chesslake.scratch import workspace
-from chesslake.session import frugal_listing, overridden
+from chesslake.session import frugal_listing, overridden, setting
 from chesslake.sources.folders import exists
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import Batch
@@ -31,7 +31,8 @@ class Stream:
     def start(self, **trigger) -> StreamingQuery:
         """Start from where the last run stopped, with a trigger such as ``processingTime``."""
         checkpoint = self._checkpoint()
-        with overridden(self.source.sparkSession, {"spark.sql.shuffle.partitions": _STATE_STORES}):
+        stores = setting(self.lake.spark, "stateStores", _STATE_STORES)
+        with overridden(self.source.sparkSession, {"spark.sql.shuffle.partitions": stores}):
             return (
                 self.source.writeStream.foreachBatch(self._process_batch)
                 .outputMode(self.output_mode)

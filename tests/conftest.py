@@ -6,11 +6,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chesslake.session import get_session
 from chesslake.sources.lake import Lake
 from chesslake.sources.versions import VersionedFolder
 from tests import invented
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshots() -> Path:
     """The folder that holds the sample snapshots in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -99,3 +103,16 @@ def stop_at_write(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plan of every Parquet table that is written from now on, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -252,6 +252,17 @@ def _awkward_gold(chance: random.Random) -> dict[str, list[dict]]:
     return {"gold_games": gold, "store_documents": store, "month_keys": keys}
 
 
+def _awkward_requests() -> list[dict]:
+    sites = [game(number)["site"] for number in [*range(0, 1000, 3), *[1] * 50]]
+    requests = [{"site": site} for site in [*sites, "", f"{sites[1]} ", sites[1].upper(), None]]
+    requests += [
+        {"file_month": month, "record_no": number, "site": sites[2] if number == 7 else None}
+        for month in ("2024-03", "2024-04", "1999-01", None)
+        for number in (None, -1, 1 << 40, *range(400))
+    ]
+    return [request | {"request_id": number} for number, request in enumerate(requests)]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All tables, full of nulls, repeats, hot keys, extreme values and broken text."""
     chance = random.Random(seed)
@@ -269,6 +280,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "pgn_lines": lines,
         "pgn_chunks": _awkward_chunks(chance),
         "pgn_archives": _awkward_archives(chance),
+        "game_requests": _awkward_requests(),
     } | _awkward_gold(chance)
 
 

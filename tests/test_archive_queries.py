@@ -82,6 +82,23 @@ def test_month_run_reports_on_the_archives_games(spark, data_dir, parsed_dir):
     assert_same_rows(archives.month_run_default(spark, data_dir), expected)
 
 
+def test_one_copy_of_each_month_is_left_after_freeing(spark, data_dir, delivered, games):
+    def left(month):
+        in_month = [row for row in delivered if row["file_month"] == month]
+        texts = [brute_force.archive_text(row["payload"]) or "" for row in in_month]
+        moves = [game["moves"] or "" for game in games if game["file_month"] == month]
+        return {
+            "file_month": month,
+            "bronze_bytes": sum(len(text.encode()) for text in texts),
+            "silver_rows": len(moves),
+            "gold_rows": sum("eval" in text for text in moves),
+        }
+
+    report = archives.free_replaced_months(spark, data_dir).toArrow().to_pylist()
+    assert all(row.pop("freed_bytes") >= row["bronze_bytes"] for row in report)
+    assert_same_rows(report, map(left, {archive["file_month"] for archive in delivered}))
+
+
 def test_backfill_loads_only_the_months_that_silver_lacks(spark, data_dir, delivered, games):
     kept = [game["file_month"] for game in read_rows(data_dir, "silver_games")]
 

@@ -12,7 +12,7 @@ from chesslake.sources import archives, bronze
 from chesslake.sources.datasets import PGN_ARCHIVES
 from chesslake.sources.frames import frame_runs, inflate
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, pick, values
+from tests.helpers import assert_same_rows, files_below, frame, pick, values
 from tests.invented import archive, compress, game, pgn
 
 TEXT = ("a note\n" + "".join(pgn(game(number, white="Ünal😀")) for number in range(60))).encode()
@@ -62,15 +62,15 @@ def test_frames_are_found_without_inflating_them(tmp_path):
 def test_segments_add_up_to_their_archive(spark, lake, delivered, segment_bytes):
     archives.land_archives(frame(spark, delivered, PGN_ARCHIVES.schema), lake.raw_folder)
     found = archives.find_archives(spark, lake.raw_folder, lake.raw_months())
-    checked = archives.check_archives(found, segment_bytes)
+    with lake.bronze.new_load() as folder:
+        checked = bronze.write_bronze(found, folder, segment_bytes=segment_bytes)
     assert checked.segments.where("archive_id = 0").count() > 2
     assert values(checked.damaged(), "archive_id") == [3, 4, 5, 6]
     assert values(checked.ledger(), "text_bytes") == [len(TEXT)] * 3 + [None] * 4
     assert values(checked.ledger(), "game_starts") == [60] * 3 + [None] * 4
 
-    with lake.bronze.new_load() as folder:
-        bronze.write_bronze(checked, folder)
-    checksums = values(bronze.checksums(spark, lake.bronze.locations()), "text_sha256")
+    assert sum(path.stat().st_size for path in files_below(folder)) == 3 * len(TEXT)
+    checksums = values(bronze.checksums(found, lake.bronze.locations()), "text_sha256")
     assert checksums == [hashlib.sha256(TEXT).hexdigest()] * 3
 
     columns = ("archive_id", "record_no", "site", "reason")

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chesslake import cli
@@ -63,6 +64,30 @@ def test_a_rerun_replaces_its_month_in_every_layer_and_no_other(lake, march):
     assert values(ingest.reject_counts(lake, [march]), "reason") == ["damaged_archive"]
 
 
+def test_rejects_do_not_stay_below_the_games_table(spark, lake, march):
+    month_run.run_month(lake, march)
+    assert lake.rejected_records.read().count() == 1
+    assert spark.read.parquet(lake.silver.root).count() == 8
+
+
+def test_the_plain_copy_follows_every_load_but_no_failed_one(spark, lake, march, call):
+    deliver(lake, "2024-04", [])
+    month_run.run_months(lake, [march, "2024-04"])
+    root = call("plain-copy")
+    april = files_below(lake.plain_silver.location("2024-04"))
+    assert spark.read.parquet(root).count() == 8
+    with pytest.raises(Exception, match="bad row"):
+        lake.silver.update([march], lambda games: games.where("raise_error('bad row')"))
+    assert spark.read.parquet(root).count() == 8
+
+    deliver(lake, march, [game(50, utc_date="????.??.??")])
+    call("run", march)
+    for folder in (root, lake.plain_silver.location(march)):
+        assert pq.read_table(folder.removeprefix("file:"))["utc_date"].to_pylist() == ["????.??.??"]
+    assert files_below(lake.plain_silver.location("2024-04")) == april
+    assert spark.read.parquet(lake.plain_silver.location("2024-04")).isEmpty()
+
+
 def test_later_stages_do_not_start_after_a_failure(lake, march, monkeypatch):
     def lose_the_file(lake, months, read=ingest.bronze_text):
         text = read(lake, months)
@@ -190,7 +215,7 @@ def test_the_command_line_follows_arrivals_and_compacts(lake, march, call):
 def test_the_command_line_loads_indexes_and_analyses_chunks(lake, call, tmp_path):
     folder = Path(lake.chunk_folder.removeprefix("file:")) / "2024-03"
     folder.mkdir(parents=True)
-    text = pgn(game(1)) + pgn(game(2))
+    text = pgn(game(1)) + pgn(game(2)) * 2
     (folder / "chunk_0000.pgn").write_text(text[:-100])
     (folder / "chunk_0001.pgn").write_text(text[-100:])
     (tmp_path / "sites.sql").write_text("SELECT max(site) AS last_site FROM games")
@@ -198,4 +223,4 @@ def test_the_command_line_loads_indexes_and_analyses_chunks(lake, call, tmp_path
     call("load-chunks", "2024-03")
     assert game(2)["site"] in call("analyse", "2024-03", str(tmp_path / "sites.sql"))
     call("index", "2024-03")
-    assert call("find", game(2)["site"]) == pgn(game(2)).strip()
+    assert call("find", game(2)["site"]) == "\n".join([pgn(game(2))] * 2).strip()

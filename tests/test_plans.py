@@ -29,10 +29,11 @@ def _columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(re.findall("ReadSchema: struct(<.*>)", plan))))
 
 
-def test_parsing_and_curating_text_needs_no_shuffle_and_no_python(spark, tmp_path):
+def test_parsing_and_curating_neither_shuffles_text_nor_hands_it_to_python(spark, tmp_path):
     (tmp_path / "games.pgn").write_text(pgn(game()))
     games = curate(records.whole_games(records.parse_records(read_pgn(spark, [str(tmp_path)]))))
-    assert not re.search("Exchange|Python|Arrow", plan_of(games))
+    (python_step,) = re.findall(r"\w*(?:Exchange|Python|Arrow).*", plan_of(games))
+    assert "_opens_its_split(xxhash64(" in python_step and "value" not in python_step
     assert games.count() == 1
 
 
@@ -63,9 +64,12 @@ def test_work_on_single_rows_is_not_shuffled(spark, sample_dir, query):
         players.player_records,
     ],
 )
-def test_no_single_task_broadcast_or_cross_join_takes_the_rows(spark, sample_dir, query):
+def test_no_single_task_broadcast_or_cross_join_takes_the_rows(
+    spark, sample_dir, stored_plans, query
+):
     unwanted = "SinglePartition|Broadcast|CartesianProduct|BatchEvalPython"
-    assert not re.search(unwanted, plan_of(query(spark, sample_dir)))
+    for plan in [plan_of(query(spark, sample_dir)), *stored_plans]:
+        assert not re.search(unwanted, plan)
 
 
 @pytest.mark.parametrize(

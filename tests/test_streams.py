@@ -96,6 +96,29 @@ def test_each_archive_is_loaded_exactly_once(lake, deliver, arriving, stop_at_wr
     assert values(lake.damaged_archives.read(), "archive_id") == [2]
 
 
+def test_an_empty_download_is_quarantined_exactly_once(lake, deliver, arriving):
+    stream = archives.archives_to_silver(lake, arriving)
+    deliver(archive(1, [], payload=b""))
+    crash_after_writing(stream)
+    deliver(archive(2, [], payload=b""))
+    stream.catch_up()
+    deliver(archive(3, [game(1)]))
+    stream.catch_up()
+    assert values(lake.damaged_archives.read(), "archive_id") == [1, 2]
+
+
+def test_a_game_is_joined_across_an_empty_chunk_that_arrives_alone(spark, lake):
+    text = pgn(game())
+    stream = chunks.stitch_chunks(lake, read_chunks(watch_chunks(spark, lake.chunk_folder)))
+    for delivery in ({0: text[:100], 2: text[100:]}, {1: ""}):
+        rows = [{"chunk_no": no, "pgn_text": part} for no, part in delivery.items()]
+        landed = frame(spark, rows, PGN_CHUNKS.schema).fillna({"file_month": "2024-03"})
+        land_chunks(landed, lake.chunk_folder)
+        stream.catch_up()
+    chunks.finish_chunks(lake)
+    assert values(lake.silver.read(), "site") == [game()["site"]]
+
+
 def test_a_stream_that_lost_its_checkpoint_does_not_start(lake, deliver, arriving, monkeypatch):
     stream = archives.archives_to_silver(lake, arriving)
     deliver(archive(1, [game(1)]))

@@ -1,5 +1,8 @@
 """Stored tables: whole replacement, stops, replays and partition values."""
 
+import itertools
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from tests.helpers import files_below, frame, plan_of, values
 SCHEMA = struct_of(file_month=TEXT, day=TEXT, n=LONG)
 
 
+def latest(versions):
+    return least_rows(versions, ["day"], greatest_first("n"))
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *entries: frame(spark, (dict(zip(SCHEMA.names, row)) for row in entries), SCHEMA)
@@ -72,9 +79,6 @@ def test_a_replayed_batch_changes_nothing(table, rows):
 
 
 def test_an_upsert_rewrites_only_the_loads_that_hold_its_keys(table, rows):
-    def latest(versions):
-        return least_rows(versions, ["day"], greatest_first("n"))
-
     january, february = table.locations()
     table.upsert(rows(("2024-01", "c", 4)), "day", latest)
     assert {january, february} < set(table.locations())
@@ -84,6 +88,38 @@ def test_an_upsert_rewrites_only_the_loads_that_hold_its_keys(table, rows):
     assert values(table.read(["2024-02"]), "n") == [3, 6]
 
 
+def test_the_rows_written_per_batch_do_not_grow_with_the_table(lake, rows):
+    table, on_storage, combined = lake.table("keyed", SCHEMA), [0], []
+
+    def counting_latest(versions):
+        combined.append(versions.count())
+        return latest(versions)
+
+    for batch in range(10):
+        # Twenty new keys, and one each from the batch before and from the very first.
+        keys = [*range(20 * batch, 20 * batch + 20), max(20 * batch - 1, 0), batch]
+        table.upsert(rows(*(("2024-01", str(key), batch) for key in keys)), "day", counting_latest)
+        on_storage.append(lake.spark.read.parquet(table.root).count())
+    assert max(after - before for before, after in itertools.pairwise(on_storage)) <= 60
+    assert max(combined) == 24
+    assert table.read().count() == 200
+    assert values(table.read().where("day IN ('9', '10', '179')"), "n") == [0, 9, 9]
+
+
+def test_only_own_loads_that_were_replaced_long_enough_ago_are_freed(lake, table, rows):
+    rerun = lake.table("test", SCHEMA, ["day"])
+    of_another_run = table.locations(["2024-01"])
+    rerun.overwrite(rows(("2024-01", "a", 4), ("2024-03", "a", 5)))
+    rerun.overwrite(rows(("2024-01", "a", 6)))
+    assert not rerun.free_replaced(timedelta(hours=1))
+    with rerun.new_load(["2024-04"]) as running:
+        rows(("2024-04", "a", 7)).write.partitionBy("file_month", "day").parquet(running)
+        assert list(rerun.free_replaced(timedelta(0))) == ["2024-01"]
+    assert not rerun.free_replaced(timedelta(0))
+    assert values(rerun.read(), "n") == [3, 5, 6, 7]
+    assert rerun.superseded_locations() == of_another_run
+
+
 def test_compacting_keeps_the_rows_and_the_progress_of_streams(table, rows):
     table.append(rows(("2024-01", "a", 4)), Batch("one", 0))
     assert table.compact() == ["2024-01"] and table.compact() == []

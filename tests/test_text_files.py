@@ -7,17 +7,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chesslake.operators import records, stitching
+from chesslake.operators import offsets, records, stitching
 from chesslake.operators.stitching import stitch
 from chesslake.plans import export, ingest, lookup
 from chesslake.schemas import GAME_COLUMNS
-from chesslake.sources import archives, blocks, bronze
-from chesslake.sources.chunks import as_fragments, land_chunks
+from chesslake.sources import archives, blocks, bronze, chunks
+from chesslake.sources.chunks import as_fragments, find_chunks, land_chunks, read_chunks
 from chesslake.sources.datasets import PGN_ARCHIVES, PGN_CHUNKS, SILVER_GAMES
 from chesslake.sources.pgn_text import read_pgn
 from tests import brute_force
 from tests.helpers import assert_same_rows, files_below, frame, pick, read_rows, rows_of, values
-from tests.invented import compress, game, pgn
+from tests.invented import archive, compress, game, pgn
 
 GAMES = [game(number, white="Ünal😀") for number in range(12)]
 TEXT = "".join(map(pgn, GAMES))
@@ -49,9 +49,52 @@ def test_blocks_keep_every_byte_and_split_no_record(pieces, block_bytes):
     assert sum(map(blocks.count_records, cut)) == expected
 
 
-def test_endless_text_is_cut_before_it_fills_the_memory(monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 100)
-    assert list(blocks.record_blocks([b"x" * 10] * 30, 20)) == [b"x" * 100] * 3
+@given(PIECES, st.integers(1, 30))
+def test_cutting_stray_text_neither_makes_nor_breaks_a_record(pieces, block_bytes):
+    cut = list(blocks.text_blocks(pieces, block_bytes))
+    assert b"".join(cut) == b"".join(pieces)
+    found = [lines for block in cut for lines in brute_force.record_lines(block.decode())[1:]]
+    assert found == brute_force.record_lines(b"".join(pieces).decode())[1:]
+
+
+def test_endless_text_is_cut_before_it_fills_the_memory():
+    cut = list(blocks.text_blocks(["xé".encode() * 10] * 300, 20))
+    assert max(map(len, cut)) < 100 and "".join(map(bytes.decode, cut)) == "xé" * 3000
+
+
+def _load_archive(lake, text: str):
+    delivered = frame(lake.spark, [archive(1, [], payload=compress(text))], PGN_ARCHIVES.schema)
+    archives.land_archives(delivered, lake.raw_folder)
+    ingest.decompress_to_bronze(lake, ["2024-03"])
+    return ingest.bronze_text(lake, ["2024-03"])
+
+
+def _write_chunks(lake, contents) -> None:
+    folder = Path(lake.chunk_folder.removeprefix("file:")) / "2024-03"
+    folder.mkdir(parents=True)
+    for number, content in enumerate(contents):
+        (folder / f"chunk_{number:04}.pgn").write_bytes(content)
+
+
+def test_a_record_too_large_for_a_row_fails_the_job_and_names_its_file(spark, lake, monkeypatch):
+    text = pgn(game(moves="1. e4 " * 3000 + "1-0"))
+    for module in (blocks, stitching):
+        monkeypatch.setattr(module, "MAX_RECORD_BYTES", 5000)
+    with pytest.raises(Exception, match=r"(?s)too large for a row.*games\.pgn\.zst"):
+        _load_archive(lake, text)
+    with pytest.raises(Exception, match="too large for a row in chunk 50 of 2024-03"):
+        stitch(_chunks(spark, text, 100)).count()
+
+
+def test_a_game_of_130_mib_stays_whole(lake):
+    moves = f"1. e4 {{ {'x' * (130 << 20)} }} 1-0"
+    text = pgn(game(1)) + pgn(game(2, moves=moves)) + pgn(game(3))
+    _write_chunks(lake, (text[at : at + (50 << 20)].encode() for at in (0, 50 << 20, 100 << 20)))
+    for source in (_load_archive(lake, text), ingest.chunk_text(lake, ["2024-03"])):
+        sizes = values(_games_in(source).selectExpr("octet_length(moves) AS size"), "size")
+        assert sizes == [len(game()["moves"])] * 2 + [len(moves)]
+    stitched = stitch(read_chunks(find_chunks(lake.spark, lake.chunk_folder, ["2024-03"])))
+    assert sum(values(export.rechunk(lake, stitched, ["2024-03"]), "text_bytes")) == len(text)
 
 
 @pytest.mark.parametrize(("size", "stretch"), [(1, 5), (1, 4000), (7, 1), (997, 3), (10**6, 3)])
@@ -60,11 +103,10 @@ def test_where_chunks_are_cut_does_not_matter(spark, size, stretch):
     assert_same_rows(_games_in(stitched), pick(GAMES, *GAME_COLUMNS))
 
 
-def test_chunks_without_any_game_are_not_joined_endlessly(spark, monkeypatch):
-    monkeypatch.setattr(stitching, "MAX_RECORD_BYTES", 5000)
+def test_a_long_stretch_without_any_game_keeps_its_bytes(spark):
     stitched = stitch(_chunks(spark, "x" * 100_000 + "\n" + TEXT, 100), chunks_per_stretch=300)
     sizes = values(stitched.selectExpr("length(content) AS size"), "size")
-    assert max(sizes) <= 10_000 and sum(sizes) == 100_001 + len(TEXT.encode())
+    assert sum(sizes) == 100_001 + len(TEXT.encode())
     assert_same_rows(_games_in(stitched), pick(GAMES, *GAME_COLUMNS))
 
 
@@ -73,14 +115,58 @@ def test_large_chunk_files_may_be_cut_inside_a_character(lake, split_bytes):
     content = TEXT.encode() * 250
     inside = [content.index("😀".encode(), start) + 2 for start in (0, 3_500_000, 3_800_000)]
     cuts = [0, inside[0], inside[0], *inside[1:], len(content)]
-    folder = Path(lake.chunk_folder.removeprefix("file:")) / "2024-03"
-    folder.mkdir(parents=True)
-    for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
-        (folder / f"chunk_{number:04}.pgn").write_bytes(content[start:end])
+    _write_chunks(lake, (content[start:end] for start, end in zip(cuts, cuts[1:])))
     parsed = _games_in(ingest.chunk_text(lake, ["2024-03"], split_bytes))
     assert_same_rows(parsed, pick(GAMES * 250, *GAME_COLUMNS))
 
 
+def test_many_small_chunk_files_are_opened_about_once(lake, tmp_path, monkeypatch):
+    content, log = TEXT.encode() * 40, tmp_path / "opened"
+    parts = [content[start : start + 150] for start in range(0, len(content), 150)]
+    _write_chunks(lake, (part for full in parts for part in (full, b"")[: 1 + (full[0] == 32)]))
+
+    def logging_read(path, *span, read=chunks.read_bytes):
+        with open(log, "a") as opened:
+            opened.write(".")
+        return read(path, *span)
+
+    monkeypatch.setattr(chunks, "read_bytes", logging_read)
+    monkeypatch.setattr(chunks, "_EDGE_BYTES", 150)
+    parsed = _games_in(ingest.chunk_text(lake, ["2024-03"]))
+    assert_same_rows(parsed, pick(GAMES * 40, *GAME_COLUMNS))
+    assert len(parts) <= log.stat().st_size < 1.25 * len(parts)
+
+
+def test_one_chunk_may_hold_200_000_games(spark, lake):
+    text = '[Event "e"]\n[Site "s"]\n[Result "*"]\n\n1. e4 *\n\n'
+    stitched = stitch(_chunks(spark, text * 200_000, 10**9))
+    index = offsets.offset_index(stitched)
+    in_place = index.where(f"is_whole AND byte_offset = (record_no - 1) * {len(text)}")
+    assert in_place.count() == 200_000
+    assert values(export.rechunk(lake, stitched, ["2024-03"]), "records") == [25_000] * 8
+
+
+@pytest.mark.parametrize("split_bytes", ["313", "1m"])
+def test_all_readers_agree_on_malformed_event_lines(spark, lake, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    malformed = pgn(game(2)).replace('"Rated Blitz game"', "Rated Blitz game")
+    text = malformed.removeprefix("[Event ") + pgn(game(1)) + malformed + pgn(game(3))
+    paths = [tmp_path / name for name in ("one.pgn", "other.pgn")]
+    for path in paths:
+        path.write_text(text)
+    expected = pick([game(1), game(2, event_name=None), game(3)], *GAME_COLUMNS)
+    plain = records.whole_games(records.parse_records(read_pgn(spark, list(map(str, paths)))))
+    assert_same_rows(plain.select(*GAME_COLUMNS), expected * 2)
+    assert_same_rows(_games_in(_load_archive(lake, text)), expected)
+
+
+def test_a_game_without_an_event_comes_back_as_its_own_game(spark, lake):
+    rows = [game(1), game(2, event_name=None), game(3)]
+    export.export_pgn(lake, frame(spark, rows, SILVER_GAMES.schema).coalesce(1))
+    expected = pick([game(1), game(2, event_name="?"), game(3)], *GAME_COLUMNS)
+    assert_same_rows(export.exported_games(lake).select(*GAME_COLUMNS), expected)
+
+
 def test_an_unreadable_chunk_fails_the_load(spark, lake):
     land_chunks(_chunk_table(spark, TEXT, 5000), lake.chunk_folder)
     text = ingest.chunk_text(lake, ["2024-03"])
@@ -102,9 +188,8 @@ def test_the_index_leads_to_the_text_of_every_game(spark, lake):
 def test_bronze_files_give_back_each_sound_archive(spark, lake, awkward_dir):
     archives.land_archives(PGN_ARCHIVES.read(spark, awkward_dir), lake.raw_folder)
     found = archives.find_archives(spark, lake.raw_folder, lake.raw_months())
-    checked = archives.check_archives(found)
     with lake.bronze.new_load() as folder:
-        bronze.write_bronze(checked, folder, file_bytes=200_000)
+        bronze.write_bronze(found, folder, file_bytes=200_000)
 
     delivered, written = read_rows(awkward_dir, "pgn_archives"), files_below(folder)
     assert all(path.suffix == ".pgn" and path.stat().st_size < 1_000_000 for path in written)
