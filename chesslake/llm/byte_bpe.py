@@ -28,7 +28,7 @@ _LAST_LATIN = "\u024f"
 def _is_plain_byte_bpe(definition: dict) -> bool:
     """Whether words are encoded apart, by merges whose order is that of their ids."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", ()))
+    merges = (two.split(" ") if isinstance(two, str) else two for two in model.get("merges", ()))
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         not definition.get("normalizer")

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ratings(labels: DataFrame) -> DataFrame:
-    """The ``grade`` that the flags ``quality`` and ``toxic`` amount to; null if they leave it open."""
+    """The ``grade`` that the flags ``quality`` and ``toxic`` amount to, if they settle it."""
     grade = (
         F.when(F.col("toxic") == 1, TOXIC)
         .when(F.col("quality") == 0, JUNK)
@@ -40,7 +40,7 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
-    """Score documents by a model of the folder's labelled ones, and keep those likely to be clean."""
+    """Score documents by a model of the folder's labelled ones, and keep the likely clean."""
     known, labels = (read_table(docs.sparkSession, data_dir, t) for t in ("documents", "labels"))
     model = quality.train_classifier(known, ratings(labels), len(GRADES))
     return quality.with_quality(docs, model).select(

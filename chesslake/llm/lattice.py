@@ -111,7 +111,7 @@ class Lattice:
         return () if follows_unknown else (self.model.trainer_spec.unk_id,)
 
     def _best_step(self, steps: list[tuple[str, Path]]) -> Path:
-        totals = [path.score + self._scores.get(piece, self._unknown_score) for piece, path in steps]
+        totals = [path.score + self._scores.get(last, self._unknown_score) for last, path in steps]
         piece, before = steps[totals.index(max(totals))]
         return Path(before, piece, self._ids_of(piece, before), max(totals))
 

@@ -102,7 +102,7 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, settings: SearchSettings, width: int = 1) -> "VectorIndex":
         """Index the result of :func:`usable_vectors`, for queries of up to ``width`` components."""
-        # Ties go to the least ids, so equal vectors beyond the first few can be nobody's neighbours.
+        # Ties go to the least ids, so further copies of a vector are nobody's neighbours.
         vectors = stored(top_rows(vectors.distinct(), ["vector"], ["id"], settings.neighbours + 1))
         size, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         width = max(width, longest or 1)
@@ -124,7 +124,7 @@ class VectorIndex:
         return _ranked(found, settings.neighbours)
 
     def tune_probes(self, queries: DataFrame) -> tuple[int, float]:
-        """The fewest probes per table that reach the recall on a sample, and the recall measured."""
+        """The fewest probes per table that reach the recall on a sample, and what they reach."""
         sample = stored(queries.orderBy(F.xxhash64("id")).limit(self.settings.tuning_queries))
         truth = self.exact_neighbours(sample.toArrow()).selectExpr("query_id", "vec_id AS id")
         pairs = (
@@ -155,7 +155,8 @@ class VectorIndex:
         def blocks(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy(_BUCKET).agg(F.ceil(F.count("*") / settings.block_rows).alias(name))
 
-        grid = lookup(stored(blocks(asked, "query_blocks").join(blocks(held, "row_blocks"), _BUCKET)))
+        grid = blocks(asked, "query_blocks").join(blocks(held, "row_blocks"), _BUCKET)
+        grid = lookup(stored(grid))
 
         def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
             return (
@@ -221,4 +222,5 @@ def nearest_neighbours(
     """
     queries = stored(usable_vectors(queries, id_column, vector))
     width = queries.agg(F.max(F.size("vector"))).first()[0] or 1
-    return VectorIndex.build(usable_vectors(rows, id_column, vector), settings, width).search(queries)
+    index = VectorIndex.build(usable_vectors(rows, id_column, vector), settings, width)
+    return index.search(queries)

@@ -50,8 +50,8 @@ class ChatTemplate:
 def gather_turns(turns: DataFrame, *keys: str) -> DataFrame:
     """One row per conversation, whose array ``turns`` holds each ``role`` and ``text`` in order.
 
-    Repeated rows count once. Turns go by their ``turn`` number, with null first and ties by role and
-    text. A conversation becomes one training example, so it has to fit into a row.
+    Repeated rows count once. Turns go by their ``turn`` number, with null first and ties by role
+    and text. A conversation becomes one training example, so it has to fit into a row.
     """
     ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     spoken = F.transform(ordered, lambda turn: turn.dropFields("turn"))
@@ -73,7 +73,7 @@ def format_preferences(
 ) -> DataFrame:
     """Split two arrays of turns, each a ``role`` and a ``text``, into a prompt and two completions.
 
-    The ``prompt`` is the longest run of leading turns that are equal in both, ``prompt_turns`` many.
+    The ``prompt`` is the longest run of leading turns that both have, ``prompt_turns`` many.
     What follows becomes ``chosen_text`` and ``rejected_text``, with the loss masks ``chosen_mask``
     and ``rejected_mask``. These columns replace the two arrays and any namesakes.
 

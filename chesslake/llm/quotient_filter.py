@@ -8,6 +8,7 @@ after the run before it. A count above one follows its remainder in as many slot
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -37,12 +38,12 @@ class QuotientFilter:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, fingerprints: np.ndarray, bits: int) -> "QuotientFilter":
+    def of(cls, fingerprints: np.ndarray, bits: int) -> Self:
         """The filter of fingerprints in any order, with repeats."""
         return cls._of_sorted(*np.unique(fingerprints, return_counts=True), bits)
 
     @classmethod
-    def merge(cls, filters: Iterable["QuotientFilter"]) -> "QuotientFilter":
+    def merge(cls, filters: Iterable[Self]) -> Self:
         """The sum of filters of any sizes. Nothing is lost, as each gives back its fingerprints."""
         filters = list(filters)
         fingerprints, counts = map(np.concatenate, zip(*(each.items() for each in filters)))
@@ -54,7 +55,7 @@ class QuotientFilter:
         return cls._of_sorted(fingerprints[order[firsts]], sums, bits)
 
     @classmethod
-    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":
+    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> Self:
         needed = (len(counts) + np.count_nonzero(counts > 1)) / _MAX_LOAD
         quotient_bits = min(int(needed).bit_length(), bits)
         remainder_bits = bits - quotient_bits
@@ -100,7 +101,7 @@ class QuotientFilter:
         return header + slots[:, : _slot_bytes(self.remainder_bits)].tobytes() + flags.tobytes()
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "QuotientFilter":
+    def from_bytes(cls, data: bytes) -> Self:
         """The reverse of :meth:`to_bytes`."""
         quotient_bits, remainder_bits, size = struct.unpack_from(_HEADER, data)
         width = _slot_bytes(remainder_bits)

@@ -48,7 +48,7 @@ class SegmentMapper:
 
         coded = segments.dictionary_encode()
         results = [
-            self._cached(segment) if len(segment) <= _LONGEST_CACHED_BYTES else self._packed(segment)
+            (self._cached if len(segment) <= _LONGEST_CACHED_BYTES else self._packed)(segment)
             for segment in coded.dictionary.to_numpy(zero_copy_only=False)
         ]
         joined = pa.array(results, pa.large_binary()).take(coded.indices)

@@ -75,8 +75,9 @@ class Featuriser:
         share_owners, counted, counts = _distinct(
             np.concatenate([owners, doubled, recurring]), np.append(shapes, marks), FEATURE_BITS
         )
+        shares = counts / (sizes[share_owners] + _PRIOR_WORDS)
         return (
             np.append(word_owners, share_owners),
             np.append(present, counted),
-            np.append(np.ones(len(present)), _SHARE_SCALE * counts / (sizes[share_owners] + _PRIOR_WORDS)),
+            np.append(np.ones(len(present)), _SHARE_SCALE * shares),
         )

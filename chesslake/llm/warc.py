@@ -126,12 +126,12 @@ def _normalise(source: str, target: str) -> int:
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Rewrite each gzip archive at a ``path`` into ``folder``, one member per record, with an index.
+    """Rewrite the gzip archive at each ``path`` into ``folder``: a member per record, and an index.
 
     Archives may have any number of members and records of any size. Records keep their bytes. The
-    result has each ``source`` with its new ``path`` and ``records``; a damaged archive gives no file
-    and a ``problem`` instead. Null paths are ignored and repeated ones taken once. Running this
-    again writes the same files again.
+    result has each ``source`` with its new ``path`` and ``records``; a damaged archive gives a
+    ``problem`` and no file. Null paths are ignored and repeated ones taken once. Running this again
+    writes the same files again.
     """
     folder = qualified(archives.sparkSession, folder)
     make_folder(archives.sparkSession, folder)
