@@ -39,7 +39,7 @@ class JoinSettings:
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 200
-    block_nodes: int = 256
+    block_nodes: int = 128
     block_ngrams: int = 250_000
 
     @property
@@ -161,6 +161,8 @@ def _tiles(texts: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFr
         .select("node", "copies", "anchors", ngrams.alias("ngrams"))
         .withColumn("cell", cell)
         .join(lookup(large_cells), "cell", "left")
+        # Side by side, the similar sets of a cell compress to a fraction in the shuffle.
+        .sortWithinPartitions("cell")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
