@@ -78,20 +78,24 @@ def find_copies(
     counts in the group's size each time and shares its verdict with its repeats. Fewer fingerprint
     bits, of at most 60, send more texts to verification and leave the result as it is.
     """
-    texts = identified_texts(docs, id_column, text).withColumn("text_sha256", F.sha2("text", 256))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        texts = identified_texts(rows, id_column, text)
+        return texts.withColumn("text_sha256", F.sha2("text", 256))
+
     leading_bits = F.conv(F.left("text_sha256", F.lit(15)), 16, 10).cast("long")
     fingerprint = F.shiftright(leading_bits, 60 - fingerprint_bits).alias("fingerprint")
-    digests = stored(texts.select("doc_id", "text_sha256", fingerprint))
+    digests = stored(hashed(docs).select("doc_id", "text_sha256", fingerprint))
 
     repeated = stored(repeated_fingerprints(digests, fingerprint_bits))
     suspects = lookup(stored(digests.join(lookup(repeated), "fingerprint").select("doc_id")))
-    suspect_texts = stored(texts.join(suspects, "doc_id", "semi"))
+    suspect_texts = stored(hashed(docs.join(suspects.toDF(id_column), id_column, "semi")))
     keep_id = (F.max if keep_largest else F.min)("doc_id").alias("keep_id")
     same_bytes = ["text_sha256", "text"]
     groups = stored(suspect_texts.groupBy(same_bytes).agg(keep_id, F.count("*").alias("size")))
 
-    verified = suspect_texts.join(groups, same_bytes).select("doc_id", "keep_id", "size", "text_sha256")
-    alone = digests.join(suspects, "doc_id", "anti").selectExpr("doc_id", "doc_id", "1L", "text_sha256")
-    return verified.union(alone).selectExpr(
+    verified = suspect_texts.join(groups, same_bytes).selectExpr(
         "doc_id", "keep_id", "size AS group_size", "doc_id = keep_id AS kept", "text_sha256"
     )
+    alone = digests.join(suspects, "doc_id", "anti")
+    return verified.union(alone.selectExpr("doc_id", "doc_id", "1L", "true", "text_sha256"))
