@@ -10,6 +10,7 @@ Pairs that this skips are connected already, so the components are the same.
 """
 
 import random
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,11 +56,11 @@ def _last_start(wide: str, characters: int) -> str:
 
 
 def _shingles(line: str, characters: int) -> Column:
-    """The distinct hashes of a line's shingles; a line that is too short for one is one."""
+    """The hashes of a line's shingles; a line that is too short for one is one."""
     starts = f"sequence(1, {_last_start('wide', characters)}, 4)"
     hashes = f"transform({starts}, at -> xxhash64(substring(wide, at, {4 * characters})))"
     # As a column, and not a lambda's argument, the line would be copied for every shingle.
-    return F.expr(f"array_distinct(transform(array({_wide(line)}), wide -> {hashes})[0])")
+    return F.expr(f"transform(array({_wide(line)}), wide -> {hashes})[0]")
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -69,7 +70,7 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
         .select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
         .transform(with_columns_once, {"version": F.xxhash64("text")})
         .selectExpr("doc_id", "version", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .withColumns({"key": F.xxhash64("line"), "check": F.xxhash64(F.lit(_SEED), "line")})
     )
 
@@ -80,10 +81,11 @@ def _rank_limit(settings: LineSettings) -> str:
     A line that repeats itself has fewer distinct shingles than characters. Two probes tell by
     about what factor.
     """
-    probes = (f"substring(line, length(line) DIV {part}, {settings.characters})" for part in (2, 4))
+    size, wanted = settings.characters, _CONTENDERS_PER_BIN * settings.banding.hashes
+    probes = (f"string(substring(binary(line), bytes DIV {part}, {size}))" for part in (2, 4))
     rests = ", ".join(f"octet_length(replace(line, {probe}))" for probe in probes)
-    repeats = f"greatest((octet_length(line) - least({rests})) / {settings.characters}, 1)"
-    return f"bigint({_CONTENDERS_PER_BIN * settings.banding.hashes << 32} * {repeats} / length(line))"
+    repeats = f"if(bytes > {wanted}, (bytes - least({rests})) / {size}, 1)"
+    return f"bigint({4 * wanted << 32} * {repeats} / length(wide))"
 
 
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -104,9 +106,10 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
         f"xxhash64({band}, {', '.join(minima[band :: banding.bands])})"
         for band in range(banding.bands)
     )
-    per_line = {"wide": F.expr(_wide("line")), "rank_limit": F.expr(_rank_limit(settings))}
+    lines = lines.selectExpr("*", "octet_length(line) AS bytes", f"{_wide('line')} AS wide")
+    per_line = {name: F.col(name) for name in ("wide", *_KEY)}
     return (
-        with_columns_once(lines, per_line | {name: F.col(name) for name in _KEY})
+        with_columns_once(lines, per_line | {"rank_limit": F.expr(_rank_limit(settings))})
         .withColumn("at", F.expr(f"explode(sequence(1, {_last_start('wide', characters)}, 4))"))
         .withColumn("rank", F.expr(f"crc32(substring(wide, at, {4 * characters}))"))
         .where("rank < rank_limit OR at = 1")
@@ -123,11 +126,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
     pairs = stored(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     for end in "ab":
         pairs = pairs.join(texts.toDF(end, f"line_{end}"), end)
-    sets = {f"set_{end}": _shingles(f"line_{end}", settings.characters) for end in "ab"}
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    share = settings.threshold / (1 + settings.threshold) - TOLERANCE
-    similar = overlap >= share * (F.size("set_a") + F.size("set_b"))
-    return stored(with_columns_once(pairs, sets).where(similar).select("a", "b"))
+    lists = {f"in_{end}": _shingles(f"line_{end}", settings.characters) for end in "ab"}
+    pairs = with_columns_once(pairs, lists)
+    pairs = with_columns_once(pairs, {"overlap": F.size(F.array_intersect(*lists))})
+    allowed_union = F.col("overlap") / (settings.threshold - TOLERANCE)
+    # Counting repeated shingles too bounds the union, and settles most similar pairs without it.
+    similar = (
+        F.when(F.size("in_a") + F.size("in_b") - F.col("overlap") <= allowed_union, True)
+        .otherwise(F.size(F.array_union(*lists)) <= allowed_union)
+    )
+    return stored(pairs.where(similar).select("a", "b"))
 
 
 def _parities(texts: DataFrame, characters: int) -> DataFrame:
@@ -137,7 +145,7 @@ def _parities(texts: DataFrame, characters: int) -> DataFrame:
         for word in range(_PARITY_WORDS)
     )
     return (
-        texts.select("node", F.explode(_shingles("line", characters)).alias("shingle"))
+        texts.withColumn("shingle", F.explode(F.array_distinct(_shingles("line", characters))))
         .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
         .agg(F.count("*").alias("shingles"), F.expr(f"array({words}) AS parity"))
@@ -259,7 +267,8 @@ def remove_repeated_lines(
     )
     own_text = F.col("row")[text]
     joined = wrapped.join(repeats, ["doc_id", "version"], "left")
-    joined = with_columns_once(joined, {"lines": F.when(F.isnotnull("gone"), F.split(own_text, "\n"))})
+    lines = F.when(F.isnotnull("gone"), F.split(own_text, "\n"))
+    joined = with_columns_once(joined, {"lines": lines})
     rest = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), no -> lines[no])")
     changed = {
         text: F.when(F.isnull("gone"), own_text).otherwise(F.array_join(rest, "\n")),
