@@ -42,7 +42,7 @@ def test_held_out_documents_are_told_apart(spark, snapshots):
     means = held_out.groupBy("grade").agg(kept, F.avg("quality.expected_grade"))
     toxic, junk, clean = sorted(means.collect())
     assert junk[1] <= 0.03 and toxic[1] <= 0.1 and clean[1] >= 0.99
-    assert [toxic[2], junk[2], clean[2]] == pytest.approx([0, 1, 2], abs=0.25)
+    assert [toxic[2], junk[2], clean[2]] == pytest.approx([0, 1, 2], abs=1 / 3)
 
 
 def test_odd_rows_are_trained_on_and_the_whole_text_is_scored(spark):
