@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import ColumnOrName
@@ -24,6 +24,7 @@ from chesslake.llm.tables import identified_texts, lookup, stored
 from chesslake.llm.union_find import find_roots, with_root
 from chesslake.llm.word_ngrams import jaccard_matrix, ngram_sets, sign
 
+_PAIR = "left_id long, right_id long, jaccard double"
 _SIGNATURE = "struct<size: int, digest: binary, buckets: array<long>>"
 
 
@@ -94,80 +95,134 @@ def _summary_of(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": tile["node"], "b": least, "links": links}).filter(links > 0)
 
 
+def _cell() -> Column:
+    return F.explode(F.array_distinct("anchors"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """The outcome of :func:`jaccard_join`.
 
     ``members`` has a row per document: its ``doc_id``, its ``node`` and the node's ``copies``.
+    ``candidates`` are the nodes that share a bucket, each with the ``anchors`` of its buckets.
     """
 
     members: DataFrame
-    tiles: DataFrame
-    threshold: float
-
-    def _per_tile(self, function: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
-        threshold = self.threshold
-        by_tile = self.tiles.groupBy("cell", "low", "high")
-        return by_tile.applyInArrow(lambda tile: function(tile, threshold), schema)
+    candidates: DataFrame
+    texts: DataFrame
+    settings: JoinSettings
 
     def pairs(self) -> DataFrame:
         """Each link between two nodes once: ``left_id`` < ``right_id``, and their ``jaccard``."""
-        return self._per_tile(_pairs_of, "left_id long, right_id long, jaccard double")
+        return self._per_tile(self.tiles(), _pairs_of, _PAIR)
 
     def classes(self) -> DataFrame:
         """Per document, the least id that links lead to, ``class_id``, and its own ``n_links``.
 
         A tile reports one row per node however many links it finds.
         """
-        summary = stored(self._per_tile(_summary_of, "a long, b long, links long"))
+        summary = self._summary(self.tiles())
         degrees = summary.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         members = self.members.join(lookup(stored(degrees)), "node", "left")
         return with_root(members, find_roots(summary), "node", "class_id").selectExpr(
             "doc_id", "class_id", "copies - 1 + coalesce(links, 0) AS n_links"
         )
 
+    def class_ids(self) -> DataFrame:
+        """:meth:`classes` without ``n_links``, in about linear time for a group of near copies.
 
-def _tiles(texts: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate's n-gram set and the anchors of its buckets, once per tile that it is in."""
-    found = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("found")
-    bands = F.sequence(F.lit(0), F.lit(settings.banding.bands - 1))
-    anchors = F.transform(bands, lambda band: F.coalesce(F.try_element_at("found", band), "node"))
-    candidates = stored(
-        shared_buckets(nodes)
-        .groupBy("node")
-        .agg(found)
-        .join(nodes, "node")
-        .select("node", "copies", "size", anchors.alias("anchors"))
-    )
+        A large cell is first held against just one of its blocks. After that, only the nodes
+        outside its largest class need to meet all others.
+        """
+        large = self._large_cells()
+        roots = find_roots(self._summary(self._tiles(large.withColumn("open_blocks", F.lit(1)))))
+        if not large.isEmpty() and not (split := self._split_cells(large, roots)).isEmpty():
+            links = self._summary(self._tiles(split, roots)).select("a", "b")
+            roots = roots if links.isEmpty() else find_roots(links.union(roots))
+        return with_root(self.members, roots, "node", "class_id").select("doc_id", "class_id")
+
+    def tiles(self) -> DataFrame:
+        """Each candidate with its ``ngrams``, once per tile that it is in."""
+        return self._tiles(self._large_cells().withColumn("open_blocks", F.col("blocks")))
+
+    def _blocks(self, nodes: Column, ngrams: Column) -> Column:
+        fullness = nodes / self.settings.block_nodes, ngrams / self.settings.block_ngrams
+        return F.least(nodes, F.ceil(F.greatest(*fullness)))
+
+    def _large_cells(self) -> DataFrame:
+        blocks = self._blocks(F.count("*"), F.sum("size")).alias("blocks")
+        cells = self.candidates.withColumn("cell", _cell()).groupBy("cell").agg(blocks)
+        return stored(cells.where("blocks > 1"))
+
+    def _split_cells(self, large: DataFrame, roots: DataFrame) -> DataFrame:
+        """The large cells with several classes, of which all but the ``main`` one stay open."""
+        entries = self.candidates.withColumn("cell", _cell()).join(lookup(large), "cell", "semi")
+        main = F.max(F.struct("nodes", "ngrams", "root"))
+        open_blocks = self._blocks(F.sum("nodes") - main["nodes"], F.sum("ngrams") - main["ngrams"])
+        blocks = open_blocks + self._blocks(main["nodes"], main["ngrams"])
+        return stored(
+            with_root(entries, roots, "node", "root")
+            .groupBy("cell", "root")
+            .agg(F.count("*").alias("nodes"), F.sum("size").alias("ngrams"))
+            .groupBy("cell")
+            .agg(main["root"], open_blocks, blocks)
+            .toDF("cell", "main", "open_blocks", "blocks")
+            .where("open_blocks > 0")
+        )
 
-    cell = F.explode(F.array_distinct("anchors"))
-    fullness = F.count("*") / settings.block_nodes, F.sum("size") / settings.block_ngrams
-    large_cells = stored(
-        candidates.withColumn("cell", cell)
-        .groupBy("cell")
-        .agg(F.least(F.count("*"), F.ceil(F.greatest(*fullness))).alias("blocks"))
-        .where("blocks > 1")
-    )
+    def _tiles(self, cells: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+        """Let each of the first ``open_blocks`` of a cell meet all of its ``blocks``.
 
-    words = settings.words
-    ngrams = map_slices(
-        texts.sparkSession, "text", "array<long>", lambda: partial(ngram_sets, n=words)
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        texts.withColumnRenamed("doc_id", "node")
-        .join(lookup(candidates.select("node")), "node", "semi")
-        .join(candidates, "node")
-        .select("node", "copies", "anchors", ngrams.alias("ngrams"))
-        .withColumn("cell", cell)
-        .join(lookup(large_cells), "cell", "left")
-        # Side by side, the similar sets of a cell compress to a fraction in the shuffle.
-        .sortWithinPartitions("cell")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
-    )
+        Other cells are one block. With ``roots`` they are left out, and the ``main`` class of each
+        given cell fills the blocks that are not open.
+        """
+        nodes, block = self.candidates, "pmod(xxhash64(node), blocks)"
+        if roots is not None:
+            inside = nodes.withColumn("cell", _cell()).join(lookup(cells), "cell", "semi")
+            nodes = stored(with_root(inside.drop("cell").distinct(), roots, "node", "root"))
+            closed = "open_blocks + pmod(xxhash64(node), blocks - open_blocks)"
+            block = f"if(root = main, {closed}, pmod(xxhash64(node), open_blocks))"
+
+        words = self.settings.words
+        ngrams = map_slices(
+            nodes.sparkSession, "text", "array<long>", lambda: partial(ngram_sets, n=words)
+        )
+        partners = "sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)"
+        return (
+            self.texts.withColumnRenamed("doc_id", "node")
+            .join(lookup(nodes.select("node")), "node", "semi")
+            .join(nodes, "node")
+            .withColumn("ngrams", ngrams)
+            .withColumn("cell", _cell())
+            .join(lookup(cells), "cell", "left" if roots is None else "inner")
+            .fillna(1, ["blocks", "open_blocks"])
+            # Side by side, the similar sets of a cell compress to a fraction in the shuffle.
+            .sortWithinPartitions("cell")
+            .withColumn("block", F.expr(block))
+            .withColumn("partner", F.explode(F.expr(partners)))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
+            .select("cell", "low", "high", "block", "node", "copies", "anchors", "ngrams")
+        )
+
+    def _per_tile(
+        self, tiles: DataFrame, function: Callable[[pa.Table, float], pa.Table], schema: str
+    ) -> DataFrame:
+        threshold = self.settings.threshold
+        by_tile = tiles.groupBy("cell", "low", "high")
+        return by_tile.applyInArrow(lambda tile: function(tile, threshold), schema)
+
+    def _summary(self, tiles: DataFrame) -> DataFrame:
+        return stored(self._per_tile(tiles, _summary_of, "a long, b long, links long"))
+
+
+def _candidates(nodes: DataFrame, bands: int) -> DataFrame:
+    """The nodes that share a bucket. Where it is alone in a bucket, a node is its own anchor."""
+    found = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("found")
+    anchors = f"transform(sequence(0, {bands - 1}), n -> coalesce(try_element_at(found, n), node))"
+    members = shared_buckets(nodes)
+    sharing = members.groupBy("node").agg(found).join(nodes, "node")
+    return stored(sharing.selectExpr("node", "copies", "size", f"{anchors} AS anchors"))
 
 
 def _one_text_per_id(texts: DataFrame) -> DataFrame:
@@ -192,7 +247,7 @@ def jaccard_join(
     same words, so all null, empty and blank texts are copies of each other. Rows without an id are
     left out, and rows with the same id are one document, judged by the greatest of their texts.
     """
-    rows = identified_texts(docs, id_column, text)
+    rows = identified_texts(docs, id_column, F.make_valid_utf8(text))
     texts = _one_text_per_id(rows)
     words, banding = settings.words, settings.banding
 
@@ -211,4 +266,4 @@ def jaccard_join(
         "doc_id", "coalesce(node, doc_id) AS node", "coalesce(copies, 1) AS copies"
     )
     members = rows.select("doc_id").join(members, "doc_id")
-    return JaccardJoin(members, _tiles(texts, nodes, settings), settings.threshold)
+    return JaccardJoin(members, _candidates(nodes, banding.bands), texts, settings)

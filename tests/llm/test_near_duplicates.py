@@ -64,12 +64,14 @@ def test_classes_and_pairs_match_brute_force(
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs = with_clutter(documents(spark, texts))
     join = jaccard_join(docs, JoinSettings(block_nodes=block_nodes))
-    assert sorted(join.classes().collect()) == _classes(dict(enumerate(texts)))
+    classes = _classes(dict(enumerate(texts)))
+    assert sorted(join.classes().collect()) == classes
+    assert sorted(join.class_ids().collect()) == [row[:2] for row in classes]
 
     expected = _links({row.node: texts[row.node] for row in join.members.collect()})
     assert 0.8 in expected.values()
     assert sorted(join.pairs().collect()) == sorted((*pair, j) for pair, j in expected.items())
-    largest_tile = join.tiles.groupBy("cell", "low", "high").count().groupBy().max("count")
+    largest_tile = join.tiles().groupBy("cell", "low", "high").count().groupBy().max("count")
     assert largest_tile.first()[0] <= 3 * block_nodes
 
 
