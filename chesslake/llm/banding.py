@@ -41,17 +41,18 @@ class Banding:
         raise ValueError(f"{max_hashes} hashes are too few for a recall of {recall}")
 
 
-def shared_buckets(signatures: DataFrame) -> DataFrame:
-    """The ``node``, ``band`` and ``bucket`` of each of the band hashes that several nodes have.
+def shared_buckets(signatures: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys``, ``band``, ``bucket`` and ``size`` for each band hash that several rows have.
 
-    ``signatures`` holds a ``node`` and the array ``buckets``, whose hashes differ between bands.
-    Each bucket's ``anchor`` is its least node. Buckets are counted, not gathered, so their size
-    does not matter.
+    ``signatures`` holds the array ``buckets``, whose hashes differ between bands. Buckets are
+    counted, not gathered, so their size does not matter.
     """
-    entries = signatures.select("node", F.posexplode("buckets").alias("band", "bucket"))
-    shared = stored(
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
+    entries = signatures.select(*keys, F.posexplode("buckets").alias("band", "bucket"))
+    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     return stored(entries.join(lookup(shared), "bucket"))
+
+
+def with_anchors(members: DataFrame) -> DataFrame:
+    """Add the least ``node`` of each ``bucket`` as its ``anchor``."""
+    anchors = stored(members.groupBy("bucket").agg(F.min("node").alias("anchor")))
+    return members.join(lookup(anchors), "bucket")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chesslake.functions.text import ColumnOrName
-from chesslake.llm.banding import TOLERANCE, Banding, shared_buckets
+from chesslake.llm.banding import TOLERANCE, Banding, shared_buckets, with_anchors
 from chesslake.llm.batches import map_slices
 from chesslake.llm.tables import identified_texts, lookup, stored
 from chesslake.llm.union_find import find_roots, with_root
@@ -220,7 +220,7 @@ def _candidates(nodes: DataFrame, bands: int) -> DataFrame:
     """The nodes that share a bucket. Where it is alone in a bucket, a node is its own anchor."""
     found = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("found")
     anchors = f"transform(sequence(0, {bands - 1}), n -> coalesce(try_element_at(found, n), node))"
-    members = shared_buckets(nodes)
+    members = with_anchors(shared_buckets(nodes, "node"))
     sharing = members.groupBy("node").agg(found).join(nodes, "node")
     return stored(sharing.selectExpr("node", "copies", "size", f"{anchors} AS anchors"))
 

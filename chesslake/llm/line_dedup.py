@@ -9,6 +9,7 @@ and then only those outside the bucket's largest component are held against ever
 Pairs that this skips are connected already, so the components are the same.
 """
 
+import math
 import random
 import string
 from dataclasses import dataclass
@@ -16,13 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.llm.banding import TOLERANCE, Banding, shared_buckets
+from chesslake.llm.banding import TOLERANCE, Banding, shared_buckets, with_anchors
 from chesslake.llm.tables import lookup, stored
 from chesslake.llm.union_find import find_roots, with_root
 from chesslake.operators.tuning import with_columns_once
 
 _SEED = 20_240_302
 _CONTENDERS_PER_BIN = 3
+# An aggregate rewrites its whole row for every shingle, so a signature is built in parts.
+_BANDS_PER_PART = 3
 _PIVOT_GROWTH = 64
 _STRAYS_PER_SLICE = 64
 _PARITY_WORDS = 16
@@ -75,49 +78,50 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     )
 
 
-def _rank_limit(settings: LineSettings) -> str:
-    """SQL for the 32-bit rank below which a line has a few distinct shingles for every bin.
+def _rank_limit(size: int, bins: int) -> Column:
+    """The 32-bit rank below which a line has a few distinct shingles of a ``size`` per bin.
 
     A line that repeats itself has fewer distinct shingles than characters. Two probes tell by
     about what factor.
     """
-    size, wanted = settings.characters, _CONTENDERS_PER_BIN * settings.banding.hashes
+    wanted = _CONTENDERS_PER_BIN * bins
     probes = (f"string(substring(binary(line), bytes DIV {part}, {size}))" for part in (2, 4))
     rests = ", ".join(f"octet_length(replace(line, {probe}))" for probe in probes)
     repeats = f"if(bytes > {wanted}, (bytes - least({rests})) / {size}, 1)"
-    return f"bigint({4 * wanted << 32} * {repeats} / length(wide))"
+    return F.expr(f"bigint({4 * wanted << 32} * {repeats} / length(wide))")
 
 
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """Per distinct line: its key, a ``node`` number, its ``copies`` and its ``buckets``.
+    """Per distinct line a few rows with its key and ``buckets``; one also counts its ``copies``.
 
     This is MinHash with one permutation (Li, Owen and Zhang, 2012): every shingle is hashed to a
     bin and a rank, and each bin keeps its least rank. So the many shingles of high rank need not
-    reach the aggregate. A bin without any takes the least of the others in an order of its own.
+    reach the aggregate. An empty bin takes the least in its part, in an order of its own.
     """
     characters, banding, chance = settings.characters, settings.banding, random.Random(_SEED)
-    bins = banding.hashes
-    orders = (f"shiftleft(mixed, {no % 32}) ^ {chance.getrandbits(63)}L" for no in range(bins))
+    parts, bins = math.ceil(banding.bands / _BANDS_PER_PART), banding.rows * _BANDS_PER_PART
+    orders = (f"shiftleft(mixed, {3 * no % 40}) ^ {chance.getrandbits(63)}L" for no in range(bins))
     minima = [
         f"min(if(bin = {no}, own, shiftrightunsigned({order}, 1)))"
         for no, order in enumerate(orders)
     ]
     buckets = ", ".join(
-        f"xxhash64({band}, {', '.join(minima[band :: banding.bands])})"
-        for band in range(banding.bands)
+        f"xxhash64(part, {band}, {', '.join(minima[band::_BANDS_PER_PART])})"
+        for band in range(_BANDS_PER_PART)
     )
     lines = lines.selectExpr("*", "octet_length(line) AS bytes", f"{_wide('line')} AS wide")
     per_line = {name: F.col(name) for name in ("wide", *_KEY)}
+    per_line["rank_limit"] = _rank_limit(characters, parts * bins)
     return (
-        with_columns_once(lines, per_line | {"rank_limit": F.expr(_rank_limit(settings))})
+        with_columns_once(lines, per_line)
         .withColumn("at", F.expr(f"explode(sequence(1, {_last_start('wide', characters)}, 4))"))
         .withColumn("rank", F.expr(f"crc32(substring(wide, at, {4 * characters}))"))
         .where("rank < rank_limit OR at = 1")
         .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank - {1 << 32} AS own")
-        .withColumn("bin", F.pmod("mixed", F.lit(bins)))
-        .groupBy(_KEY)
+        .withColumn("part", F.expr(f"shiftright((mixed & 1023) * {parts}, 10)"))
+        .withColumn("bin", F.expr(f"shiftright((mixed & 1048575) * {bins}, 20)"))
+        .groupBy(*_KEY, "part")
         .agg(F.expr("count_if(at = 1) AS copies"), F.expr(f"array({buckets}) AS buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -193,7 +197,7 @@ def _stray_pairs(members: DataFrame, pivots: int, threshold: float) -> DataFrame
 
 def _components(members: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
     """The roots of the graph that links the similar members of each bucket."""
-    stars = members.where("node != anchor").selectExpr("node AS a", "anchor AS b")
+    stars = with_anchors(members).where("node != anchor").selectExpr("node AS a", "anchor AS b")
     roots, pivots, parities = find_roots(_verified(stars, texts, settings)), 1, None
     members = members.where("size > 2")
     while not members.isEmpty() and not (members := _split_buckets(members, roots)).isEmpty():
@@ -220,13 +224,15 @@ def find_repeated_lines(
     """
     lines = _lines(docs, id_column, text)
     signatures = stored(_signatures(lines, settings))
-    members = shared_buckets(signatures)
-    candidates = lookup(stored(members.selectExpr("node", "true AS is_candidate").distinct()))
+    members = shared_buckets(signatures, *_KEY)
     suspects = stored(
-        signatures.join(candidates, "node", "left")
-        .where("copies > 1 OR is_candidate")
-        .select(*_KEY, "node", "is_candidate")
+        members.selectExpr(*_KEY, "true AS is_candidate")
+        .union(signatures.where("copies > 1").selectExpr(*_KEY, "false"))
+        .groupBy(_KEY)
+        .agg(F.bool_or("is_candidate").alias("is_candidate"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    members = stored(members.join(suspects, _KEY).select("bucket", "size", "node"))
     found = stored(
         lines.join(lookup(suspects), _KEY).selectExpr(
             "node", "struct(doc_id, version, line_no) AS place", "if(is_candidate, line, NULL) line"
