@@ -9,7 +9,7 @@ from chesslake.analytics.players import appearances, own
 from chesslake.functions.names import has_two_players
 from chesslake.functions.results import BLACK_WINS, WHITE_WINS, sums
 from chesslake.graphs.edges import Roster
-from chesslake.scratch import materialize
+from chesslake.scratch import materialize, new_folder
 
 
 def win_edges(games: DataFrame) -> DataFrame:
@@ -63,28 +63,24 @@ def win_rank(games: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def win_chain_distance(games: DataFrame, title: str = "GM") -> DataFrame:
     """Each player's shortest chain of wins to a holder of ``title``, and its first step ``via``.
 
-    A breadth-first search that runs until a step reaches no one new.
+    A breadth-first search that runs until a step reaches no one new. Each step writes only the
+    players that it reaches, as one more folder of the same table.
     """
     edges = materialize(win_edges(games).select("winner", "loser"))
-    holds_title = F.bool_or(own("title") == title)
-    players = materialize(
-        appearances(games)
-        .groupBy("player")
-        .agg(F.when(holds_title, 0).alias("distance"), F.lit(None).cast("string").alias("via"))
-    )
+    holds_title = F.bool_or(own("title") == title).alias("holds_title")
+    players = materialize(appearances(games).groupBy("player").agg(holds_title))
+    new = players.where("holds_title").selectExpr("player", "string(NULL) AS via")
+    folder = new_folder(games.sparkSession, "reached")
+    reader = games.sparkSession.read.schema("player string, via string, distance int")
     for distance in itertools.count():
-        frontier = players.where(f"distance = {distance}").selectExpr("player AS loser", "distance")
+        new.write.parquet(f"{folder}/distance={distance}")
+        reached = reader.parquet(folder)
+        frontier = reached.where(f"distance = {distance}").selectExpr("player AS loser")
         if frontier.isEmpty():
-            return players
-        reached = (
+            return players.join(reached, "player", "left").select("player", "distance", "via")
+        new = (
             edges.join(frontier, "loser")
             .groupBy(F.col("winner").alias("player"))
-            .agg((F.min("distance") + 1).alias("steps"), F.min("loser").alias("beaten"))
-        )
-        players = materialize(
-            players.join(reached, "player", "left").selectExpr(
-                "player",
-                "coalesce(distance, steps) AS distance",
-                "if(distance IS NULL, beaten, via) AS via",
-            )
+            .agg(F.min("loser").alias("via"))
+            .join(reached, "player", "left_anti")
         )
