@@ -5,11 +5,14 @@ by heart. So the fit grafts (Perkins, Lacker and Theiler, 2003): it admits the f
 gradient is too large to be chance, finds the exact optimum for those, and looks again.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+from chesslake.llm.batches import owners_of
+
 type Example = tuple[np.ndarray, np.ndarray, int]
 
 _PASSES = 12
@@ -20,6 +23,7 @@ _MIN_EVIDENCE = 12.0
 _MIN_EFFECT = 0.3
 _EVIDENCE_DAMPING = 0.03
 _NEWTON_STEPS = 30
+_EXAMPLES_PER_BLOCK = 256
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -65,7 +69,8 @@ class _Likelihood:
                 return np.inf
             margins = (1 - 2 * self.answer) * (design @ point.astype(np.float32))
             order = self.in_gap @ np.log(-np.expm1(-gaps @ point))
-            return np.logaddexp(0, margins).sum() - order + _RIDGE * np.square(point - prior).sum() / 2
+            penalty = _RIDGE * np.square(point - prior).sum() / 2
+            return np.logaddexp(0, margins).sum() - order + penalty
 
         point = start
         for _ in range(_NEWTON_STEPS):
@@ -84,31 +89,55 @@ class _Likelihood:
         return point, chances
 
 
-def fit_ordinal(examples: Sequence[Example], features: int, grades: int) -> OrdinalModel:
+class _SparseRows:
+    """The examples' vectors in blocks, so that no work array is as large as all of them."""
+
+    def __init__(self, examples: Iterable[Example], features: int) -> None:
+        self.grades, self.blocks = [], []
+        for block in itertools.batched(examples, _EXAMPLES_PER_BLOCK):
+            where, values, grades = zip(*block)
+            bounds = np.cumsum([0, *map(len, where)])
+            self.blocks.append((len(self.grades), bounds, *map(np.concatenate, (where, values))))
+            self.grades += grades
+        self.shape = len(self.grades), features
+
+    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for first, bounds, where, values in self.blocks:
+            yield first + owners_of(bounds), where, values.astype(np.float32)
+
+    def columns(self, features: np.ndarray) -> np.ndarray:
+        """The dense columns of some ascending features."""
+        dense = np.zeros((self.shape[0], len(features)), np.float32)
+        for owners, where, values in self._entries():
+            used = np.isin(where, features)
+            dense[owners[used], np.searchsorted(features, where[used])] = values[used]
+        return dense
+
+    def evidence(self, residuals: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        """Each feature's score statistic: its squared gradient over that gradient's variance."""
+        gradient, variance = np.zeros((2, self.shape[1]))
+        for owners, where, values in self._entries():
+            np.add.at(gradient, where, residuals[owners] * values)
+            np.add.at(variance, where, variances[owners] * np.square(values))
+        return np.square(gradient) / (variance + _EVIDENCE_DAMPING)
+
+
+def fit_ordinal(examples: Iterable[Example], features: int, grades: int) -> OrdinalModel:
     """Fit to examples of distinct feature numbers, their values and a grade from 0."""
-    likelihood = _Likelihood(np.array([grade for *_, grade in examples], int), grades)
-    weights, thresholds = np.zeros(features), likelihood.prior
-    if not examples:
+    rows = _SparseRows(examples, features)
+    likelihood = _Likelihood(np.array(rows.grades, int), grades)
+    weights, thresholds, active = np.zeros(features), likelihood.prior, np.zeros(0, int)
+    if not rows.grades:
         return OrdinalModel(weights, thresholds)
-    sizes = [len(where) for where, *_ in examples]
-    where, values = (np.concatenate([example[part] for example in examples]) for part in (0, 1))
-    owners = np.repeat(np.arange(len(examples), dtype=np.int32), sizes)
-
-    def per_feature(per_question: np.ndarray, power: int) -> np.ndarray:
-        per_example = np.bincount(likelihood.example, per_question, len(examples))
-        return np.bincount(where, per_example[owners] * values**power, features)
 
-    active = np.zeros(0, int)
     for passes_left in reversed(range(_PASSES + 1)):
-        columns = np.zeros((len(examples), len(active)), np.float32)
-        used = np.isin(where, active)
-        columns[owners[used], np.searchsorted(active, where[used])] = values[used]
+        columns = rows.columns(active)
         fitted, chances = likelihood.maximise(columns, np.append(thresholds, weights[active]))
         weights[:] = 0
         thresholds, weights[active] = np.split(fitted, [grades - 1])
 
-        variance = per_feature(chances * (1 - chances), 2) + _EVIDENCE_DAMPING
-        evidence = np.square(per_feature(chances - likelihood.answer, 1)) / variance
+        moments = chances - likelihood.answer, chances * (1 - chances)
+        evidence = rows.evidence(*(np.bincount(likelihood.example, each) for each in moments))
         evidence[active] = 0
         strongest = np.argsort(-evidence, stable=True)[:_ADMITTED_PER_PASS]
         admitted = strongest[evidence[strongest] > (_MIN_EVIDENCE if passes_left > 1 else np.inf)]

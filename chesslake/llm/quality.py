@@ -4,6 +4,7 @@ All grades share one linear score of the text's hashed features, which ordered t
 So one model gives both an expected grade to rank by and the chance of reaching any grade.
 """
 
+import itertools
 from functools import partial
 
 import numpy as np
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from chesslake.functions.text import ColumnOrName, as_column
 from chesslake.llm.batches import map_slices
-from chesslake.llm.ordinal import OrdinalModel, fit_ordinal
+from chesslake.llm.ordinal import Example, OrdinalModel, fit_ordinal
 from chesslake.llm.tables import identified_texts, or_empty, stored
 from chesslake.llm.text_features import FEATURES, Featuriser
 
 MAX_EXAMPLES = 20_000
 
-_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
+_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f2")])
 _QUALITY = "struct<expected_grade: double, at_least: array<double>>"
 
 
@@ -30,6 +31,11 @@ def _packed_vectors(featurise: Featuriser, texts: pa.Array) -> pa.Array:
     return pa.array([vector.tobytes() for vector in np.split(entries, ends[:-1])], pa.binary())
 
 
+def _example(packed: bytes, grade: int) -> Example:
+    entries = np.frombuffer(packed, _ENTRY)
+    return entries["feature"], entries["value"], grade
+
+
 def train_classifier(
     docs: DataFrame,
     ratings: DataFrame,
@@ -57,12 +63,12 @@ def train_classifier(
     vector = map_slices(
         docs.sparkSession, "text", "binary", lambda: partial(_packed_vectors, Featuriser())
     )
-    sample = texts.join(F.broadcast(chosen), "doc_id").select(vector, "grade").distinct()
-    examples = []
-    for packed, grade in sorted(sample.collect()):
-        if len(entries := np.frombuffer(packed, _ENTRY)):
-            examples.append((entries["feature"], entries["value"], grade))
-    return fit_ordinal(examples, FEATURES, grades)
+    vectors = texts.join(F.broadcast(chosen), "doc_id").withColumn("vector", vector)
+    sample = vectors.groupBy("doc_id", "grade").agg(F.min("vector").alias("vector"))
+    sample = sample.where("length(vector) > 0").select("vector", "grade").distinct()
+    # In a fixed order, so that the same sample gives the same model to the last digit.
+    rows = sample.orderBy(F.xxhash64("vector"), "grade").toLocalIterator()
+    return fit_ordinal(itertools.starmap(_example, rows), FEATURES, grades)
 
 
 class _Grader:
