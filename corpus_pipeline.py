@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chesslake.llm import corpus
 from chesslake.llm.jaccard_join import jaccard_join
-from chesslake.llm.tables import keep_documents, stored
+from chesslake.llm.tables import keep_documents
+from chesslake.scratch import new_folder, workspace
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a five-word Jaccard similarity of 0.8 or more, keep the least id."""
-    classes = jaccard_join(docs).classes()
+    classes = jaccard_join(docs).class_ids()
     return keep_documents(docs, classes.selectExpr("doc_id", "doc_id = class_id AS kept"))
 
 
@@ -44,6 +45,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with workspace(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
