@@ -8,6 +8,7 @@ import numpy as np
 _SEED = 20_240_303
 # Three sign flips, each followed by a Hadamard transform, act like a random rotation.
 _FLIPS = 3
+_QUERIES_AT_ONCE = 16
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -54,6 +55,17 @@ class HashTables:
         units[: vectors.shape[1]] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
         return np.stack([self._probe(units, signs, count) for signs in self.signs], axis=1)
 
+    def recalls(self, queries: np.ndarray, neighbours: np.ndarray, depth: int) -> np.ndarray:
+        """The share of pairs in which the query finds the neighbour, by 1 to ``depth`` probes."""
+        if not len(queries):
+            return np.ones(1)
+        homes = self.probes(neighbours, 1)
+        distinct, query_of = np.unique(queries, axis=0, return_inverse=True)
+        few_at_a_time = np.array_split(distinct, math.ceil(len(distinct) / _QUERIES_AT_ONCE))
+        probed = np.concatenate([self.probes(some, depth) for some in few_at_a_time])
+        hits = np.array([(probed[no] == home).any(axis=0) for no, home in zip(query_of, homes)])
+        return np.logical_or.accumulate(hits, axis=1).mean(axis=0)
+
     def _probe(self, units: np.ndarray, rotations: np.ndarray, count: int) -> np.ndarray:
         size = units.shape[1]
         buckets, costs = np.zeros((size, 1), np.int64), np.zeros((size, 1), np.float32)

@@ -7,6 +7,7 @@ answered by brute force. A crowded bucket is cut into blocks on both sides.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,15 @@ class SearchSettings:
     neighbours: int = 10
     recall: float = 0.97
     tables: int = 8
+    max_probes: int = 128
     bucket_rows: int = 512
     block_rows: int = 1024
     tuning_queries: int = 200
 
+    def __post_init__(self) -> None:
+        if not 0 < self.recall <= 1:
+            raise ValueError("the recall must be in (0, 1]")
+
 
 def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     """The ``id`` and ``vector`` of the rows that have an id and a finite vector other than zero."""
@@ -44,6 +50,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors in double precision, shorter ones padded with zeros."""
+    if not len(vectors):
+        return np.zeros((0, width))
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     offsets = offsets_of(vectors)
@@ -89,62 +97,70 @@ def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
+def exact_neighbours(
+    vectors: DataFrame, queries: pa.Table, width: int, settings: SearchSettings
+) -> DataFrame:
+    """Brute force for a few queries, which are broadcast, against all vectors in blocks."""
+    shared = vectors.sparkSession.sparkContext.broadcast(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), settings.block_rows):
+                block = batch.slice(start, settings.block_rows)
+                yield from _rerank(shared.value, block, width, settings.neighbours).to_batches()
+
+    return _ranked(vectors.select("id", "vector").mapInArrow(search, _FOUND), settings.neighbours)
+
+
+def _true_pairs(
+    vectors: DataFrame, queries: DataFrame, width: int, settings: SearchSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """A sample of the queries and their exact neighbours, as two matrices with a row per pair."""
+    sample = stored(queries.orderBy(F.xxhash64("id")).limit(settings.tuning_queries))
+    truth = exact_neighbours(vectors, sample.toArrow(), width, settings)
+    pairs = (
+        vectors.join(F.broadcast(truth.withColumnRenamed("vec_id", "id")), "id")
+        .dropDuplicates(["query_id", "id"])
+        .join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
+        .toArrow()
+    )
+    return _matrix(pairs["query"], width), _matrix(pairs["vector"], width)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``rows`` of an ``id``, a ``vector`` and its ``buckets``, one in each table."""
+    """Stored ``rows`` of an ``id``, a ``vector`` and its ``buckets``, one in each table.
+
+    So many ``probes`` per table gave the ``measured_recall`` on a sample of the queries.
+    """
 
     rows: DataFrame
-    size: int
     width: int
     tables: HashTables
+    probes: int
+    measured_recall: float
     settings: SearchSettings
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: SearchSettings, width: int = 1) -> "VectorIndex":
-        """Index the result of :func:`usable_vectors`, for queries of up to ``width`` components."""
+    def build(cls, vectors: DataFrame, queries: DataFrame, settings: SearchSettings) -> Self:
+        """Index :func:`usable_vectors` in the finest tables that reach the recall for such queries.
+
+        Tables are made coarser until that takes no more than ``max_probes``, if any can.
+        """
         # Ties go to the least ids, so further copies of a vector are nobody's neighbours.
         vectors = stored(top_rows(vectors.distinct(), ["vector"], ["id"], settings.neighbours + 1))
-        size, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-        width = max(width, longest or 1)
-        tables = HashTables.sized(settings.tables, width, size / settings.bucket_rows)
-        return cls(stored(_with_buckets(vectors, tables, width, 1)), size, width, tables, settings)
-
-    def exact_neighbours(self, queries: pa.Table) -> DataFrame:
-        """Brute force for a few queries, which are broadcast, against all rows in blocks."""
-        shared = self.rows.sparkSession.sparkContext.broadcast(queries)
-        width, settings = self.width, self.settings
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), settings.block_rows):
-                    block = batch.slice(start, settings.block_rows)
-                    yield from _rerank(shared.value, block, width, settings.neighbours).to_batches()
-
-        found = self.rows.select("id", "vector").mapInArrow(search, _FOUND)
-        return _ranked(found, settings.neighbours)
-
-    def tune_probes(self, queries: DataFrame) -> tuple[int, float]:
-        """The fewest probes per table that reach the recall on a sample, and what they reach."""
-        sample = stored(queries.orderBy(F.xxhash64("id")).limit(self.settings.tuning_queries))
-        truth = self.exact_neighbours(sample.toArrow()).selectExpr("query_id", "vec_id AS id")
-        pairs = (
-            self.rows.join(F.broadcast(truth), "id")
-            .join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
-            .select("query", F.flatten("buckets").alias("buckets"))
-            .toArrow()
-        )
-        if not len(pairs):
-            return 1, 1.0
-        asked, homes = _matrix(pairs["query"], self.width), np.array(pairs["buckets"].to_pylist())
-        asked, query_of = np.unique(asked, axis=0, return_inverse=True)
-        depth = 64
+        sizes = vectors.select(F.size("vector")).union(queries.select(F.size("vector")))
+        width = sizes.groupBy().max().first()[0] or 1
+        pairs = _true_pairs(vectors, queries, width, settings)
+        tables = HashTables.sized(settings.tables, width, vectors.count() / settings.bucket_rows)
         while True:
-            hits = self.tables.probes(asked, depth)[query_of] == homes[:, :, None]
-            recalls = np.logical_or.accumulate(hits.any(axis=1), axis=1).mean(axis=0)
-            if recalls[-1] >= self.settings.recall:
-                probes = int(np.argmax(recalls >= self.settings.recall))
-                return probes + 1, float(recalls[probes])
-            depth *= 2
+            depth = settings.max_probes if len(tables.axes) > 1 else tables.buckets
+            if (recalls := tables.recalls(*pairs, depth))[-1] >= settings.recall:
+                break
+            tables = HashTables.sized(settings.tables, width, tables.buckets / 4)
+        probes = 1 + int(np.argmax(recalls >= settings.recall))
+        rows = stored(_with_buckets(vectors, tables, width, 1))
+        return cls(rows, width, tables, probes, float(recalls[probes - 1]), settings)
 
     def probe(self, queries: DataFrame, probes: int) -> DataFrame:
         """Each query's nearest rows among those in so many buckets of every table."""
@@ -173,7 +189,7 @@ class VectorIndex:
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Probe as deep as the recall needs, and ever deeper for queries that find too few rows."""
-        probes, _ = self.tune_probes(queries)
+        probes = self.probes
         found = stored(self.probe(queries, probes))
         complete = found.limit(0)
         while probes < self.tables.buckets:
@@ -221,6 +237,5 @@ def nearest_neighbours(
     is null or not finite. Repeated rows count once, and shorter vectors are padded with zeros.
     """
     queries = stored(usable_vectors(queries, id_column, vector))
-    width = queries.agg(F.max(F.size("vector"))).first()[0] or 1
-    index = VectorIndex.build(usable_vectors(rows, id_column, vector), settings, width)
+    index = VectorIndex.build(usable_vectors(rows, id_column, vector), queries, settings)
     return index.search(queries)
