@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chesslake.llm.tables import or_empty
+from chesslake.llm.tables import lookup, or_empty, stored
 from chesslake.operators.tuning import with_columns_once
 
+TURNS_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -47,15 +49,17 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, of_turn), "")
 
 
-def gather_turns(turns: DataFrame, *keys: str) -> DataFrame:
+def gather_turns(turns: DataFrame, *keys: str, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """One row per conversation, whose array ``turns`` holds each ``role`` and ``text`` in order.
 
-    Repeated rows count once. Turns go by their ``turn`` number, with null first and ties by role
-    and text. A conversation becomes one training example, so it has to fit into a row.
+    Repeated rows count once. Turns go by their ``turn`` number from 0, with null first and ties by
+    role and text. So that no task gathers an endless conversation, it goes on in another row, with
+    the next ``stretch`` number, after every ``turns_per_row`` turns.
     """
+    stretch = F.expr(f"greatest(turn, 0) DIV {turns_per_row} AS stretch")
     ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
     spoken = F.transform(ordered, lambda turn: turn.dropFields("turn"))
-    return turns.groupBy(*keys).agg(spoken.alias("turns"))
+    return turns.groupBy(*keys, stretch).agg(spoken.alias("turns"))
 
 
 def _without_nulls(turns: str) -> Column:
@@ -65,11 +69,28 @@ def _without_nulls(turns: str) -> Column:
     return F.coalesce(F.transform(turns, filled), F.array())
 
 
+def _without_sharing_after_a_fork(rows: DataFrame, pair_id: str) -> DataFrame:
+    """Once a stretch of a pair has differed, no later stretch has any ``shared`` turn."""
+    rows = rows.withColumns({"pair": F.col("row")[pair_id], "stretch": F.col("row.stretch")})
+    long_pairs = stored(rows.where("stretch > 0").selectExpr("pair AS long_pair").distinct())
+    if long_pairs.isEmpty():
+        return rows
+    forks = stored(
+        rows.join(lookup(long_pairs), F.expr("pair <=> long_pair"))
+        .where("shared < greatest(size(chosen), size(rejected))")
+        .groupBy("long_pair")
+        .agg(F.min("stretch").alias("fork"))
+    )
+    rows = rows.join(lookup(forks), F.expr("pair <=> long_pair"), "left")
+    return rows.withColumn("shared", F.expr("if(stretch > fork, 0, shared)"))
+
+
 def format_preferences(
     pairs: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     chosen: str = "chosen",
     rejected: str = "rejected",
+    pair_id: str | None = None,
 ) -> DataFrame:
     """Split two arrays of turns, each a ``role`` and a ``text``, into a prompt and two completions.
 
@@ -80,12 +101,17 @@ def format_preferences(
     Every row stays and nothing is cut. Its ``status`` is ``identical`` if the conversations are
     equal, ``no_answer`` if a completion has no trained turn, ``no_prompt`` if already the first
     turns differ, and else ``ok``. A null role, text or conversation counts as empty.
+
+    Name a ``pair_id`` column if pairs may span several rows, as from :func:`gather_turns`. Their
+    texts and masks, joined in the order of ``stretch``, are then those of the whole pair.
     """
     sides = {"chosen": _without_nulls(chosen), "rejected": _without_nulls(rejected)}
     rows = pairs.select(F.struct("*").alias("row"), *(sides[name].alias(name) for name in sides))
     agreement = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     first_difference = F.array_position(F.array_append(agreement, False), False)
     rows = with_columns_once(rows, {"shared": (first_difference - 1).cast("int")})
+    if pair_id:
+        rows = _without_sharing_after_a_fork(rows, pair_id)
 
     shared = F.col("shared")
     rests = {name: F.slice(name, shared + 1, F.size(name) - shared) for name in sides}

@@ -7,6 +7,7 @@ from chesslake.llm.preferences import ChatTemplate, format_preferences, gather_t
 from tests.helpers import assert_same_rows, pick, plan_of, rows_of
 from tests.llm.invented import LONG_TEXT, with_clutter
 
+TURN = "conv_id long, turn long, role string, text string"
 TURNS = "array<struct<role: string, text: string>>"
 PAIR = f"pair long, chosen {TURNS}, rejected {TURNS}"
 ASK, YES, NO = ("user", "Well? 😀"), ("assistant", "Yes."), ("assistant", "No<|im_end|>\n")
@@ -57,5 +58,22 @@ def test_another_template(spark):
 
 def test_turns_are_gathered_in_order_and_once(spark):
     rows = [(1, 10, *YES), (1, 2, *ASK), (1, 2, *ASK), (1, 10, *NO), (1, None, None, None)]
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    assert gather_turns(turns, "conv_id").collect() == [(1, [(None, None), ASK, NO, YES])]
+    turns = spark.createDataFrame(rows, TURN)
+    assert gather_turns(turns, "conv_id").collect() == [(1, 0, [(None, None), ASK, NO, YES])]
+
+
+def test_a_pair_that_spans_rows_forks_only_once(spark):
+    chosen, rejected = [ASK, YES] * 6, [ASK, YES, ASK, YES, ASK, NO] + [ASK, YES] * 2
+    sides = [
+        gather_turns(
+            spark.createDataFrame([(1, no, *turn) for no, turn in enumerate(turns)], TURN),
+            "conv_id",
+            turns_per_row=4,
+        ).withColumnRenamed("turns", name)
+        for name, turns in {"chosen": chosen, "rejected": rejected}.items()
+    ]
+    pairs = sides[0].join(sides[1], ["conv_id", "stretch"], "full")
+    rows = rows_of(format_preferences(pairs, pair_id="conv_id").orderBy("stretch"))
+    assert [row["prompt_turns"] for row in rows] == [4, 1, 0]
+    for name in ("prompt", "chosen_text", "chosen_mask", "rejected_text", "rejected_mask"):
+        assert "".join(row[name] for row in rows) == _formatted(1, chosen, rejected)[name]
