@@ -1,7 +1,7 @@
 """From gold games to the document store, a table keyed by ``doc_id``.
 
-The store is partitioned by the month that an id starts with, so a publication reads and rewrites
-only its own months.
+The store is partitioned by the month that an id starts with, so a publication looks only at its own
+months, and rewrites only the loads that hold its ids.
 """
 
 from collections.abc import Sequence

@@ -125,7 +125,8 @@ def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> Da
     """List the files at or below ``locations``, dealt out to tasks by size.
 
     Spark's file sources skip empty files. Here those matter: an empty archive is a failed
-    download, and an empty chunk still links its neighbours.
+    download. The list is held in memory, which suits archives and bronze files, a few thousand a
+    month.
     """
     files = [file for location in locations for file in _files_at(location, suffix)]
     files.sort(key=lambda file: (-file[2], file[0]))

@@ -38,7 +38,7 @@ class PlainCopy:
         """Start the copy or catch it up, and return the months that had changed.
 
         Months are written aside and then swapped in, so a failed write leaves the earlier games.
-        These go to the folder ``<root>_replaced``, and stay until a retention policy takes them.
+        After the swap these are kept in the folder ``<root>_replaced``.
         """
         spark, loads = self.table.spark, self.table.version().loads
         folders.make_folder(spark, self.root)
