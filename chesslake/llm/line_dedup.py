@@ -2,7 +2,7 @@
 
 Each distinct line is a node with a MinHash signature of its character shingles. Nodes that share a
 band are linked if their exact Jaccard similarity reaches the threshold, and each component of the
-links keeps its first line. Only the text of candidates is stored or shuffled.
+links keeps its first line. Finding them stores and shuffles only the text of candidates.
 
 A bucket's members are not all compared with each other. They are held against one of them first,
 and then only those outside the bucket's largest component are held against ever more of them.
@@ -48,22 +48,22 @@ class LineSettings:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
 
-def _wide(line: str) -> str:
-    """SQL for a line with four bytes per character, in which any shingle is found at once."""
-    # Known not to be null, it spares the generated code a test at every step.
-    return f"coalesce(encode({line}, 'UTF-32'), X'')"
+def _starts(characters: int, width: int) -> str:
+    """SQL for where each shingle starts in ``wide``, a line with ``width`` bytes per character.
 
-
-def _last_start(wide: str, characters: int) -> str:
-    return f"greatest(length({wide}) - {4 * characters - 1}, 1)"
+    In UTF-8, finding a shingle would take a walk from the start of the line.
+    """
+    return f"sequence(1, greatest(length(wide) - {width * characters - 1}, 1), {width})"
 
 
 def _shingles(line: str, characters: int) -> Column:
     """The hashes of a line's shingles; a line that is too short for one is one."""
-    starts = f"sequence(1, {_last_start('wide', characters)}, 4)"
-    hashes = f"transform({starts}, at -> xxhash64(substring(wide, at, {4 * characters})))"
+    # Every fourth byte is zero. Moved to the end of a shingle, one can be left out of its hash.
+    shingle = f"substring(wide, at, {4 * characters - 1})"
+    hashes = f"transform({_starts(characters, 4)}, at -> xxhash64({shingle}))"
     # As a column, and not a lambda's argument, the line would be copied for every shingle.
-    return F.expr(f"transform(array({_wide(line)}), wide -> {hashes})[0]")
+    wide = f"substring(encode({line}, 'UTF-32') || X'00', 2)"
+    return F.expr(f"transform(array({wide}), wide -> {hashes})[0]")
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -88,7 +88,7 @@ def _rank_limit(size: int, bins: int) -> Column:
     probes = (f"string(substring(binary(line), bytes DIV {part}, {size}))" for part in (2, 4))
     rests = ", ".join(f"octet_length(replace(line, {probe}))" for probe in probes)
     repeats = f"if(bytes > {wanted}, (bytes - least({rests})) / {size}, 1)"
-    return F.expr(f"bigint({4 * wanted << 32} * {repeats} / length(wide))")
+    return F.expr(f"bigint({2 * wanted << 32} * {repeats} / length(wide))")
 
 
 def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -109,13 +109,15 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
         f"xxhash64(part, {band}, {', '.join(minima[band::_BANDS_PER_PART])})"
         for band in range(_BANDS_PER_PART)
     )
-    lines = lines.selectExpr("*", "octet_length(line) AS bytes", f"{_wide('line')} AS wide")
+    # Two bytes per character are enough to find candidates: a rare one merely counts twice.
+    wide = "coalesce(encode(line, 'UTF-16LE'), X'') AS wide"
+    lines = lines.selectExpr("*", "octet_length(line) AS bytes", wide)
     per_line = {name: F.col(name) for name in ("wide", *_KEY)}
     per_line["rank_limit"] = _rank_limit(characters, parts * bins)
     return (
         with_columns_once(lines, per_line)
-        .withColumn("at", F.expr(f"explode(sequence(1, {_last_start('wide', characters)}, 4))"))
-        .withColumn("rank", F.expr(f"crc32(substring(wide, at, {4 * characters}))"))
+        .withColumn("at", F.expr(f"explode({_starts(characters, 2)})"))
+        .withColumn("rank", F.expr(f"crc32(substring(wide, at, {2 * characters}))"))
         .where("rank < rank_limit OR at = 1")
         .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank - {1 << 32} AS own")
         .withColumn("part", F.expr(f"shiftright((mixed & 1023) * {parts}, 10)"))
@@ -132,13 +134,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
         pairs = pairs.join(texts.toDF(end, f"line_{end}"), end)
     lists = {f"in_{end}": _shingles(f"line_{end}", settings.characters) for end in "ab"}
     pairs = with_columns_once(pairs, lists)
-    pairs = with_columns_once(pairs, {"overlap": F.size(F.array_intersect(*lists))})
-    allowed_union = F.col("overlap") / (settings.threshold - TOLERANCE)
-    # Counting repeated shingles too bounds the union, and settles most similar pairs without it.
-    similar = (
-        F.when(F.size("in_a") + F.size("in_b") - F.col("overlap") <= allowed_union, True)
-        .otherwise(F.size(F.array_union(*lists)) <= allowed_union)
-    )
+    pairs = with_columns_once(pairs, {"union": F.size(F.array_union(*lists))})
+    needed = F.col("union") * (settings.threshold - TOLERANCE)
+    # Counting repeated shingles too bounds the overlap, and settles most dissimilar pairs.
+    at_most = F.size("in_a") + F.size("in_b") - F.col("union")
+    similar = F.when(at_most >= needed, F.size(F.array_intersect(*lists))) >= needed
     return stored(pairs.where(similar).select("a", "b"))
 
 
@@ -272,7 +272,7 @@ def remove_repeated_lines(
         F.struct("*").alias("row"),
     )
     own_text = F.col("row")[text]
-    joined = wrapped.join(repeats, ["doc_id", "version"], "left")
+    joined = wrapped.join(lookup(repeats, F.size("gone")), ["doc_id", "version"], "left")
     lines = F.when(F.isnotnull("gone"), F.split(own_text, "\n"))
     joined = with_columns_once(joined, {"lines": lines})
     rest = F.expr("transform(array_except(sequence(0, size(lines) - 1), gone), no -> lines[no])")

@@ -24,12 +24,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def lookup(table: DataFrame) -> DataFrame:
+def lookup(table: DataFrame, further_numbers: Column | int = 0) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has few enough of them.
 
-    A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
+    A row's ``further_numbers``, as in an array, count as one more row for every four. A larger
+    table is joined by a shuffle, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    rows = table.agg(F.sum(1 + F.lit(further_numbers) / 4)).first()[0] or 0
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -43,11 +45,13 @@ def identified_texts(docs: DataFrame, id_column: str, text: ColumnOrName) -> Dat
     return texts.where(F.isnotnull("doc_id"))
 
 
-def keep_documents(docs: DataFrame, decisions: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def keep_documents(
+    docs: DataFrame, decisions: DataFrame, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """The rows of ``docs`` that stay, given a ``doc_id`` and a ``kept`` flag for each of them.
 
-    Rows without an id go. An id stays if any of its rows is kept, and a row that is repeated in
-    all columns stays once.
+    Rows without an id go. An id stays if any of its rows is kept, and of rows that repeat both id
+    and text, one stays.
     """
     exceptions = stored(
         decisions.groupBy(F.col("doc_id").alias(id_column))
@@ -56,5 +60,5 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, id_column: str = "doc_
     )
     exceptions = lookup(exceptions)
     plain = docs.where(F.isnotnull(id_column)).join(exceptions, id_column, "anti")
-    repeated = docs.join(exceptions.where("kept"), id_column, "semi").distinct()
-    return plain.union(repeated).to(docs.schema)
+    repeated = docs.join(exceptions.where("kept"), id_column, "semi")
+    return plain.unionByName(repeated.dropDuplicates([id_column, text])).to(docs.schema)

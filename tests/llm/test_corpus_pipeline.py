@@ -26,6 +26,7 @@ def test_each_stage_removes_what_it_is_for_although_tasks_are_lost(spark, sample
         None: " ".join(words(chance, 200)),
     }
     docs = with_clutter(documents(spark, [*texts.values(), texts[3]], [*texts, 3]))
+    docs = docs.selectExpr("map('a', 1) AS tags", "*")
     schema, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == schema
