@@ -21,11 +21,14 @@ from chesslake.llm.banding import TOLERANCE, Banding, shared_buckets, with_ancho
 from chesslake.llm.tables import lookup, stored
 from chesslake.llm.union_find import find_roots, with_root
 from chesslake.operators.tuning import with_columns_once
+from chesslake.session import overridden
 
 _SEED = 20_240_302
 _CONTENDERS_PER_BIN = 3
 # An aggregate rewrites its whole row for every shingle, so a signature is built in parts.
 _BANDS_PER_PART = 3
+# A task has more parts than the fast hash table of an aggregate holds by default.
+_WHILE_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
 _PIVOT_GROWTH = 64
 _STRAYS_PER_SLICE = 64
 _PARITY_WORDS = 16
@@ -114,12 +117,14 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
     lines = lines.selectExpr("*", "octet_length(line) AS bytes", wide)
     per_line = {name: F.col(name) for name in ("wide", *_KEY)}
     per_line["rank_limit"] = _rank_limit(characters, parts * bins)
+    # The added zero is opaque to the optimizer, which would else hash again after the filter.
+    rank = f"crc32(substring(wide, at, {2 * characters})) | spark_partition_id() & 0"
     return (
         with_columns_once(lines, per_line)
         .withColumn("at", F.expr(f"explode({_starts(characters, 2)})"))
-        .withColumn("rank", F.expr(f"crc32(substring(wide, at, {2 * characters}))"))
+        .withColumn("rank", F.expr(rank))
         .where("rank < rank_limit OR at = 1")
-        .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank - {1 << 32} AS own")
+        .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank | {-1 << 32} AS own")
         .withColumn("part", F.expr(f"shiftright((mixed & 1023) * {parts}, 10)"))
         .withColumn("bin", F.expr(f"shiftright((mixed & 1048575) * {bins}, 20)"))
         .groupBy(*_KEY, "part")
@@ -144,15 +149,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
 
 def _parities(texts: DataFrame, characters: int) -> DataFrame:
     """Per node, the number of its ``shingles`` and the ``parity`` of their count in 1024 bins."""
-    words = ", ".join(
-        f"bit_xor(if(pmod(shiftright(shingle, 6), {_PARITY_WORDS}) = {word}, bit, 0L))"
-        for word in range(_PARITY_WORDS)
-    )
+    words = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(_PARITY_WORDS))
     return (
-        texts.withColumn("shingle", F.explode(F.array_distinct(_shingles("line", characters))))
-        .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
+        texts.repartition("node")
+        .withColumn("shingle", F.explode(F.array_distinct(_shingles("line", characters))))
+        .groupBy("node", F.expr(f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word"))
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
         .groupBy("node")
-        .agg(F.count("*").alias("shingles"), F.expr(f"array({words}) AS parity"))
+        .agg(F.sum("n").alias("shingles"), F.expr(f"array({words}) AS parity"))
     )
 
 
@@ -223,7 +227,8 @@ def find_repeated_lines(
     place. ``version`` is the ``xxhash64`` of the text that the line is in.
     """
     lines = _lines(docs, id_column, text)
-    signatures = stored(_signatures(lines, settings))
+    with overridden(docs.sparkSession, _WHILE_SIGNING):
+        signatures = stored(_signatures(lines, settings))
     members = shared_buckets(signatures, *_KEY)
     suspects = stored(
         members.selectExpr(*_KEY, "true AS is_candidate")
