@@ -38,8 +38,8 @@ class JoinSettings:
 
     words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 200
+    recall: float = 1 - 1e-7
+    max_hashes: int = 330
     block_nodes: int = 128
     block_ngrams: int = 250_000
 
