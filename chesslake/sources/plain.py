@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 
 from chesslake.functions.text import matches
 from chesslake.schemas import GAME, GAME_COLUMNS
-from chesslake.session import parallel_folders
+from chesslake.session import overridden
 from chesslake.sources import folders
+from chesslake.sources.files import MIB
 from chesslake.sources.tables import Table
 
 _SOURCES = "_loads.json"
 # The folder of the games whose date is missing or malformed. The files keep ``utc_date`` as it is.
 _UNDATED = "undated"
 
+_BYTES_PER_TASK = 32 * MIB
+_FILES_PER_TASK = 16
+# Each of the table's files holds one date, so the games need no shuffle. With a writer for every
+# file that it reads, a task need not sort them either, which would spill.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": _BYTES_PER_TASK,
+    "spark.sql.files.openCostInBytes": _BYTES_PER_TASK // _FILES_PER_TASK,
+    "spark.sql.maxConcurrentOutputFileWriters": _FILES_PER_TASK + 1,
+}
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": _BYTES_PER_TASK}
+
 
 class PlainCopy:
     """The current games of ``table`` below ``root``, one folder per month."""
@@ -49,9 +61,9 @@ class PlainCopy:
         is_dated = matches("utc_date", r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}")
         by_day = games.withColumn("day", F.when(is_dated, F.col("utc_date")).otherwise(_UNDATED))
         with folders.passing_folder(spark, self.root, "_staged") as staging:
-            with parallel_folders(spark):
-                writer = by_day.hint("rebalance", "file_month", "day").write
-                writer.parquet(staging, partitionBy=["file_month", "day"], compression="zstd")
+            with overridden(spark, _FILE_BY_FILE):
+                writer = by_day.write.options(**_PARQUET_OPTIONS)
+                writer.parquet(staging, partitionBy=["file_month", "day"])
             for month in stale:
                 staged = f"{staging}/file_month={month}"
                 if not folders.exists(spark, staged):

@@ -8,8 +8,9 @@ from chesslake.operators import records
 from chesslake.operators.curation import curate
 from chesslake.operators.tuning import spread
 from chesslake.queries import chunks, curation, lines, players, reports, sampling
+from chesslake.schemas import GAME
 from chesslake.sources.pgn_text import read_pgn
-from tests.helpers import plan_of
+from tests.helpers import assert_same_rows, files_below, frame, plan_of
 from tests.invented import game, pgn
 
 
@@ -102,3 +103,18 @@ def test_only_a_scan_that_leaves_most_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores)))
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_the_plain_copy_neither_shuffles_nor_sorts_the_games(spark, lake):
+    dates = [f"2024.{month:02d}.{day:02d}" for month in range(1, 7) for day in range(1, 26)]
+    dates += [None, "", "????.??.??", "1 March"]
+    games = frame(spark, ({"file_month": "2024-03", "utc_date": date} for date in dates * 2), GAME)
+    lake.silver.overwrite(games)
+    lake.plain_silver.refresh()
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription()
+    assert "plain_games/_staged" in plan and not re.search("Exchange|Sort", plan)
+    assert len(files_below(lake.plain_silver.root)) <= len(dates)
+    assert_same_rows(spark.read.parquet(lake.plain_silver.root).select(GAME.names), games)
