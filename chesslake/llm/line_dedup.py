@@ -2,7 +2,7 @@
 
 Each distinct line is a node with a MinHash signature of its character shingles. Nodes that share a
 band are linked if their exact Jaccard similarity reaches the threshold, and each component of the
-links keeps its first line. Finding them stores and shuffles only the text of candidates.
+links keeps its first line. Finding them shuffles the lines once, and stores only the candidates.
 
 A bucket's members are not all compared with each other. They are held against one of them first,
 and then only those outside the bucket's largest component are held against ever more of them.
@@ -27,8 +27,10 @@ _SEED = 20_240_302
 _CONTENDERS_PER_BIN = 3
 # An aggregate rewrites its whole row for every shingle, so a signature is built in parts.
 _BANDS_PER_PART = 3
-# A task has more parts than the fast hash table of an aggregate holds by default.
+# A task has more parts and buckets than the fast hash table of an aggregate holds by default.
 _WHILE_SIGNING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20}
+# Calling a lambda costs more than hashing a shingle, so one call hashes many.
+_SHINGLES_PER_BLOCK = 16
 _PIVOT_GROWTH = 64
 _STRAYS_PER_SLICE = 64
 _PARITY_WORDS = 16
@@ -51,22 +53,33 @@ class LineSettings:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
 
-def _starts(characters: int, width: int) -> str:
-    """SQL for where each shingle starts in ``wide``, a line with ``width`` bytes per character.
+def _starts(characters: int, width: int, every: int = 1) -> str:
+    """SQL for where shingles start in ``wide``, a line with ``width`` bytes per character.
 
     In UTF-8, finding a shingle would take a walk from the start of the line.
     """
-    return f"sequence(1, greatest(length(wide) - {width * characters - 1}, 1), {width})"
+    return f"sequence(1, greatest(length(wide) - {width * characters - 1}, 1), {width * every})"
 
 
-def _shingles(line: str, characters: int) -> Column:
-    """The hashes of a line's shingles; a line that is too short for one is one."""
+def _wide(line: str) -> Column:
+    """A line with four bytes per character, for :func:`_shingles`."""
     # Every fourth byte is zero. Moved to the end of a shingle, one can be left out of its hash.
-    shingle = f"substring(wide, at, {4 * characters - 1})"
-    hashes = f"transform({_starts(characters, 4)}, at -> xxhash64({shingle}))"
-    # As a column, and not a lambda's argument, the line would be copied for every shingle.
-    wide = f"substring(encode({line}, 'UTF-32') || X'00', 2)"
-    return F.expr(f"transform(array({wide}), wide -> {hashes})[0]")
+    return F.expr(f"substring(encode({line}, 'UTF-32') || X'00', 2)")
+
+
+def _shingles(wide: str, characters: int) -> Column:
+    """The hashes of a wide line's shingles; a line that is too short for one is one.
+
+    Use it in a projection. Within a generator, all that surrounds its lambdas is interpreted too.
+    """
+    size, starts = 4 * characters - 1, range(1, 4 * _SHINGLES_PER_BLOCK, 4)
+    block = f"substring(wide, at, {starts[-1] + size})"
+    blocks = f"transform({_starts(characters, 4, len(starts))}, at -> {block})"
+    # As a column, and not a lambda's argument, the line would be copied for every block.
+    blocks = f"transform(array({wide}), wide -> {blocks})[0]"
+    hashes = ", ".join(f"xxhash64(substring(block, {at}, {size}))" for at in starts)
+    count = f"greatest(shiftright(length({wide}), 2) - {characters - 1}, 1)"
+    return F.expr(f"slice(flatten(transform({blocks}, block -> array({hashes}))), 1, {count})")
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -108,28 +121,34 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
         f"min(if(bin = {no}, own, shiftrightunsigned({order}, 1)))"
         for no, order in enumerate(orders)
     ]
-    buckets = ", ".join(
-        f"xxhash64(part, {band}, {', '.join(minima[band::_BANDS_PER_PART])})"
-        for band in range(_BANDS_PER_PART)
-    )
+    bands = [f"band_{band}" for band in range(_BANDS_PER_PART)]
+    buckets = [
+        f"xxhash64(part, {band}, {', '.join(minima[band::_BANDS_PER_PART])}) AS {name}"
+        for band, name in enumerate(bands)
+    ]
     # Two bytes per character are enough to find candidates: a rare one merely counts twice.
     wide = "coalesce(encode(line, 'UTF-16LE'), X'') AS wide"
+    # Copies are signed once. The lines then lie by key, so their parts need no further shuffle.
+    lines = lines.groupBy(_KEY).agg(F.count("*").alias("copies"), F.first("line").alias("line"))
     lines = lines.selectExpr("*", "octet_length(line) AS bytes", wide)
-    per_line = {name: F.col(name) for name in ("wide", *_KEY)}
-    per_line["rank_limit"] = _rank_limit(characters, parts * bins)
+    per_line = {"wide": F.col("wide"), "rank_limit": _rank_limit(characters, parts * bins)}
     # The added zero is opaque to the optimizer, which would else hash again after the filter.
     rank = f"crc32(substring(wide, at, {2 * characters})) | spark_partition_id() & 0"
-    return (
+    signed = (
         with_columns_once(lines, per_line)
         .withColumn("at", F.expr(f"explode({_starts(characters, 2)})"))
         .withColumn("rank", F.expr(rank))
         .where("rank < rank_limit OR at = 1")
-        .selectExpr(*_KEY, "at", "xxhash64(rank) AS mixed", f"rank | {-1 << 32} AS own")
-        .withColumn("part", F.expr(f"shiftright((mixed & 1023) * {parts}, 10)"))
-        .withColumn("bin", F.expr(f"shiftright((mixed & 1048575) * {bins}, 20)"))
+        .selectExpr(*_KEY, "copies", "at", "xxhash64(rank) AS mixed", f"rank | {-1 << 32} AS own")
+        # These products are exact as doubles, which need no check for overflow.
+        .withColumn("part", F.floor(F.expr("mixed & 1023") * (parts / 2**10)))
+        .withColumn("bin", F.floor(F.expr("mixed & 1048575") * (bins / 2**20)))
         .groupBy(*_KEY, "part")
-        .agg(F.expr("count_if(at = 1) AS copies"), F.expr(f"array({buckets}) AS buckets"))
+        .agg(F.expr("max(copies) FILTER (WHERE at = 1) AS copies"), *map(F.expr, buckets))
+        .drop("part")
     )
+    # Plain columns are cheaper to store and to read than an array.
+    return stored(signed).select(*_KEY, "copies", F.array(*bands).alias("buckets"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> DataFrame:
@@ -137,26 +156,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: LineSettings) -> Dat
     pairs = stored(pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     for end in "ab":
         pairs = pairs.join(texts.toDF(end, f"line_{end}"), end)
+    pairs = with_columns_once(pairs, {f"line_{end}": _wide(f"line_{end}") for end in "ab"})
     lists = {f"in_{end}": _shingles(f"line_{end}", settings.characters) for end in "ab"}
-    pairs = with_columns_once(pairs, lists)
-    pairs = with_columns_once(pairs, {"union": F.size(F.array_union(*lists))})
+    pairs = with_columns_once(pairs.withColumns(lists), {"union": F.size(F.array_union(*lists))})
     needed = F.col("union") * (settings.threshold - TOLERANCE)
     # Counting repeated shingles too bounds the overlap, and settles most dissimilar pairs.
     at_most = F.size("in_a") + F.size("in_b") - F.col("union")
-    similar = F.when(at_most >= needed, F.size(F.array_intersect(*lists))) >= needed
+    overlap = F.size(F.array_distinct("in_a")) + F.size(F.array_distinct("in_b")) - F.col("union")
+    similar = F.when(at_most >= needed, overlap) >= needed
     return stored(pairs.where(similar).select("a", "b"))
 
 
 def _parities(texts: DataFrame, characters: int) -> DataFrame:
     """Per node, the number of its ``shingles`` and the ``parity`` of their count in 1024 bins."""
-    words = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(_PARITY_WORDS))
+    words = ", ".join(
+        f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0L)" for word in range(_PARITY_WORDS)
+    )
     return (
-        texts.repartition("node")
-        .withColumn("shingle", F.explode(F.array_distinct(_shingles("line", characters))))
-        .groupBy("node", F.expr(f"shiftright(shingle, 6) & {_PARITY_WORDS - 1} AS word"))
-        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
+        with_columns_once(texts.repartition("node"), {"line": _wide("line")})
+        .withColumn("shingles", F.array_distinct(_shingles("line", characters)))
+        # A plain explode would first test for an empty array, and so hash the line again.
+        .withColumn("shingle", F.explode_outer("shingles"))
+        .withColumn("word", F.expr(f"shiftright(shingle, 6) & {_PARITY_WORDS - 1}"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
         .groupBy("node")
-        .agg(F.sum("n").alias("shingles"), F.expr(f"array({words}) AS parity"))
+        .agg(F.count("*").alias("shingles"), F.expr(f"array({words}) AS parity"))
     )
 
 
@@ -228,8 +252,8 @@ def find_repeated_lines(
     """
     lines = _lines(docs, id_column, text)
     with overridden(docs.sparkSession, _WHILE_SIGNING):
-        signatures = stored(_signatures(lines, settings))
-    members = shared_buckets(signatures, *_KEY)
+        signatures = _signatures(lines, settings)
+        members = shared_buckets(signatures, *_KEY)
     suspects = stored(
         members.selectExpr(*_KEY, "true AS is_candidate")
         .union(signatures.where("copies > 1").selectExpr(*_KEY, "false"))
@@ -237,9 +261,10 @@ def find_repeated_lines(
         .agg(F.bool_or("is_candidate").alias("is_candidate"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    suspects = lookup(suspects)
     members = stored(members.join(suspects, _KEY).select("bucket", "size", "node"))
     found = stored(
-        lines.join(lookup(suspects), _KEY).selectExpr(
+        lines.join(suspects, _KEY).selectExpr(
             "node", "struct(doc_id, version, line_no) AS place", "if(is_candidate, line, NULL) line"
         )
     )

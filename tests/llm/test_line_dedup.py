@@ -64,6 +64,24 @@ def test_recall_near_the_threshold_for_short_long_and_repetitive_lines(spark):
     assert len(by_kind) == 4 and min(by_kind.values()) >= 0.97 * 250
 
 
+def test_copies_are_signed_once_and_no_generator_hashes_shingles(spark, stored_plans):
+    lines = line_dedup._lines(documents(spark, ["Menu\nMenu", "Menu"]), "doc_id", "text")
+    assert line_dedup._signatures(lines, LineSettings()).select("copies").collect() == [(3,)]
+    after_shuffle, before_shuffle = stored_plans[-1].split("Exchange hashpartitioning")
+    assert "crc32" in after_shuffle and "crc32" not in before_shuffle
+
+    parities = line_dedup._parities(lines.selectExpr("key AS node", "line"), 8)
+    assert not re.search("Generate.*lambdafunction", plan_of(parities))
+
+
+def test_no_shingle_is_lost_or_added_at_the_border_of_a_block(spark):
+    lines = [("aé€𝄞 bcdefghijklmnopqrstuvw" * 3)[:length] for length in range(1, 75)]
+    rows = documents(spark, lines).withColumn("line", line_dedup._wide("text"))
+    for line, hashes in rows.select("text", line_dedup._shingles("line", 8)).collect():
+        assert len(hashes) == max(len(line) - 7, 1)
+        assert len(set(hashes)) == len(shingles(line, 8))
+
+
 def test_missing_and_repeated_ids_and_an_empty_table(spark):
     docs = documents(spark, ["a\na", "a\nb\na", "a\nb\na", "b\nc", "d\na"], [None, 1, 1, 2, 2])
     assert remove_repeated_lines(docs).orderBy("doc_id", "text").collect() == [
