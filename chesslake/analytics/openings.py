opening_tree: find the deep lines with one sort

Symptom: opening_tree read over six rows for every game, and took more passes the deeper its frequent lines went.
Evidence: Each doubling of the depth counted, joined and rewrote the remaining games: five passes for 500,769 games, one of which shuffled 2,120,137 beginnings to keep 25,183.
Fix: After the first eight plies, sort each line's games once and cut every game where fewer than min_games neighbours still share it; only a line of more than 100,000 games takes another pass, which bounds the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 468 s, shuffle 2.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 713 -> 185 MB; at 6 GB of input CPU 3644 -> 1863 s, shuffle 20.69 -> 4.64 GB, spill 6.70 -> 0.00 GB, read 25.29 -> 16.81 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 1544 -> 239 MB; with hot keys, at 1 GB of input CPU 744 -> 493 s, shuffle 2.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.60 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 713 -> 185 MB.

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chesslake.functions import ratings
@@ -13,6 +13,9 @@ from chesslake.operators.ranking import top_rows
 from chesslake.scratch import materialize
 
 _FIRST_PLIES = 8
+_ANY_DEPTH = 2**31 - 1
+# The lines of this many games take some 30 MB, which one task can sort.
+_MAX_SORTED_GAMES = 100_000
 
 
 def opening_counts(games: DataFrame) -> DataFrame:
@@ -87,29 +90,71 @@ def line_beginnings(lines: DataFrame, first_depth: int, last_depth: int) -> Data
     )
 
 
+def _frequent_lines(
+    lines: DataFrame, first_depth: int, last_depth: int, min_games: int
+) -> DataFrame:
+    """The beginnings within these depths that enough games play, with their results."""
+    counted = lines.groupBy(F.substring_index("line", " ", last_depth).alias("line")).agg(
+        F.max("plies").alias("plies"), *result_counts()
+    )
+    return (
+        line_beginnings(counted, first_depth, last_depth)
+        .groupBy("move_line", "depth")
+        .agg(*sums(*RESULT_COUNTS))
+        .where(F.col("games") >= min_games)
+    )
+
+
+def _shared_plies(line: Column, other: Column) -> Column:
+    """The number of plies with which two lines both begin; null if either is null."""
+    same = F.zip_with(F.split(line, " "), F.split(other, " "), F.equal_null)
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+
+def _frequent_continuations(lines: DataFrame, depth: int, min_games: int) -> DataFrame:
+    """All frequent lines beyond a depth, from one sort of the games that agree up to it.
+
+    In sorted order the games of any line stand together. So a game stays on frequent lines for as
+    many plies as some ``min_games`` neighbours, itself among them, share. The rest of it is cut
+    off before its beginnings are listed.
+    """
+    reach = max(min_games - 1, 0)
+    # The closing space keeps a game that ends on a line next to those that go on from there.
+    keys = {"start": F.substring_index("line", " ", depth), "line": F.concat("line", F.lit(" "))}
+    in_order = Window.partitionBy("start").orderBy("line")
+    frequent_parts = (
+        lines.withColumns(keys)
+        .withColumn("ahead", F.lead("line", reach).over(in_order))
+        .withColumn("shared", _shared_plies(F.rtrim("line"), F.rtrim("ahead")))
+        .withColumn("plies", F.max("shared").over(in_order.rowsBetween(-reach, 0)))
+        .where(F.col("plies") > depth)
+        .withColumn("line", F.expr("substring_index(line, ' ', plies)"))
+    )
+    return _frequent_lines(frequent_parts, depth + 1, _ANY_DEPTH, min_games)
+
+
 def opening_tree(games: DataFrame, min_games: int = 20) -> DataFrame:
     """An opening explorer: every often played sequence from the first move, with its results.
 
-    Listing all beginnings of all games would square the text. Instead the depth doubles from pass
-    to pass, and only the games that are still on a frequent line go on, until there are none.
+    Listing all beginnings of all games would square the text. Instead the first plies are counted,
+    and one sort of each line's games finds all its frequent continuations. Only the games of a
+    line that is too crowded for one task to sort go on to another pass, at twice the depth.
     """
     lines = materialize(with_line(games.select("moves", "game_result")))
     levels, first_depth, last_depth = [], 1, _FIRST_PLIES
     while True:
-        so_far = F.substring_index("line", " ", last_depth)
-        counted = lines.groupBy(so_far.alias("line")).agg(
-            F.max("plies").alias("plies"), *result_counts()
-        )
-        level = materialize(
-            line_beginnings(counted, first_depth, last_depth)
-            .groupBy("move_line", "depth")
-            .agg(*sums(*RESULT_COUNTS))
-            .where(F.col("games") >= min_games)
-        )
+        level = materialize(_frequent_lines(lines, first_depth, last_depth, min_games))
         levels.append(level)
 
-        tips = level.where(F.col("depth") == last_depth).select("move_line")
-        if tips.isEmpty():
+        longer = lines.where(F.col("plies") > last_depth)
+        crowded = level.where((F.col("depth") == last_depth) & (F.col("games") > _MAX_SORTED_GAMES))
+        if crowded.isEmpty():
+            levels.append(_frequent_continuations(longer, last_depth, min_games))
             return reduce(DataFrame.union, levels)
-        lines = materialize(lines.join(tips, so_far == F.col("move_line"), "left_semi"))
+
+        crowded = materialize(crowded.select("move_line"))
+        on_the_line = F.substring_index("line", " ", last_depth) == F.col("move_line")
+        others = longer.join(crowded, on_the_line, "left_anti")
+        levels.append(_frequent_continuations(others, last_depth, min_games))
+        lines = materialize(longer.join(crowded, on_the_line, "left_semi"))
         first_depth, last_depth = last_depth + 1, 2 * last_depth
