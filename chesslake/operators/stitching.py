@@ -111,7 +111,7 @@ def join_loose(fragments: DataFrame, chunks_per_stretch: int = CHUNKS_PER_STRETC
 
 def seams(edges: DataFrame, chunks_per_stretch: int = CHUNKS_PER_STRETCH) -> DataFrame:
     """The text at the beginnings and ends of chunks, joined across the cuts between them."""
-    return materialize(join_loose(loose(cut_edges(edges)), chunks_per_stretch))
+    return join_loose(loose(cut_edges(edges)), chunks_per_stretch)
 
 
 def stitch(
@@ -125,4 +125,4 @@ def stitch(
     chunks' beginnings and ends, if there is one.
     """
     edges = fragments if edges is None else edges
-    return clean(cut_edges(fragments)).union(seams(edges, chunks_per_stretch))
+    return clean(cut_edges(fragments)).union(materialize(seams(edges, chunks_per_stretch)))

@@ -18,6 +18,7 @@ def index_chunks(lake: Lake, months: Sequence[str]) -> None:
     """Replace the months' entries in ``lake.offset_index`` by those of their chunk files."""
     with workspace(lake.spark):
         found = chunks.find_chunks(lake.spark, lake.chunk_folder, checked_months(months))
+        found = materialize(found)
         total_bytes = found.agg(F.sum("length")).first()[0] or 0
         found = found.repartition(task_count(lake.spark, total_bytes, chunks.SPLIT_BYTES))
         text = stitch(chunks.read_chunks(found), chunks.read_edges(chunks.one_by_one(found)))

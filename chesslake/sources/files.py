@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chesslake.schemas import BYTES, INSTANT, INT, LONG, TEXT, struct_of
-from chesslake.scratch import materialize
 from chesslake.session import setting
 from chesslake.sources.folders import make_folder
 
@@ -112,13 +111,16 @@ def _files_at(location: str, suffix: str) -> Iterator[tuple[str, datetime, int]]
 
 
 def list_many_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> DataFrame:
-    """Like :func:`list_files`, for small files by the million: tasks list them into a table."""
+    """Like :func:`list_files`, for small files by the million: tasks list them.
+
+    They do so whenever the result is computed, so materialize a listing that is used twice.
+    """
 
     def entries(row: Fields) -> Iterator[Fields]:
         return (dict(zip(_LISTING.names, file)) for file in _files_at(row["location"], suffix))
 
     places = spark.createDataFrame(pa.table({"location": pa.array(locations, pa.string())}))
-    return materialize(map_files(places, entries, _LISTING))
+    return map_files(places, entries, _LISTING)
 
 
 def list_files(spark: SparkSession, locations: Iterable[str], suffix: str) -> DataFrame:

@@ -6,6 +6,7 @@ They matter: an empty archive is a failed download, and an empty chunk links its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chesslake.scratch import materialize
 from chesslake.sources.files import list_many_files
 from chesslake.sources.folders import month_of_path
 from chesslake.sources.lake import Lake
@@ -16,7 +17,7 @@ def empty_arrivals(lake: Lake, folder: str, suffix: str, batch: Batch) -> DataFr
     """The empty files that no earlier batch of the stream took; the same ones again on a replay."""
     taken, by_this_stream = lake.empty_files, F.col("stream") == batch.stream
     if not taken.has_taken(batch):
-        empty = list_many_files(lake.spark, [folder], suffix).where("length = 0")
+        empty = materialize(list_many_files(lake.spark, [folder], suffix)).where("length = 0")
         new = empty.join(taken.read().where(by_this_stream), "path", "left_anti")
         origin = {"stream": F.lit(batch.stream), "batch": F.lit(batch.number)}
         taken.append(new.withColumns(origin | {"file_month": month_of_path()}), batch)

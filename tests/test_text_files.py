@@ -137,6 +137,32 @@ def test_many_small_chunk_files_are_opened_about_once(lake, tmp_path, monkeypatc
     assert len(parts) <= log.stat().st_size < 1.25 * len(parts)
 
 
+def test_reading_chunks_stores_only_the_runs_of_files(lake, stored_plans):
+    content = TEXT.encode()
+    _write_chunks(lake, [content[:5000], b"", content[5000:]])
+    text = ingest.chunk_text(lake, ["2024-03"])
+    assert len(stored_plans) == 1 and "FileScan" not in stored_plans[0]
+    assert_same_rows(_games_in(text), pick(GAMES, *GAME_COLUMNS))
+
+
+def test_odd_chunks_reach_the_plain_copy_with_every_load(spark, lake, monkeypatch):
+    monkeypatch.setattr(chunks, "_FILES_PER_RUN", 2)
+    games = [game(1), game(1), game(2, utc_date=None), game(3, utc_date=""), game(4, white=None)]
+    # The stray text and the game that is cut short are made up for the test.
+    content = ("stray\n" + "".join(map(pgn, games)) + pgn(game(5))[:-50]).encode()
+    parts = [content[start : start + 900] for start in range(0, len(content), 900)]
+    _write_chunks(lake, [b"", *parts[:3], b"", b"", *parts[3:]])
+    Path(lake.chunk_folder.removeprefix("file:"), "2024-04").mkdir()
+    months, copy = lake.chunk_months(), lake.plain_silver
+    copy.refresh()
+    for _ in range(2):
+        ingest.parse_to_silver(lake, ingest.chunk_text(lake, months), months)
+        copied = spark.read.parquet(copy.root).select(*GAME_COLUMNS)
+        assert_same_rows(copied, pick(games, *GAME_COLUMNS))
+        assert spark.read.parquet(copy.location("2024-04")).isEmpty()
+        assert values(lake.rejected_records.read(), "reason") == ["cut_short", "stray_text"]
+
+
 def test_one_chunk_may_hold_200_000_games(spark, lake):
     text = '[Event "e"]\n[Site "s"]\n[Result "*"]\n\n1. e4 *\n\n'
     stitched = stitch(_chunks(spark, text * 200_000, 10**9))
